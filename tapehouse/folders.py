@@ -11,8 +11,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(path)
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._files.makeQualified(location).toString()
@@ -23,14 +22,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The visible entries of a subfolder in sorted order; none if it does not exist."""
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The visible entries of this folder or a subfolder in sorted order; none if it does not exist."""
         if not self.has(subfolder):
             return []
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._at(subfolder)))
-        # Joined inside the JVM, because fetching the entries one by one takes three calls each.
-        lines = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n").splitlines()
-        names = (line.rpartition("/")[2] for line in lines)
+        names = (status.getPath().getName() for status in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:

@@ -1,10 +1,19 @@
-"""Access to JSON held as VARIANT, which keeps key case and value types. A wrong shape gives null."""
+"""Access to JSON held as VARIANT, which keeps key case and value types. A wrong shape gives null.
+
+`from_json` is not used because it loses its place in the document after a list element of the wrong type, and
+because it takes any value for text.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The types to ask a variant for. Any value reads as its spelling, so 12 and "12" are alike, but only a JSON string
+# reads as bytes.
+SPELLING = "string"
+STRING_BYTES = "binary"
+
 _END_MARKER = "end of document"
 
 
@@ -15,7 +24,7 @@ def with_document(payloads: DataFrame) -> DataFrame:
     of a list, and counts only if the end marker comes straight after it.
     """
     framed = F.col("_framed")
-    complete = F.try_variant_get(framed, "$[1]", "string") == _END_MARKER
+    complete = F.try_variant_get(framed, "$[1]", SPELLING) == _END_MARKER
     return (
         payloads.withColumn("_framed", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARKER}"]'))))
         .withColumn("document", F.when(complete, F.try_variant_get(framed, "$[0]", "variant")))
@@ -34,23 +43,18 @@ def members(value: Column | str) -> Column:
 
 
 def token(value: Column | str, key: str) -> Column:
-    """The value under `key` as it is spelled, so that 12 and "12" read alike."""
-    return F.try_variant_get(value, f"$.{key}", "string")
+    """The value under `key` as it is spelled."""
+    return F.try_variant_get(value, f"$.{key}", SPELLING)
 
 
 def text(value: Column | str, key: str) -> Column:
     """The value under `key`, if it is a JSON string."""
-    return F.when(F.schema_of_variant(F.try_variant_get(value, f"$.{key}", "variant")) == "STRING", token(value, key))
+    return F.try_variant_get(value, f"$.{key}", STRING_BYTES).cast("string")
 
 
 def json_type(value: Column | str) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    sql_type = F.schema_of_variant(value)
-    return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type == "VOID", "null")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.isNotNull(), "number")
-    )
+    """'string', 'number', 'boolean', 'null', 'array' or 'object', as told by the value's first character."""
+    first = F.substring(F.to_json(value), 1, 1)
+    names = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+    by_first_character = F.create_map(*[F.lit(part) for pair in names.items() for part in pair])
+    return F.coalesce(F.try_element_at(by_first_character, first), F.lit("number"))

@@ -21,3 +21,9 @@ def is_positive(name: str) -> Column:
 def varies(name: str) -> Column:
     """Aggregate: whether a column holds two different values. Exact, unlike testing a variance for zero."""
     return F.max(name) > F.min(name)
+
+
+def correlation(left: str, right: str) -> Column:
+    """Aggregate: Pearson's correlation, or null if either column is constant, where `corr` would divide by zero."""
+    spread = F.stddev_pop(left) * F.stddev_pop(right)
+    return F.when(varies(left) & varies(right), F.try_divide(F.covar_pop(left, right), spread))

@@ -23,6 +23,11 @@ _FIRST_SECOND = (date.min - date(1970, 1, 1)).days * SECONDS_PER_DAY
 _LAST_SECOND = ((date.max - date(1970, 1, 1)).days + 1) * SECONDS_PER_DAY - 1
 
 
+def parse_text(utf8: Column) -> Column:
+    """Text, exactly as it was sent."""
+    return utf8.cast("string")
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with or without an exponent."""
     value = text.try_cast("double")

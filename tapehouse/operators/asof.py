@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.operators.joins import lookup_join, union_all
+from tapehouse.operators.joins import union_all
 
 
 def carry_forward(series: DataFrame, states: DataFrame, key: str, day: str, *, strict: bool = False) -> DataFrame:
@@ -18,11 +18,7 @@ def carry_forward(series: DataFrame, states: DataFrame, key: str, day: str, *, s
     values = [name for name in states.columns if name not in (key, day)]
     timeline = union_all([series, states.select(key, day, F.struct(*values).alias("_state"))])
     is_state = F.col("_state").isNotNull()
-    so_far = (
-        Window.partitionBy(key)
-        .orderBy(day, "_turn")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = Window.partitionBy(key).orderBy(day, "_turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         timeline.withColumn("_turn", is_state if strict else ~is_state)
         .withColumn("_latest", F.last("_state", ignorenulls=True).over(so_far))
@@ -34,7 +30,23 @@ def carry_forward(series: DataFrame, states: DataFrame, key: str, day: str, *, s
 def asof_join(rows: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
     """Like `carry_forward`, for rows that may repeat without limit. A null key or day matches nothing.
 
-    The state is found once per distinct key and day and then joined back, so a hot key never meets in one task.
+    States are cut into periods that end with the calendar month, and rows join them by key and month. So a row
+    meets at most 31 candidates, and a hot key spreads over its months, where adaptive execution can split it further.
     """
-    days = rows.select(key, day).dropna().distinct()
-    return lookup_join(rows, carry_forward(days, states, key, day), [key, day])
+    month = F.trunc(day, "month")
+    values = [name for name in states.columns if name not in (key, day)]
+    starts = rows.select(key, month.alias(day)).dropna().union(states.select(key, day)).distinct()
+    periods = carry_forward(starts, states, key, day).select(
+        F.col(key).alias("_key"),
+        month.alias("_month"),
+        F.col(day).alias("_from"),
+        F.lead(day).over(Window.partitionBy(key).orderBy(day)).alias("_until"),
+        *values,
+    )
+    in_period = [
+        F.col(key) == F.col("_key"),
+        month == F.col("_month"),
+        F.col(day) >= F.col("_from"),
+        F.col("_until").isNull() | (F.col(day) < F.col("_until")),
+    ]
+    return rows.join(periods, in_period, "left").select(*rows.columns, *values)

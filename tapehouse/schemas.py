@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
@@ -14,8 +16,8 @@ DATE = T.DateType()
 NUMBER = T.DoubleType()
 INTEGER = T.LongType()
 POSITION = T.IntegerType()
-FLAG = T.BooleanType()
 MOMENT = T.TimestampNTZType()
+INSTANT = T.TimestampType()
 
 
 def columns(**types: T.DataType) -> T.StructType:
@@ -23,11 +25,16 @@ def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
-def extended(*schemas: T.StructType) -> T.StructType:
+def extended(*schemas: Iterable[T.StructField]) -> T.StructType:
     """The columns of several schemas, one after the other."""
     return T.StructType([column for schema in schemas for column in schema])
 
 
+def nulls(schema: Iterable[T.StructField]) -> list[Column]:
+    """A typed null for each column."""
+    return [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """One folder per day, week or month of a date column. Null dates share a folder."""
@@ -52,6 +59,12 @@ class Partitioning:
         elapsed = {"day": 0, "week": day.weekday(), "month": day.day - 1}
         return day - timedelta(days=elapsed[self.granularity])
 
+    def days(self, start: date, before: int = 0, after: int = 0) -> list[date]:
+        """The days of the partition that begins on `start`, widened by some days on either side."""
+        length = {"day": 1, "week": 7, "month": monthrange(start.year, start.month)[1]}[self.granularity]
+        numbers = range(start.toordinal() - before, start.toordinal() + length + after)
+        return [date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()]
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -189,6 +202,11 @@ DIM_NEWS = TableSpec("dim_news", extended(columns(news_id=TEXT, symbol=TEXT), _A
 CORE_TABLES = (FACT_STOCKS, DIM_COMPANY, DIM_NEWS)
 
 
+def day_column(spec: TableSpec) -> str:
+    """The column that dates the rows of a staging or core table."""
+    return "timestamp" if spec.name == DAILY_QUOTES.name else "date"
+
+
 def require_columns(spec: TableSpec, found: list[str]) -> None:
     """Refuse data that lacks declared columns, which Parquet would otherwise read as nulls."""
     present = {name.lower() for name in found}

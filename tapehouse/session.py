@@ -1,14 +1,20 @@
-"""Spark session helpers: settings, shared scratch space and reuse of intermediate results."""
+"""Spark session helpers: settings, shared scratch space, reuse of intermediate results and concurrent jobs."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Settings that suit every job here. None of them is needed for right results.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,6 +33,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Apply a setting inside the block, unless the session has its own value for it."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by `spark.checkpoint.dir`.
 
@@ -62,3 +81,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run independent Spark jobs at the same time. If some fail, the others finish before the first error is raised."""
+    with ThreadPoolExecutor(max(len(items), 1)) as threads:
+        futures = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in futures]

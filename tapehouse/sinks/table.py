@@ -14,9 +14,10 @@ the table that it is replacing, and a task that is retried finds the same input.
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
@@ -26,13 +27,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.folders import Folder
-from tapehouse.schemas import Partitioning, TableSpec, extended, require_columns
+from tapehouse.schemas import Partitioning, TableSpec, extended, nulls, require_columns
+from tapehouse.session import default_setting
 
 Partitions = Collection[date | None]
 
 _COMMITS = "_commits"
 _OWN_FOLDER = "write="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Batch(NamedTuple):
@@ -53,6 +56,10 @@ class Commit:
     added: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def added_partitions(self) -> set[date | None]:
+        return {_partition_of(folder) for folder in self.added}
+
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
@@ -93,6 +100,12 @@ class Table:
         stored = json.loads(self._folder.read_text(f"{_COMMITS}/{version:06d}.json"))
         return Commit(**{**stored, "partitioning": stored["partitioning"] and Partitioning(**stored["partitioning"])})
 
+    def as_of(self, version: int) -> Table:
+        """This table as it was after an earlier commit."""
+        earlier = copy.copy(self)
+        earlier.head = self.commit_at(version)
+        return earlier
+
     def commit_of(self, batch: Batch | None) -> Commit | None:
         """The commit that stored `batch`, or None if it has not been stored."""
         found, commit = None, self.head
@@ -100,9 +113,9 @@ class Table:
             found, commit = commit, self.commit_at(commit.version - 1)
         return found
 
-    def partitions(self, added_by: Commit | None = None) -> set[date | None]:
-        """The stored partitions, or those that one commit wrote, each named by its first day."""
-        return {_partition_of(folder) for folder in (added_by.added if added_by else self.head.folders)}
+    def partitions(self) -> set[date | None]:
+        """The stored partitions, each named by its first day."""
+        return {_partition_of(folder) for folder in self.head.folders}
 
     def partitions_of(self, rows: DataFrame) -> set[date | None]:
         """The partitions that `rows` belong in. The calendar bounds their number."""
@@ -117,15 +130,19 @@ class Table:
     def partition_value(self) -> Column:
         return self.partitioning.value() if self.partitioning else F.lit(None).cast("date")
 
-    def read(self, partitions: Partitions | None = None, *, version: int | None = None, lineage: bool = False):
-        """The rows of all or some partitions, now or at an earlier version. Other partitions are not even listed."""
-        commit = self.head if version is None else self.commit_at(version)
-        folders = [folder for folder in commit.folders if partitions is None or _partition_of(folder) in partitions]
-        return self._read(commit, folders, lineage)
+    def read(self, partitions: Partitions | None = None, *, lineage: bool = False) -> DataFrame:
+        """The rows of all or some partitions. Other partitions are not even listed."""
+        folders = [name for name in self.head.folders if partitions is None or _partition_of(name) in partitions]
+        return self._read(folders, lineage)
 
-    def read_added(self, commit: Commit, *, lineage: bool = False) -> DataFrame:
+    def read_added(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._read(commit, commit.added, lineage)
+        return self._read(commit.added, lineage=False)
+
+    def read_since(self, version: int, *, lineage: bool = False) -> DataFrame:
+        """The rows that were appended after `version`."""
+        earlier = set(self.commit_at(version).folders)
+        return self._read([name for name in self.head.folders if name not in earlier], lineage)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Add rows. If `batch` is already stored, nothing is written and its first commit is returned."""
@@ -154,16 +171,31 @@ class Table:
         require_columns(self.spec, self.spark.read.parquet(location).columns)
         return self._commit(self.head.folders, [location])
 
-    def _read(self, commit: Commit, folders: Iterable[str], lineage: bool) -> DataFrame:
-        require_columns(self.spec, commit.columns)
-        schema = extended(self.spec.schema, self.spec.lineage) if lineage else self.spec.schema
-        own = [f"{self._folder.path}/{folder}" for folder in folders if folder.startswith(_OWN_FOLDER)]
-        attached = [folder for folder in folders if not folder.startswith(_OWN_FOLDER)]
-        parts = [self.spark.read.schema(schema).parquet(path) for path in attached]
+    def unused_folders(self) -> list[str]:
+        """Paths that were replaced or never committed. Whoever runs the warehouse may delete them between jobs."""
+        live = set(self.head.folders)
+        live_writes = {name.partition("/")[0] for name in live}
+        unused = []
+        for write in self._folder.names():
+            if write not in live_writes:
+                unused.append(write)
+            elif write not in live:
+                unused += [name for part in self._folder.names(write) if (name := f"{write}/{part}") not in live]
+        return [f"{self._folder.path}/{name}" for name in unused if name.startswith(_OWN_FOLDER)]
+
+    def _read(self, folders: list[str], lineage: bool) -> DataFrame:
+        require_columns(self.spec, self.head.columns)
+        origin = self.spec.lineage if lineage else []
+        schema = extended(self.spec.schema, origin)
+        own = [f"{self._folder.path}/{name}" for name in folders if name.startswith(_OWN_FOLDER)]
+        attached = [name for name in folders if not name.startswith(_OWN_FOLDER)]
+        parts = [self.spark.read.schema(self.spec.schema).parquet(path).select("*", *nulls(origin)) for path in attached]
         if own:
-            parts.append(self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*own))
+            # Left alone, Spark starts one task for every folder that it has to list.
+            with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+                parts.append(self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*own))
         if not parts:
-            return self.spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema])
+            return self.spark.range(0).select(*nulls(schema))
         return reduce(DataFrame.unionByName, [part.select(*schema.fieldNames()) for part in parts])
 
     def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> list[str]:

@@ -4,12 +4,27 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.schemas import Partitioning, TableSpec
+from tapehouse.session import scratch_folder
 from tapehouse.sinks.table import Table
 
+Layouts = Mapping[str, Partitioning | None]
+
+
+class _View(NamedTuple):
+    root: str
+    source: TableSpec
+    model: Callable[[DataFrame], DataFrame]
+
+
+# View names belong to a session, so each session remembers which warehouse stands behind each of its views.
+_VIEWS: WeakKeyDictionary[SparkSession, dict[str, _View]] = WeakKeyDictionary()
+
 
 class Warehouse:
     """Opens tables by their logical names and keeps the session's views of them current.
@@ -17,11 +32,20 @@ class Warehouse:
     `layouts` overrides the declared partitioning by table name; None leaves a table unpartitioned.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layouts: Mapping[str, Partitioning | None] | None = None):
+    def __init__(self, spark: SparkSession, root: str, layouts: Layouts | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self._layouts = dict(layouts or {})
-        self._views: dict[str, tuple[TableSpec, Callable[[DataFrame], DataFrame]]] = {}
+        self._views = _VIEWS.setdefault(spark, {})
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, layouts: Layouts | None = None) -> Warehouse:
+        """A new, empty warehouse in the shared scratch space."""
+        return cls(spark, scratch_folder(spark), layouts)
+
+    @classmethod
+    def at_or_scratch(cls, spark: SparkSession, root: str | None) -> Warehouse:
+        return cls(spark, root) if root else cls.scratch(spark)
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table at its newest version. It need not exist yet."""
@@ -36,19 +60,27 @@ class Warehouse:
             raise LookupError(f"There is no table {spec.name} in {self.root}")
         return table.read()
 
-    def publish_view(self, name: str, source: TableSpec, model: Callable[[DataFrame], DataFrame]) -> None:
+    def publish_table(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Replace a table with `rows` and read it back. Until the write is complete, readers see the earlier table."""
+        table = self.table(spec)
+        table.replace(rows)
+        return table.read()
+
+    def publish_view(self, name: str, source: TableSpec, model: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Offer `model` of the table `source` as a session view that follows later writes to that table."""
-        model(self.read(source)).createOrReplaceTempView(name)
-        self._views[name] = (source, model)
+        rows = model(self.read(source))
+        rows.createOrReplaceTempView(name)
+        self._views[name] = _View(self.root, source, model)
+        return rows
 
     def refresh_views(self, changed: TableSpec | None = None) -> None:
-        """Point views at the newest rows. Writes through this object do it; call it after other processes write."""
-        for name, (source, model) in list(self._views.items()):
-            if changed is None or source.name == changed.name:
-                self.publish_view(name, source, model)
+        """Point views at the newest rows. Writes in this session do it; call it after other processes write."""
+        for name, view in list(self._views.items()):
+            if view.root == self.root and (changed is None or view.source.name == changed.name):
+                self.publish_view(name, view.source, view.model)
 
     def checkpoint_folder(self, job: str) -> str:
-        return f"{self.root}/_checkpoints/{job}"
+        return f"{self.root}/checkpoints/{job}"
 
     def model_folder(self, model: str) -> str:
-        return f"{self.root}/_models/{model}"
+        return f"{self.root}/fitted/{model}"

@@ -1,16 +1,17 @@
-"""Reading a folder of exported tables, and trying warehouse jobs out on one."""
+"""Reading a folder of exported tables, and running warehouse jobs on one without changing it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.folders import Folder
-from tapehouse.schemas import Partitioning, TableSpec
-from tapehouse.session import scratch_folder
-from tapehouse.sinks.warehouse import Warehouse
-from tapehouse.sources.landing import KEEP_ALL_FILES
+from tapehouse.schemas import TableSpec
+from tapehouse.session import scratch_folder, side_by_side
+from tapehouse.sinks.warehouse import Layouts, Warehouse
+from tapehouse.sources.feeds import Feed
+from tapehouse.sources.landing import KEEP_ALL_FILES, Landing
+
+BYTES_PER_BATCH = 256 * 2**30
 
 
 class Export:
@@ -18,7 +19,7 @@ class Export:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"
@@ -26,25 +27,34 @@ class Export:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.schema).parquet(self.path(spec))
 
-    def stream(self, spec: TableSpec, batch_size: str = "64g") -> DataFrame:
-        """A table as a stream of its files, at most about `batch_size` of them at a time."""
-        reader = self.spark.readStream.schema(spec.schema).options(maxBytesPerTrigger=batch_size, **KEEP_ALL_FILES)
+    def stream(self, spec: TableSpec, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        """A table as a stream of its files."""
+        reader = self.spark.readStream.schema(spec.schema).options(maxBytesPerTrigger=bytes_per_batch, **KEEP_ALL_FILES)
         # A file stream takes a folder or a pattern. The braces make one pattern that fits a single file too.
         return reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}")
 
     def attach_to(self, warehouse: Warehouse, *specs: TableSpec) -> None:
         """Make tables writable in a warehouse. No rows are copied, and later appends leave the export alone."""
-        for spec in specs:
-            warehouse.table(spec).attach(self.path(spec))
+        side_by_side(self.spark, lambda spec: warehouse.table(spec).attach(self.path(spec)), specs)
 
-    def scratch_warehouse(self, *specs: TableSpec, layouts: Mapping[str, Partitioning | None] | None = None):
+    def scratch_warehouse(self, *specs: TableSpec, layouts: Layouts | None = None) -> Warehouse:
         """A new warehouse in the shared scratch space that starts out with the given tables."""
-        warehouse = Warehouse(self.spark, scratch_folder(self.spark), layouts)
+        warehouse = Warehouse.scratch(self.spark, layouts)
         self.attach_to(warehouse, *specs)
         return warehouse
 
+    def deliver_to(self, landing: Landing, *feeds: Feed) -> None:
+        """Restore archived payloads to a landing area, as the JSON files that the loads read."""
+        side_by_side(self.spark, lambda feed: landing.deliver(feed, self.read(feed.payloads)), feeds)
+
+    def scratch_landing(self, *feeds: Feed) -> Landing:
+        """A new landing area in the shared scratch space that holds the archived payloads of the given feeds."""
+        landing = Landing(self.spark, scratch_folder(self.spark))
+        self.deliver_to(landing, *feeds)
+        return landing
+
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """A table from a folder that is either a warehouse or an export."""
-    tables = Warehouse(spark, folder) if Folder(spark, folder).has(spec.name) else Export(spark, folder)
-    return tables.read(spec)
+    """A table from a folder that is either an export or a warehouse."""
+    is_export = Folder(spark, str(folder)).has(f"{spec.name}.parquet")
+    return (Export(spark, folder) if is_export else Warehouse(spark, str(folder))).read(spec)

@@ -2,7 +2,8 @@
 
 A feed is read in two steps, neither of which shuffles. `entries` unnests the bodies down to one JSON object per
 future staging row. `records` then types the fields and names the first fault. Every payload gives at least one
-row, so that empty and broken bodies can be accounted for; `is_entry` tells real entries from such stand-ins.
+row, so that empty and broken bodies can be accounted for; `is_entry` tells real entries from such stand-ins,
+and `misshapen` holds the text of a body or ticker that lacks its list.
 """
 
 from __future__ import annotations
@@ -22,13 +23,11 @@ from tapehouse.functions.parsing import (
     parse_integer,
     parse_number,
     parse_rating,
+    parse_text,
 )
 
 ARTICLES_PER_TICKER = 3
 
-# Marks a field that is taken as it is, provided that it is a JSON string.
-TEXT = None
-
 # The keys that the vendors use, with the reader of each value. Staging columns have the same names in lower case.
 HISTORY_FIELDS = {
     "date": parse_date,
@@ -42,12 +41,12 @@ HISTORY_FIELDS = {
     "change": parse_number,
     "changePercent": parse_number,
     "vwap": parse_number,
-    "label": TEXT,
+    "label": parse_text,
     "changeOverTime": parse_number,
 }
 QUOTE_FIELDS = {
-    "symbol": TEXT,
-    "name": TEXT,
+    "symbol": parse_text,
+    "name": parse_text,
     "price": parse_number,
     "changesPercentage": parse_number,
     "change": parse_number,
@@ -58,7 +57,7 @@ QUOTE_FIELDS = {
     "marketCap": parse_number,
     "priceAvg50": parse_number,
     "priceAvg200": parse_number,
-    "exchange": TEXT,
+    "exchange": parse_text,
     "volume": parse_integer,
     "avgVolume": parse_integer,
     "open": parse_number,
@@ -69,15 +68,15 @@ QUOTE_FIELDS = {
     "timestamp": parse_epoch_date,
 }
 OVERVIEW_FIELDS = {
-    "Symbol": TEXT,
-    "AssetType": TEXT,
-    "Name": TEXT,
-    "Description": TEXT,
-    "Exchange": TEXT,
-    "Currency": TEXT,
-    "Country": TEXT,
-    "Sector": TEXT,
-    "Industry": TEXT,
+    "Symbol": parse_text,
+    "AssetType": parse_text,
+    "Name": parse_text,
+    "Description": parse_text,
+    "Exchange": parse_text,
+    "Currency": parse_text,
+    "Country": parse_text,
+    "Sector": parse_text,
+    "Industry": parse_text,
     "MarketCapitalization": parse_integer,
     "DividendPerShare": parse_number,
     "AnalystTargetPrice": parse_number,
@@ -88,12 +87,12 @@ OVERVIEW_FIELDS = {
     "AnalystRatingStrongSell": parse_rating,
 }
 NEWS_FIELDS = {
-    "title": TEXT,
-    "url": TEXT,
+    "title": parse_text,
+    "url": parse_text,
     "time_published": parse_compact_date,
-    "summary": TEXT,
-    "source": TEXT,
-    "overall_sentiment_label": TEXT,
+    "summary": parse_text,
+    "source": parse_text,
+    "overall_sentiment_label": parse_text,
 }
 
 
@@ -105,21 +104,26 @@ def _documents(payloads: DataFrame, load_key: str = "payload_id") -> DataFrame:
         F.col(load_key).alias("load_id"),
         F.col("fetched_at").cast("date").alias("fetch_date"),
         unparsed.alias("unparsed"),
+        "body",
         "document",
     )
 
 
 def _top_level(payloads: DataFrame, children: Column) -> DataFrame:
     """Take the list or map `children` from each document. A payload without it has the fault 'body'."""
-    bodies = _documents(payloads).withColumn("children", children).drop("document")
-    return bodies.withColumn("fault", F.when(F.col("children").isNull(), "body"))
+    missing = F.col("children").isNull()
+    findings = {"fault": F.when(missing, "body"), "misshapen": F.when(missing, F.col("body"))}
+    return _documents(payloads).withColumn("children", children).withColumns(findings).drop("body", "document")
 
 
 def _per_ticker(tickers: DataFrame, children: Column, key: str) -> DataFrame:
     """Take the list `children` from each ticker. A ticker without it has the list's `key` as its fault."""
     missing = F.col("ticker").isNotNull() & F.col("children").isNull()
-    listed = tickers.withColumn("children", children)
-    return listed.withColumn("fault", F.when(missing, key).otherwise(F.col("fault"))).drop("ticker")
+    findings = {
+        "fault": F.when(missing, key).otherwise(F.col("fault")),
+        "misshapen": F.when(missing, F.to_json("ticker")).otherwise(F.col("misshapen")),
+    }
+    return tickers.withColumn("children", children).withColumns(findings).drop("ticker")
 
 
 def _unnest(parents: DataFrame, position: str, *names: str) -> DataFrame:
@@ -167,22 +171,32 @@ class Feed:
     name: str
     payloads: schemas.TableSpec
     staging: schemas.TableSpec
-    fields: Mapping[str, Callable[[Column], Column] | None]
+    fields: Mapping[str, Callable[[Column], Column]]
     entries: Callable[[DataFrame], DataFrame]
     positions: tuple[str, ...] = ()
     load_key: str = "payload_id"
 
+    @property
+    def loads_span_payloads(self) -> bool:
+        return self.load_key != "payload_id"
+
+    @property
+    def entry_schema(self) -> str:
+        """The declared layout of one entry, before its values are typed."""
+        kinds = {key: js.STRING_BYTES if read is parse_text else js.SPELLING for key, read in self.fields.items()}
+        return f"struct<{', '.join(f'`{key}`: {kind}' for key, kind in kinds.items())}>"
+
     def records(self, payloads: DataFrame) -> DataFrame:
         """The entries with their staging columns, and in `fault` the first part that is missing or unreadable."""
-        spelled = {key.lower(): (js.token if read else js.text)("entry", key) for key, read in self.fields.items()}
-        typed = {key.lower(): read(F.col(key.lower())) for key, read in self.fields.items() if read}
-        bad_field = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in spelled])
+        typed = {key.lower(): read(F.col(f"_fields.{key}")) for key, read in self.fields.items()}
+        bad_field = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in typed])
         is_entry = F.col("entry").isNotNull()
         return (
             self.entries(payloads)
-            .withColumns(spelled)
+            .withColumn("_fields", F.try_variant_get("entry", "$", self.entry_schema))
             .withColumns(typed)
             .withColumns({"is_entry": is_entry, "fault": F.coalesce("fault", F.when(is_entry, bad_field))})
+            .drop("_fields")
         )
 
 

@@ -51,7 +51,7 @@ class Landing:
         """Payloads as they land, each file once."""
         reader = self.spark.readStream.schema(feed.payloads.schema).options(**_READ_OPTIONS, **KEEP_ALL_FILES)
         if files_per_batch is not None:
-            if feed.load_key != "payload_id":
+            if feed.loads_span_payloads:
                 raise ValueError(f"A {feed.name} load spans several payloads, so its batches cannot be limited")
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.json(self.path(feed))
