@@ -1,60 +1,39 @@
-"""Access to JSON held as VARIANT, which keeps key case and value types. A wrong shape gives null.
-
-`from_json` is not used because it loses its place in the document after a list element of the wrong type, and
-because it takes any value for text.
-"""
+"""Reading JSON text by a declared schema, strictly and without letting one wrong value spoil those around it."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The types to ask a variant for. Any value reads as its spelling, so 12 and "12" are alike, but only a JSON string
-# reads as bytes.
+# The types to declare for single values. A spelling makes 12 and "12" alike; a variant keeps them apart.
 SPELLING = "string"
-STRING_BYTES = "binary"
+ANY_VALUE = "variant"
 
-_END_MARKER = "end of document"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
-def with_document(payloads: DataFrame) -> DataFrame:
-    """Add `document`: the parsed `body`, or null unless the body is exactly one valid JSON value.
+def with_document(payloads: DataFrame, schema: str) -> DataFrame:
+    """Add `is_json`, true if `body` is exactly one JSON value, and that value as `document`.
 
-    Spark stops reading after the first value and would ignore trailing text. So the body is parsed as the head
-    of a list, and counts only if the end marker comes straight after it.
+    Keys are case-sensitive, and any part that has the wrong shape for the schema is null. `from_json` is fast, but
+    loses its place after such a part; only the bodies where that happens are read again, as variants. Both parsers
+    would ignore text after the first value, so the body is put inside a frame whose end must be reached.
     """
-    framed = F.col("_framed")
-    complete = F.try_variant_get(framed, "$[1]", SPELLING) == _END_MARKER
+    framed = F.concat(F.lit('{"values":['), "body", F.lit('],"complete":true}'))
+    frame = f"values: array<{schema}>, complete: boolean"
+    careful = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>")
+    parsed = F.when(F.col("_quick.misfit").isNull(), F.struct("_quick.values", "_quick.complete")).otherwise(careful)
+    is_json = F.coalesce(F.col("_parsed.complete") & (F.size("_parsed.values") == 1), F.lit(False))
     return (
-        payloads.withColumn("_framed", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARKER}"]'))))
-        .withColumn("document", F.when(complete, F.try_variant_get(framed, "$[0]", "variant")))
-        .drop("_framed")
+        payloads.withColumn("_quick", F.from_json(framed, f"struct<{frame}, misfit: string>", _STANDARD_JSON))
+        .withColumn("_parsed", parsed)
+        .select(*payloads.columns, is_json.alias("is_json"), F.when(is_json, F.get("_parsed.values", 0)).alias("document"))
     )
 
 
-def elements(value: Column | str, key: str | None = None) -> Column:
-    """The elements of a JSON list, or of the list under `key`."""
-    return F.try_variant_get(value, f"$.{key}" if key else "$", "array<variant>")
-
-
-def members(value: Column | str) -> Column:
-    """A JSON object as a map from key to value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
-
-
-def token(value: Column | str, key: str) -> Column:
-    """The value under `key` as it is spelled."""
-    return F.try_variant_get(value, f"$.{key}", SPELLING)
-
-
-def text(value: Column | str, key: str) -> Column:
-    """The value under `key`, if it is a JSON string."""
-    return F.try_variant_get(value, f"$.{key}", STRING_BYTES).cast("string")
-
-
 def json_type(value: Column | str) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object', as told by the value's first character."""
-    first = F.substring(F.to_json(value), 1, 1)
-    names = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
-    by_first_character = F.create_map(*[F.lit(part) for pair in names.items() for part in pair])
-    return F.coalesce(F.try_element_at(by_first_character, first), F.lit("number"))
+    """'string', 'number', 'boolean', 'null', 'array' or 'object' for a variant."""
+    sql_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+    by_sql_type = F.create_map(*[F.lit(part) for pair in names.items() for part in pair])
+    return F.coalesce(F.try_element_at(by_sql_type, sql_type), F.lit("number"))

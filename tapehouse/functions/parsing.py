@@ -1,4 +1,4 @@
-"""Strict readers of text values. Each gives null for what it cannot read, and never raises.
+"""Strict readers of JSON values. Each gives null for what it cannot read, and never raises.
 
 Spark's casts alone are too forgiving: they take '1d', 'NaN' and '2025-3' as values. So the spelling is checked
 first. Nothing here depends on the session's time zone or ANSI mode.
@@ -23,9 +23,9 @@ _FIRST_SECOND = (date.min - date(1970, 1, 1)).days * SECONDS_PER_DAY
 _LAST_SECOND = ((date.max - date(1970, 1, 1)).days + 1) * SECONDS_PER_DAY - 1
 
 
-def parse_text(utf8: Column) -> Column:
-    """Text, exactly as it was sent."""
-    return utf8.cast("string")
+def parse_text(variant: Column) -> Column:
+    """A JSON string, exactly as it was sent. No other kind of value can be read as bytes."""
+    return F.try_variant_get(variant, "$", "binary").cast("string")
 
 
 def parse_number(text: Column) -> Column:

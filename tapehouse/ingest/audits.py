@@ -30,9 +30,10 @@ def delivered_fields(feed: Feed, payloads: DataFrame) -> DataFrame:
 
     Every record counts, also those of rejected payloads and the articles that a load would not take.
     """
-    entries = news_entries(payloads, limit=None) if feed is NEWS else feed.entries(payloads)
+    any_object = f"map<string, {js.ANY_VALUE}>"
+    entries = news_entries(payloads, any_object, limit=None) if feed is NEWS else feed.entries(payloads, any_object)
     return (
-        entries.select(F.explode(js.members("entry")).alias("field", "value"))
+        entries.select(F.inline(F.map_entries("entry")).alias("field", "value"))
         .groupBy(F.lit(feed.name).alias("feed"), "field", js.json_type("value").alias("json_type"))
         .agg(F.count("*").alias("records"))
         .withColumn("expected", F.col("field").isin(*feed.fields))

@@ -42,7 +42,7 @@ def load_batch(warehouse: Warehouse, feed: Feed, payloads: DataFrame, batch: Bat
     log = warehouse.table(load_log(feed))
     if log.head.includes(batch):
         return
-    with cached(feed.records(unlogged(payloads, log)).drop("entry", "misshapen")) as records:
+    with cached(feed.records(unlogged(payloads, log))) as records:
         warehouse.table(feed.staging).append(accepted_records(records), batch)
         log.append(verdicts(feed, records), batch)
 

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.functions.json_values import ANY_VALUE
 from tapehouse.ingest.loads import load_log, unlogged
 from tapehouse.ingest.verdicts import ACCEPTED, REJECTED, payload_findings
 from tapehouse.operators.joins import union_all
@@ -24,20 +25,32 @@ from tapehouse.sources.landing import Landing
 
 PARTLY_LOADED = "partly loaded"
 
-# `json` is the smallest part that holds the fault: the day, the ticker that has no days, or the whole body.
+# `json` is the smallest part that holds the fault: the day, the ticker that has no list of days, or the whole body.
 HISTORY_QUARANTINE = TableSpec(
     "history_quarantine", extended(HISTORICAL_DATA.lineage, columns(symbol=TEXT, date=DATE, fault=TEXT, json=TEXT))
 )
 
 
+def _records_with_json(payloads: DataFrame) -> DataFrame:
+    """The history records, with the text of the faulty ones."""
+    entries = HISTORY.entries(payloads, ANY_VALUE).withColumns(
+        {"day": F.col("entry"), "entry": F.try_variant_get("entry", "$", HISTORY.entry_type())}
+    )
+    ticker_path = F.format_string("$.historicalStockList[%d]", F.col("ticker_position") - 1)
+    text = (
+        F.when(F.col("fault") == "body", F.col("body"))
+        .when(F.col("fault") == "historical", F.call_function("get_json_object", F.col("body"), ticker_path))
+        .when(F.col("fault").isNotNull(), F.to_json("day"))
+    )
+    return HISTORY.typed(entries, "body", "day").withColumn("json", text).drop("body", "day")
+
+
 def _load_batch(warehouse: Warehouse, payloads: DataFrame, batch: Batch) -> None:
     log = warehouse.table(load_log(HISTORY))
     if log.head.includes(batch):
         return
     is_faulty = F.col("fault").isNotNull()
-    evidence = F.when(is_faulty & F.col("is_entry"), F.to_json("entry")).otherwise(F.col("misshapen"))
-    parsed = HISTORY.records(unlogged(payloads, log)).withColumn("json", evidence).drop("entry", "misshapen")
-    with cached(parsed) as records:
+    with cached(_records_with_json(unlogged(payloads, log))) as records:
         warehouse.table(HISTORICAL_DATA).append(records.where(F.col("is_entry") & ~is_faulty), batch)
         # A nameless ticker with an empty list of days is faulty, but it holds nothing to set aside.
         set_aside = records.where(is_faulty & (F.col("is_entry") | (F.col("fault") != "symbol")))

@@ -7,11 +7,10 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions import json_values as js
-from tapehouse.functions.parsing import parse_compact_moment
+from tapehouse.functions.parsing import parse_compact_moment, parse_text
 from tapehouse.schemas import HISTORICAL_DATA, MOMENT, NEWS_PAYLOADS, TICKER_UNIVERSE
 from tapehouse.sources.exports import read_table
-from tapehouse.sources.feeds import ARTICLES_PER_TICKER, news_feeds
+from tapehouse.sources.feeds import ARTICLES_PER_TICKER, NEWS, news_tickers
 
 
 def tracked_bars(bars: DataFrame, universe: DataFrame, first: date, last: date) -> DataFrame:
@@ -26,13 +25,14 @@ def articles_since(payloads: DataFrame, cutoff: datetime, limit: int = ARTICLES_
     """
 
     def dated(article: Column, index: Column) -> Column:
-        published_at = parse_compact_moment(js.token(article, "time_published"))
+        published_at = parse_compact_moment(article["time_published"])
         return F.struct((index + 1).alias("feed_position"), published_at.alias("published_at"), article.alias("entry"))
 
     earliest = F.lit(cutoff.isoformat()).cast(MOMENT)
-    recent = F.filter(F.transform("children", dated), lambda article: article["published_at"] >= earliest)
-    articles = news_feeds(payloads).select("payload_id", "symbol", F.inline(F.slice(recent, 1, limit)))
-    return articles.withColumns({key: js.text("entry", key) for key in ("url", "title")}).drop("entry")
+    recent = F.filter(F.transform("ticker.feed", dated), lambda article: article["published_at"] >= earliest)
+    tickers = news_tickers(payloads, NEWS.entry_type("time_published", "url", "title"))
+    articles = tickers.select("payload_id", "symbol", F.inline(F.slice(recent, 1, limit)))
+    return articles.withColumns({key: parse_text(F.col("entry")[key]) for key in ("url", "title")}).drop("entry")
 
 
 def select_tracked_history(

@@ -6,11 +6,13 @@ market's return, how its volume follows the market's volume, and how far each us
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.numbers import is_positive
-from tapehouse.models.series import filled, previous_days, read_bars, timeline, with_market_days, with_returns
+from tapehouse.models.series import filled, read_bars, timeline, with_market_days
 from tapehouse.schemas import NEWS_DATA
 from tapehouse.sources.exports import read_table
 
@@ -20,9 +22,22 @@ MIN_LEARNING_DAYS = 30
 # An article explains its own day and this many calendar days after it, which carries Friday's news to Monday.
 NEWS_LASTS_DAYS = 3
 
-# The least scatter that is assumed, so that a ticker that has hardly moved does not raise an alarm with every tick.
-MIN_RETURN_SCATTER = 0.002
-MIN_LOG_VOLUME_SCATTER = 0.1
+
+class Measure(NamedTuple):
+    """A column that follows a market column, and the least scatter that is assumed between the two.
+
+    Without that floor, a ticker that has hardly moved would raise an alarm with every tick.
+    """
+
+    own: str
+    market: str
+    min_scatter: float
+
+
+MEASURES = {
+    "return_score": Measure("log_return", "market_log_return", 0.002),
+    "volume_score": Measure("log_volume", "market_log_volume", 0.1),
+}
 
 
 def trading_days(bars: DataFrame) -> DataFrame:
@@ -34,45 +49,49 @@ def trading_days(bars: DataFrame) -> DataFrame:
         .agg(F.max("adjclose").alias("price"), F.max(F.when(F.col("volume") > 0, F.col("volume"))).alias("volume"))
     )
     follows_on = F.lag("date").over(timeline()) == F.col("day_before")
-    own = with_returns(with_market_days(days)).withColumns(
-        {"daily_return": F.when(follows_on, F.col("daily_return")), "log_volume": F.log("volume")}
-    )
-    market = own.groupBy("date").agg(
-        F.avg("daily_return").alias("market_return"), F.avg("log_volume").alias("market_log_volume")
-    )
+    log_return = F.when(follows_on, F.log("price") - F.log(F.lag("price").over(timeline())))
+    own = with_market_days(days).withColumns({"log_return": log_return, "log_volume": F.log("volume")})
+    market = own.groupBy("date").agg(*[F.avg(measure.own).alias(measure.market) for measure in MEASURES.values()])
     return own.join(F.broadcast(market), "date")
 
 
-def surprise(own: str, market: str, min_scatter: float) -> Column:
-    """How many standard errors `own` lies from the line that relates it to `market` on the ticker's previous days."""
-    past = previous_days(LEARNING_DAYS)
-    y, x = F.col(own), F.when(F.col(own).isNotNull(), F.col(market))
-    known, covariance, market_variance = F.count(y).over(past), F.covar_pop(y, x).over(past), F.var_pop(x).over(past)
-    slope = F.coalesce(F.try_divide(covariance, market_variance), F.lit(0.0))
-    market_move = x - F.avg(x).over(past)
-    scatter = F.sqrt(F.greatest(F.var_pop(y).over(past) - slope * covariance, F.lit(min_scatter**2)))
+def with_score(days: DataFrame, name: str, measure: Measure) -> DataFrame:
+    """Add how many standard errors a measure lies from the least-squares line of the ticker's previous days.
+
+    The line comes from differences of running totals, which is safe here because logarithms are never huge.
+    """
+    y, x = F.col(measure.own), F.when(F.col(measure.own).isNotNull(), F.col(measure.market))
+    terms = {"n": y.isNotNull().cast("double"), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    earlier = timeline().rowsBetween(Window.unboundedPreceding, -1)
+    totals = {f"_{key}": F.coalesce(F.sum(term).over(earlier), F.lit(0.0)) for key, term in terms.items()}
+    recent = {key: F.col(key) - F.lag(key, LEARNING_DAYS, 0.0).over(timeline()) for key in totals}
+    known = F.when(F.col("_n") >= MIN_LEARNING_DAYS, F.col("_n"))
+    mean = {key: F.col(f"_{key}") / known for key in terms}
+
+    covariance = mean["xy"] - mean["x"] * mean["y"]
+    market_variance = F.greatest(mean["xx"] - mean["x"] * mean["x"], F.lit(1e-8))
+    slope, market_move = covariance / market_variance, x - mean["x"]
+    scatter = F.greatest(mean["yy"] - mean["y"] * mean["y"] - slope * covariance, F.lit(measure.min_scatter**2))
     # The line is less sure on a day when the market itself is far from what it was while learning.
-    leverage = F.coalesce(F.try_divide(market_move**2, known * market_variance), F.lit(0.0))
-    error = y - F.avg(y).over(past) - slope * market_move
-    return F.when(known >= MIN_LEARNING_DAYS, error / (scatter * F.sqrt(1 + leverage)))
+    doubt = 1 + (1 + market_move * market_move / market_variance) / known
+    score = (y - mean["y"] - slope * market_move) / F.sqrt(scatter * doubt)
+    return days.withColumns(totals).withColumns(recent).select(*days.columns, score.alias(name))
 
 
 def unexplained_days(bars: DataFrame, news: DataFrame, threshold: float = 4.0) -> DataFrame:
     """The days without recent news on which the return is off, or the volume up, by `threshold` standard errors."""
-    scores = {
-        "return_score": surprise("daily_return", "market_return", MIN_RETURN_SCATTER),
-        "volume_score": surprise("log_volume", "market_log_volume", MIN_LOG_VOLUME_SCATTER),
-    }
+    days = trading_days(bars)
+    for name, measure in MEASURES.items():
+        days = with_score(days, name, measure)
     kinds = [F.when(F.abs("return_score") > threshold, "price"), F.when(F.col("volume_score") > threshold, "volume")]
     published = filled(news, "symbol", "time_published").select("symbol", "time_published").distinct()
     lasts = F.sequence("time_published", F.date_add("time_published", NEWS_LASTS_DAYS))
     return (
-        trading_days(bars)
-        .withColumns(scores)
-        .withColumn("kind", F.concat_ws("_and_", *kinds))
+        days.withColumn("kind", F.concat_ws("_and_", *kinds))
         .where(F.col("kind") != "")
         .join(published.select("symbol", F.explode(lasts).alias("date")), ["symbol", "date"], "left_anti")
-        .select("symbol", "date", "kind", "daily_return", "market_return", "volume", *scores)
+        .withColumns({"daily_return": F.expm1("log_return"), "market_return": F.expm1("market_log_return")})
+        .select("symbol", "date", "kind", "daily_return", "market_return", "volume", *MEASURES)
     )
 
 

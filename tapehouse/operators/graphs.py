@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.joins import lookup_join, union_all
 from tapehouse.session import materialize
 
+BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ROW = 48
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the undirected edges (`a`, `b`): each `node` and the least node of its component, its `root`.
@@ -53,52 +56,63 @@ def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 4e-4)
     conjugate gradients solve that in far fewer passes than plain iteration. Once no residual exceeds `tolerance`,
     every rank is within that share of its true value, and every score within about twice that.
     """
-    shared = members.where(F.col("size") > 1).select("node", "group")
     nodes = members.groupBy("node").agg(
         F.sum(F.col("size") - 1).alias("strength"), F.count_if(F.col("size") > 1).alias("groups")
     )
-    ranks = _solve(nodes.where(F.col("strength") > 0), shared, damping, tolerance).unionByName(
+    ranks = _solve(nodes.where(F.col("strength") > 0), _Spread(members, damping), tolerance).unionByName(
         nodes.where(F.col("strength") == 0).select("node", F.lit(1.0).alias("rank"))
     )
     return ranks.select("node", (F.col("rank") / ranks.select(F.sum("rank")).scalar()).alias("score"))
 
 
-def _solve(nodes: DataFrame, shared: DataFrame, damping: float, tolerance: float) -> DataFrame:
+class _Spread:
+    """Sets each node's `image` to residual - damping * received(residual).
+
+    Each node pays into a pool per group and draws the pools less its own payments, so pairs are never formed.
+    Payments and pools are broadcast only if their measured size allows it, and are joined by a shuffle otherwise.
+    """
+
+    def __init__(self, members: DataFrame, damping: float) -> None:
+        self.shared = members.where(F.col("size") > 1).select("node", "group")
+        self.damping = damping
+        keys = self.shared.select(F.explode(F.create_map(F.lit("node"), "node", F.lit("group"), "group"))).distinct()
+        sizes = keys.groupBy("key").agg(F.sum(F.octet_length("value") + _BYTES_PER_ROW)).collect()
+        self.small = {key for key, size in sizes if size <= BROADCAST_BYTES}
+
+    def _per_member(self, amounts: DataFrame, key: str) -> DataFrame:
+        return lookup_join(self.shared, F.broadcast(amounts) if key in self.small else amounts, [key], "inner")
+
+    def __call__(self, state: DataFrame) -> DataFrame:
+        payment = F.col("residual") / F.col("strength")
+        paid = self._per_member(state.select("node", payment.alias("payment")), "node")
+        pools = self._per_member(paid.groupBy("group").agg(F.sum("payment").alias("pool")), "group")
+        # Each node's own row rides along in the aggregate, which saves joining it back.
+        own = [F.max(name).alias(name) for name in state.columns if name != "node"]
+        drawn = union_all([state, pools]).groupBy("node").agg(*own, F.sum("pool").alias("drawn"))
+        received = F.col("drawn") - F.col("groups") * payment
+        return drawn.withColumn("image", F.col("residual") - self.damping * received).drop("drawn")
+
+
+def _solve(nodes: DataFrame, spread: _Spread, tolerance: float) -> DataFrame:
     """Conjugate gradients with one product and one reduction per pass (Chronopoulos and Gear, 1989)."""
     residual, image = F.col("residual"), F.col("image")
+    # Dividing by strength gives the inner product in which the system is symmetric.
+    progress = [F.max(F.abs(residual)), *[F.sum(residual * other / F.col("strength")) for other in (residual, image)]]
     zeros = dict.fromkeys(["rank", "direction", "direction_image"], F.lit(0.0))
     state = nodes.withColumns({"residual": F.lit(1.0), **zeros})
     previous_size, step = float("inf"), 1.0
     while True:
-        state = materialize(_with_image(state, shared, damping))
-        # Dividing by strength gives the inner product in which the system is symmetric.
-        worst, size, curvature = state.agg(
-            F.max(F.abs(residual)),
-            F.sum(residual * residual / F.col("strength")),
-            F.sum(residual * image / F.col("strength")),
-        ).first()
+        state = materialize(spread(state))
+        worst, size, curvature = state.agg(*progress).first()
         if worst is None or worst <= tolerance:
             return state.select("node", "rank")
         carry = size / previous_size
         previous_size, step = size, size / (curvature - carry * size / step)
         direction, direction_image = residual + carry * F.col("direction"), image + carry * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "direction_image": direction_image,
-                "rank": F.col("rank") + step * direction,
-                "residual": residual - step * direction_image,
-            }
-        )
-
-
-def _with_image(state: DataFrame, shared: DataFrame, damping: float) -> DataFrame:
-    """Set `image` to residual - damping * received(residual).
-
-    Each node pays into a pool per group and draws the pools less its own payments, so pairs are never formed.
-    """
-    payment = F.col("residual") / F.col("strength")
-    pools = shared.join(state, "node").groupBy("group").agg(F.sum(payment).alias("pool"))
-    drawn = lookup_join(shared, pools, ["group"], "inner").groupBy("node").agg(F.sum("pool").alias("drawn"))
-    received = F.col("drawn") - F.col("groups") * payment
-    return state.join(drawn, "node").withColumn("image", F.col("residual") - damping * received).drop("drawn")
+        advanced = {
+            "direction": direction,
+            "direction_image": direction_image,
+            "rank": F.col("rank") + step * direction,
+            "residual": residual - step * direction_image,
+        }
+        state = state.withColumns(advanced).drop("image")

@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.models.facts import refresh_fact, scratch_fact
-from tapehouse.operators.incremental import high_water_mark
+from tapehouse.models.facts import scratch_fact, staged_bars
+from tapehouse.operators.incremental import append_after_mark, high_water_mark
 from tapehouse.schemas import BY_DAY, DATE, FACT_STOCKS, HISTORICAL_DATA, INCOMING_BARS, INTEGER, TableSpec, columns
 from tapehouse.session import cached
-from tapehouse.sinks.table import Batch, Table
+from tapehouse.sinks.table import Batch
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 
@@ -33,24 +33,24 @@ def catch_up(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     A night is a day on which bars were received, and must be complete when it is run. Its three writes, to the
     history, the fact table and the log, each happen once, so a night that was cut short is finished on restart.
     """
-    runs = warehouse.table(NIGHTLY_RUNS)
+    history, fact, runs = (warehouse.table(spec) for spec in (HISTORICAL_DATA, FACT_STOCKS, NIGHTLY_RUNS))
     fact_rows = None
     with cached(deliveries.withColumn("night", F.col("received_at").cast("date"))) as dated:
         for night, arrived in sorted(dated.groupBy("night").count().collect()):
             batch = Batch(NIGHTLY_RUNS.name, night.toordinal())
             if runs.head.includes(batch):
                 continue
-            warehouse.table(HISTORICAL_DATA).append(dated.where(F.col("night") == night), batch)
-            before, after = _refresh(warehouse, batch)
-            added = after.read_added(after.head).count()
+            history.append(dated.where(F.col("night") == night), batch)
+            refresh = append_after_mark(fact, staged_bars(warehouse), "date", batch)
+            added = fact.read_added(refresh).count()
             # The whole table is counted on the first night only.
-            fact_rows = after.read().count() if fact_rows is None else fact_rows + added
+            fact_rows = fact.read().count() if fact_rows is None else fact_rows + added
             entry = {
                 "night": night,
-                "mark_before": high_water_mark(before, "date"),
+                "mark_before": high_water_mark(fact.as_of(refresh.version - 1), "date"),
                 "arrived": arrived,
                 "added": added,
-                "mark_after": high_water_mark(after, "date"),
+                "mark_after": high_water_mark(fact, "date"),
                 "fact_rows": fact_rows,
             }
             runs.append(_one_row(warehouse.spark, entry), batch)
@@ -58,13 +58,6 @@ def catch_up(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     return runs.read()
 
 
-def _refresh(warehouse: Warehouse, batch: Batch) -> tuple[Table, Table]:
-    """The fact table just before and just after the refresh `batch`, which is made now unless it was made earlier."""
-    version = refresh_fact(warehouse, batch=batch).version
-    fact = warehouse.table(FACT_STOCKS)
-    return fact.as_of(version - 1), fact.as_of(version)
-
-
 def _one_row(spark: SparkSession, entry: dict[str, object]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in entry.items()])
 

@@ -2,8 +2,7 @@
 
 A feed is read in two steps, neither of which shuffles. `entries` unnests the bodies down to one JSON object per
 future staging row. `records` then types the fields and names the first fault. Every payload gives at least one
-row, so that empty and broken bodies can be accounted for; `is_entry` tells real entries from such stand-ins,
-and `misshapen` holds the text of a body or ticker that lacks its list.
+row, so that empty and broken bodies can be accounted for; `is_entry` tells real entries from such stand-ins.
 """
 
 from __future__ import annotations
@@ -96,72 +95,63 @@ NEWS_FIELDS = {
 }
 
 
-def _documents(payloads: DataFrame, load_key: str = "payload_id") -> DataFrame:
-    """Parse the bodies. `unparsed` says why a body gave no document."""
-    unparsed = F.when(F.col("body").isNull(), "no body").when(F.col("document").isNull(), "body is not valid JSON")
-    return js.with_document(payloads).select(
+def _documents(payloads: DataFrame, schema: str, load_key: str = "payload_id") -> DataFrame:
+    """Parse the bodies. `unparsed` says why a body is no JSON document."""
+    unparsed = F.when(F.col("body").isNull(), "no body").when(~F.col("is_json"), "body is not valid JSON")
+    return js.with_document(payloads, schema).select(
         "payload_id",
         F.col(load_key).alias("load_id"),
         F.col("fetched_at").cast("date").alias("fetch_date"),
         unparsed.alias("unparsed"),
+        F.lit(None).cast("string").alias("fault"),
         "body",
         "document",
     )
 
 
-def _top_level(payloads: DataFrame, children: Column) -> DataFrame:
-    """Take the list or map `children` from each document. A payload without it has the fault 'body'."""
-    missing = F.col("children").isNull()
-    findings = {"fault": F.when(missing, "body"), "misshapen": F.when(missing, F.col("body"))}
-    return _documents(payloads).withColumn("children", children).withColumns(findings).drop("body", "document")
+def _unnest(parents: DataFrame, children: Column, fault: Column, position: str, *names: str) -> DataFrame:
+    """One row per child, with its position from 1. A parent without children keeps one row, with `fault` if null."""
+    checked = parents.withColumn("fault", F.coalesce(F.when(children.isNull(), fault), "fault"))
+    rows = checked.select("*", F.posexplode_outer(children).alias(position, *names))
+    return rows.withColumns({position: F.col(position) + 1, "is_entry": F.col(position).isNotNull()})
 
 
-def _per_ticker(tickers: DataFrame, children: Column, key: str) -> DataFrame:
-    """Take the list `children` from each ticker. A ticker without it has the list's `key` as its fault."""
-    missing = F.col("ticker").isNotNull() & F.col("children").isNull()
-    findings = {
-        "fault": F.when(missing, key).otherwise(F.col("fault")),
-        "misshapen": F.when(missing, F.to_json("ticker")).otherwise(F.col("misshapen")),
-    }
-    return tickers.withColumn("children", children).withColumns(findings).drop("ticker")
-
-
-def _unnest(parents: DataFrame, position: str, *names: str) -> DataFrame:
-    """One row per child, with its position from 1. A parent without children keeps one row."""
-    children = parents.select("*", F.posexplode_outer("children").alias(position, *names))
-    return children.drop("children").withColumn(position, F.col(position) + 1)
-
-
-def history_entries(payloads: DataFrame) -> DataFrame:
+def history_entries(payloads: DataFrame, entry_type: str) -> DataFrame:
     """`{"historicalStockList": [{"symbol": ..., "historical": [day, ...]}, ...]}`"""
-    bodies = _top_level(payloads, js.elements("document", "historicalStockList"))
-    tickers = _unnest(bodies, "ticker_position", "ticker").withColumn("symbol", js.text("ticker", "symbol"))
-    nameless = F.when(F.col("ticker").isNotNull() & F.col("symbol").isNull(), "symbol")
-    tickers = tickers.withColumn("fault", F.coalesce("fault", nameless))
-    return _unnest(_per_ticker(tickers, js.elements("ticker", "historical"), "historical"), "day_position", "entry")
+    ticker_type = f"struct<symbol: {js.ANY_VALUE}, historical: array<{entry_type}>>"
+    bodies = _documents(payloads, f"struct<historicalStockList: array<{ticker_type}>>")
+    is_ticker = F.col("ticker_position").isNotNull()
+    tickers = (
+        _unnest(bodies, F.col("document.historicalStockList"), F.lit("body"), "ticker_position", "ticker")
+        .withColumn("symbol", parse_text(F.col("ticker.symbol")))
+        .withColumn("fault", F.when(is_ticker & F.col("symbol").isNull(), "symbol").otherwise(F.col("fault")))
+    )
+    return _unnest(tickers, F.col("ticker.historical"), F.when(is_ticker, "historical"), "day_position", "entry")
 
 
-def quote_entries(payloads: DataFrame) -> DataFrame:
+def quote_entries(payloads: DataFrame, entry_type: str) -> DataFrame:
     """`[quote, ...]`"""
-    return _unnest(_top_level(payloads, js.elements("document")), "quote_position", "entry")
+    bodies = _documents(payloads, f"array<{entry_type}>")
+    return _unnest(bodies, F.col("document"), F.lit("body"), "quote_position", "entry")
 
 
-def overview_entries(payloads: DataFrame) -> DataFrame:
+def overview_entries(payloads: DataFrame, entry_type: str) -> DataFrame:
     """One object per request. A request without a JSON answer has failed, which is no fault of its run."""
-    requests = _documents(payloads, "run_id").withColumnRenamed("document", "entry")
-    return requests.withColumns({"date": F.col("fetch_date"), "fault": F.lit(None).cast("string")})
+    requests = _documents(payloads, entry_type, "run_id").withColumnRenamed("document", "entry")
+    return requests.withColumns({"date": F.col("fetch_date"), "is_entry": F.col("unparsed").isNull()})
 
 
-def news_feeds(payloads: DataFrame, limit: int | None = None) -> DataFrame:
-    """`{ticker: {"feed": [article, ...]}, ...}` as one row per ticker, with its first articles in `children`."""
-    tickers = _unnest(_top_level(payloads, js.members("document")), "ticker_position", "symbol", "ticker")
-    articles = js.elements("ticker", "feed")
-    return _per_ticker(tickers, articles if limit is None else F.slice(articles, 1, limit), "feed")
+def news_tickers(payloads: DataFrame, entry_type: str) -> DataFrame:
+    """`{ticker: {"feed": [article, ...]}, ...}` as one row per `symbol`, with its articles in `ticker.feed`."""
+    bodies = _documents(payloads, f"map<string, struct<feed: array<{entry_type}>>>")
+    return _unnest(bodies, F.col("document"), F.lit("body"), "ticker_position", "symbol", "ticker")
 
 
-def news_entries(payloads: DataFrame, limit: int | None = ARTICLES_PER_TICKER) -> DataFrame:
+def news_entries(payloads: DataFrame, entry_type: str, limit: int | None = ARTICLES_PER_TICKER) -> DataFrame:
     """Each ticker's first `limit` articles in feed order. Later ones are neither loaded nor checked."""
-    return _unnest(news_feeds(payloads, limit), "feed_position", "entry").withColumn("date", F.col("fetch_date"))
+    tickers = news_tickers(payloads, entry_type).withColumn("date", F.col("fetch_date"))
+    taken = F.col("ticker.feed") if limit is None else F.slice("ticker.feed", 1, limit)
+    return _unnest(tickers, taken, F.when(F.col("ticker_position").isNotNull(), "feed"), "feed_position", "entry")
 
 
 @dataclass(frozen=True)
@@ -172,7 +162,7 @@ class Feed:
     payloads: schemas.TableSpec
     staging: schemas.TableSpec
     fields: Mapping[str, Callable[[Column], Column]]
-    entries: Callable[[DataFrame], DataFrame]
+    entries: Callable[[DataFrame, str], DataFrame]
     positions: tuple[str, ...] = ()
     load_key: str = "payload_id"
 
@@ -180,24 +170,21 @@ class Feed:
     def loads_span_payloads(self) -> bool:
         return self.load_key != "payload_id"
 
-    @property
-    def entry_schema(self) -> str:
-        """The declared layout of one entry, before its values are typed."""
-        kinds = {key: js.STRING_BYTES if read is parse_text else js.SPELLING for key, read in self.fields.items()}
+    def entry_type(self, *keys: str) -> str:
+        """The declared schema of one entry, or of some of its keys, before the values are typed."""
+        kinds = {key: js.ANY_VALUE if self.fields[key] is parse_text else js.SPELLING for key in keys or self.fields}
         return f"struct<{', '.join(f'`{key}`: {kind}' for key, kind in kinds.items())}>"
 
+    def typed(self, entries: DataFrame, *also: str) -> DataFrame:
+        """The entries' staging columns, and in `fault` the first part that is missing or unreadable."""
+        values = {key.lower(): read(F.col(f"entry.{key}")) for key, read in self.fields.items()}
+        bad_field = F.coalesce(*[F.when(F.isnull(name), name) for name in values])
+        fault = F.coalesce("fault", F.when(F.col("is_entry"), bad_field)).alias("fault")
+        origin = ["payload_id", "load_id", "fetch_date", "unparsed", *self.positions]
+        return entries.withColumns(values).select(*origin, "is_entry", fault, *self.staging.columns, *also)
+
     def records(self, payloads: DataFrame) -> DataFrame:
-        """The entries with their staging columns, and in `fault` the first part that is missing or unreadable."""
-        typed = {key.lower(): read(F.col(f"_fields.{key}")) for key, read in self.fields.items()}
-        bad_field = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in typed])
-        is_entry = F.col("entry").isNotNull()
-        return (
-            self.entries(payloads)
-            .withColumn("_fields", F.try_variant_get("entry", "$", self.entry_schema))
-            .withColumns(typed)
-            .withColumns({"is_entry": is_entry, "fault": F.coalesce("fault", F.when(is_entry, bad_field))})
-            .drop("_fields")
-        )
+        return self.typed(self.entries(payloads, self.entry_type()))
 
 
 HISTORY = Feed(

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.functions import json_values as js
 from tapehouse.functions.numbers import is_positive
-from tapehouse.functions.parsing import parse_epoch_seconds, parse_number, utc_date
+from tapehouse.functions.parsing import parse_epoch_seconds, parse_number, parse_text, utc_date
 from tapehouse.models.series import filled
 from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.operators.incremental import append_unseen
@@ -28,7 +27,7 @@ from tapehouse.sinks.streams import write_stream
 from tapehouse.sinks.table import Batch
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
-from tapehouse.sources.feeds import quote_entries
+from tapehouse.sources.feeds import QUOTES
 
 BAR_SECONDS = 30 * 60
 
@@ -47,10 +46,10 @@ QUOTE_BOARD = TableSpec(
 
 def quote_ticks(payloads: DataFrame) -> DataFrame:
     """The symbol, epoch second and positive price of every quote that has them, whatever else is wrong with it."""
-    ticks = quote_entries(payloads).select(
-        js.text("entry", "symbol").alias("symbol"),
-        parse_epoch_seconds(js.token("entry", "timestamp")).alias("second"),
-        parse_number(js.token("entry", "price")).alias("price"),
+    ticks = QUOTES.entries(payloads, QUOTES.entry_type("symbol", "timestamp", "price")).select(
+        parse_text(F.col("entry.symbol")).alias("symbol"),
+        parse_epoch_seconds(F.col("entry.timestamp")).alias("second"),
+        parse_number(F.col("entry.price")).alias("price"),
     )
     return filled(ticks, "symbol", "second").where(F.col("price") > 0).withColumn("date", utc_date(F.col("second")))
 
