@@ -6,16 +6,18 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.models.series import last_days, read_prices, timeline
 from tapehouse.operators.trailing import sum_of_blocks
+from tapehouse.schemas import NUMBER, columns, extended
 
 # Averages closer than this share count as equal, so that floating-point noise on a flat price is no crossover.
 CROSSING_MARGIN = 1e-9
 
-_INDICATORS = "symbol string, date date, price double, ema_12 double, ema_26 double, macd_signal double, rsi_14 double"
+INDICATORS = ("ema_12", "ema_26", "macd_signal", "rsi_14")
 
 
 def crossovers(prices: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
@@ -41,31 +43,33 @@ def macd_and_rsi(prices: DataFrame) -> DataFrame:
     sorted tickers through pandas, many at a time, holding one Arrow batch and one ticker's days at most.
     """
 
-    def indicators(days: pd.DataFrame) -> pd.DataFrame:
-        ticker = days["symbol"].ne(days["symbol"].shift()).cumsum()
+    def with_indicators(days: pa.Table) -> pa.Table:
+        ticker = days["symbol"].combine_chunks().dictionary_encode().indices.to_numpy()
+        price = days["price"].to_pandas()
 
         def average(values: pd.Series, weight: float) -> pd.Series:
-            return values.groupby(ticker).ewm(alpha=weight, adjust=False).mean().droplevel(0)
+            return values.groupby(ticker).ewm(alpha=weight, adjust=False).mean().reset_index(drop=True)
 
-        fast, slow = average(days["price"], 2 / 13), average(days["price"], 2 / 27)
-        move = days["price"].groupby(ticker).diff()
+        fast, slow = average(price, 2 / 13), average(price, 2 / 27)
+        move = price.groupby(ticker).diff()
         gain, loss = average(move.clip(lower=0), 1 / 14), average((-move).clip(lower=0), 1 / 14)
-        signal = average(fast - slow, 2 / 10)
-        return days.assign(ema_12=fast, ema_26=slow, macd_signal=signal, rsi_14=100 * gain / (gain + loss))
+        indicators = (fast, slow, average(fast - slow, 2 / 10), 100 * gain / (gain + loss))
+        return pa.table([*days.columns, *map(pa.array, indicators)], [*days.column_names, *INDICATORS])
 
-    def by_whole_tickers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unfinished = None
+    def by_whole_tickers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
         for batch in batches:
-            days = pd.concat([unfinished, batch], ignore_index=True)
-            may_go_on = days["symbol"] == days["symbol"].iloc[-1]
-            unfinished = days[may_go_on]
-            if not may_go_on.all():
-                yield indicators(days[~may_go_on])
-        if unfinished is not None:
-            yield indicators(unfinished)
+            days = pa.Table.from_batches([*unfinished, batch])
+            last_ticker_starts = days["symbol"].index(days["symbol"][-1]).as_py()
+            unfinished = days[last_ticker_starts:].to_batches()
+            if last_ticker_starts:
+                yield from with_indicators(days[:last_ticker_starts]).to_batches()
+        if unfinished:
+            yield from with_indicators(pa.Table.from_batches(unfinished)).to_batches()
 
     in_order = prices.select("symbol", "date", "price").repartition("symbol").sortWithinPartitions("symbol", "date")
-    return in_order.mapInPandas(by_whole_tickers, _INDICATORS)
+    schema = extended(in_order.schema, columns(**dict.fromkeys(INDICATORS, NUMBER)))
+    return in_order.mapInArrow(by_whole_tickers, schema)
 
 
 def moving_average_crossovers(spark: SparkSession, folder: str) -> DataFrame:

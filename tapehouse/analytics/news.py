@@ -1,4 +1,4 @@
-"""News per ticker and publisher: headlines, sentiment, reach and what prices did afterwards."""
+"""News per ticker, sector and publisher: headlines, sentiment, reach and what prices did afterwards."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapehouse.models.series import articles, filled, read_prices, scored_articles, timeline
+from tapehouse.models.series import articles, filled, last_known, read_prices, scored_articles, timeline
 from tapehouse.operators.asof import carry_forward
 from tapehouse.operators.dedupe import first_per_key
-from tapehouse.schemas import DATE, INTEGER, NEWS_DATA, TEXT, TableSpec, columns
+from tapehouse.schemas import COMPANY_INFO_DATA, DATE, INTEGER, NEWS_DATA, TEXT, TableSpec, columns
 from tapehouse.sinks.table import Batch
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import read_table
@@ -50,6 +50,26 @@ def sentiment_by_day(news: DataFrame) -> DataFrame:
     )
 
 
+def sentiment_by_sector(news: DataFrame, overviews: DataFrame) -> DataFrame:
+    """Per sector and week from Monday: the tone of the scored articles. Each ticker counts once, however covered."""
+    per_ticker = (
+        filled(scored_articles(news), "score")
+        .groupBy("symbol", F.trunc("time_published", "week").alias("week_start"))
+        .agg(F.count("*").alias("articles"), F.avg("score").alias("tone"))
+    )
+    return (
+        per_ticker.join(last_known(overviews, "sector"), "symbol")
+        .groupBy(F.upper("sector").alias("sector"), "week_start")
+        .agg(
+            F.count("*").alias("tickers"),
+            F.sum("articles").alias("articles"),
+            F.count_if(F.col("tone") > 0).alias("bullish_tickers"),
+            F.count_if(F.col("tone") < 0).alias("bearish_tickers"),
+            F.avg("tone").alias("mean_score"),
+        )
+    )
+
+
 def event_returns(prices: DataFrame, news: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
     """Per label and horizon in trading days: the mean return from the last price on or before publication.
 
@@ -105,6 +125,11 @@ def daily_news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment_by_day(read_table(spark, folder, NEWS_DATA))
 
 
+def sector_news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly tone of the news in each sector, and how many of its tickers it was bullish or bearish on."""
+    return sentiment_by_sector(read_table(spark, folder, NEWS_DATA), read_table(spark, folder, COMPANY_INFO_DATA))
+
+
 def returns_after_news(spark: SparkSession, folder: str) -> DataFrame:
     """How prices moved over 1, 5 and 20 trading days after news of each sentiment."""
     return event_returns(read_prices(spark, folder), read_table(spark, folder, NEWS_DATA))

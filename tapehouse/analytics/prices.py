@@ -69,7 +69,7 @@ def splits(bars: DataFrame, above: float = 1.2, below: float = 0.8) -> DataFrame
     factor, ratio = F.col("close") / F.col("adjclose"), F.col("split_ratio")
     return (
         distinct_bars(bars, "close", "adjclose")
-        .where(is_positive("close") & is_positive("adjclose"))
+        .where(is_positive("close", "adjclose"))
         .select(
             "symbol",
             "date",
@@ -105,10 +105,9 @@ def unusual_volumes(bars: DataFrame, days: int = 20, factor: int = 3) -> DataFra
 
 def monthly_bars(bars: DataFrame) -> DataFrame:
     """One bar per ticker and calendar month, from the days whose traded prices and volume are sound."""
-    sound = is_positive("open") & is_positive("high") & is_positive("low") & is_positive("close")
     return (
         distinct_bars(bars, "open", "high", "low", "close", "volume")
-        .where(sound & (F.col("volume") >= 0))
+        .where(is_positive("open", "high", "low", "close") & (F.col("volume") >= 0))
         .groupBy("symbol", F.trunc("date", "month").alias("month_start"))
         .agg(
             F.min_by("open", "date").alias("open"),

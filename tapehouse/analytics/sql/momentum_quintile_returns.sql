@@ -1,6 +1,7 @@
 -- uses: prices
 WITH month_ends AS (
-    SELECT symbol, date_trunc('month', date)::DATE AS month_start, arg_max(price, date) AS price FROM prices GROUP BY ALL
+    SELECT symbol, date_trunc('month', date)::DATE AS month_start, arg_max(price, date) AS price
+    FROM prices GROUP BY ALL
 ), signals AS (
     SELECT m0.symbol, m0.month_start, m1.price / m4.price - 1 AS momentum, m0.price / m1.price - 1 AS outcome
     FROM month_ends AS m0

@@ -1,4 +1,4 @@
-"""The queries by name. A query is a public function of these modules that takes `spark` and a `folder` of tables."""
+"""The queries and the stored tables by name, for the command line."""
 
 from __future__ import annotations
 
@@ -7,24 +7,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tapehouse.analytics import analysts, indicators, market, marts, mentions, news, prices, sectors
-from tapehouse.ingest import audits, loads, quarantine, selection
+from tapehouse.analytics import analysts, indicators, market, marts, mentions, news, prices, risk, sectors
+from tapehouse.ingest import audits, fetch_plan, loads, quarantine, selection
 from tapehouse.learning import anomalies, direction, structure, text, volatility
 from tapehouse.models import dimensions, facts, repairs, staging
 from tapehouse.plans import feed_flows, model_run, nightly, warehouse_run
-from tapehouse.quality import bars, integrity, timeliness
+from tapehouse.quality import bars, integrity, profiles, timeliness
+from tapehouse.schemas import CORE_TABLES, STAGING_TABLES, TICKER_UNIVERSE, TableSpec
+from tapehouse.sources.feeds import FEEDS
 from tapehouse.streaming import quotes, signals, tables
 
 _MODULES = (
-    *(loads, quarantine, audits, selection),
+    *(loads, quarantine, audits, selection, fetch_plan),
     *(staging, dimensions, facts, repairs),
     *(feed_flows, model_run, nightly, warehouse_run),
-    *(bars, integrity, timeliness),
-    *(prices, indicators, market, sectors, analysts, news, mentions, marts),
+    *(bars, integrity, timeliness, profiles),
+    *(prices, indicators, risk, market, sectors, analysts, news, mentions, marts),
     *(tables, quotes, signals),
     *(text, volatility, structure, direction, anomalies),
 )
 
+# A query is a public function of those modules that takes `spark` and a `folder` of tables.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in _MODULES
@@ -34,3 +37,27 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
 }
+
+TABLES: dict[str, TableSpec] = {
+    spec.name: spec
+    for spec in (
+        *STAGING_TABLES,
+        *CORE_TABLES,
+        *map(loads.load_log, FEEDS),
+        TICKER_UNIVERSE,
+        quarantine.HISTORY_QUARANTINE,
+        nightly.NIGHTLY_RUNS,
+        warehouse_run.RUN_STARTS,
+        dimensions.DIM_COMPANY_HISTORY,
+        marts.TICKER_DAILY_MART,
+        news.NEWS_REACH,
+        tables.FACT_STOCKS_LIVE,
+        quotes.TICKS,
+        quotes.INTRADAY_BARS,
+        quotes.QUOTE_BOARD,
+        signals.ARTICLE_TONES,
+        signals.WEEKLY_SENTIMENT,
+        signals.MARKET_EVENTS,
+        signals.MOVE_ALERTS,
+    )
+}

@@ -22,6 +22,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def make(self, subfolder: str) -> None:
+        self._files.mkdirs(self._at(subfolder))
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The visible entries of this folder or a subfolder in sorted order; none if it does not exist."""
         if not self.has(subfolder):

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 SPELLING = "string"
 ANY_VALUE = "variant"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def with_document(payloads: DataFrame, schema: str) -> DataFrame:
@@ -24,10 +28,11 @@ def with_document(payloads: DataFrame, schema: str) -> DataFrame:
     careful = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>")
     parsed = F.when(F.col("_quick.misfit").isNull(), F.struct("_quick.values", "_quick.complete")).otherwise(careful)
     is_json = F.coalesce(F.col("_parsed.complete") & (F.size("_parsed.values") == 1), F.lit(False))
+    document = F.when(is_json, F.get("_parsed.values", 0))
     return (
         payloads.withColumn("_quick", F.from_json(framed, f"struct<{frame}, misfit: string>", _STANDARD_JSON))
         .withColumn("_parsed", parsed)
-        .select(*payloads.columns, is_json.alias("is_json"), F.when(is_json, F.get("_parsed.values", 0)).alias("document"))
+        .select(*payloads.columns, is_json.alias("is_json"), document.alias("document"))
     )
 
 

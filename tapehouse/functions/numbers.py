@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +15,9 @@ def is_finite(name: str) -> Column:
     return (F.col(name) > -math.inf) & (F.col(name) < math.inf)
 
 
-def is_positive(name: str) -> Column:
-    """Finite and above zero; null for null."""
-    return (F.col(name) > 0) & (F.col(name) < math.inf)
+def is_positive(*names: str) -> Column:
+    """Whether all the named columns are finite and above zero; null for null."""
+    return reduce(and_, [(F.col(name) > 0) & (F.col(name) < math.inf) for name in names])
 
 
 def varies(name: str) -> Column:

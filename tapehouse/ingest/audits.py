@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import json_values as js
 from tapehouse.ingest.verdicts import ACCEPTED, REJECTED, SKIPPED, verdicts
-from tapehouse.operators.joins import union_all
+from tapehouse.operators.joins import lookup_join, union_all
+from tapehouse.session import materialize
 from tapehouse.sources.exports import read_table
 from tapehouse.sources.feeds import FEEDS, NEWS, Feed, news_entries
 
@@ -40,6 +41,25 @@ def delivered_fields(feed: Feed, payloads: DataFrame) -> DataFrame:
     )
 
 
+def body_hashes(feed: Feed, payloads: DataFrame) -> DataFrame:
+    """Each payload that has a body, with a `hash` in its place."""
+    answered = payloads.where(F.col("body").isNotNull())
+    digest = F.unhex(F.sha2("body", 256))
+    return answered.select(F.lit(feed.name).alias("feed"), "payload_id", "fetched_at", digest.alias("hash"))
+
+
+def repeated_bodies(hashes: DataFrame) -> DataFrame:
+    """The payloads whose body had been fetched before, each with the first one that held it."""
+    hashes = materialize(hashes)
+    firsts = hashes.groupBy("feed", "hash").agg(F.min(F.struct("fetched_at", "payload_id")).alias("first"))
+    return (
+        lookup_join(hashes, firsts, ["feed", "hash"], "inner")
+        .where(F.col("payload_id") != F.col("first.payload_id"))
+        .withColumns({"first_payload_id": F.col("first.payload_id"), "first_fetched_at": F.col("first.fetched_at")})
+        .drop("hash", "first")
+    )
+
+
 def payload_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each of the four loads would make of its payloads, per fetch day."""
     return union_all(dry_run(feed, read_table(spark, folder, feed.payloads)) for feed in FEEDS)
@@ -48,3 +68,8 @@ def payload_load_report(spark: SparkSession, folder: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and JSON types that the four feeds deliver, which shows new fields and changed types."""
     return union_all(delivered_fields(feed, read_table(spark, folder, feed.payloads)) for feed in FEEDS)
+
+
+def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The API calls that brought nothing new. They cost quota, and those that load leave repeated rows in staging."""
+    return repeated_bodies(union_all(body_hashes(feed, read_table(spark, folder, feed.payloads)) for feed in FEEDS))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.ingest.verdicts import accepted_records, verdicts
@@ -34,7 +35,11 @@ def load_log(feed: Feed) -> TableSpec:
 def unlogged(payloads: DataFrame, log: Table) -> DataFrame:
     """One copy of each payload that the log does not know. Both steps share a shuffle, which also evens out parsing."""
     once = greatest_per_key(payloads, ["payload_id"])
-    return once if log.is_blank else once.join(log.read(), "payload_id", "left_anti")
+    if log.is_blank:
+        return once
+    # Ids tend to rise with time, so this bound lets the scan skip most of the log.
+    least_id = payloads.agg(F.min("payload_id")).first()[0]
+    return once.join(log.read().where(F.col("payload_id") >= F.lit(least_id)), "payload_id", "left_anti")
 
 
 def load_batch(warehouse: Warehouse, feed: Feed, payloads: DataFrame, batch: Batch) -> None:
@@ -43,7 +48,7 @@ def load_batch(warehouse: Warehouse, feed: Feed, payloads: DataFrame, batch: Bat
     if log.head.includes(batch):
         return
     with cached(feed.records(unlogged(payloads, log))) as records:
-        warehouse.table(feed.staging).append(accepted_records(records), batch)
+        warehouse.table(feed.staging).append(accepted_records(feed, records), batch)
         log.append(verdicts(feed, records), batch)
 
 

@@ -40,5 +40,6 @@ SELECT *,
             WHEN label IS NULL THEN 'label' WHEN changeovertime IS NULL THEN 'changeovertime' END AS fault
 FROM typed
 UNION ALL BY NAME SELECT payload_id, ticker_position, symbol, 'historical' AS fault FROM tickers WHERE entries IS NULL
-UNION ALL BY NAME SELECT payload_id, ticker_position, 'symbol' AS fault FROM tickers WHERE symbol IS NULL AND entries = []
+UNION ALL BY NAME SELECT payload_id, ticker_position, 'symbol' AS fault
+    FROM tickers WHERE symbol IS NULL AND entries = []
 UNION ALL BY NAME SELECT payload_id, 'body' AS fault FROM history_documents WHERE tickers IS NULL

@@ -13,10 +13,17 @@ SKIPPED = "skipped"
 REJECTED = "rejected"
 
 
-def accepted_records(records: DataFrame) -> DataFrame:
-    """The records of the loads that have no fault."""
+def accepted_records(feed: Feed, records: DataFrame) -> DataFrame:
+    """The records of the loads that have no fault.
+
+    A single payload's records already lie together. A load of many payloads can be any size, so it gets a join that
+    Spark can split.
+    """
+    entries = records.where("is_entry")
     faulty_loads = records.where(F.col("fault").isNotNull()).select("load_id").distinct()
-    return records.where("is_entry").join(faulty_loads, "load_id", "left_anti")
+    if feed.loads_span_payloads:
+        return lookup_join(entries, faulty_loads, ["load_id"], "left_anti")
+    return entries.join(faulty_loads, "load_id", "left_anti")
 
 
 def payload_findings(feed: Feed, records: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def direction_examples(prices: DataFrame, overviews: DataFrame, news: DataFrame)
             }
         )
     )
-    ratings = rated_snapshots(overviews).select("symbol", "date", F.try_divide("net_rating", "analysts").alias("consensus"))
+    consensus = F.try_divide("net_rating", "analysts").alias("consensus")
+    ratings = rated_snapshots(overviews).select("symbol", "date", consensus)
     days = carry_forward(union_all([priced, first_impressions(news)]), ratings, "symbol", "date", strict=True)
     with_news = days.withColumn("epoch_day", F.unix_date("date")).withColumns(
         {"news_today": _tone_of_last(1), "news_week": _tone_of_last(7)}
@@ -85,7 +86,8 @@ def fit_direction(examples: DataFrame) -> PipelineModel | None:
 
 def predict_direction(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Each example's `probability_up` and `predicted_up`, beside what happened. Without a model the odds are even."""
-    scored, probability = (model.transform(examples), vector_to_array("probability")[1]) if model else (examples, F.lit(0.5))
+    scored = model.transform(examples) if model else examples
+    probability = vector_to_array("probability")[1] if model else F.lit(0.5)
     return scored.select(
         "symbol",
         "date",

@@ -9,7 +9,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.functions.keys import company_id, news_id, stock_id
+from tapehouse.functions.numbers import is_positive
 from tapehouse.functions.ratings import buy_ratings, sell_ratings
+from tapehouse.models.series import filled
 from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.schemas import (
     BAR,
@@ -79,6 +81,12 @@ def quotes_as_bars(quotes: DataFrame) -> DataFrame:
     return renamed.select("*", *nulls(unknown)).select(*DAILY_DATA.columns)
 
 
+def closing_bars(quotes: DataFrame) -> DataFrame:
+    """One row of `daily_data` per ticker and day, from its last priced quote: the one with the greatest volume."""
+    priced = filled(quotes_as_bars(quotes), "symbol", "date").where(is_positive("close"))
+    return greatest_per_key(priced, ["symbol", "date"], by=["volume", "close"])
+
+
 @dataclass(frozen=True)
 class StagingView:
     """A model that is not stored, but computed from its source table whenever it is read."""
@@ -118,3 +126,8 @@ def stage_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 def quotes_to_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The stored quotes in the layout of daily bars."""
     return quotes_as_bars(read_table(spark, folder, DAILY_QUOTES))
+
+
+def closing_quote_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored quotes as one daily bar per ticker and day, which can enter the fact table without repeating an id."""
+    return closing_bars(read_table(spark, folder, DAILY_QUOTES))

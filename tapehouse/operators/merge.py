@@ -61,7 +61,8 @@ def merge_greatest(
             if not partitions:
                 return table.head
             survivors = lookup_join(table.read(partitions), winners.select(*keys), keys, "left_anti")
-            return table.replace_partitions(survivors.unionByName(winners.select(*survivors.columns)), partitions, batch)
+            merged = survivors.unionByName(winners.select(*survivors.columns))
+            return table.replace_partitions(merged, partitions, batch)
 
 
 def replace_window(table: Table, rows: DataFrame, column: str, first: date, last: date) -> Commit:
@@ -73,6 +74,14 @@ def replace_window(table: Table, rows: DataFrame, column: str, first: date, last
     return table.replace_partitions(outside.unionByName(rows.where(in_window)), partitions)
 
 
+def compact(table: Table) -> Commit:
+    """Rewrite the partitions that repeated appends have left in many small files. No row changes."""
+    scattered = table.scattered_partitions()
+    if not scattered:
+        return table.head
+    return table.replace_partitions(table.read(scattered, lineage=True), scattered)
+
+
 def _partitions_to_search(table: Table, rows: DataFrame, keys: Sequence[str]) -> set[date | None]:
     """The partitions that may hold the keys of `rows`. Unless the key fixes them, the key columns are scanned."""
     if table.partitioning is None:

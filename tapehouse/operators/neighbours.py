@@ -8,6 +8,7 @@ close enough to that exact answer is used for everyone.
 from __future__ import annotations
 
 import math
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -42,7 +43,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, tolerance: float) -> Data
         members = materialize(members)
         depth = _tuned_depth(vectors, members, centres, count, tolerance)
     found = _search(_visits(vectors, centres, depth), members, count)
-    return first_per_key(found, ["id"], [F.desc("similarity"), "peer"], count).select("id", "place", "peer", "similarity")
+    best = first_per_key(found, ["id"], [F.desc("similarity"), "peer"], count)
+    return best.select("id", "place", "peer", "similarity")
 
 
 def _cell_centres(candidates: DataFrame, min_members: int) -> np.ndarray:
@@ -53,8 +55,8 @@ def _cell_centres(candidates: DataFrame, min_members: int) -> np.ndarray:
         return np.empty(0)
     clustering = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=1)
     centres = np.array(clustering.fit(candidates.select(array_to_vector("vector").alias("features"))).clusterCenters())
-    sizes = _visits(candidates, centres, 1).groupBy("cell").count().collect()
-    return centres[sorted(cell for cell, size in sizes if size >= min_members)]
+    sizes = _cell_sizes(_visits(candidates, centres, 1))
+    return centres[sorted(cell for cell, size in sizes.items() if size >= min_members)]
 
 
 def _visits(vectors: DataFrame, centres: np.ndarray, depth: int) -> DataFrame:
@@ -95,19 +97,15 @@ def _search(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
         found = found.assign(peer=peers["peer"].to_numpy()[chosen], similarity=similarity[chooser, chosen].clip(-1, 1))
         return found[found["id"] != found["peer"]]
 
-    def strips(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_SIZE).alias(name))
+    def one_of(strips: Column) -> Column:
+        return F.pmod(F.hash("id"), strips)
 
-    def one_of(name: str) -> Column:
-        return F.pmod(F.xxhash64("id"), name)
+    def each_of(strips: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), strips - 1))
 
-    def each_of(name: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-
-    grid = F.broadcast(strips(visits, "rows").join(strips(members, "columns"), "cell"))
-    tile = ["cell", "row", "column"]
-    left = visits.join(grid, "cell").select("cell", one_of("rows"), each_of("columns"), "id", "vector", "visit")
-    right = members.join(grid, "cell").select("cell", each_of("rows"), one_of("columns"), "id", "vector")
+    rows, columns, tile = _strips(visits), _strips(members), ["cell", "row", "column"]
+    left = visits.select("cell", one_of(rows), each_of(columns), "id", "vector", "visit")
+    right = members.select("cell", each_of(rows), one_of(columns), "id", "vector")
     id_type = visits.schema["id"].dataType.simpleString()
     return (
         left.toDF(*tile, "id", "vector", "visit")
@@ -115,3 +113,15 @@ def _search(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
         .cogroup(right.toDF(*tile, "peer", "peer_vector").groupBy(*tile))
         .applyInPandas(best_in_tile, f"id {id_type}, visit int, peer {id_type}, similarity double")
     )
+
+
+def _cell_sizes(visits: DataFrame) -> dict[int, int]:
+    return dict(visits.groupBy("cell").count().collect())
+
+
+def _strips(visits: DataFrame) -> Column:
+    """Into how many strips of about `TILE_SIZE` rows each row's cell must be cut."""
+    crowded = [(cell, math.ceil(size / TILE_SIZE)) for cell, size in _cell_sizes(visits).items() if size > TILE_SIZE]
+    if not crowded:
+        return F.lit(1)
+    return F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*crowded))), "cell"), F.lit(1))

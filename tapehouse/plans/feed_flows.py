@@ -12,7 +12,7 @@ from tapehouse.ingest.loads import load_feeds
 from tapehouse.models.dimensions import rebuild_dim_company, rebuild_dim_news
 from tapehouse.models.facts import refresh_fact, scratch_fact
 from tapehouse.models.staging import quotes_as_bars
-from tapehouse.schemas import COMPANY_INFO_DATA, DAILY_DATA, DAILY_QUOTES, FACT_STOCKS, NEWS_DATA
+from tapehouse.schemas import COMPANY_INFO_DATA, DAILY_DATA, DAILY_QUOTES, FACT_STOCKS, HISTORICAL_DATA, NEWS_DATA
 from tapehouse.sinks.table import Batch
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
@@ -54,6 +54,9 @@ def carry_news(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 
 def _added_by_refresh(warehouse: Warehouse) -> DataFrame:
+    # In a new warehouse the other bar feed may not have loaded yet.
+    for spec in (HISTORICAL_DATA, DAILY_DATA):
+        warehouse.table(spec).create()
     commit = refresh_fact(warehouse)
     return warehouse.table(FACT_STOCKS).read_added(commit)
 

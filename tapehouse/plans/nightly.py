@@ -6,7 +6,6 @@ The order matters, because each refresh moves the date mark that decides which o
 from __future__ import annotations
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Checks on the two bar feeds: impossible values, disagreement between them and missing days."""
+"""Checks on bars: impossible values, disagreement between the two feeds, missing days and restated values."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.numbers import is_finite, is_positive
-from tapehouse.models.series import all_bars, filled, read_bars, timeline, with_market_days
-from tapehouse.schemas import DAILY_DATA, HISTORICAL_DATA
+from tapehouse.models.repairs import DELIVERY_ORDER
+from tapehouse.models.series import all_bars, distinct_bars, filled, read_bars, timeline, with_market_days
+from tapehouse.operators.dedupe import greatest_per_key
+from tapehouse.schemas import DAILY_DATA, HISTORICAL_DATA, INCOMING_BARS
 from tapehouse.sources.exports import read_table
 
 PRICES = ("open", "high", "low", "close", "adjclose")
@@ -80,6 +82,24 @@ def gaps(bars: DataFrame) -> DataFrame:
     )
 
 
+def restatements(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per price or volume that a bar's newest delivery gives differently from the stored bar.
+
+    The delivered dates are broadcast first, so the rest of the history is not shuffled.
+    """
+    key, fields = ["symbol", "date"], [*PRICES, "volume"]
+    newest = greatest_per_key(filled(deliveries, *key).select(*key, *DELIVERY_ORDER, *fields), key)
+    on_those_dates = stored.join(F.broadcast(deliveries.select("date").distinct()), "date", "left_semi")
+    before = distinct_bars(on_those_dates, *fields).select(*key, F.struct(*fields).alias("stored"))
+
+    def compared(field: str) -> Column:
+        was, now = F.col("stored")[field].cast("double"), F.col(field).cast("double")
+        return F.struct(F.lit(field).alias("field"), was.alias("stored_value"), now.alias("delivered_value"))
+
+    values = newest.join(before, key).select(*key, "arrival_id", F.inline(F.array(*map(compared, fields))))
+    return values.where(~F.col("stored_value").eqNullSafe(F.col("delivered_value")))
+
+
 def _by_feed(history: DataFrame, daily: DataFrame) -> DataFrame:
     return all_bars(history.withColumn("feed", F.lit("history")), daily.withColumn("feed", F.lit("daily")))
 
@@ -97,3 +117,8 @@ def reconcile_history_with_daily(spark: SparkSession, folder: str) -> DataFrame:
 def missing_bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The runs of market days that are missing from each ticker's bars."""
     return gaps(read_bars(spark, folder))
+
+
+def restated_bar_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored prices and volumes that merging the incoming bars would change, for review before the merge."""
+    return restatements(read_bars(spark, folder), read_table(spark, folder, INCOMING_BARS))

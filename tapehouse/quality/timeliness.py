@@ -1,4 +1,4 @@
-"""Checks on time: bars that came too late for the nightly refresh, and tickers whose feeds have gone stale."""
+"""Checks on time: bars that came too late for the nightly refresh, stale tickers and slow publishers."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapehouse.models.series import calendar, read_bars
+from tapehouse.models.series import calendar, filled, read_bars
 from tapehouse.operators.joins import lookup_join, union_all
-from tapehouse.schemas import INCOMING_BARS, STAGING_TABLES, TICKER_UNIVERSE, day_column
+from tapehouse.schemas import INCOMING_BARS, NEWS_DATA, STAGING_TABLES, TICKER_UNIVERSE, day_column
 from tapehouse.sources.exports import read_table
 
 
@@ -65,6 +65,34 @@ def freshness(universe: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def load_delays(news: DataFrame) -> DataFrame:
+    """Per publisher, the days from an article's publication to its first load.
+
+    Articles are counted per length of delay first, so the exact percentiles need only a short list per publisher.
+    """
+    delays = (
+        filled(news, "source", "url", "date", "time_published")
+        .groupBy("source", "url")
+        .agg(F.datediff(F.min("date"), F.min("time_published")).alias("delay"))
+    )
+    delay, articles, publisher = F.col("delay"), F.col("count"), Window.partitionBy("source")
+    percent_loaded = 100 * F.sum(articles).over(publisher.orderBy(delay)) / F.sum(articles).over(publisher)
+    return (
+        delays.groupBy("source", "delay")
+        .count()
+        .withColumn("percent_loaded", percent_loaded)
+        .groupBy("source")
+        .agg(
+            F.sum(articles).alias("articles"),
+            F.sum(F.when(delay < 0, articles).otherwise(0)).alias("dated_ahead"),
+            F.sum(F.when(delay == 0, articles).otherwise(0)).alias("same_day"),
+            F.min(F.when(F.col("percent_loaded") >= 50, delay)).alias("median_delay"),
+            F.min(F.when(F.col("percent_loaded") >= 95, delay)).alias("p95_delay"),
+            F.max(delay).alias("max_delay"),
+        )
+    )
+
+
 def late_bars_report(spark: SparkSession, folder: str) -> DataFrame:
     """The incoming bars that the shared date mark keeps out of the fact table, and which of them are really lost."""
     return late_bars(read_bars(spark, folder), read_table(spark, folder, INCOMING_BARS))
@@ -77,3 +105,8 @@ def ticker_feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
         for spec in STAGING_TABLES
     }
     return freshness(read_table(spark, folder, TICKER_UNIVERSE), feeds)
+
+
+def news_load_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each publisher's articles take to reach the warehouse: when a day's news can count as complete."""
+    return load_delays(read_table(spark, folder, NEWS_DATA))

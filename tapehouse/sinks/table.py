@@ -17,10 +17,12 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,6 +119,10 @@ class Table:
         """The stored partitions, each named by its first day."""
         return {_partition_of(folder) for folder in self.head.folders}
 
+    def scattered_partitions(self) -> set[date | None]:
+        """The partitions whose rows lie in more than one folder."""
+        return {day for day, folders in Counter(map(_partition_of, self.head.folders)).items() if folders > 1}
+
     def partitions_of(self, rows: DataFrame) -> set[date | None]:
         """The partitions that `rows` belong in. The calendar bounds their number."""
         return {row[0] for row in rows.select(self.partition_value()).distinct().collect()}
@@ -140,9 +146,10 @@ class Table:
         return self._read(commit.added, lineage=False)
 
     def read_since(self, version: int, *, lineage: bool = False) -> DataFrame:
-        """The rows that were appended after `version`."""
-        earlier = set(self.commit_at(version).folders)
-        return self._read([name for name in self.head.folders if name not in earlier], lineage)
+        """The rows that were appended after `version`. Rows that were only rewritten do not count."""
+        commits = map(self.commit_at, range(version, self.head.version + 1))
+        appends = [new for old, new in pairwise(commits) if new.folders == old.folders + new.added]
+        return self._read([name for commit in appends for name in commit.added], lineage)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Add rows. If `batch` is already stored, nothing is written and its first commit is returned."""
@@ -189,13 +196,14 @@ class Table:
         schema = extended(self.spec.schema, origin)
         own = [f"{self._folder.path}/{name}" for name in folders if name.startswith(_OWN_FOLDER)]
         attached = [name for name in folders if not name.startswith(_OWN_FOLDER)]
-        parts = [self.spark.read.schema(self.spec.schema).parquet(path).select("*", *nulls(origin)) for path in attached]
+        reader = self.spark.read.schema(self.spec.schema)
+        parts = [reader.parquet(path).select("*", *nulls(origin)) for path in attached]
         if own:
             # Left alone, Spark starts one task for every folder that it has to list.
             with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
                 parts.append(self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*own))
         if not parts:
-            return self.spark.range(0).select(*nulls(schema))
+            return self.spark.range(1).select(*nulls(schema)).limit(0)
         return reduce(DataFrame.unionByName, [part.select(*schema.fieldNames()) for part in parts])
 
     def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> list[str]:

@@ -4,14 +4,16 @@ Each feed has a subfolder of JSON Lines files, which Spark can split among tasks
 
     {"payload_id": 7, "fetched_at": "2025-03-03T21:30:25.369596", "body": "<the answer, as text>"}
 
-The answer stays text, so a broken one cannot damage the lines around it.
+The answer stays text, so a broken one cannot damage the lines around it. The payloads of one overview run are judged
+together, so they must land together, in one file or one delivery.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapehouse.folders import Folder
 from tapehouse.sources.feeds import Feed
@@ -48,10 +50,33 @@ class Landing:
         return self.spark.read.schema(feed.payloads.schema).options(**_READ_OPTIONS).json(self.path(feed))
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """Payloads as they land, each file once."""
+        """Payloads as they land, each file once. The stream may start before the first one has."""
         reader = self.spark.readStream.schema(feed.payloads.schema).options(**_READ_OPTIONS, **KEEP_ALL_FILES)
         if files_per_batch is not None:
             if feed.loads_span_payloads:
-                raise ValueError(f"A {feed.name} load spans several payloads, so its batches cannot be limited")
+                raise ValueError(f"One {feed.name} load spans several payloads, so its batches cannot be limited")
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if not self.has(feed):
+            Folder(self.spark, self.root).make(feed.name)
         return reader.json(self.path(feed))
+
+
+def saved_answers(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    """Payloads from plain API answers, saved as `<payload id>.json` and dated in UTC by when each file was written.
+
+    Overviews lie in one folder per run: `<run id>/<payload id>.json`. A file with any other name stops the job.
+    """
+
+    def number_in_path(pattern: str) -> Column:
+        number = F.regexp_extract("path", pattern, 1).try_cast("bigint")
+        return F.coalesce(number, F.raise_error(F.concat(F.lit("No id can be read from the path "), "path")))
+
+    envelope = {
+        "payload_id": number_in_path(r"/(\d+)\.json\z"),
+        "fetched_at": F.convert_timezone(None, F.lit("UTC"), "modificationTime"),
+        "body": F.col("content").cast("string"),
+    }
+    if feed.loads_span_payloads:
+        envelope[feed.load_key] = number_in_path(r"/(\d+)/[^/]+\z")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.withColumns(envelope).to(feed.payloads.schema)

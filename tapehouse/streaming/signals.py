@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,17 +49,23 @@ def article_tones(news: DataFrame) -> DataFrame:
 
 
 def weekly_counts(tones: DataFrame) -> DataFrame:
-    """Distinct articles per ticker in the seven days to each `window_end`. A relabelled one can count on both sides."""
+    """Distinct articles per ticker in the seven days to each `window_end`. A relabelled one can count on both sides.
+
+    `tones` has no repeats. A row counts in the windows that no earlier row of its article and kind has reached, so
+    urls are shuffled once instead of once per window.
+    """
+    kinds = {"articles": F.lit(True), "bullish": F.col("tone") > 0, "bearish": F.col("tone") < 0}
+    earlier = Window.partitionBy("symbol", "url").orderBy("date", "tone").rowsBetween(Window.unboundedPreceding, -1)
+
+    def first_open_window(is_kind: Column) -> Column:
+        last_seen = F.max(F.when(is_kind, F.col("date"))).over(earlier)
+        return F.when(is_kind, F.greatest("date", F.date_add(last_seen, WEEK_DAYS)))
+
     return (
-        tones.withColumn("window_end", _date_and_next(WEEK_DAYS - 1))
-        .groupBy("symbol", "window_end", "url")
-        .agg(F.max("tone").alias("best"), F.min("tone").alias("worst"))
+        tones.withColumns({name: first_open_window(is_kind) for name, is_kind in kinds.items()})
+        .withColumn("window_end", _date_and_next(WEEK_DAYS - 1))
         .groupBy("symbol", "window_end")
-        .agg(
-            F.count("*").alias("articles"),
-            F.count_if(F.col("best") > 0).alias("bullish"),
-            F.count_if(F.col("worst") < 0).alias("bearish"),
-        )
+        .agg(*[F.count_if(F.col("window_end") >= F.col(name)).alias(name) for name in kinds])
     )
 
 
