@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tapehouse.definitions import definition
+from tapehouse.folders import Folder
 from tapehouse.schemas import INCOMING_BARS, STAGING_TABLES, TICKER_UNIVERSE, TableSpec
 from tapehouse.sources.feeds import FEEDS
 
@@ -29,6 +34,35 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping]) -> Data
     return spark.createDataFrame(arrow_table(spec, rows), spec.schema)
 
 
+def literal_frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    spec = TableSpec("literal", StructType.fromDDL(schema))
+    return frame(spark, spec, [dict(zip(spec.columns, row)) for row in rows])
+
+
+def arrive(folder: Path, spec: TableSpec, rows: Iterable[Mapping]) -> None:
+    """Add one file to a table of an export, as the next input of a stream."""
+    table = folder / f"{spec.name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(spec, rows), table / f"{uuid.uuid4().hex}.parquet")
+
+
+@contextmanager
+def crash_at(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to stop with a write to `table` on disk but not committed, once `after` writes got through."""
+    create_text, passed = Folder.create_text, []
+
+    def interrupted(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table}"):
+            if len(passed) == after:
+                raise OSError("simulated crash")
+            passed.append(name)
+        create_text(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Folder, "create_text", interrupted)
+        yield
+
+
 def write_export(folder: Path, **tables: Iterable[Mapping]) -> str:
     """An export with the given rows, in which all other source tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
