@@ -15,17 +15,15 @@ TICKERS_PER_REQUEST = 5
 
 def missing_windows(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Each run of market days that a tracked ticker lacks after its first bar; all days, if it has no bar at all."""
-    days = filled(bars, "symbol", "date").select("symbol", "date").distinct()
-    first_day, last_day = (filled(bars, "symbol").select(end("date")).scalar() for end in (F.min, F.max))
-    after_a_bar = (
-        with_market_days(days)
-        .withColumn("until_next_bar", F.lead("day_before").over(timeline()))
-        .select("symbol", "day_after", F.coalesce("until_next_bar", last_day))
-        .join(universe, "symbol", "left_semi")
+    dated = filled(bars, "symbol", "date").select("symbol", "date")
+    first_day, last_day = map(F.lit, dated.agg(F.min("date"), F.max("date")).first())
+    tracked = universe.select("symbol").distinct().join(with_market_days(dated.distinct()), "symbol", "left")
+    after_each_bar = tracked.select(
+        "symbol",
+        F.when(F.col("date").isNull(), first_day).otherwise(F.col("day_after")).alias("from_date"),
+        F.coalesce(F.lead("day_before").over(timeline()), last_day).alias("to_date"),
     )
-    without_bars = universe.select("symbol").subtract(days.select("symbol")).select("symbol", first_day, last_day)
-    windows = after_a_bar.union(without_bars).toDF("symbol", "from_date", "to_date")
-    return windows.where(F.col("from_date") <= F.col("to_date"))
+    return after_each_bar.where(F.col("from_date") <= F.col("to_date"))
 
 
 def as_requests(windows: DataFrame, tickers_per_request: int) -> DataFrame:

@@ -42,14 +42,19 @@ def unlogged(payloads: DataFrame, log: Table) -> DataFrame:
     return once.join(log.read().where(F.col("payload_id") >= F.lit(least_id)), "payload_id", "left_anti")
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Parsing wants many tasks, but a small load should not leave a file for each of them."""
+    return rows.hint("rebalance", "payload_id")
+
+
 def load_batch(warehouse: Warehouse, feed: Feed, payloads: DataFrame, batch: Batch) -> None:
     """Validate payloads, append the accepted ones and log them all. Safe to repeat from any point."""
     log = warehouse.table(load_log(feed))
     if log.head.includes(batch):
         return
     with cached(feed.records(unlogged(payloads, log))) as records:
-        warehouse.table(feed.staging).append(accepted_records(feed, records), batch)
-        log.append(verdicts(feed, records), batch)
+        warehouse.table(feed.staging).append(in_few_files(accepted_records(feed, records)), batch)
+        log.append(in_few_files(verdicts(feed, records)), batch)
 
 
 def start_load(

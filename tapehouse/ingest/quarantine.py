@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.json_values import ANY_VALUE
-from tapehouse.ingest.loads import load_log, unlogged
+from tapehouse.ingest.loads import in_few_files, load_log, unlogged
 from tapehouse.ingest.verdicts import ACCEPTED, REJECTED, payload_findings
 from tapehouse.operators.joins import union_all
 from tapehouse.schemas import DATE, HISTORICAL_DATA, TEXT, TableSpec, columns, extended
@@ -51,11 +51,11 @@ def _load_batch(warehouse: Warehouse, payloads: DataFrame, batch: Batch) -> None
         return
     is_faulty = F.col("fault").isNotNull()
     with cached(_records_with_json(unlogged(payloads, log))) as records:
-        warehouse.table(HISTORICAL_DATA).append(records.where(F.col("is_entry") & ~is_faulty), batch)
+        warehouse.table(HISTORICAL_DATA).append(in_few_files(records.where(F.col("is_entry") & ~is_faulty)), batch)
         # A nameless ticker with an empty list of days is faulty, but it holds nothing to set aside.
         set_aside = records.where(is_faulty & (F.col("is_entry") | (F.col("fault") != "symbol")))
-        warehouse.table(HISTORY_QUARANTINE).append(set_aside, batch)
-        log.append(_lenient_verdicts(records), batch)
+        warehouse.table(HISTORY_QUARANTINE).append(in_few_files(set_aside), batch)
+        log.append(in_few_files(_lenient_verdicts(records)), batch)
 
 
 def _lenient_verdicts(records: DataFrame) -> DataFrame:

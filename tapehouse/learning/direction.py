@@ -1,8 +1,8 @@
 """Predicting whether a ticker closes higher on the next market day.
 
-Every feature is limited to what was known at the day's close: analyst ratings count from the day after their load,
-and an article counts with the label of its first load, from the day on which it had been both published and loaded.
-Daily direction is close to a coin toss, so check the scorecard before trusting the probabilities.
+A prediction is made on the eve of that day, so Friday's row has seen the weekend's news. Nothing later is used:
+analyst ratings count from the day after their load, and an article counts with the label of its first load, once it
+has been both published and loaded. Without fresh news the odds are close to even, as the scorecard shows.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tapehouse.analytics.analysts import rated_snapshots
 from tapehouse.functions.sentiment import sentiment_score
 from tapehouse.learning.saved_models import save_model
-from tapehouse.models.series import filled, last_days, read_prices, timeline, with_market_days
+from tapehouse.models.series import filled, last_days, market_days, read_prices, timeline, with_market_days
 from tapehouse.operators.asof import carry_forward
 from tapehouse.operators.joins import union_all
 from tapehouse.schemas import COMPANY_INFO_DATA, NEWS_DATA
@@ -30,18 +30,29 @@ from tapehouse.sources.exports import read_table
 DIRECTION_MODEL = "next_day_direction"
 DEFAULT_CUTOFF = date(2024, 12, 1)
 
-FEATURES = ("change_1", "change_5", "change_20", "drift", "volatility", "consensus", "news_today", "news_week")
+FEATURES = ("change_1", "change_5", "change_20", "drift", "volatility", "consensus", "fresh_news", "news_week")
 
+# The next market day after the last one is not known yet. It is taken to come within a long weekend.
+LONGEST_BREAK_DAYS = 4
 
-def first_impressions(news: DataFrame) -> DataFrame:
-    """Per ticker and `date`, the summed sentiment `score` of the articles that became known on it."""
-    known_on = F.greatest("date", "time_published").alias("date")
+
+def news_by_close(news: DataFrame, days: DataFrame) -> DataFrame:
+    """Per ticker and market `date`, the summed `score` of the articles that became known before the next market day.
+
+    `fresh_score` leaves out those published before the date, which the close has already priced in.
+    """
+    first_load = F.struct(
+        F.greatest("date", "time_published").alias("known_on"), "time_published", sentiment_score().alias("score")
+    )
+    known = filled(news, "symbol", "url", "date").groupBy("symbol", "url").agg(F.min(first_load).alias("first"))
+    eve = F.date_sub(F.coalesce("day_after", F.date_add("date", LONGEST_BREAK_DAYS)), 1)
+    calendar_days = days.select("date", F.explode(F.sequence("date", eve)).alias("known_on"))
+    fresh_score = F.when(F.col("time_published") >= F.col("date"), F.col("score"))
     return (
-        filled(news, "symbol", "url", "date")
-        .groupBy("symbol", "url")
-        .agg(F.min(F.struct(known_on, sentiment_score().alias("score"))).alias("first"))
-        .groupBy("symbol", "first.date")
-        .agg(F.sum("first.score").alias("score"))
+        known.select("symbol", "first.*")
+        .join(F.broadcast(calendar_days), "known_on")
+        .groupBy("symbol", "date")
+        .agg(F.sum("score").alias("score"), F.sum(fresh_score).alias("fresh_score"))
     )
 
 
@@ -62,17 +73,18 @@ def direction_examples(prices: DataFrame, overviews: DataFrame, news: DataFrame)
     )
     consensus = F.try_divide("net_rating", "analysts").alias("consensus")
     ratings = rated_snapshots(overviews).select("symbol", "date", consensus)
-    days = carry_forward(union_all([priced, first_impressions(news)]), ratings, "symbol", "date", strict=True)
+    tones = news_by_close(news, market_days(prices))
+    days = carry_forward(union_all([priced, tones]), ratings, "symbol", "date", strict=True)
     with_news = days.withColumn("epoch_day", F.unix_date("date")).withColumns(
-        {"news_today": _tone_of_last(1), "news_week": _tone_of_last(7)}
+        {"fresh_news": _tone_of_last(1, "fresh_score"), "news_week": _tone_of_last(7, "score")}
     )
     features = [F.coalesce(name, F.lit(0.0)).alias(name) for name in FEATURES]
     return filled(with_news, "price").select("symbol", "date", "day_after", "closed_higher", *features)
 
 
-def _tone_of_last(days: int) -> Column:
+def _tone_of_last(days: int, score: str) -> Column:
     """The summed score of some calendar days, compressed so that much-covered tickers do not dominate the fit."""
-    return F.asinh(F.sum("score").over(Window.partitionBy("symbol").orderBy("epoch_day").rangeBetween(1 - days, 0)))
+    return F.asinh(F.sum(score).over(Window.partitionBy("symbol").orderBy("epoch_day").rangeBetween(1 - days, 0)))
 
 
 def fit_direction(examples: DataFrame) -> PipelineModel | None:
@@ -91,6 +103,7 @@ def predict_direction(examples: DataFrame, model: PipelineModel | None) -> DataF
     return scored.select(
         "symbol",
         "date",
+        (F.col("fresh_news") != 0).alias("has_news_signal"),
         probability.alias("probability_up"),
         (probability > 0.5).alias("predicted_up"),
         F.col("closed_higher").alias("actual_up"),
@@ -98,11 +111,14 @@ def predict_direction(examples: DataFrame, model: PipelineModel | None) -> DataF
 
 
 def scorecard(predictions: DataFrame) -> DataFrame:
-    """Per month: accuracy beside that of always saying 'up', and the Brier score, which is 0.25 for even odds."""
+    """Per month, with and without a news signal: accuracy beside that of always saying 'up', and the Brier score.
+
+    The Brier score is 0.25 for even odds, and lower is better.
+    """
     went_up = F.col("actual_up").cast("double")
     return (
         filled(predictions, "actual_up")
-        .groupBy(F.trunc("date", "month").alias("month_start"))
+        .groupBy(F.trunc("date", "month").alias("month_start"), "has_news_signal")
         .agg(
             F.count("*").alias("predictions"),
             F.avg((F.col("predicted_up") == F.col("actual_up")).cast("double")).alias("accuracy"),

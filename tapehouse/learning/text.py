@@ -34,13 +34,16 @@ def words(*names: str) -> Column:
 
 
 def fit_classifier(examples: DataFrame) -> PipelineModel | None:
-    """Learn `label` from `words`. Without examples there is no model."""
+    """Learn `label` from `words`. Without examples there is no model.
+
+    The complement form of naive Bayes holds up when some labels have few examples (Rennie and others, 2003).
+    """
     if examples.isEmpty():
         return None
     labels = StringIndexer(inputCol="label", outputCol="label_number").fit(examples)
     stages = [
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(labelCol="label_number", probabilityCol="", rawPredictionCol=""),
+        NaiveBayes(modelType="complement", labelCol="label_number", probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(examples))

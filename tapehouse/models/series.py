@@ -56,16 +56,20 @@ def distinct_bars(bars: DataFrame, *wanted: str) -> DataFrame:
     return greatest_values(filled(bars, "symbol", "date"), ["symbol", "date"], wanted)
 
 
-def with_market_days(rows: DataFrame) -> DataFrame:
-    """Add `day_number`, `day_before` and `day_after`, counting the dates on which any ticker has a row."""
+def market_days(rows: DataFrame) -> DataFrame:
+    """Each `date` on which any ticker has a row, with its `day_number` and the market `day_before` and `day_after`."""
     dates = rows.select("date").distinct()
-    market_days = dates.select(
+    return dates.select(
         "date",
         F.row_number().over(calendar()).alias("day_number"),
         F.lag("date").over(calendar()).alias("day_before"),
         F.lead("date").over(calendar()).alias("day_after"),
     )
-    return rows.join(F.broadcast(market_days), "date")
+
+
+def with_market_days(rows: DataFrame) -> DataFrame:
+    """Add the columns of `market_days`. They are broadcast, being one row per date."""
+    return rows.join(F.broadcast(market_days(rows)), "date")
 
 
 def daily_prices(bars: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.operators.joins import union_all
+from tapehouse.operators.joins import salted_join, union_all
 
 
 def carry_forward(series: DataFrame, states: DataFrame, key: str, day: str, *, strict: bool = False) -> DataFrame:
@@ -31,22 +31,15 @@ def asof_join(rows: DataFrame, states: DataFrame, key: str, day: str) -> DataFra
     """Like `carry_forward`, for rows that may repeat without limit. A null key or day matches nothing.
 
     States are cut into periods that end with the calendar month, and rows join them by key and month. So a row
-    meets at most 31 candidates, and a hot key spreads over its months, where adaptive execution can split it further.
+    meets at most 31 candidates.
     """
-    month = F.trunc(day, "month")
-    values = [name for name in states.columns if name not in (key, day)]
-    starts = rows.select(key, month.alias(day)).dropna().union(states.select(key, day)).distinct()
-    periods = carry_forward(starts, states, key, day).select(
-        F.col(key).alias("_key"),
-        month.alias("_month"),
-        F.col(day).alias("_from"),
-        F.lead(day).over(Window.partitionBy(key).orderBy(day)).alias("_until"),
-        *values,
+    monthly = rows.withColumn("_month", F.trunc(day, "month"))
+    starts = monthly.select(key, F.col("_month").alias(day)).dropna().union(states.select(key, day)).distinct()
+    periods = (
+        carry_forward(starts, states, key, day)
+        .withColumn("_month", F.trunc(day, "month"))
+        .withColumn("_until", F.lead(day).over(Window.partitionBy(key).orderBy(day)))
+        .withColumnRenamed(day, "_from")
     )
-    in_period = [
-        F.col(key) == F.col("_key"),
-        month == F.col("_month"),
-        F.col(day) >= F.col("_from"),
-        F.col("_until").isNull() | (F.col(day) < F.col("_until")),
-    ]
-    return rows.join(periods, in_period, "left").select(*rows.columns, *values)
+    in_period = [F.col(day) >= F.col("_from"), F.col("_until").isNull() | (F.col(day) < F.col("_until"))]
+    return salted_join(monthly, periods, [key, "_month"], also=in_period).drop("_month", "_from", "_until")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.joins import lookup_join, salted_join
 from tapehouse.session import cached
 from tapehouse.sinks.table import Batch, Commit, Table
 
@@ -41,7 +41,7 @@ def append_after_mark(table: Table, rows: DataFrame, column: str, batch: Batch |
 def append_after_key_marks(table: Table, rows: DataFrame, keys: Sequence[str], column: str) -> Commit:
     """Add the dated rows that lie strictly after their own key's greatest stored date, or whose key has none."""
     marks = table.read().groupBy(*keys).agg(F.max(column).alias("_mark"))
-    marked = lookup_join(rows.where(F.col(column).isNotNull()), marks, keys)
+    marked = salted_join(rows.where(F.col(column).isNotNull()), marks, keys)
     return table.append(marked.where(F.col("_mark").isNull() | (F.col(column) > F.col("_mark"))))
 
 

@@ -5,12 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_LANE = 50_000
+MAX_LANES = 20_000
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on `keys`, with null equal to null, keeping one copy of the key columns.
+# This bounds the broadcast list of hot keys. Any key beyond them holds under a ten-thousandth of the rows.
+MAX_SALTED_KEYS = 10_000
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", also: Sequence[Column] = ()
+) -> DataFrame:
+    """Join on `keys`, with null equal to null, and on the conditions in `also`. One copy of the keys is kept.
 
     A lookup that was just aggregated by the keys would normally keep its partitioning, and adaptive execution
     cannot split a hot key in such a join. Null-safe equality hashes differently, so both sides get a shuffle of
@@ -18,7 +26,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), [*matches, *also], how).drop(*renamed.values())
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", also: Sequence[Column] = ()
+) -> DataFrame:
+    """A `lookup_join` for raw rows, at the price of counting their keys first.
+
+    Copies of one row compress so well that adaptive execution, which goes by bytes, can overlook them. Here the
+    rows of each hot key are dealt into lanes, and its lookup rows are repeated in every lane.
+    """
+    size, lanes = F.col("count"), F.coalesce("_lanes", F.lit(1))
+    hottest = rows.groupBy(*keys).count().where(size > ROWS_PER_LANE).orderBy(size.desc(), *keys).limit(MAX_SALTED_KEYS)
+    hot = F.broadcast(hottest.select(*keys, F.least(F.ceil(size / ROWS_PER_LANE), F.lit(MAX_LANES)).alias("_lanes")))
+    # The partition id separates exact copies, and unlike a random number it is the same when a task is retried.
+    own_lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)
+    dealt = lookup_join(rows, hot, keys).withColumn("_lane", own_lane)
+    repeated = lookup_join(lookup, hot, keys).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return lookup_join(dealt.drop("_lanes"), repeated.drop("_lanes"), [*keys, "_lane"], how, also).drop("_lane")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

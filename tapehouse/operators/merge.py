@@ -21,14 +21,14 @@ class AmbiguousMerge(ValueError):
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> Commit:
     """Merge like SQL's MERGE: every stored row takes the values of the change with its key; other changes are added.
 
-    Stored repeats of a key all take the change and stay repeated. Nulls in keys match. Partitions that neither
-    hold a changed key nor receive a change keep their files.
+    Stored repeats of a key all take the change and stay repeated. Nulls in keys match. Partitions that cannot
+    hold a changed key keep their files.
     """
     changes = changes.select(*table.spec.columns)
     if table.is_blank or table.head.includes(batch):
         return table.append(changes, batch)
     with cached(changes):
-        partitions = _partitions_to_search(table, changes, keys) | table.partitions_of(changes)
+        partitions = _partitions_to_search(table, changes, keys)
         stored = table.read(partitions)
         _refuse_ambiguous(changes, stored, keys)
         values = [name for name in changes.columns if name not in keys]
@@ -44,25 +44,19 @@ def merge_greatest(
 ) -> Commit:
     """Keep one row per key in the table: the greatest by the columns `by` among all rows ever merged.
 
-    The order in which rows are merged does not matter. A partition is rewritten only if it gains or loses a row,
-    so stale and repeated rows change nothing.
+    The order in which rows are merged does not matter. Only partitions that lose a row are rewritten: new keys are
+    just added, and stale or repeated rows change nothing.
     """
     candidates = greatest_per_key(rows.select(*table.spec.columns), keys, by)
     if table.is_blank or table.head.includes(batch):
         return table.append(candidates, batch)
-    with cached(candidates):
-        rivals = table.read(_partitions_to_search(table, candidates, keys))
-        rivals = rivals.select(*keys, F.struct(*by).alias("_rank"), table.partition_value().alias("_old_partition"))
-        is_new = F.col("_rank").isNull()
-        with cached(lookup_join(candidates, rivals, keys).where(is_new | (F.struct(*by) > F.col("_rank")))) as winners:
-            vacated = F.when(is_new, table.partition_value()).otherwise(F.col("_old_partition"))
-            touched = winners.select(F.explode(F.array(table.partition_value(), vacated))).distinct()
-            partitions = {row[0] for row in touched.collect()}
-            if not partitions:
-                return table.head
-            survivors = lookup_join(table.read(partitions), winners.select(*keys), keys, "left_anti")
-            merged = survivors.unionByName(winners.select(*survivors.columns))
-            return table.replace_partitions(merged, partitions, batch)
+    with cached(candidates), cached(_beating_stored(table, candidates, keys, by)) as winners:
+        outcomes = winners.select("_replaces", "_old_partition").distinct().collect()
+        if not outcomes:
+            return table.head
+        partitions = {partition for replaces, partition in outcomes if replaces}
+        survivors = lookup_join(table.read(partitions), winners.where("_replaces").select(*keys), keys, "left_anti")
+        return table.replace_partitions(survivors.unionByName(winners.select(*survivors.columns)), partitions, batch)
 
 
 def replace_window(table: Table, rows: DataFrame, column: str, first: date, last: date) -> Commit:
@@ -91,6 +85,18 @@ def _partitions_to_search(table: Table, rows: DataFrame, keys: Sequence[str]) ->
     return table.partitions_of(lookup_join(table.read(), rows.select(*keys), keys, "left_semi"))
 
 
+def _beating_stored(table: Table, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The rows whose key is new or whose stored row is lesser. The latter say which partition holds that row."""
+    stored = table.read(_partitions_to_search(table, rows, keys))
+    rivals = stored.select(*keys, F.struct(*by).alias("_rival"), table.partition_value().alias("_old_partition"))
+    return (
+        lookup_join(rows, rivals, keys)
+        .withColumn("_replaces", F.col("_rival").isNotNull())
+        .where(~F.col("_replaces") | (F.struct(*by) > F.col("_rival")))
+        .drop("_rival")
+    )
+
+
 def _refuse_ambiguous(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> None:
     repeated = changes.groupBy(*keys).count().where(F.col("count") > 1)
     if repeated.isEmpty():

@@ -23,17 +23,19 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: its nulls, its placeholders such as 'None' or NaN, and its texts with blanks around them."""
 
     def counts(field: StructField) -> Column:
-        value, is_placeholder, is_padded = F.col(field.name), F.lit(False), F.lit(False)
+        value = F.col(field.name)
+        placeholders = padded = F.lit(0).cast("bigint")
         if field.dataType == TEXT:
-            is_placeholder, is_padded = F.trim(value).isin(*PLACEHOLDERS), value != F.trim(value)
+            placeholders = F.count_if(value.isin(*PLACEHOLDERS))
+            padded = F.count_if(value.startswith(" ") | value.endswith(" "))
         elif field.dataType == NUMBER:
-            is_placeholder = ~is_finite(field.name)
+            placeholders = F.count_if(~is_finite(field.name))
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("nulls"),
-            F.count_if(is_placeholder).alias("placeholders"),
-            F.count_if(is_padded).alias("padded"),
+            (F.count("*") - F.count(value)).alias("nulls"),
+            placeholders.alias("placeholders"),
+            padded.alias("padded"),
         )
 
     return rows.agg(F.array(*map(counts, rows.schema)).alias("columns")).select(F.inline("columns"))

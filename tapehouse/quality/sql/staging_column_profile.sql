@@ -17,7 +17,7 @@ WITH cells AS (
     UNION ALL SELECT 'news_data', column_name, column_type FROM (DESCRIBE news_data)
 )
 SELECT table_name, column_name, count(cells.column_name) AS row_count, row_count - count(value) AS "nulls",
-       count(*) FILTER (column_type = 'VARCHAR' AND trim(value, ' ') IN ('', 'None', '-')
+       count(*) FILTER (column_type = 'VARCHAR' AND value IN ('', 'None', '-')
                         OR column_type = 'DOUBLE' AND value IN ('nan', '-nan', 'inf', '-inf')) AS placeholders,
        count(*) FILTER (value <> trim(value, ' ')) AS padded
 FROM declared LEFT JOIN cells USING (table_name, column_name) GROUP BY table_name, column_name

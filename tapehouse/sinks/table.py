@@ -25,11 +25,11 @@ from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.folders import Folder
-from tapehouse.schemas import Partitioning, TableSpec, extended, nulls, require_columns
+from tapehouse.schemas import INTEGER, NUMBER, Partitioning, TableSpec, extended, nulls, require_columns
 from tapehouse.session import default_setting
 
 Partitions = Collection[date | None]
@@ -213,12 +213,12 @@ class Table:
         rows = rows.to(extended(self.spec.schema, known_lineage))
         name = f"{_OWN_FOLDER}{self.head.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         if partitioning is None:
-            rows.write.parquet(f"{self._folder.path}/{name}")
+            _writer(rows).parquet(f"{self._folder.path}/{name}")
             return [name]
         # Rebalancing gives each partition few files, and spreads an oversized one over several tasks.
         column = partitioning.folder_column
         balanced = rows.withColumn(column, partitioning.value()).hint("rebalance", column)
-        balanced.write.partitionBy(column).parquet(f"{self._folder.path}/{name}")
+        _writer(balanced).partitionBy(column).parquet(f"{self._folder.path}/{name}")
         return [f"{name}/{partition}" for partition in self._folder.names(name)]
 
     def _commit(self, kept: list[str], added: list[str], batch: Batch | None = None, fresh: bool = False) -> Commit:
@@ -236,6 +236,12 @@ class Table:
         return commit
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Prices, volumes and ids seldom repeat, so Parquet is spared the attempt to build dictionaries of them."""
+    varied = [column for column in rows.schema if column.dataType in (NUMBER, INTEGER) or column.name.endswith("_id")]
+    return rows.write.options(**{f"parquet.enable.dictionary#{column.name}": "false" for column in varied})
+
+
 def _partition_of(folder: str) -> date | None:
     if not folder.startswith(_OWN_FOLDER) or "/" not in folder:
         return None

@@ -189,11 +189,13 @@ def test_the_direction_model_learns_that_news_moves_prices(spark):
     assert min(tuples(scores, "accuracy")) >= (0.95,)
 
 
-def test_the_direction_model_is_calibrated_and_saved(spark, warehouse, export):
+def test_the_direction_model_has_skill_on_news_days_and_is_saved(spark, warehouse, export):
     found = direction.next_day_direction_model(spark, export, target=warehouse.root).toPandas()
     known = found.dropna(subset="actual_up")
     assert found.probability_up.between(0, 1).all()
     assert ((known.probability_up - known.actual_up.astype(float)) ** 2).mean() < 0.255
+    news_days = known[known.has_news_signal]
+    assert (news_days.predicted_up == news_days.actual_up).mean() > news_days.actual_up.value_counts(True).max()
     assert load_model(warehouse, direction.DIRECTION_MODEL).stages[-1].numFeatures == len(direction.FEATURES)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tapehouse.catalog import QUERIES
 from tapehouse.ingest.verdicts import accepted_records
+from tapehouse.operators import joins
 from tapehouse.operators.asof import asof_join
-from tapehouse.operators.joins import lookup_join
 from tapehouse.session import scratch_folder, shared_folder
 from tapehouse.sources.feeds import OVERVIEWS
 from tests.samples import day
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -59,7 +60,7 @@ def test_top_lists_are_cut_before_the_shuffle(plan, name):
 @pytest.mark.parametrize(
     "join",
     [
-        lambda rows: lookup_join(rows, rows.groupBy("load_id").count(), ["load_id"]),
+        lambda rows: joins.lookup_join(rows, rows.groupBy("load_id").count(), ["load_id"]),
         lambda rows: asof_join(rows, rows.groupBy("load_id", "date").count(), "load_id", "date"),
         lambda rows: accepted_records(OVERVIEWS, rows),
     ],
@@ -89,6 +90,17 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, join
     assert "skew=true" in plan_of(joined)
 
 
+def test_salting_spreads_exact_copies_without_changing_the_result(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    configure({"spark.sql.shuffle.partitions": 16})
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 100)
+    rows = spark.range(9_000, numPartitions=32).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = spark.range(50).selectExpr("nullif(id, 49) AS key", "id AS value")
+    salted = joins.salted_join(rows, lookup, ["key"])
+    assert_same_rows(salted, joins.lookup_join(rows, lookup, ["key"]))
+    assert max(Counter(salted.select(F.spark_partition_id()).collect()).values()) < 1_500
+
+
 def session_on(master: str, folder: str | None) -> SimpleNamespace:
     """A stand-in for a session, with only what the choice of a shared folder looks at."""
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: folder)
