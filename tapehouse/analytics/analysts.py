@@ -11,7 +11,7 @@ from tapehouse.models.series import filled, latest_snapshots, read_bars, snapsho
 from tapehouse.operators.dedupe import greatest_values
 from tapehouse.operators.ranking import with_place, with_shared_rank
 from tapehouse.schemas import ANALYST_RATINGS, COMPANY_INFO_DATA
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 RATINGS = ANALYST_RATINGS.fieldNames()
 

@@ -10,7 +10,7 @@ from tapehouse.operators.asof import asof_join, carry_forward
 from tapehouse.operators.joins import union_all
 from tapehouse.schemas import COMPANY_INFO_DATA, DATE, INTEGER, NEWS_DATA, NUMBER, TEXT, TableSpec, columns
 from tapehouse.sinks.warehouse import Warehouse
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 TICKER_DAILY_MART = TableSpec(
     "ticker_daily_mart",

@@ -9,7 +9,7 @@ from tapehouse.operators.graphs import connected_components, pagerank
 from tapehouse.operators.joins import lookup_join
 from tapehouse.operators.overlap import double_links, memberships, neighbour_counts, shared_pairs
 from tapehouse.schemas import NEWS_DATA
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 
 def ticker_pairs(news: DataFrame, min_shared: int = 2) -> DataFrame:

@@ -14,7 +14,7 @@ from tapehouse.operators.dedupe import first_per_key
 from tapehouse.schemas import COMPANY_INFO_DATA, DATE, INTEGER, NEWS_DATA, TEXT, TableSpec, columns
 from tapehouse.sinks.table import Batch
 from tapehouse.sinks.warehouse import Warehouse
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 # HyperLogLog sketches with 2^14 registers have a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -94,9 +94,9 @@ def event_returns(prices: DataFrame, news: DataFrame, horizons: Sequence[int] =
     )
 
 
-def add_to_reach(warehouse: Warehouse, news: DataFrame, batch: Batch | None = None) -> None:
-    """Store sketches of further news rows, per publisher and month. A month may be added to more than once."""
-    sketches = (
+def monthly_sketches(news: DataFrame) -> DataFrame:
+    """Per publisher and month: the number of rows, and mergeable sketches of their urls and symbols."""
+    return (
         filled(news, "source", "time_published")
         .groupBy("source", F.trunc("time_published", "month").alias("month_start"))
         .agg(
@@ -105,7 +105,11 @@ def add_to_reach(warehouse: Warehouse, news: DataFrame, batch: Batch | None = No
             F.hll_sketch_agg("symbol", SKETCH_BITS).alias("tickers"),
         )
     )
-    warehouse.table(NEWS_REACH).append(sketches, batch)
+
+
+def add_to_reach(warehouse: Warehouse, news: DataFrame, batch: Batch | None = None) -> None:
+    """Store the sketches of further news rows. A month may be added to more than once."""
+    warehouse.table(NEWS_REACH).append(monthly_sketches(news), batch)
 
 
 def reach(warehouse: Warehouse) -> DataFrame:
@@ -135,8 +139,11 @@ def returns_after_news(spark: SparkSession, folder: str) -> DataFrame:
     return event_returns(read_prices(spark, folder), read_table(spark, folder, NEWS_DATA))
 
 
-def approx_news_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct articles and tickers per publisher, by month and in total."""
-    warehouse = Warehouse.scratch(spark)
-    add_to_reach(warehouse, read_table(spark, folder, NEWS_DATA))
+def approx_news_reach(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Estimated distinct articles and tickers per publisher, by month and in total.
+
+    The sketches replace those in the warehouse `target`, where `add_to_reach` can extend them later.
+    """
+    warehouse = Warehouse.at_or_scratch(spark, target)
+    warehouse.table(NEWS_REACH).replace(monthly_sketches(read_table(spark, folder, NEWS_DATA)))
     return reach(warehouse)

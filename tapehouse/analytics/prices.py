@@ -24,9 +24,8 @@ from tapehouse.operators.trailing import with_earlier_extremes
 
 def with_volatility(prices: DataFrame, days: int = 20) -> DataFrame:
     """Add the daily return and the annualised deviation of the last `days` returns, null until there are that many."""
-    recent = last_days(days)
-    annualised = F.stddev_samp("daily_return").over(recent) * math.sqrt(TRADING_DAYS_PER_YEAR)
-    is_complete = F.count("daily_return").over(recent) == days
+    annualised = F.stddev_samp("daily_return").over(last_days(days)) * math.sqrt(TRADING_DAYS_PER_YEAR)
+    is_complete = F.row_number().over(timeline()) > days
     return with_returns(prices).withColumn(f"volatility_{days}", F.when(is_complete, annualised))
 
 

@@ -15,7 +15,7 @@ from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.operators.joins import lookup_join, union_all
 from tapehouse.operators.ranking import group_medians, with_place, with_shared_rank
 from tapehouse.schemas import COMPANY_INFO_DATA, DAILY_QUOTES
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 INDEX_BASE = 100
 

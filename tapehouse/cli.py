@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse import schemas
 from tapehouse.catalog import QUERIES, TABLES
+from tapehouse.functions.sentiment import sentiment_score
 from tapehouse.ingest.loads import load_feeds, start_load
 from tapehouse.ingest.quarantine import load_history_leniently
+from tapehouse.learning.text import label_articles
 from tapehouse.models import repairs
 from tapehouse.models.facts import catch_up_symbols
 from tapehouse.models.staging import STAGING_VIEWS
@@ -27,6 +29,7 @@ from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import FEEDS, HISTORY, NEWS, OVERVIEWS, QUOTES
 from tapehouse.sources.landing import Landing, saved_answers
+from tapehouse.sources.tables import stream_table
 from tapehouse.streaming import quotes, signals, tables
 
 SHOWN_ROWS = 50
@@ -142,12 +145,19 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current from the Parquet files that arrive in an export."""
+    """Keep a table current as its input arrives."""
     start, inputs = STREAMS[args.table]
-    rows = map(Export(spark, args.export).stream, inputs)
+    rows = [stream_table(spark, args.source or args.warehouse, spec) for spec in inputs]
     start(*rows, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
+def label_news(spark: SparkSession, args: Namespace) -> None:
+    """Suggest a sentiment for the articles of dim_news that lack a valid one, with the warehouse's saved model."""
+    warehouse = Warehouse(spark, args.warehouse)
+    unlabelled = warehouse.read(schemas.DIM_NEWS).where(sentiment_score().isNull())
+    _present(label_articles(warehouse, unlabelled).select("news_id", "title", "predicted_label"), args.output)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query. `queries` lists them."""
     function = QUERIES[args.name]
@@ -226,11 +236,13 @@ def _parser() -> ArgumentParser:
         backfilling.add_argument(end, required=True, type=date.fromisoformat, help="a day, YYYY-MM-DD, included")
     command(deduplicate, "warehouse")
     command(compact, "warehouse").add_argument("table", choices=TABLES, metavar="TABLE")
-    streaming = command(stream, "export", "warehouse")
+    streaming = command(stream, "warehouse")
+    streaming.add_argument("--source", help="an export or landing area to follow instead of the staging tables")
     streaming.add_argument("table", choices=STREAMS)
+    labelling = command(label_news, "warehouse")
     querying = command(query)
     querying.add_argument("name", choices=QUERIES, metavar="NAME")
-    querying.add_argument("folder", help="an export, or for reports and analytics also a warehouse")
+    querying.add_argument("folder", help="an export; for reports and analytics also a warehouse or landing area")
     querying.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="the query's parameters")
     asking = command(sql, "warehouse")
     asking.add_argument("statement")
@@ -240,7 +252,7 @@ def _parser() -> ArgumentParser:
         options.add_argument("--every", help='keep running, with a batch at this interval, such as "1 minute"')
     for options in (building, running):
         options.add_argument("--full-refresh", action="store_true", help="rebuild the fact table from all of staging")
-    for options in (querying, asking):
+    for options in (labelling, querying, asking):
         options.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing some")
     return parser
 

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 SPELLING = "string"
 ANY_VALUE = "variant"
 
+# Without this, Spark's JSON parser takes a text of more than 20 million characters for a syntax error.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 _STANDARD_JSON = {
+    **ANY_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",

@@ -9,8 +9,8 @@ from tapehouse.functions import json_values as js
 from tapehouse.ingest.verdicts import ACCEPTED, REJECTED, SKIPPED, verdicts
 from tapehouse.operators.joins import lookup_join, union_all
 from tapehouse.session import materialize
-from tapehouse.sources.exports import read_table
 from tapehouse.sources.feeds import FEEDS, NEWS, Feed, news_entries
+from tapehouse.sources.tables import read_table
 
 
 def dry_run(feed: Feed, payloads: DataFrame) -> DataFrame:

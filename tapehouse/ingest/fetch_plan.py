@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.functions.dates import date_literal
 from tapehouse.models.series import filled, read_bars, timeline, with_market_days
 from tapehouse.operators.ranking import with_place
 from tapehouse.schemas import TICKER_UNIVERSE
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 TICKERS_PER_REQUEST = 5
 
@@ -16,7 +17,7 @@ TICKERS_PER_REQUEST = 5
 def missing_windows(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Each run of market days that a tracked ticker lacks after its first bar; all days, if it has no bar at all."""
     dated = filled(bars, "symbol", "date").select("symbol", "date")
-    first_day, last_day = map(F.lit, dated.agg(F.min("date"), F.max("date")).first())
+    first_day, last_day = map(date_literal, dated.agg(F.min("date"), F.max("date")).first())
     tracked = universe.select("symbol").distinct().join(with_market_days(dated.distinct()), "symbol", "left")
     after_each_bar = tracked.select(
         "symbol",

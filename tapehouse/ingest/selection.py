@@ -7,15 +7,17 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.functions.dates import date_literal
 from tapehouse.functions.parsing import parse_compact_moment, parse_text
 from tapehouse.schemas import HISTORICAL_DATA, MOMENT, NEWS_PAYLOADS, TICKER_UNIVERSE
-from tapehouse.sources.exports import read_table
 from tapehouse.sources.feeds import ARTICLES_PER_TICKER, NEWS, news_tickers
+from tapehouse.sources.tables import read_table
 
 
 def tracked_bars(bars: DataFrame, universe: DataFrame, first: date, last: date) -> DataFrame:
     """The bars of the tickers in `universe` from `first` to `last`, both included."""
-    return bars.where(F.col("date").between(first, last)).join(universe, "symbol", "left_semi")
+    in_window = F.col("date").between(date_literal(first), date_literal(last))
+    return bars.where(in_window).join(universe, "symbol", "left_semi")
 
 
 def articles_since(payloads: DataFrame, cutoff: datetime, limit: int = ARTICLES_PER_TICKER) -> DataFrame:

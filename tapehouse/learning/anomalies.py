@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.numbers import is_positive
 from tapehouse.models.series import filled, read_bars, timeline, with_market_days
 from tapehouse.schemas import NEWS_DATA
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 LEARNING_DAYS = 60
 MIN_LEARNING_DAYS = 30

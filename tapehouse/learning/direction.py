@@ -25,7 +25,7 @@ from tapehouse.operators.joins import union_all
 from tapehouse.schemas import COMPANY_INFO_DATA, NEWS_DATA
 from tapehouse.session import materialize
 from tapehouse.sinks.warehouse import Warehouse
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 DIRECTION_MODEL = "next_day_direction"
 DEFAULT_CUTOFF = date(2024, 12, 1)

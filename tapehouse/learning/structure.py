@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.analytics.sectors import group_returns
+from tapehouse.functions.dates import date_literal
 from tapehouse.functions.numbers import is_positive
 from tapehouse.models.series import daily_returns, last_known, read_prices
 from tapehouse.operators.neighbours import nearest_neighbours
 from tapehouse.schemas import COMPANY_INFO_DATA
 from tapehouse.session import cached, materialize
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 # K-means can settle badly. It starts again while a cluster is empty or more than this share of the variance is left.
 UNEXPLAINED_LIMIT = 0.38
@@ -105,7 +106,7 @@ def return_shapes(prices: DataFrame, days: int = 120, min_returns: int = 60) ->
     length = F.sqrt(known * (F.var_pop(change).over(ticker) + known_mean**2 * missing_share))
     scaled = (
         daily_returns(prices)
-        .where(F.col("date") >= F.lit(min(period, default=None)))
+        .where(F.col("date") >= date_literal(min(period, default=None)))
         .withColumns({"takes_part": takes_part, "mean": known_mean * (1 - missing_share), "length": length})
         .where(F.col("takes_part") & is_positive("length"))
         .withColumn("scaled", (change - F.col("mean")) / F.col("length"))

@@ -17,7 +17,7 @@ from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.schemas import COMPANY_INFO_DATA, NEWS_DATA
 from tapehouse.session import materialize
 from tapehouse.sinks.warehouse import Warehouse
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 SENTIMENT_MODEL = "news_sentiment"
 

@@ -24,7 +24,8 @@ from tapehouse.schemas import (
     columns,
 )
 from tapehouse.sinks.warehouse import Warehouse
-from tapehouse.sources.exports import Export, read_table
+from tapehouse.sources.exports import Export
+from tapehouse.sources.tables import read_table
 
 TRACKED_ATTRIBUTES = ("name", "exchange", "sector", "industry")
 

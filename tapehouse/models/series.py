@@ -14,7 +14,7 @@ from tapehouse.functions.numbers import is_positive
 from tapehouse.functions.sentiment import sentiment_score
 from tapehouse.operators.dedupe import greatest_values
 from tapehouse.schemas import DAILY_DATA, HISTORICAL_DATA
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 TRADING_DAYS_PER_YEAR = 252
 

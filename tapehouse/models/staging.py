@@ -26,7 +26,8 @@ from tapehouse.schemas import (
     nulls,
 )
 from tapehouse.sinks.warehouse import Warehouse
-from tapehouse.sources.exports import Export, read_table
+from tapehouse.sources.exports import Export
+from tapehouse.sources.tables import read_table
 
 # Quote columns that a daily bar knows under another name.
 _BAR_NAMES = {

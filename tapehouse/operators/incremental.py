@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions.dates import date_literal
 from tapehouse.operators.joins import lookup_join, salted_join
 from tapehouse.session import cached
 from tapehouse.sinks.table import Batch, Commit, Table
@@ -34,7 +35,7 @@ def append_after_mark(table: Table, rows: DataFrame, column: str, batch: Batch |
     table that exists without any date admits nothing. The mark is a literal, so it reaches the source scans.
     """
     if table.exists and not table.head.includes(batch):
-        rows = rows.where(F.col(column) > F.lit(high_water_mark(table, column)).cast("date"))
+        rows = rows.where(F.col(column) > date_literal(high_water_mark(table, column)))
     return table.append(rows, batch)
 
 

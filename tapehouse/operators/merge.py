@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions.dates import date_literal
 from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.operators.joins import lookup_join
 from tapehouse.session import cached
@@ -61,7 +62,7 @@ def merge_greatest(
 
 def replace_window(table: Table, rows: DataFrame, column: str, first: date, last: date) -> Commit:
     """Make the table's rows dated from `first` to `last` those of `rows`. All other stored rows stay."""
-    in_window = F.col(column).between(first, last)
+    in_window = F.col(column).between(date_literal(first), date_literal(last))
     by_this_column = table.partitioning is None or table.partitioning.column == column
     partitions = table.partitions_between(first, last) if by_this_column else table.partitions()
     outside = table.read(partitions).where(~in_window | F.col(column).isNull())

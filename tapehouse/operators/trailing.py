@@ -26,8 +26,10 @@ def with_earlier_extremes(series: DataFrame, key: str, day: str, value: str, day
     """
     number = F.unix_date(day)
     visiting = F.col("_ahead") == 1
-    twice = series.withColumn("_ahead", F.explode(F.lit([0, 1]))).withColumns(
-        {"_block": F.floor(number / days) + F.col("_ahead"), "_offset": F.pmod(number, F.lit(days))}
+    twice = (
+        series.repartition(key)
+        .withColumn("_ahead", F.explode(F.lit([0, 1])))
+        .withColumns({"_block": F.floor(number / days) + F.col("_ahead"), "_offset": F.pmod(number, F.lit(days))})
     )
     block = Window.partitionBy(key, "_block")
     block_start = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, -1)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,15 +53,11 @@ def catch_up(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
                 "mark_after": high_water_mark(fact, "date"),
                 "fact_rows": fact_rows,
             }
-            runs.append(_one_row(warehouse.spark, entry), batch)
+            runs.append(warehouse.spark.createDataFrame(pa.Table.from_pylist([entry]), NIGHTLY_RUNS.schema), batch)
             log.info("Night %s added %d of %d bars", night, added, arrived)
     return runs.read()
 
 
-def _one_row(spark: SparkSession, entry: dict[str, object]) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in entry.items()])
-
-
 def replay_nightly_refreshes(spark: SparkSession, folder: str) -> DataFrame:
     """The run log of refreshing the fact table once for each night on which the incoming bars were received."""
     export = Export(spark, folder)

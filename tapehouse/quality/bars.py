@@ -13,7 +13,7 @@ from tapehouse.models.repairs import DELIVERY_ORDER
 from tapehouse.models.series import all_bars, distinct_bars, filled, read_bars, timeline, with_market_days
 from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.schemas import DAILY_DATA, HISTORICAL_DATA, INCOMING_BARS
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 PRICES = ("open", "high", "low", "close", "adjclose")
 BAR_FEEDS = ("history", "daily")

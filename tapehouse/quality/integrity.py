@@ -10,7 +10,7 @@ from tapehouse.models.series import read_bars
 from tapehouse.models.staging import keyed_companies, keyed_news
 from tapehouse.operators.joins import union_all
 from tapehouse.schemas import COMPANY_INFO_DATA, NEWS_DATA
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 
 def integrity_checks(fact: DataFrame, dim_company: DataFrame, dim_news: DataFrame) -> DataFrame:

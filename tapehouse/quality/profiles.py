@@ -10,7 +10,7 @@ from tapehouse.functions.numbers import is_finite
 from tapehouse.models.series import calendar, filled
 from tapehouse.operators.joins import union_all
 from tapehouse.schemas import DAILY_DATA, DAILY_QUOTES, HISTORICAL_DATA, NUMBER, STAGING_TABLES, TEXT, day_column
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 # What the vendors write in a text field for which they have no value.
 PLACEHOLDERS = ("", "None", "-")

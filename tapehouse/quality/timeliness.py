@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapehouse.models.series import calendar, filled, read_bars
 from tapehouse.operators.joins import lookup_join, union_all
 from tapehouse.schemas import INCOMING_BARS, NEWS_DATA, STAGING_TABLES, TICKER_UNIVERSE, day_column
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 
 
 def nightly_marks(stored: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,11 @@ def nulls(schema: Iterable[T.StructField]) -> list[Column]:
     return [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
+    return spark.range(1).select(*nulls(schema)).limit(0)
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """One folder per day, week or month of a date column. Null dates share a folder."""

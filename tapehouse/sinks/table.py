@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.folders import Folder
-from tapehouse.schemas import INTEGER, NUMBER, Partitioning, TableSpec, extended, nulls, require_columns
+from tapehouse.schemas import INTEGER, NUMBER, Partitioning, TableSpec, extended, no_rows, nulls, require_columns
 from tapehouse.session import default_setting
 
 Partitions = Collection[date | None]
@@ -178,6 +178,11 @@ class Table:
         require_columns(self.spec, self.spark.read.parquet(location).columns)
         return self._commit(self.head.folders, [location])
 
+    def locations(self) -> list[str]:
+        """Where a file stream can follow the table: the data that it was started from, and all of its own writes."""
+        attached = [name for name in self.commit_at(1).folders if not name.startswith(_OWN_FOLDER)]
+        return [*attached, f"{self._folder.path}/{_OWN_FOLDER}*"]
+
     def unused_folders(self) -> list[str]:
         """Paths that were replaced or never committed. Whoever runs the warehouse may delete them between jobs."""
         live = set(self.head.folders)
@@ -203,7 +208,7 @@ class Table:
             with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
                 parts.append(self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*own))
         if not parts:
-            return self.spark.range(1).select(*nulls(schema)).limit(0)
+            return no_rows(self.spark, schema)
         return reduce(DataFrame.unionByName, [part.select(*schema.fieldNames()) for part in parts])
 
     def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> list[str]:

@@ -53,12 +53,16 @@ class Warehouse:
             spec = dataclasses.replace(spec, partitioning=self._layouts[spec.name])
         return Table(self.spark, f"{self.root}/{spec.name}", spec, on_commit=lambda: self.refresh_views(spec))
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The rows of a table that must exist with all of its declared columns."""
+    def existing(self, spec: TableSpec) -> Table:
+        """Open a table that must exist."""
         table = self.table(spec)
         if not table.exists:
             raise LookupError(f"There is no table {spec.name} in {self.root}")
-        return table.read()
+        return table
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The rows of a table that must exist with all of its declared columns."""
+        return self.existing(spec).read()
 
     def publish_table(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table with `rows` and read it back. Until the write is complete, readers see the earlier table."""

@@ -9,9 +9,8 @@ from tapehouse.schemas import TableSpec
 from tapehouse.session import scratch_folder, side_by_side
 from tapehouse.sinks.warehouse import Layouts, Warehouse
 from tapehouse.sources.feeds import Feed
-from tapehouse.sources.landing import KEEP_ALL_FILES, Landing
-
-BYTES_PER_BATCH = 256 * 2**30
+from tapehouse.sources.files import stream_parquet
+from tapehouse.sources.landing import Landing
 
 
 class Export:
@@ -24,14 +23,14 @@ class Export:
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"
 
+    def has(self, spec: TableSpec) -> bool:
+        return Folder(self.spark, self.folder).has(f"{spec.name}.parquet")
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.schema).parquet(self.path(spec))
 
-    def stream(self, spec: TableSpec, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-        """A table as a stream of its files."""
-        reader = self.spark.readStream.schema(spec.schema).options(maxBytesPerTrigger=bytes_per_batch, **KEEP_ALL_FILES)
-        # A file stream takes a folder or a pattern. The braces make one pattern that fits a single file too.
-        return reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}")
+    def stream(self, spec: TableSpec) -> DataFrame:
+        return stream_parquet(self.spark, spec, self.path(spec))
 
     def attach_to(self, warehouse: Warehouse, *specs: TableSpec) -> None:
         """Make tables writable in a warehouse. No rows are copied, and later appends leave the export alone."""
@@ -52,9 +51,3 @@ class Export:
         landing = Landing(self.spark, scratch_folder(self.spark))
         self.deliver_to(landing, *feeds)
         return landing
-
-
-def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """A table from a folder that is either an export or a warehouse."""
-    is_export = Folder(spark, str(folder)).has(f"{spec.name}.parquet")
-    return (Export(spark, folder) if is_export else Warehouse(spark, str(folder))).read(spec)

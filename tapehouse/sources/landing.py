@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.folders import Folder
-from tapehouse.sources.feeds import Feed
-
-# By default a file stream ignores files that are a week older than the newest one, such as a restored backup.
-KEEP_ALL_FILES = {"maxFileAge": "36500d"}
+from tapehouse.functions.json_values import ANY_LENGTH
+from tapehouse.schemas import no_rows
+from tapehouse.sources.feeds import FEEDS, Feed
+from tapehouse.sources.files import stream_reader
 
 # A damaged envelope is a fault of the landing area itself, so it stops the job instead of being skipped.
-_READ_OPTIONS = {"mode": "FAILFAST", "recursiveFileLookup": "true", "maxStringLen": str(2**31 - 1)}
+_READ_OPTIONS = {"mode": "FAILFAST", "recursiveFileLookup": "true", **ANY_LENGTH}
 
 
 class Landing:
@@ -46,12 +46,16 @@ class Landing:
         Folder(self.spark, self.path(feed)).reveal(f"_{name}", name)
 
     def read(self, feed: Feed) -> DataFrame:
-        """Every payload that has landed so far."""
+        """Every payload that has landed so far. A folder in which no feed has any is taken for a mistake."""
+        if not self.has(feed):
+            if not any(map(self.has, FEEDS)):
+                raise LookupError(f"There are no payloads in {self.root}")
+            return no_rows(self.spark, feed.payloads.schema)
         return self.spark.read.schema(feed.payloads.schema).options(**_READ_OPTIONS).json(self.path(feed))
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """Payloads as they land, each file once. The stream may start before the first one has."""
-        reader = self.spark.readStream.schema(feed.payloads.schema).options(**_READ_OPTIONS, **KEEP_ALL_FILES)
+        reader = stream_reader(self.spark, feed.payloads).options(**_READ_OPTIONS)
         if files_per_batch is not None:
             if feed.loads_span_payloads:
                 raise ValueError(f"One {feed.name} load spans several payloads, so its batches cannot be limited")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapehouse.functions.dates import date_literal
 from tapehouse.functions.numbers import is_finite
 from tapehouse.functions.sentiment import sentiment_score
 from tapehouse.models.series import filled
@@ -77,7 +78,8 @@ def start_weekly_sentiment(news: DataFrame, warehouse: Warehouse, every: str | N
         gained = append_unseen(tones, rows, batch).added_partitions
         if changed := _nearby(counts, tones, gained, after=WEEK_DAYS - 1):
             recounted = weekly_counts(tones.read(_nearby(tones, counts, changed, before=WEEK_DAYS - 1)))
-            counts.replace_partitions(recounted.where(counts.partition_value().isin(*changed)), changed, batch)
+            is_changed = counts.partition_value().isin(*map(date_literal, changed))
+            counts.replace_partitions(recounted.where(is_changed), changed, batch)
 
     return write_stream(article_tones(news), warehouse, WEEKLY_SENTIMENT.name, update, every)
 

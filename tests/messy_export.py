@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from tapehouse.functions.sentiment import LABELS
 from tapehouse.schemas import ANALYST_RATINGS
@@ -15,6 +15,7 @@ from tests.samples import bar, day, delivery, payload, snapshot, story
 # The last two sort one way by code point, and the other way as UTF-16.
 SYMBOLS = ("AAA", "aaa", "AAA ", "BBB", "CCC", "", "Ａ", "\U0001d400")
 BAD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -1.0)
+BAD_DATES = (None, None, date.min)
 BAD_BODIES = (None, "", "null", "7", "[]", "{}", '{"notice": "slow down"}', "<html>502</html>", '[{"symbol": "AA')
 BAD_VALUES = (None, "None", "NaN", "", "2025-02-30", True, [1], {"a": 1})
 
@@ -93,7 +94,7 @@ def _soiled(chance: random.Random, rows: list[dict]) -> list[dict]:
     def spoiled(value: object) -> object:
         if chance.random() > 0.04:
             return value
-        return chance.choice(BAD_NUMBERS) if isinstance(value, float) else None
+        return chance.choice({float: BAD_NUMBERS, date: BAD_DATES}.get(type(value), [None]))
 
     repeated = rows + chance.choices(rows, k=len(rows) // 4)
     return [{name: spoiled(value) for name, value in row.items()} for row in chance.sample(repeated, len(repeated))]

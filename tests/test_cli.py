@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from tapehouse.catalog import QUERIES
 from tapehouse.cli import main
-from tapehouse.schemas import FACT_STOCKS
+from tapehouse.schemas import DIM_NEWS, FACT_STOCKS, NEWS_DATA
+from tapehouse.streaming.quotes import INTRADAY_BARS
 from tests import samples
 from tests.samples import bar, day, delivery, payload, snapshot, story
-from tests.support import tuples, write_export
+from tests.support import frame, tuples, write_export
 
 
 @pytest.fixture
@@ -24,6 +26,7 @@ def export(tmp_path) -> str:
         news_data=[story("AAA", "a", 1)],
         ticker_universe=[{"symbol": "AAA"}],
         history_payloads=[payload(1, samples.api_history(AAA=[samples.api_day(2)]))],
+        news_payloads=[payload(1, samples.api_news(AAA=[samples.api_article("b")]))],
         incoming_bars=[delivery(1, 1, bar("AAA", 1, 12.0)), delivery(2, 1, bar("BBB", 1))],
     )
 
@@ -70,15 +73,34 @@ def test_saved_answers_reach_a_new_warehouse(command, landing, warehouse, tmp_pa
     (tmp_path / "answers").mkdir()
     (tmp_path / "answers" / "1.json").write_text(json.dumps([samples.api_quote()]))
     main(["land", "quote", "--answers", str(tmp_path / "answers"), "--landing", landing.root])
+    main(["query", "payload_load_report", landing.root, "--output", str(tmp_path / "dry_run")])
+    assert tuples(pq.read_table(tmp_path / "dry_run"), "feed", "loadable_rows") == [("quote", 1)]
+
     command("load", "--landing", landing.root, "--feeds", "quote")
     command("carry", "quote", "--landing", landing.root)
     assert tuples(warehouse.read(FACT_STOCKS), "symbol", "close") == [("AAA", 10.0)]
-
-
-def test_a_stream_stops_once_it_has_caught_up(command, export, capsys):
-    command("stream", "weekly_sentiment", "--export", export)
-    command("sql", "SELECT concat(count(*), ' windows') FROM weekly_sentiment")
-    assert "7 windows" in capsys.readouterr().out
+    command("stream", "intraday_bars", "--source", landing.root)
+    assert tuples(warehouse.read(INTRADAY_BARS), "symbol", "ticks") == [("AAA", 1)]
+
+
+def test_a_stream_follows_the_staging_table_through_loads_and_compaction(command, export, landing, warehouse):
+    command("adopt", "--export", export, "--landing", landing.root)
+    command("stream", "dim_news")
+    assert tuples(warehouse.read(DIM_NEWS), "url") == [("a",)]
+    command("load", "--landing", landing.root, "--feeds", "news")
+    command("compact", "news_data")
+    command("stream", "dim_news")
+    assert tuples(warehouse.read(DIM_NEWS), "url") == [("a",), ("b",)]
+
+
+def test_a_saved_model_labels_articles(spark, command, warehouse, capsys):
+    labels = {"soars": "Bullish", "slumps": "Bearish", "Slumps again": "None"}
+    stories = [story("AAA", title, -99, label, title=title) for title, label in labels.items()]
+    warehouse.table(NEWS_DATA).append(frame(spark, NEWS_DATA, stories))
+    command("build", "--select", "dim_news")
+    main(["query", "news_sentiment_classifier", warehouse.root, "--set", f"target={warehouse.root}"])
+    command("label-news")
+    assert re.search(r"Slumps again\| *Bearish", capsys.readouterr().out)
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -17,7 +17,7 @@ from tapehouse.learning import anomalies, direction, structure, text, volatility
 from tapehouse.learning.saved_models import load_model
 from tapehouse.models.series import read_prices
 from tapehouse.schemas import COMPANY_INFO_DATA, HISTORICAL_DATA, NEWS_DATA
-from tapehouse.sources.exports import read_table
+from tapehouse.sources.tables import read_table
 from tests.samples import bar, day, snapshot, story
 from tests.support import assert_same_rows, frame, literal_frame, run_definition, tuples
 
