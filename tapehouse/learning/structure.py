@@ -15,6 +15,7 @@ from tapehouse.analytics.sectors import group_returns
 from tapehouse.functions.dates import date_literal
 from tapehouse.functions.numbers import is_positive
 from tapehouse.models.series import daily_returns, last_known, read_prices
+from tapehouse.operators.dedupe import categories
 from tapehouse.operators.neighbours import nearest_neighbours
 from tapehouse.schemas import COMPANY_INFO_DATA
 from tapehouse.session import cached, materialize
@@ -77,9 +78,7 @@ def sector_factors(prices: DataFrame, overviews: DataFrame, count: int = 3) -> D
     """
     sector_of = last_known(overviews, "sector").withColumn("sector", F.upper("sector"))
     with cached(group_returns(prices, sector_of, "sector")) as daily:
-        sectors = sorted(row.sector for row in daily.select("sector").distinct().limit(MAX_SECTORS + 1).collect())
-        if len(sectors) > MAX_SECTORS:
-            raise ValueError(f"There are more than {MAX_SECTORS} sectors; the sector column holds something else")
+        sectors = categories(daily, "sector", MAX_SECTORS)
         days = _as_vectors(daily, "date", "sector", sectors, "mean_return", missing=F.lit(0.0))
         if days.count() < 2:
             return prices.sparkSession.createDataFrame([], _FACTORS)

@@ -6,14 +6,14 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.sentiment import LABELS
 from tapehouse.learning.saved_models import load_model, save_model
 from tapehouse.models.series import filled, latest_snapshots
-from tapehouse.operators.dedupe import greatest_per_key
+from tapehouse.operators.dedupe import categories, greatest_per_key
 from tapehouse.schemas import COMPANY_INFO_DATA, NEWS_DATA
 from tapehouse.session import materialize
 from tapehouse.sinks.warehouse import Warehouse
@@ -21,8 +21,12 @@ from tapehouse.sources.tables import read_table
 
 SENTIMENT_MODEL = "news_sentiment"
 
-# The model holds one weight per label and word, for this many of the commonest words.
-VOCABULARY_SIZE = 2**18
+# Words are hashed into buckets, so no vocabulary is gathered and the model's size is bounded: labels times buckets.
+WORD_BUCKETS = 2**15
+MAX_LABELS = 1_000
+
+# Every bucket starts with this count. The usual 1 would outweigh the words of a small training set.
+SMOOTHING = 0.1
 
 # A quarter of the companies, those whose symbol's MD5 starts with one of these, is kept out of training.
 HELD_OUT_DIGITS = ("0", "1", "2", "3")
@@ -38,15 +42,16 @@ def fit_classifier(examples: DataFrame) -> PipelineModel | None:
 
     The complement form of naive Bayes holds up when some labels have few examples (Rennie and others, 2003).
     """
-    if examples.isEmpty():
+    labels = categories(examples, "label", MAX_LABELS)
+    if not labels:
         return None
-    labels = StringIndexer(inputCol="label", outputCol="label_number").fit(examples)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(modelType="complement", labelCol="label_number", probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
+        NaiveBayes(modelType="complement", smoothing=SMOOTHING, labelCol="number"),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(examples))
+    numbered = examples.withColumn("number", F.array_position(F.lit(labels), F.col("label")) - 1)
+    return Pipeline(stages=stages).fit(numbered)
 
 
 def classify(rows: DataFrame, model: PipelineModel | None, name: str, default: str | None = None) -> DataFrame:

@@ -36,3 +36,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def categories(rows: DataFrame, name: str, at_most: int) -> list:
+    """The sorted distinct values of a column without nulls. If there are more than a model can hold, this fails."""
+    values = sorted(row[0] for row in rows.select(name).distinct().take(at_most + 1))
+    if len(values) > at_most:
+        raise ValueError(f"The column {name} has more than {at_most} different values, so it is no list of categories")
+    return values

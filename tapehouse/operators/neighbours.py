@@ -22,9 +22,12 @@ from tapehouse.session import materialize
 
 # The cell centres travel with every task, so their number is bounded. A crowded cell is cut into tiles instead.
 MAX_CELLS = 4_096
+TILE_SIZE = 2_048
+
 # Smaller cells would cost more to shuffle than to multiply.
 MIN_CELL_SIZE = 512
-TILE_SIZE = 2_048
+
+TRAINING_VECTORS_PER_CELL = 128
 TUNING_SAMPLE = 512
 
 
@@ -33,18 +36,14 @@ def nearest_neighbours(vectors: DataFrame, count: int, tolerance: float) -> Data
 
     On the tuning sample, the peers' mean similarity is at most `tolerance` below that of the best possible ones.
     """
-    vectors = materialize(vectors.select("id", "vector"))
+    vectors = materialize(vectors.select("id", "vector", F.xxhash64("vector").alias("fingerprint")))
     # Ties go by id, so of many equal vectors only the first few can ever be chosen.
-    candidates = first_per_key(vectors, ["vector"], ["id"], count + 1).drop("place")
+    candidates = materialize(first_per_key(vectors, ["fingerprint"], ["id"], count + 1))
     centres = _cell_centres(candidates, count + 1)
     members = _visits(candidates, centres, 1)
-    depth = 1
-    if len(centres) > 1:
-        members = materialize(members)
-        depth = _tuned_depth(vectors, members, centres, count, tolerance)
+    depth = _tuned_depth(vectors, members, centres, count, tolerance) if len(centres) > 1 else 1
     found = _search(_visits(vectors, centres, depth), members, count)
-    best = first_per_key(found, ["id"], [F.desc("similarity"), "peer"], count)
-    return best.select("id", "place", "peer", "similarity")
+    return _best(found, ["id"], count).select("id", "place", "peer", "similarity")
 
 
 def _cell_centres(candidates: DataFrame, min_members: int) -> np.ndarray:
@@ -53,22 +52,24 @@ def _cell_centres(candidates: DataFrame, min_members: int) -> np.ndarray:
     cells = min(math.isqrt(total), total // MIN_CELL_SIZE, MAX_CELLS)
     if cells < 2:
         return np.empty(0)
+    training = candidates.sample(min(1.0, cells * TRAINING_VECTORS_PER_CELL / total), seed=1)
     clustering = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=1)
-    centres = np.array(clustering.fit(candidates.select(array_to_vector("vector").alias("features"))).clusterCenters())
-    sizes = _cell_sizes(_visits(candidates, centres, 1))
+    centres = np.array(clustering.fit(training.select(array_to_vector("vector").alias("features"))).clusterCenters())
+    sizes = _cell_sizes(_visits(training, centres, 1))
     return centres[sorted(cell for cell, size in sizes.items() if size >= min_members)]
 
 
 def _visits(vectors: DataFrame, centres: np.ndarray, depth: int) -> DataFrame:
     """Each vector once for each of its `depth` nearest cells; `visit` counts them from 0."""
-    if len(centres) < 2:
-        return vectors.select("id", "vector", F.lit(0).alias("visit"), F.lit(0).alias("cell"))
 
     @F.pandas_udf("array<int>")
     def nearest_cells(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(np.argsort(-np.stack(batch) @ centres.T, axis=1, kind="stable")[:, :depth]))
+        return pd.Series(list(np.argsort(-np.stack(batch) @ centres.T, axis=1)[:, :depth]))
 
-    return vectors.select("id", "vector", F.posexplode(nearest_cells("vector")).alias("visit", "cell"))
+    if len(centres) < 2:
+        return vectors.select("id", "vector", F.lit(0).alias("visit"), F.lit(0).alias("cell"))
+    assigned = materialize(vectors.select("id", "vector", nearest_cells("vector").alias("cells")))
+    return assigned.select("id", "vector", F.posexplode("cells").alias("visit", "cell"))
 
 
 def _tuned_depth(vectors: DataFrame, members: DataFrame, centres: np.ndarray, count: int, tolerance: float) -> int:
@@ -77,8 +78,7 @@ def _tuned_depth(vectors: DataFrame, members: DataFrame, centres: np.ndarray, co
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(TUNING_SAMPLE)
     found = _search(_visits(sample, centres, len(centres)), members, count)
     within_depth = found.withColumn("depth", F.explode(F.lit(depths))).where(F.col("visit") < F.col("depth"))
-    best = first_per_key(within_depth, ["depth", "id"], [F.desc("similarity"), "peer"], count)
-    quality = dict(best.groupBy("depth").avg("similarity").collect())
+    quality = dict(_best(within_depth, ["depth", "id"], count).groupBy("depth").avg("similarity").collect())
     return next(depth for depth in depths if quality[depth] >= quality[depths[-1]] - tolerance)
 
 
@@ -115,6 +115,10 @@ def _search(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _best(found: DataFrame, keys: list[str], count: int) -> DataFrame:
+    return first_per_key(found, keys, [F.desc("similarity"), "peer"], count)
+
+
 def _cell_sizes(visits: DataFrame) -> dict[int, int]:
     return dict(visits.groupBy("cell").count().collect())
 

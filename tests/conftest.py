@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -8,12 +9,18 @@ import pytest
 from tapehouse.session import build_session
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.landing import Landing
-
-pytest.register_assert_rewrite("tests.support")
-
-# The tests run many short jobs, for which the JVM's quick compiler is the faster one.
+from tests.messy_export import messy_tables
+from tests.support import write_export
+
+# The tests run many short jobs, and Hadoop starts a process for each local file that they write.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=" + ("VFORK" if sys.platform == "linux" else "POSIX_SPAWN"),
+)
 SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     "spark.driver.memory": "4g",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.shuffle.partitions": "4",
@@ -34,6 +41,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy_export(tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -10,6 +10,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -96,6 +97,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert found == wanted or all(map(_alike, found, wanted)), f"{found} is not {wanted}"
 
 
+def exact_pagerank(weights: np.ndarray) -> np.ndarray:
+    """The scores for a symmetric matrix of link weights, solved directly."""
+    linked = np.where(weights.any(axis=0), weights, 1)
+    passed_on = 0.85 * linked / linked.sum(axis=0)
+    return np.linalg.solve(np.eye(len(weights)) - passed_on, np.full(len(weights), 0.15 / len(weights)))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action, the one that adaptive execution settled on."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -10,17 +10,16 @@ import pytest
 
 from tapehouse.catalog import QUERIES
 from tapehouse.definitions import has_definition
-from tests.messy_export import messy_tables
 from tests.support import assert_same_rows, plan_of, run_definition, write_export
 
 SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def exports(data_root, tmp_path_factory) -> dict[str, str]:
+def exports(data_root, messy_export, tmp_path_factory) -> dict[str, str]:
     return {
         "sample": str(data_root / "sf0.01"),
-        "messy": write_export(tmp_path_factory.mktemp("messy"), **messy_tables()),
+        "messy": messy_export,
         "empty": write_export(tmp_path_factory.mktemp("empty")),
     }
 

@@ -1,4 +1,4 @@
-"""Sketches and fitted models, measured against exact answers or held-out rows of the sample export."""
+"""Sketches and fitted models, measured against exact answers or held-out rows."""
 
 from __future__ import annotations
 
@@ -19,17 +19,17 @@ from tapehouse.models.series import read_prices
 from tapehouse.schemas import COMPANY_INFO_DATA, HISTORICAL_DATA, NEWS_DATA
 from tapehouse.sources.tables import read_table
 from tests.samples import bar, day, snapshot, story
-from tests.support import assert_same_rows, frame, literal_frame, run_definition, tuples
+from tests.support import assert_same_rows, exact_pagerank, frame, literal_frame, run_definition, tuples
 
 
 @pytest.fixture(scope="module")
-def export(data_root) -> str:
+def sample_export(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
-@pytest.fixture(scope="module")
-def small_export(data_root) -> str:
-    return str(data_root / "sf0.001")
+@pytest.fixture(scope="module", params=["sample_export", "messy_export"])
+def export(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +69,8 @@ def test_return_quantiles_are_within_their_rank_error(spark, export, returns):
 
 
 def test_similar_stocks_have_true_and_nearly_best_correlations(spark, export, returns):
-    recent = returns.tail(120)
+    priced_dates = sorted(set(run_definition("prices", export)["date"].to_pylist()))
+    recent = returns.reindex(priced_dates[-120:])
     exact = recent.loc[:, (recent.count() >= 60) & (recent.nunique() > 1)].fillna(0).corr()
     found = structure.approx_similar_stocks(spark, export).toPandas()
     assert sorted(found.symbol) == sorted([*exact.index] * 5)
@@ -78,11 +79,16 @@ def test_similar_stocks_have_true_and_nearly_best_correlations(spark, export, re
     assert found.correlation.mean() >= np.sort(exact.to_numpy())[:, -6:-1].mean() - 0.04
 
 
-def test_centrality_is_a_distribution_over_all_mentioned_tickers(spark, small_export):
-    found = mentions.ticker_news_centrality(spark, small_export).toPandas().set_index("symbol")
-    named = run_definition("mentions", small_export).to_pandas()
-    others = named.merge(named, on="url").groupby("symbol_x").symbol_y.nunique() - 1
-    assert found.neighbours.to_dict() == others.to_dict()
+def test_centrality_solves_the_pagerank_equations(spark, export):
+    named = run_definition("mentions", export).to_pandas()
+    pairs = named.merge(named, on="url")
+    shared = pd.crosstab(pairs.symbol_x, pairs.symbol_y)
+    weights = shared.to_numpy() * (1 - np.eye(len(shared)))
+
+    found = mentions.ticker_news_centrality(spark, export).toPandas().set_index("symbol").sort_index()
+    assert list(found.index) == list(shared.index)
+    assert list(found.neighbours) == list((weights > 0).sum(axis=0))
+    assert list(found.score) == pytest.approx(exact_pagerank(weights), rel=1e-3)
     assert found.score.sum() == pytest.approx(1)
 
 
@@ -93,17 +99,17 @@ def test_sector_factors_are_the_leading_eigenvectors(spark, export, returns):
     variances, vectors = np.linalg.eigh(daily.cov())
 
     found = structure.sector_return_factors(spark, export).toPandas()
-    assert len(found) == 3 * len(daily.columns)
+    assert len(found) == min(3, len(daily.columns)) * len(daily.columns)
     for number, component in found.set_index("sector").groupby("component"):
         exact = vectors[:, -number] * np.sign(max(vectors[:, -number], key=abs))
         assert list(component.loading[daily.columns]) == pytest.approx(exact)
         assert component.explained_share.iloc[0] == pytest.approx(variances[-number] / variances.sum())
 
 
-@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
-def test_risk_clusters_are_tight_and_ordered_by_volatility(spark, data_root, size):
-    found = structure.stock_risk_clusters(spark, str(data_root / size)).toPandas()
+def test_risk_clusters_are_tight_and_ordered_by_volatility(spark, export, returns):
+    found = structure.stock_risk_clusters(spark, export).toPandas().sort_values("symbol", ignore_index=True)
     features = found[["mean_return", "volatility"]]
+    assert features.to_numpy() == pytest.approx(returns.loc[:, returns.count() >= 60].agg(["mean", "std"]).T.to_numpy())
     points = (features - features.mean()) / features.std(ddof=0)
     centres = points.groupby(found.cluster).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
@@ -120,21 +126,29 @@ def test_few_distinct_profiles_give_as_many_clusters(spark, volatilities, cluste
     assert [cluster for _, cluster in tuples(found, "symbol", "cluster")] == clusters
 
 
-def test_the_sentiment_model_beats_guessing_and_can_be_used_again(spark, warehouse, export):
-    found = text.news_sentiment_classifier(spark, export, target=warehouse.root).toPandas()
+def test_the_sentiment_model_beats_guessing_and_can_be_used_again(spark, warehouse, sample_export):
+    found = text.news_sentiment_classifier(spark, sample_export, target=warehouse.root).toPandas()
     labelled = found.dropna(subset="label")
     assert found.url.is_unique and found.predicted_label.isin(LABELS).all()
     best_guess = labelled.label.value_counts(normalize=True).max()
     assert (labelled.label == labelled.predicted_label).mean() >= best_guess + 0.15
 
-    stored = read_table(spark, export, NEWS_DATA)
+    stored = read_table(spark, sample_export, NEWS_DATA)
     shouted = stored.select("url", F.upper("title").alias("title"), F.upper("summary").alias("summary"))
     relabelled = tuples(text.label_articles(warehouse, shouted), "url", "predicted_label")
     assert set(zip(found.url, found.predicted_label)) <= set(relabelled)
 
 
-def test_the_sector_model_beats_guessing(spark, export):
-    known = text.company_sector_classifier(spark, export).toPandas().dropna(subset="sector")
+def test_later_labels_are_not_learned(spark, warehouse):
+    earlier = [story("A", "1", 1, "Bullish", title="soars"), story(None, "2", 1, "Bearish", summary="slumps")]
+    unusable = [story("A", "3", 1, "bearish", title="soars soars"), story("A", None, 9, title="soars")]
+    later = [story(symbol, "4", 9, "Bearish", title="SOARS") for symbol in "AB"] + [story("A", "5", 9, "None")]
+    found = tuples(text.train_sentiment(warehouse, frame(spark, NEWS_DATA, earlier + unusable + later), day(9)))
+    assert found in ([("4", "Bearish", "Bullish"), ("5", None, guess)] for guess in ("Bearish", "Bullish"))
+
+
+def test_the_sector_model_beats_guessing(spark, sample_export):
+    known = text.company_sector_classifier(spark, sample_export).toPandas().dropna(subset="sector")
     assert (known.sector == known.predicted_sector).mean() >= known.sector.value_counts(normalize=True).max() + 0.3
 
 
@@ -146,27 +160,32 @@ def test_held_out_sectors_are_not_learned(spark):
     assert tuples(found) == [("C", "RETAIL", "ENERGY"), ("D", None, "FINANCE")]
 
 
-def test_the_volatility_forecast_beats_the_past(spark, export, returns):
+def test_past_and_actual_volatility_are_exact(spark, export, returns):
     found = volatility.volatility_forecast(spark, export).toPandas().set_index(["symbol", "date"]).sort_index()
     past = pd.concat({symbol: own.dropna().rolling(20).std() for symbol, own in returns.items()}, names=["symbol"])
     exact = pd.DataFrame({"past_volatility": past, "actual_volatility": past.groupby("symbol").shift(-20)}).dropna()
     later = exact[exact.index.get_level_values("date") >= date(2024, 10, 1)]
     pd.testing.assert_frame_equal(found[exact.columns], later)
+    assert found.predicted_volatility.between(0, math.inf, inclusive="left").all()
+
+
+def test_the_volatility_forecast_beats_the_past(spark, sample_export):
+    found = volatility.volatility_forecast(spark, sample_export).drop("symbol", "date").toPandas()
     errors = found.sub(found.actual_volatility, axis=0).abs().mean(skipna=False)
-    assert (found.predicted_volatility >= 0).all()
     assert errors.predicted_volatility < errors.past_volatility
 
 
-def test_later_prices_do_not_change_a_volatility_forecast(spark, small_export):
-    prices, is_later = read_prices(spark, small_export), F.col("date") > date(2024, 10, 15)
+def test_later_prices_do_not_change_a_volatility_forecast(spark, data_root):
+    prices, is_later = read_prices(spark, str(data_root / "sf0.001")), F.col("date") > date(2024, 11, 25)
     shaken = prices.withColumn("price", F.col("price") * F.when(is_later, F.dayofweek("date")).otherwise(1))
-    forecasts = [volatility.backtest_forecast(rows, date(2024, 10, 1)) for rows in (prices, shaken)]
+    forecasts = [volatility.backtest_forecast(rows, date(2024, 11, 20)) for rows in (prices, shaken)]
+    assert not forecasts[0].where("predicted_volatility <> past_volatility").isEmpty()
     assert_same_rows(*[rows.where(~is_later).drop("actual_volatility") for rows in forecasts])
 
 
-def test_direction_features_use_nothing_from_later_days(spark, small_export):
-    tables = [read_table(spark, small_export, spec) for spec in (COMPANY_INFO_DATA, NEWS_DATA)]
-    inputs, is_known = [read_prices(spark, small_export), *tables], F.col("date") <= date(2024, 10, 15)
+def test_direction_features_use_nothing_from_later_days(spark, messy_export):
+    tables = [read_table(spark, messy_export, spec) for spec in (COMPANY_INFO_DATA, NEWS_DATA)]
+    inputs, is_known = [read_prices(spark, messy_export), *tables], F.col("date") <= date(2024, 10, 15)
     then = direction.direction_examples(*[rows.where(is_known) for rows in inputs])
     in_hindsight = direction.direction_examples(*inputs).where(is_known)
     assert_same_rows(*[rows.select("symbol", "date", *direction.FEATURES) for rows in (then, in_hindsight)])
@@ -189,8 +208,14 @@ def test_the_direction_model_learns_that_news_moves_prices(spark):
     assert min(tuples(scores, "accuracy")) >= (0.95,)
 
 
-def test_the_direction_model_has_skill_on_news_days_and_is_saved(spark, warehouse, export):
-    found = direction.next_day_direction_model(spark, export, target=warehouse.root).toPandas()
+def test_the_scorecard_counts_only_known_outcomes(spark):
+    schema = "date date, has_news_signal boolean, probability_up double, predicted_up boolean, actual_up boolean"
+    rows = [(day(number), True, 0.75, True, outcome) for number, outcome in enumerate([True, False, None], start=1)]
+    assert tuples(direction.scorecard(literal_frame(spark, schema, rows))) == [(day(1), True, 2, 0.5, 0.5, 0.3125)]
+
+
+def test_the_direction_model_has_skill_on_news_days_and_is_saved(spark, warehouse, sample_export):
+    found = direction.next_day_direction_model(spark, sample_export, target=warehouse.root).toPandas()
     known = found.dropna(subset="actual_up")
     assert found.probability_up.between(0, 1).all()
     assert ((known.probability_up - known.actual_up.astype(float)) ** 2).mean() < 0.255
@@ -209,6 +234,7 @@ def test_only_unexplained_jumps_are_anomalies(spark):
             price *= math.exp(move + chance.uniform(-0.005, 0.005) + own_jumps.get((symbol, number), 0))
             volume = 9_000 if (symbol, number) == ("T3", 90) else chance.randint(900, 1_100)
             bars.append(bar(symbol, number, price, volume=volume))
-    explanation = frame(spark, NEWS_DATA, [story("T2", "a", 84)])
+    bars += [*bars[:300], bar("T4", 75, math.nan), bar("T5", 75, 0.0), bar(None, 75, 1e9), bar("T6", None, 1e9)]
+    explanation = frame(spark, NEWS_DATA, [story("T2", "a", 84), story("T1", "b", 80, time_published=None)])
     found = anomalies.unexplained_days(frame(spark, HISTORICAL_DATA, bars), explanation)
     assert tuples(found, "symbol", "date", "kind") == [("T1", day(80), "price"), ("T3", day(90), "volume")]

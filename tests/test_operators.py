@@ -15,7 +15,7 @@ from tapehouse.operators.asof import asof_join, carry_forward
 from tapehouse.operators.ranking import group_medians, with_place, with_shared_rank
 from tapehouse.operators.trailing import with_earlier_extremes
 from tests.samples import day
-from tests.support import literal_frame, tuples
+from tests.support import exact_pagerank, literal_frame, tuples
 
 
 @pytest.fixture
@@ -133,14 +133,11 @@ def test_components_follow_a_long_chain(spark, chance):
     assert tuples(graphs.connected_components(literal_frame(spark, "a int, b int", edges))) == roots(edges)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, graphs.BROADCAST_BYTES])
-def test_pagerank_solves_its_equations(groups, members, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(graphs, "BROADCAST_BYTES", broadcast_bytes)
+def test_pagerank_needs_no_broadcast(groups, members, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(graphs, "BROADCAST_BYTES", 0)
     nodes, counts = sorted(set().union(*groups.values())), pair_counts(groups)
-    weights = np.array([[counts[a, b] + counts[b, a] for a in nodes] for b in nodes], dtype=float)
-    weights[:, weights.sum(axis=0) == 0] = 1
-    passed_on = 0.85 * weights / weights.sum(axis=0)
-    exact = np.linalg.solve(np.eye(len(nodes)) - passed_on, np.full(len(nodes), 0.15 / len(nodes)))
+    exact = exact_pagerank(np.array([[counts[a, b] + counts[b, a] for a in nodes] for b in nodes]))
     assert dict(tuples(graphs.pagerank(members))) == pytest.approx(dict(zip(nodes, exact)), rel=1e-3)
 
 

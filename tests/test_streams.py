@@ -12,7 +12,7 @@ from tapehouse.sources.feeds import HISTORY, OVERVIEWS
 from tapehouse.streaming import quotes, signals, tables
 from tests.messy_export import messy_tables
 from tests.samples import api_day, api_history, day, payload, story
-from tests.support import arrive, assert_same_rows, crash_at, frame, run_definition, tuples, write_export
+from tests.support import arrive, assert_same_rows, crash_at, frame, run_definition, tuples
 
 JOBS = {
     "stream_fact_upsert": (tables.start_fact_upsert, [INCOMING_BARS], tables.FACT_STOCKS_LIVE),
@@ -25,7 +25,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_and_restarts_do_not_change_the_result(spark, warehouse, tmp_path, name):
+def test_batches_and_restarts_do_not_change_the_result(spark, warehouse, messy_export, tmp_path, name):
     start, inputs, output = JOBS[name]
     rows, source = messy_tables(), tmp_path / "source"
 
@@ -44,7 +44,7 @@ def test_batches_and_restarts_do_not_change_the_result(spark, warehouse, tmp_pat
     deliver(2)
     catch_up()
 
-    expected = run_definition(name, write_export(tmp_path / "whole", **rows))
+    expected = run_definition(name, messy_export)
     assert_same_rows(warehouse.read(output).select(*expected.column_names), expected)
     settled = warehouse.table(output).head
     catch_up()
