@@ -12,7 +12,7 @@ from tapehouse.models.series import articles, filled, last_known, read_prices, s
 from tapehouse.operators.asof import carry_forward
 from tapehouse.operators.dedupe import first_per_key
 from tapehouse.schemas import COMPANY_INFO_DATA, DATE, INTEGER, NEWS_DATA, TEXT, TableSpec, columns
-from tapehouse.sinks.table import Batch
+from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.tables import read_table
 

@@ -19,7 +19,6 @@ from tapehouse.learning.text import label_articles
 from tapehouse.models import repairs
 from tapehouse.models.facts import catch_up_symbols
 from tapehouse.models.staging import STAGING_VIEWS
-from tapehouse.operators import merge
 from tapehouse.plans import feed_flows, nightly
 from tapehouse.plans.model_run import MODEL_NAMES, model_report, run_models
 from tapehouse.plans.warehouse_run import run_warehouse
@@ -139,7 +138,7 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Join a table's small files, and list the folders that it no longer uses. Nothing is deleted."""
     table = Warehouse(spark, args.warehouse).table(TABLES[args.table])
-    merge.compact(table)
+    table.compact()
     for path in table.unused_folders():
         print(path)
 

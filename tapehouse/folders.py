@@ -32,6 +32,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, subfolder: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._at(subfolder)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

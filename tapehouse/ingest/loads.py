@@ -16,8 +16,9 @@ from tapehouse.ingest.verdicts import accepted_records, verdicts
 from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.schemas import DATE, INTEGER, TEXT, TableSpec, columns
 from tapehouse.session import cached, side_by_side
+from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.streams import write_stream
-from tapehouse.sinks.table import Batch, Table
+from tapehouse.sinks.table import Table
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import HISTORY, NEWS, OVERVIEWS, QUOTES, Feed

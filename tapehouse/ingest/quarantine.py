@@ -16,8 +16,8 @@ from tapehouse.ingest.verdicts import ACCEPTED, REJECTED, payload_findings
 from tapehouse.operators.joins import union_all
 from tapehouse.schemas import DATE, HISTORICAL_DATA, TEXT, TableSpec, columns, extended
 from tapehouse.session import cached
+from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.streams import write_stream
-from tapehouse.sinks.table import Batch
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import HISTORY

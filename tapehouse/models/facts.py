@@ -13,7 +13,7 @@ from tapehouse.models.staging import STG_DAILY_DATA, STG_HISTORICAL_DATA, keyed_
 from tapehouse.operators.incremental import append_after_key_marks, append_after_mark
 from tapehouse.operators.joins import union_all
 from tapehouse.schemas import BY_DAY, DAILY_DATA, FACT_STOCKS, HISTORICAL_DATA, INCOMING_BARS, Partitioning
-from tapehouse.sinks.table import Batch, Commit
+from tapehouse.sinks.commits import Batch, Commit
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 

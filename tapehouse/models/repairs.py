@@ -14,7 +14,7 @@ from tapehouse.operators.joins import lookup_join
 from tapehouse.operators.merge import replace_window, upsert
 from tapehouse.schemas import BAR, BY_DAY, FACT_STOCKS, HISTORICAL_DATA, INCOMING_BARS
 from tapehouse.session import materialize
-from tapehouse.sinks.table import Commit
+from tapehouse.sinks.commits import Commit
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tapehouse.functions.dates import date_literal
 from tapehouse.operators.joins import lookup_join, salted_join
 from tapehouse.session import cached
-from tapehouse.sinks.table import Batch, Commit, Table
+from tapehouse.sinks.commits import Batch, Commit
+from tapehouse.sinks.table import Table
 
 
 def high_water_mark(table: Table, column: str) -> date | None:

@@ -12,7 +12,8 @@ from tapehouse.functions.dates import date_literal
 from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.operators.joins import lookup_join
 from tapehouse.session import cached
-from tapehouse.sinks.table import Batch, Commit, Table
+from tapehouse.sinks.commits import Batch, Commit
+from tapehouse.sinks.table import Table
 
 
 class AmbiguousMerge(ValueError):
@@ -69,14 +70,6 @@ def replace_window(table: Table, rows: DataFrame, column: str, first: date, last
     return table.replace_partitions(outside.unionByName(rows.where(in_window)), partitions)
 
 
-def compact(table: Table) -> Commit:
-    """Rewrite the partitions that repeated appends have left in many small files. No row changes."""
-    scattered = table.scattered_partitions()
-    if not scattered:
-        return table.head
-    return table.replace_partitions(table.read(scattered, lineage=True), scattered)
-
-
 def _partitions_to_search(table: Table, rows: DataFrame, keys: Sequence[str]) -> set[date | None]:
     """The partitions that may hold the keys of `rows`. Unless the key fixes them, the key columns are scanned."""
     if table.partitioning is None:

@@ -13,7 +13,7 @@ from tapehouse.models.dimensions import rebuild_dim_company, rebuild_dim_news
 from tapehouse.models.facts import refresh_fact, scratch_fact
 from tapehouse.models.staging import quotes_as_bars
 from tapehouse.schemas import COMPANY_INFO_DATA, DAILY_DATA, DAILY_QUOTES, FACT_STOCKS, HISTORICAL_DATA, NEWS_DATA
-from tapehouse.sinks.table import Batch
+from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import HISTORY, NEWS, OVERVIEWS, QUOTES

@@ -15,7 +15,7 @@ from tapehouse.models.facts import scratch_fact, staged_bars
 from tapehouse.operators.incremental import append_after_mark, high_water_mark
 from tapehouse.schemas import BY_DAY, DATE, FACT_STOCKS, HISTORICAL_DATA, INCOMING_BARS, INTEGER, TableSpec, columns
 from tapehouse.session import cached
-from tapehouse.sinks.table import Batch
+from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 
@@ -47,7 +47,7 @@ def catch_up(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
             fact_rows = fact.read().count() if fact_rows is None else fact_rows + added
             entry = {
                 "night": night,
-                "mark_before": high_water_mark(fact.as_of(refresh.version - 1), "date"),
+                "mark_before": high_water_mark(fact.before(refresh), "date"),
                 "arrived": arrived,
                 "added": added,
                 "mark_after": high_water_mark(fact, "date"),

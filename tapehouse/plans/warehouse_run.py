@@ -10,7 +10,7 @@ from tapehouse.operators.joins import union_all
 from tapehouse.plans.feed_flows import forward_quotes
 from tapehouse.plans.model_run import run_models
 from tapehouse.schemas import CORE_TABLES, FACT_STOCKS, INTEGER, STAGING_TABLES, TEXT, TableSpec, columns, day_column
-from tapehouse.sinks.table import Batch
+from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import FEEDS

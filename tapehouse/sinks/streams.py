@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.sinks.table import Batch
+from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.warehouse import Warehouse
 
 

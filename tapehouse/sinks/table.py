@@ -1,29 +1,14 @@
-"""A Parquet table that is published folder by folder.
-
-Spark's `append` and `overwrite` modes change a folder in place, so a job that stops halfway leaves half a result.
-Here Spark writes each change to a new folder, and a small numbered commit file then lists the folders that make
-up the table:
-
-    fact_stocks/write=000001-3fa85f64/date=2025-01-02/part-....parquet
-    fact_stocks/write=000002-9b1deb4d/date=2025-01-03/part-....parquet
-    fact_stocks/_commits/000002.json
-
-Until that file exists, readers see the earlier table. Data files are never moved or deleted, so a job can read
-the table that it is replacing, and a task that is retried finds the same input.
-"""
+"""Reading and writing a Parquet table, so that each write takes effect whole or not at all, and only once."""
 
 from __future__ import annotations
 
 import copy
-import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -31,39 +16,13 @@ from pyspark.sql import functions as F
 from tapehouse.folders import Folder
 from tapehouse.schemas import INTEGER, NUMBER, Partitioning, TableSpec, extended, no_rows, nulls, require_columns
 from tapehouse.session import default_setting
+from tapehouse.sinks.commits import WRITE_PREFIX, Batch, Commit, is_own, newest_version, partition_of
 
 Partitions = Collection[date | None]
 
-_COMMITS = "_commits"
-_OWN_FOLDER = "write="
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-class Batch(NamedTuple):
-    """Names one write of a job that may be replayed. A writer's numbers must rise."""
-
-    writer: str
-    number: int = 0
-
+SMALL_FOLDER_BYTES = 2**30
 
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table: its folders, those among them that are new, and each writer's last batch."""
-
-    version: int = 0
-    columns: list[str] = field(default_factory=list)
-    partitioning: Partitioning | None = None
-    folders: list[str] = field(default_factory=list)
-    added: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def added_partitions(self) -> set[date | None]:
-        return {_partition_of(folder) for folder in self.added}
-
-    def includes(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Table:
@@ -79,8 +38,7 @@ class Table:
         self.spec = spec
         self._folder = Folder(spark, path)
         self._on_commit = on_commit
-        versions = [int(name.removesuffix(".json")) for name in self._folder.names(_COMMITS)]
-        self.head = self.commit_at(max(versions, default=0))
+        self.head = self._commit_at(newest_version(self._folder))
 
     @property
     def exists(self) -> bool:
@@ -91,37 +49,19 @@ class Table:
         """True if the table has no data folders, which is known without running a job."""
         return not self.head.folders
 
+    # Partitions
+
     @property
     def partitioning(self) -> Partitioning | None:
         """The stored layout. The declared one takes over when the table is replaced."""
         return self.head.partitioning
 
-    def commit_at(self, version: int) -> Commit:
-        if version == 0:
-            return Commit(columns=self.spec.columns, partitioning=self.spec.partitioning)
-        stored = json.loads(self._folder.read_text(f"{_COMMITS}/{version:06d}.json"))
-        return Commit(**{**stored, "partitioning": stored["partitioning"] and Partitioning(**stored["partitioning"])})
-
-    def as_of(self, version: int) -> Table:
-        """This table as it was after an earlier commit."""
-        earlier = copy.copy(self)
-        earlier.head = self.commit_at(version)
-        return earlier
-
-    def commit_of(self, batch: Batch | None) -> Commit | None:
-        """The commit that stored `batch`, or None if it has not been stored."""
-        found, commit = None, self.head
-        while commit.includes(batch):
-            found, commit = commit, self.commit_at(commit.version - 1)
-        return found
+    def partition_value(self) -> Column:
+        return self.partitioning.value() if self.partitioning else F.lit(None).cast("date")
 
     def partitions(self) -> set[date | None]:
         """The stored partitions, each named by its first day."""
-        return {_partition_of(folder) for folder in self.head.folders}
-
-    def scattered_partitions(self) -> set[date | None]:
-        """The partitions whose rows lie in more than one folder."""
-        return {day for day, folders in Counter(map(_partition_of, self.head.folders)).items() if folders > 1}
+        return set(map(partition_of, self.head.folders))
 
     def partitions_of(self, rows: DataFrame) -> set[date | None]:
         """The partitions that `rows` belong in. The calendar bounds their number."""
@@ -133,12 +73,11 @@ class Table:
             return self.partitions()
         return {day for day in self.partitions() if day and self.partitioning.holding(first) <= day <= last}
 
-    def partition_value(self) -> Column:
-        return self.partitioning.value() if self.partitioning else F.lit(None).cast("date")
+    # Reading
 
     def read(self, partitions: Partitions | None = None, *, lineage: bool = False) -> DataFrame:
         """The rows of all or some partitions. Other partitions are not even listed."""
-        folders = [name for name in self.head.folders if partitions is None or _partition_of(name) in partitions]
+        folders = [name for name in self.head.folders if partitions is None or partition_of(name) in partitions]
         return self._read(folders, lineage)
 
     def read_added(self, commit: Commit) -> DataFrame:
@@ -147,22 +86,22 @@ class Table:
 
     def read_since(self, version: int, *, lineage: bool = False) -> DataFrame:
         """The rows that were appended after `version`. Rows that were only rewritten do not count."""
-        commits = map(self.commit_at, range(version, self.head.version + 1))
+        commits = map(self._commit_at, range(version, self.head.version + 1))
         appends = [new for old, new in pairwise(commits) if new.folders == old.folders + new.added]
         return self._read([name for commit in appends for name in commit.added], lineage)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
-        """Add rows. If `batch` is already stored, nothing is written and its first commit is returned."""
-        return self.commit_of(batch) or self._commit(self.head.folders, self._write(rows, self.partitioning), batch)
+    def before(self, commit: Commit) -> Table:
+        """This table as one of its commits found it."""
+        earlier = copy.copy(self)
+        earlier.head = self._commit_at(commit.version - 1)
+        return earlier
 
-    def replace(self, rows: DataFrame) -> Commit:
-        """Make `rows` the whole table, in the declared layout."""
-        return self._commit([], self._write(rows, self.spec.partitioning), fresh=True)
+    def locations(self) -> list[str]:
+        """Where a file stream can follow the table: the data that it was started from, and all of its own writes."""
+        attached = [name for name in self._commit_at(1).folders if not is_own(name)]
+        return [*attached, f"{self._folder.path}/{WRITE_PREFIX}*"]
 
-    def replace_partitions(self, rows: DataFrame, partitions: Partitions, batch: Batch | None = None) -> Commit:
-        """Drop the given partitions and add `rows`, as one change. All other files stay as they are."""
-        kept = [folder for folder in self.head.folders if _partition_of(folder) not in partitions]
-        return self.commit_of(batch) or self._commit(kept, self._write(rows, self.partitioning), batch)
+    # Writing
 
     def create(self) -> Commit:
         """Make the table exist, empty, unless it does already."""
@@ -173,37 +112,52 @@ class Table:
         if self.partitioning:
             raise ValueError(f"{self.spec.name} is partitioned; append the rows instead of attaching them")
         location = Folder(self.spark, path).path
-        if location in self.head.folders:
-            return self.head
         require_columns(self.spec, self.spark.read.parquet(location).columns)
-        return self._commit(self.head.folders, [location])
+        return self._commit_of(Batch(location)) or self._commit(self.head.folders, [location], Batch(location))
 
-    def locations(self) -> list[str]:
-        """Where a file stream can follow the table: the data that it was started from, and all of its own writes."""
-        attached = [name for name in self.commit_at(1).folders if not name.startswith(_OWN_FOLDER)]
-        return [*attached, f"{self._folder.path}/{_OWN_FOLDER}*"]
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
+        """Add rows. If `batch` is already stored, nothing is written and its first commit is returned."""
+        return self.replace_partitions(rows, (), batch)
+
+    def replace(self, rows: DataFrame) -> Commit:
+        """Make `rows` the whole table, in the declared layout."""
+        return self._commit([], self._write(rows, self.spec.partitioning), fresh=True)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Partitions, batch: Batch | None = None) -> Commit:
+        """Drop the given partitions and add `rows`, as one change. All other files stay as they are."""
+        kept = [folder for folder in self.head.folders if partition_of(folder) not in partitions]
+        return self._commit_of(batch) or self._commit(kept, self._write(rows, self.partitioning), batch)
+
+    # Upkeep
+
+    def compact(self) -> Commit:
+        """Join the small folders that repeated appends have left in each partition. No row changes."""
+        scattered = _sharing_a_partition([name for name in self.head.folders if is_own(name)])
+        small = _sharing_a_partition([name for name in scattered if self._folder.size(name) < SMALL_FOLDER_BYTES])
+        if not small:
+            return self.head
+        joined = self._write(self._read(sorted(small), lineage=True).hint("rebalance"), self.partitioning)
+        return self._commit([name for name in self.head.folders if name not in small], joined)
 
     def unused_folders(self) -> list[str]:
         """Paths that were replaced or never committed. Whoever runs the warehouse may delete them between jobs."""
         live = set(self.head.folders)
         live_writes = {name.partition("/")[0] for name in live}
         unused = []
-        for write in self._folder.names():
+        for write in filter(is_own, self._folder.names()):
             if write not in live_writes:
                 unused.append(write)
             elif write not in live:
                 unused += [name for part in self._folder.names(write) if (name := f"{write}/{part}") not in live]
-        return [f"{self._folder.path}/{name}" for name in unused if name.startswith(_OWN_FOLDER)]
+        return [f"{self._folder.path}/{name}" for name in unused]
 
     def _read(self, folders: list[str], lineage: bool) -> DataFrame:
         require_columns(self.spec, self.head.columns)
         origin = self.spec.lineage if lineage else []
         schema = extended(self.spec.schema, origin)
-        own = [f"{self._folder.path}/{name}" for name in folders if name.startswith(_OWN_FOLDER)]
-        attached = [name for name in folders if not name.startswith(_OWN_FOLDER)]
         reader = self.spark.read.schema(self.spec.schema)
-        parts = [reader.parquet(path).select("*", *nulls(origin)) for path in attached]
-        if own:
+        parts = [reader.parquet(path).select("*", *nulls(origin)) for path in folders if not is_own(path)]
+        if own := [f"{self._folder.path}/{name}" for name in folders if is_own(name)]:
             # Left alone, Spark starts one task for every folder that it has to list.
             with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
                 parts.append(self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*own))
@@ -216,7 +170,7 @@ class Table:
         require_columns(self.spec, rows.columns)
         known_lineage = [column for column in self.spec.lineage if column.name in rows.columns]
         rows = rows.to(extended(self.spec.schema, known_lineage))
-        name = f"{_OWN_FOLDER}{self.head.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        name = f"{WRITE_PREFIX}{self.head.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         if partitioning is None:
             _writer(rows).parquet(f"{self._folder.path}/{name}")
             return [name]
@@ -235,11 +189,23 @@ class Table:
             added=added,
             batches=self.head.batches | ({batch.writer: batch.number} if batch else {}),
         )
-        self._folder.create_text(f"{_COMMITS}/{commit.version:06d}.json", json.dumps(asdict(commit), indent=1))
+        commit.save(self._folder)
         self.head = commit
         self._on_commit()
         return commit
 
+    def _commit_at(self, version: int) -> Commit:
+        if version == 0:
+            return Commit(columns=self.spec.columns, partitioning=self.spec.partitioning)
+        return Commit.load(self._folder, version)
+
+    def _commit_of(self, batch: Batch | None) -> Commit | None:
+        """The commit that stored `batch`, or None if it has not been stored."""
+        found, commit = None, self.head
+        while commit.includes(batch):
+            found, commit = commit, self._commit_at(commit.version - 1)
+        return found
+
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Prices, volumes and ids seldom repeat, so Parquet is spared the attempt to build dictionaries of them."""
@@ -247,8 +213,6 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**{f"parquet.enable.dictionary#{column.name}": "false" for column in varied})
 
 
-def _partition_of(folder: str) -> date | None:
-    if not folder.startswith(_OWN_FOLDER) or "/" not in folder:
-        return None
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+def _sharing_a_partition(folders: list[str]) -> set[str]:
+    per_partition = Counter(map(partition_of, folders))
+    return {name for name in folders if per_partition[partition_of(name)] > 1}

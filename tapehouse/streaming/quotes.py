@@ -23,8 +23,8 @@ from tapehouse.schemas import (
     TableSpec,
     columns,
 )
+from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.streams import write_stream
-from tapehouse.sinks.table import Batch
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import QUOTES

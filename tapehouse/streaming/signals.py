@@ -15,8 +15,9 @@ from tapehouse.models.series import filled
 from tapehouse.operators.incremental import append_unseen
 from tapehouse.operators.joins import union_all
 from tapehouse.schemas import DAILY_QUOTES, DATE, INTEGER, NEWS_DATA, TEXT, Partitioning, TableSpec, columns
+from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.streams import write_stream
-from tapehouse.sinks.table import Batch, Table
+from tapehouse.sinks.table import Table
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 
@@ -116,7 +117,7 @@ def start_move_alerts(
         events = warehouse.table(MARKET_EVENTS)
         commit = append_unseen(events, rows, batch)
         nearby = _nearby(events, events, commit.added_partitions, NEWS_DAYS_BEFORE_MOVE, NEWS_DAYS_BEFORE_MOVE)
-        new, earlier = events.read_added(commit), events.as_of(commit.version - 1).read(nearby)
+        new, earlier = events.read_added(commit), events.before(commit).read(nearby)
         alerts = moves_with_articles(new, earlier.union(new)).union(moves_with_articles(earlier, new))
         warehouse.table(MOVE_ALERTS).append(alerts, batch)
 

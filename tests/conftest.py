@@ -22,7 +22,6 @@ JVM_OPTIONS = (
 SETTINGS = {
     "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     "spark.driver.memory": "4g",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
 }

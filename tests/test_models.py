@@ -11,7 +11,6 @@ from tapehouse.models.dimensions import attribute_versions, rebuild_dim_news, su
 from tapehouse.models.facts import refresh_fact
 from tapehouse.models.repairs import backfill, remove_repeats
 from tapehouse.models.staging import STG_DAILY_DATA, STG_HISTORICAL_DATA, keyed_companies, keyed_news
-from tapehouse.operators.merge import compact
 from tapehouse.plans.feed_flows import forward_quotes
 from tapehouse.plans.model_run import ModelsFailed, model_report, run_models
 from tapehouse.plans.nightly import catch_up
@@ -142,7 +141,7 @@ def test_each_loaded_quote_becomes_one_daily_bar_despite_compaction(spark, landi
     for number, symbol in enumerate(["AAA", "BBB"]):
         landing.deliver(QUOTES, frame(spark, QUOTES.payloads, [payload(number, [samples.api_quote(symbol)])]))
         load_feeds(landing, warehouse, QUOTES)
-        compact(warehouse.table(DAILY_QUOTES))
+        warehouse.table(DAILY_QUOTES).compact()
         forward_quotes(warehouse)
     forward_quotes(warehouse)
     assert tuples(warehouse.read(DAILY_DATA), "symbol") == [("AAA",), ("BBB",)]

@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from tapehouse.folders import Folder
 from tapehouse.operators.incremental import append_after_key_marks, append_after_mark, high_water_mark
-from tapehouse.operators.merge import AmbiguousMerge, compact, merge_greatest, replace_window, upsert
+from tapehouse.operators.merge import AmbiguousMerge, merge_greatest, replace_window, upsert
 from tapehouse.schemas import BY_DAY, DATE, INTEGER, TEXT, Partitioning, TableSpec, columns
-from tapehouse.sinks.table import Batch, Table
+from tapehouse.sinks.commits import Batch, Commit, newest_version
+from tapehouse.sinks.table import Table
 from tests.samples import day
 from tests.support import crash_at, literal_frame, tuples
 
@@ -28,6 +30,13 @@ def rows(spark):
     return lambda *values: literal_frame(spark, "key string, date date, value bigint", values)
 
 
+def test_the_newest_commit_is_found_at_any_number(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for version in range(10):
+        assert newest_version(folder) == version
+        Commit(version + 1).save(folder)
+
+
 def test_a_replayed_batch_is_stored_once(table, rows):
     first = table.append(rows(("a", day(1), 1)), Batch("job", 0))
     table.append(rows(("b", None, 2)), Batch("job", 1))
@@ -61,13 +70,13 @@ def test_reading_one_day_touches_only_its_files(warehouse, rows):
     assert [Path(path).parent.name for path in table.read({day(2)}).inputFiles()] == ["date=2025-01-02"]
 
 
-def test_attached_data_is_never_changed(warehouse, rows, tmp_path):
+def test_data_is_attached_once_and_never_changed(warehouse, rows, tmp_path):
     rows(("a", day(1), 1)).write.parquet(str(tmp_path / "source"))
     files = sorted((tmp_path / "source").iterdir())
     table = warehouse.table(TableSpec("readings", COLUMNS))
     table.attach(str(tmp_path / "source"))
-    table.attach(str(tmp_path / "source"))
     upsert(table, rows(("a", day(1), 2)), ["key"])
+    table.attach(str(tmp_path / "source"))
     assert tuples(table.read()) == [("a", day(1), 2)]
     assert sorted((tmp_path / "source").iterdir()) == files
     assert table.unused_folders() == []
@@ -146,8 +155,17 @@ def test_a_window_loses_the_days_that_its_source_lacks(table, rows):
 def test_compacting_joins_files_and_counts_as_no_append(table, rows):
     table.append(rows(("a", day(1), 1)))
     table.append(rows(("b", day(1), 2)))
-    compacted = compact(table)
+    compacted = table.compact()
     assert len(compacted.folders) == 1
-    assert compact(table) == compacted
+    assert table.compact() == compacted
     assert tuples(table.read(), "key") == [("a",), ("b",)]
     assert tuples(table.read_since(1), "key") == [("b",)]
+
+
+def test_compacting_leaves_large_folders_alone(warehouse, rows, monkeypatch):
+    monkeypatch.setattr("tapehouse.sinks.table.SMALL_FOLDER_BYTES", 10_000)
+    table = warehouse.table(DAILY)
+    large = table.append(rows(*[("a", day(1), number) for number in range(10_000)]))
+    for key in "bc":
+        table.append(rows((key, day(1), 0)))
+    assert table.compact().folders[:-1] == large.added
