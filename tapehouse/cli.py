@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse import schemas
 from tapehouse.catalog import QUERIES, TABLES
+from tapehouse.errors import InvalidInput, TapehouseError
 from tapehouse.functions.sentiment import sentiment_score
-from tapehouse.ingest.loads import load_feeds, start_load
+from tapehouse.ingest.loads import load_and_report, start_load
 from tapehouse.ingest.quarantine import load_history_leniently
 from tapehouse.learning.text import label_articles
 from tapehouse.models import repairs
@@ -72,7 +74,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.warehouse)
     feeds = [FEED_BY_NAME[name] for name in args.feeds]
     if args.every is None:
-        load_feeds(landing, warehouse, *feeds)
+        _present(load_and_report(landing, warehouse, *feeds))
         return
     for feed in feeds:
         start_load(landing, warehouse, feed, args.every)
@@ -186,7 +188,7 @@ def _parameter(function: Callable[..., DataFrame], assignment: str) -> tuple[str
     name, _, text = assignment.partition("=")
     defaults = {known.name: known.default for known in list(inspect.signature(function).parameters.values())[2:]}
     if name not in defaults:
-        raise SystemExit(f"{function.__name__} has no parameter {name}; it takes {', '.join(defaults) or 'none'}")
+        raise InvalidInput(f"{function.__name__} has no parameter {name}; it takes {', '.join(defaults) or 'none'}")
     kind = str if defaults[name] is None else type(defaults[name])
     return name, kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
 
@@ -264,4 +266,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tapehouse").setLevel(logging.INFO)
-    return args.job(SparkSession.getActiveSession() or build_session(args.master), args) or 0
+    try:
+        return args.job(SparkSession.getActiveSession() or build_session(args.master), args) or 0
+    except TapehouseError as error:
+        print(error, file=sys.stderr)
+        return 2

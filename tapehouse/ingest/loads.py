@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.ingest.verdicts import accepted_records, verdicts
 from tapehouse.operators.dedupe import greatest_per_key
+from tapehouse.operators.joins import union_all
 from tapehouse.schemas import DATE, INTEGER, TEXT, TableSpec, columns
 from tapehouse.session import cached, side_by_side
 from tapehouse.sinks.commits import Batch
@@ -77,6 +78,18 @@ def load_feeds(landing: Landing, warehouse: Warehouse, *feeds: Feed) -> None:
     side_by_side(warehouse.spark, load, feeds)
 
 
+def load_and_report(landing: Landing, warehouse: Warehouse, *feeds: Feed) -> DataFrame:
+    """Load the feeds, and count what became of the payloads that were new."""
+    logged_until = {feed.name: warehouse.table(load_log(feed)).head.version for feed in feeds}
+    load_feeds(landing, warehouse, *feeds)
+    entries = union_all(
+        warehouse.table(load_log(feed)).read_since(logged_until[feed.name]).withColumn("feed", F.lit(feed.name))
+        for feed in feeds
+    )
+    counts = entries.groupBy("feed", "status").agg(F.count("*").alias("payloads"), F.sum("row_count").alias("rows"))
+    return counts.orderBy("feed", "status")
+
+
 def _load_export(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     load_feeds(Export(spark, folder).scratch_landing(feed), warehouse, feed)

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.ml import PipelineModel
 
+from tapehouse.errors import MissingInput
 from tapehouse.folders import Folder
 from tapehouse.sinks.warehouse import Warehouse
 
@@ -23,5 +24,5 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     folder = Folder(warehouse.spark, warehouse.model_folder(name))
     versions = folder.names()
     if not versions:
-        raise LookupError(f"No model {name} has been saved in {warehouse.root}")
+        raise MissingInput(f"No model {name} has been saved in {warehouse.root}")
     return PipelineModel.read().session(warehouse.spark).load(f"{folder.path}/{versions[-1]}")

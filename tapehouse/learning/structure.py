@@ -115,6 +115,7 @@ def return_shapes(prices: DataFrame, days: int = 120, min_returns: int = 60) ->
 
 def _as_vectors(rows: DataFrame, key: str, axis: str, places: list, value: str, missing: Column) -> DataFrame:
     """One `vector` per key, holding its `value` at each of the given places on `axis`, or else `missing`."""
+    # One JSON literal reaches Spark far faster than a list of separate ones.
     axis_values = F.from_json(F.lit(json.dumps(places, default=str)), "array<string>")
     entries = F.collect_list(F.struct(F.col(axis).cast("string"), value))
     defaults = F.map_from_arrays(axis_values, F.array_repeat(F.first(missing), len(places)))

@@ -7,13 +7,16 @@ calendar day, which is what makes the per-ticker windows downstream safe at any
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapehouse.functions.numbers import is_positive
 from tapehouse.functions.sentiment import sentiment_score
 from tapehouse.operators.dedupe import greatest_values
-from tapehouse.schemas import DAILY_DATA, HISTORICAL_DATA
+from tapehouse.operators.joins import union_all
+from tapehouse.schemas import DAILY_DATA, HISTORICAL_DATA, TableSpec, day_column
 from tapehouse.sources.tables import read_table
 
 TRADING_DAYS_PER_YEAR = 252
@@ -35,8 +38,8 @@ def previous_days(count: int) -> WindowSpec:
 
 
 def calendar() -> WindowSpec:
-    """All days in order. Use it only on rows that are unique by date, of which a century has 36,525."""
-    return Window.partitionBy(F.lit(0)).orderBy("date")
+    """All days in order, in one task. Use it only on rows that are unique by date, of which a century has 36,525."""
+    return Window.orderBy("date")
 
 
 def filled(rows: DataFrame, *names: str) -> DataFrame:
@@ -58,12 +61,12 @@ def distinct_bars(bars: DataFrame, *wanted: str) -> DataFrame:
 
 def market_days(rows: DataFrame) -> DataFrame:
     """Each `date` on which any ticker has a row, with its `day_number` and the market `day_before` and `day_after`."""
-    dates = rows.select("date").distinct()
-    return dates.select(
-        "date",
-        F.row_number().over(calendar()).alias("day_number"),
-        F.lag("date").over(calendar()).alias("day_before"),
-        F.lead("date").over(calendar()).alias("day_after"),
+    in_order = rows.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
+    number = F.col("day_number")
+    return (
+        in_order.select("dates", F.posexplode("dates").alias("day_number", "date"))
+        .withColumns({"day_before": F.get("dates", number - 1), "day_after": F.get("dates", number + 1)})
+        .drop("dates")
     )
 
 
@@ -126,3 +129,9 @@ def read_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_prices(spark: SparkSession, folder: str) -> DataFrame:
     return daily_prices(read_bars(spark, folder))
+
+
+def read_feed_days(spark: SparkSession, folder: str, tables: Iterable[TableSpec]) -> DataFrame:
+    """The `symbol` and `date` of every row of some staging tables, with the table's name as `feed`."""
+    parts = [read_table(spark, folder, spec).select(F.lit(spec.name), "symbol", day_column(spec)) for spec in tables]
+    return union_all(part.toDF("feed", "symbol", "date") for part in parts)

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.errors import AmbiguousMerge
 from tapehouse.functions.dates import date_literal
 from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.operators.joins import lookup_join
@@ -16,10 +17,6 @@ from tapehouse.sinks.commits import Batch, Commit
 from tapehouse.sinks.table import Table
 
 
-class AmbiguousMerge(ValueError):
-    """Two changes match the same stored row, so the outcome would depend on their order."""
-
-
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> Commit:
     """Merge like SQL's MERGE: every stored row takes the values of the change with its key; other changes are added.
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.errors import InvalidInput, ModelsFailed, TapehouseError
 from tapehouse.models import staging
 from tapehouse.models.dimensions import rebuild_dim_company, rebuild_dim_news
 from tapehouse.models.facts import refresh_fact
@@ -62,20 +63,10 @@ MODELS = (*STAGING_VIEWS, *CORE_MODELS)
 MODEL_NAMES = tuple(model.name for model in MODELS)
 
 
-class ModelsFailed(RuntimeError):
-    """Some models failed. Those that read them were skipped, and all others were built."""
-
-    def __init__(self, errors: Mapping[str, Exception], skipped: Collection[str]) -> None:
-        self.errors = dict(errors)
-        self.skipped = list(skipped)
-        lines = [f"{name} failed: {error}" for name, error in errors.items()]
-        super().__init__("\n".join([*lines, *[f"{name} was skipped" for name in skipped]]))
-
-
 def run_models(warehouse: Warehouse, select: Collection[str] = MODEL_NAMES, *, full_refresh: bool = False) -> None:
     """Build the selected models and the views that they read. Publishing a view checks its source's columns."""
     if unknown := set(select) - set(MODEL_NAMES):
-        raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
+        raise InvalidInput(f"Unknown models: {', '.join(sorted(unknown))}")
     tables = [model for model in CORE_MODELS if model.name in select]
     views = [view for view in STAGING_VIEWS if view.name in select or any(view in model.inputs for model in tables)]
     errors: dict[str, Exception] = {}
@@ -85,7 +76,7 @@ def run_models(warehouse: Warehouse, select: Collection[str] = MODEL_NAMES, *, f
             build(warehouse)
             log.info("Built %s", name)
         except Exception as error:
-            log.exception("Could not build %s", name)
+            log.error("Could not build %s", name, exc_info=not isinstance(error, TapehouseError))
             errors[name] = error
 
     def build_table(model: CoreModel) -> None:

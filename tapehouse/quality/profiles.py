@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tapehouse.functions.numbers import is_finite
-from tapehouse.models.series import calendar, filled
+from tapehouse.models.series import filled, read_feed_days
 from tapehouse.operators.joins import union_all
-from tapehouse.schemas import DAILY_DATA, DAILY_QUOTES, HISTORICAL_DATA, NUMBER, STAGING_TABLES, TEXT, day_column
+from tapehouse.schemas import DAILY_DATA, DAILY_QUOTES, HISTORICAL_DATA, NUMBER, STAGING_TABLES, TEXT
 from tapehouse.sources.tables import read_table
 
 # What the vendors write in a text field for which they have no value.
@@ -42,12 +42,13 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def ticker_coverage(rows: DataFrame, days: int, min_share: float) -> DataFrame:
-    """Per date: rows and tickers, beside the mean number of tickers on the previous `days` dates that have any."""
-    per_ticker = filled(rows, "symbol", "date").groupBy("date", "symbol").count()
+    """Per `feed` and date: rows and tickers, beside the mean number of tickers on the feed's previous `days` dates."""
+    per_ticker = filled(rows, "symbol", "date").groupBy("feed", "date", "symbol").count()
+    earlier = Window.partitionBy("feed").orderBy("date").rowsBetween(-days, -1)
     return (
-        per_ticker.groupBy("date")
+        per_ticker.groupBy("feed", "date")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("tickers"))
-        .withColumn("usual_tickers", F.avg("tickers").over(calendar().rowsBetween(-days, -1)))
+        .withColumn("usual_tickers", F.avg("tickers").over(earlier))
         .withColumn("is_short", F.coalesce(F.col("tickers") < min_share * F.col("usual_tickers"), F.lit(False)))
     )
 
@@ -62,11 +63,4 @@ def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_feed_coverage(spark: SparkSession, folder: str, days: int = 10, min_share: float = 0.97) -> DataFrame:
     """How many tickers each price feed delivered per day, flagging the days on which a load fell short."""
-
-    def coverage(name: str, rows: DataFrame) -> DataFrame:
-        return ticker_coverage(rows, days, min_share).select(F.lit(name).alias("feed"), "*")
-
-    return union_all(
-        coverage(spec.name, read_table(spark, folder, spec).withColumnRenamed(day_column(spec), "date"))
-        for spec in DAILY_FEEDS
-    )
+    return ticker_coverage(read_feed_days(spark, folder, DAILY_FEEDS), days, min_share)

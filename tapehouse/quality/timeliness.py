@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapehouse.models.series import calendar, filled, read_bars
+from tapehouse.models.series import calendar, filled, read_bars, read_feed_days
 from tapehouse.operators.joins import lookup_join, union_all
-from tapehouse.schemas import INCOMING_BARS, NEWS_DATA, STAGING_TABLES, TICKER_UNIVERSE, day_column
+from tapehouse.schemas import INCOMING_BARS, NEWS_DATA, STAGING_TABLES, TICKER_UNIVERSE
 from tapehouse.sources.tables import read_table
 
 
@@ -43,15 +41,14 @@ def late_bars(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def freshness(universe: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Per tracked ticker and feed: its rows, its last day, and how far that is behind the feed's own last day.
+def freshness(universe: DataFrame, rows: DataFrame, feeds: list[str]) -> DataFrame:
+    """Per tracked ticker and each of `feeds`: its rows, its last day, and how far that is behind the feed's last day.
 
-    `feeds` maps names to rows that have a `symbol` and a `date`.
+    `rows` have a `feed`, a `symbol` and a `date`.
     """
-    rows = union_all(feed.select(F.lit(name).alias("feed"), "symbol", "date") for name, feed in feeds.items())
     per_ticker = rows.groupBy("symbol", "feed").agg(F.count("*").alias("row_count"), F.max("date").alias("last_date"))
     per_feed = rows.groupBy("feed").agg(F.max("date").alias("feed_date"))
-    tracked = universe.select("symbol").distinct().withColumn("feed", F.explode(F.lit(list(feeds))))
+    tracked = universe.select("symbol").distinct().withColumn("feed", F.explode(F.lit(feeds)))
     return (
         tracked.join(per_ticker, ["symbol", "feed"], "left")
         .join(F.broadcast(per_feed), "feed", "left")
@@ -100,11 +97,8 @@ def late_bars_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def ticker_feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """How far behind each tracked ticker is in each of the five staging tables."""
-    feeds = {
-        spec.name: read_table(spark, folder, spec).select("symbol", F.col(day_column(spec)).alias("date"))
-        for spec in STAGING_TABLES
-    }
-    return freshness(read_table(spark, folder, TICKER_UNIVERSE), feeds)
+    rows = read_feed_days(spark, folder, STAGING_TABLES)
+    return freshness(read_table(spark, folder, TICKER_UNIVERSE), rows, [spec.name for spec in STAGING_TABLES])
 
 
 def news_load_delays(spark: SparkSession, folder: str) -> DataFrame:

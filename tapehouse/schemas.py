@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tapehouse.errors import InvalidInput
+
 TEXT = T.StringType()
 DATE = T.DateType()
 NUMBER = T.DoubleType()
@@ -49,7 +51,7 @@ class Partitioning:
 
     def __post_init__(self) -> None:
         if self.granularity not in ("day", "week", "month"):
-            raise ValueError(f"Unknown partition granularity: {self.granularity}")
+            raise InvalidInput(f"Unknown partition granularity: {self.granularity}")
 
     @property
     def folder_column(self) -> str:
@@ -217,4 +219,4 @@ def require_columns(spec: TableSpec, found: list[str]) -> None:
     present = {name.lower() for name in found}
     missing = [name for name in spec.columns if name not in present]
     if missing:
-        raise ValueError(f"{spec.name} lacks the columns {', '.join(missing)}")
+        raise InvalidInput(f"{spec.name} lacks the columns {', '.join(missing)}")

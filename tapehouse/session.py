@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.errors import MissingInput
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -57,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+            raise MissingInput("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="tapehouse-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)

@@ -13,6 +13,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.errors import InvalidInput
 from tapehouse.folders import Folder
 from tapehouse.schemas import INTEGER, NUMBER, Partitioning, TableSpec, extended, no_rows, nulls, require_columns
 from tapehouse.session import default_setting
@@ -110,7 +111,7 @@ class Table:
     def attach(self, path: str) -> Commit:
         """Make existing Parquet data part of an unpartitioned table, without copying or ever changing it."""
         if self.partitioning:
-            raise ValueError(f"{self.spec.name} is partitioned; append the rows instead of attaching them")
+            raise InvalidInput(f"{self.spec.name} is partitioned; append the rows instead of attaching them")
         location = Folder(self.spark, path).path
         require_columns(self.spec, self.spark.read.parquet(location).columns)
         return self._commit_of(Batch(location)) or self._commit(self.head.folders, [location], Batch(location))

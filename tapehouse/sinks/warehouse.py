@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.errors import MissingInput
 from tapehouse.schemas import Partitioning, TableSpec
 from tapehouse.session import scratch_folder
 from tapehouse.sinks.table import Table
@@ -57,7 +58,7 @@ class Warehouse:
         """Open a table that must exist."""
         table = self.table(spec)
         if not table.exists:
-            raise LookupError(f"There is no table {spec.name} in {self.root}")
+            raise MissingInput(f"There is no table {spec.name} in {self.root}")
         return table
 
     def read(self, spec: TableSpec) -> DataFrame:

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.errors import InvalidInput, MissingInput
 from tapehouse.folders import Folder
 from tapehouse.functions.json_values import ANY_LENGTH
 from tapehouse.schemas import no_rows
@@ -49,7 +50,7 @@ class Landing:
         """Every payload that has landed so far. A folder in which no feed has any is taken for a mistake."""
         if not self.has(feed):
             if not any(map(self.has, FEEDS)):
-                raise LookupError(f"There are no payloads in {self.root}")
+                raise MissingInput(f"There are no payloads in {self.root}")
             return no_rows(self.spark, feed.payloads.schema)
         return self.spark.read.schema(feed.payloads.schema).options(**_READ_OPTIONS).json(self.path(feed))
 
@@ -58,7 +59,7 @@ class Landing:
         reader = stream_reader(self.spark, feed.payloads).options(**_READ_OPTIONS)
         if files_per_batch is not None:
             if feed.loads_span_payloads:
-                raise ValueError(f"One {feed.name} load spans several payloads, so its batches cannot be limited")
+                raise InvalidInput(f"One {feed.name} load spans several payloads, so its batches cannot be limited")
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if not self.has(feed):
             Folder(self.spark, self.root).make(feed.name)

@@ -69,7 +69,7 @@ def test_late_bars_reach_the_fact_table_only_on_request(command, export, warehou
     assert warehouse.read(FACT_STOCKS).count() == 4
 
 
-def test_saved_answers_reach_a_new_warehouse(command, landing, warehouse, tmp_path):
+def test_saved_answers_reach_a_new_warehouse(command, landing, warehouse, tmp_path, capsys):
     (tmp_path / "answers").mkdir()
     (tmp_path / "answers" / "1.json").write_text(json.dumps([samples.api_quote()]))
     main(["land", "quote", "--answers", str(tmp_path / "answers"), "--landing", landing.root])
@@ -77,6 +77,7 @@ def test_saved_answers_reach_a_new_warehouse(command, landing, warehouse, tmp_pa
     assert tuples(pq.read_table(tmp_path / "dry_run"), "feed", "loadable_rows") == [("quote", 1)]
 
     command("load", "--landing", landing.root, "--feeds", "quote")
+    assert re.search(r"quote\|accepted\| *1\| *1", capsys.readouterr().out)
     command("carry", "quote", "--landing", landing.root)
     assert tuples(warehouse.read(FACT_STOCKS), "symbol", "close") == [("AAA", 10.0)]
     command("stream", "intraday_bars", "--source", landing.root)
@@ -108,6 +109,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
-def test_an_unknown_parameter_is_explained(spark, export):
-    with pytest.raises(SystemExit, match="no parameter start; it takes first, last"):
-        main(["query", "select_tracked_history", export, "--set", "start=2025-01-01"])
+def test_mistakes_are_explained(spark, command, export, capsys):
+    assert main(["query", "select_tracked_history", export, "--set", "start=2025-01-01"]) == 2
+    assert "no parameter start; it takes first, last" in capsys.readouterr().err
+    assert command("check") == 2
+    assert "There is no table fact_stocks" in capsys.readouterr().err

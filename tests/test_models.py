@@ -6,13 +6,14 @@ import math
 
 import pytest
 
+from tapehouse.errors import ModelsFailed
 from tapehouse.ingest.loads import load_feeds
 from tapehouse.models.dimensions import attribute_versions, rebuild_dim_news, superseded_news_ids
 from tapehouse.models.facts import refresh_fact
 from tapehouse.models.repairs import backfill, remove_repeats
 from tapehouse.models.staging import STG_DAILY_DATA, STG_HISTORICAL_DATA, keyed_companies, keyed_news
 from tapehouse.plans.feed_flows import forward_quotes
-from tapehouse.plans.model_run import ModelsFailed, model_report, run_models
+from tapehouse.plans.model_run import model_report, run_models
 from tapehouse.plans.nightly import catch_up
 from tapehouse.plans.warehouse_run import run_warehouse
 from tapehouse.schemas import (

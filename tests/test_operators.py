@@ -10,8 +10,10 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from tapehouse.errors import InvalidInput
 from tapehouse.operators import graphs, neighbours, overlap
 from tapehouse.operators.asof import asof_join, carry_forward
+from tapehouse.operators.dedupe import categories
 from tapehouse.operators.ranking import group_medians, with_place, with_shared_rank
 from tapehouse.operators.trailing import with_earlier_extremes
 from tests.samples import day
@@ -52,6 +54,12 @@ def roots(edges) -> list[tuple]:
     return sorted((node, min(nodes)) for node, nodes in component.items() if node != min(nodes))
 
 
+def test_too_many_categories_are_refused_instead_of_cut(spark):
+    assert categories(spark.range(3), "id", at_most=3) == [0, 1, 2]
+    with pytest.raises(InvalidInput, match="more than 3"):
+        categories(spark.range(4), "id", at_most=3)
+
+
 def test_asof_join_finds_the_latest_state_for_every_row(spark, chance):
     states = {(key, day(chance.randint(1, 120))): chance.choice([None, 1, 2, 3]) for key in "ab" * 10}
     rows = [(chance.choice(["a", "b", "c", None]), day(chance.randint(-40, 200))) for _ in range(300)]

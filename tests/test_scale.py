@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapehouse.catalog import QUERIES
+from tapehouse.errors import MissingInput
 from tapehouse.ingest.verdicts import accepted_records
 from tapehouse.operators import joins
 from tapehouse.operators.asof import asof_join
@@ -112,5 +113,5 @@ def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(MissingInput, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn", None))

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from tapehouse.errors import AmbiguousMerge
 from tapehouse.folders import Folder
 from tapehouse.operators.incremental import append_after_key_marks, append_after_mark, high_water_mark
-from tapehouse.operators.merge import AmbiguousMerge, merge_greatest, replace_window, upsert
+from tapehouse.operators.merge import merge_greatest, replace_window, upsert
 from tapehouse.schemas import BY_DAY, DATE, INTEGER, TEXT, Partitioning, TableSpec, columns
 from tapehouse.sinks.commits import Batch, Commit, newest_version
 from tapehouse.sinks.table import Table
