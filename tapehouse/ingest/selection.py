@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import date_literal
 from tapehouse.functions.parsing import parse_compact_moment, parse_text
+from tapehouse.operators.joins import salted_join
 from tapehouse.schemas import HISTORICAL_DATA, MOMENT, NEWS_PAYLOADS, TICKER_UNIVERSE
 from tapehouse.sources.feeds import ARTICLES_PER_TICKER, NEWS, news_tickers
 from tapehouse.sources.tables import read_table
@@ -17,7 +18,7 @@ from tapehouse.sources.tables import read_table
 def tracked_bars(bars: DataFrame, universe: DataFrame, first: date, last: date) -> DataFrame:
     """The bars of the tickers in `universe` from `first` to `last`, both included."""
     in_window = F.col("date").between(date_literal(first), date_literal(last))
-    return bars.where(in_window).join(universe, "symbol", "left_semi")
+    return salted_join(bars.where(in_window), universe.select("symbol").dropna().distinct(), ["symbol"], "left_semi")
 
 
 def articles_since(payloads: DataFrame, cutoff: datetime, limit: int = ARTICLES_PER_TICKER) -> DataFrame:

@@ -13,15 +13,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.analytics.analysts import rated_snapshots
 from tapehouse.functions.sentiment import sentiment_score
 from tapehouse.learning.saved_models import save_model
-from tapehouse.models.series import filled, last_days, market_days, read_prices, timeline, with_market_days
+from tapehouse.models.series import filled, last_days, market_days, read_prices, timeline
 from tapehouse.operators.asof import carry_forward
-from tapehouse.operators.joins import union_all
 from tapehouse.schemas import COMPANY_INFO_DATA, NEWS_DATA
 from tapehouse.session import materialize
 from tapehouse.sinks.warehouse import Warehouse
@@ -35,6 +34,9 @@ FEATURES = ("change_1", "change_5", "change_20", "drift", "volatility", "consens
 # The next market day after the last one is not known yet. It is taken to come within a long weekend.
 LONGEST_BREAK_DAYS = 4
 
+# A ticker's mean change starts out as if it had stood still for this long, so that a short history counts for little.
+DRIFT_PRIOR_DAYS = 20
+
 
 def news_by_close(news: DataFrame, days: DataFrame) -> DataFrame:
     """Per ticker and market `date`, the summed `score` of the articles that became known before the next market day.
@@ -58,33 +60,29 @@ def news_by_close(news: DataFrame, days: DataFrame) -> DataFrame:
 
 def direction_examples(prices: DataFrame, overviews: DataFrame, news: DataFrame) -> DataFrame:
     """Every priced day with its features, 0 where unknown. `closed_higher` is null if the next day has no price."""
+    open_days = market_days(prices)
+    with_news = prices.join(news_by_close(news, open_days), ["symbol", "date"], "left")
+    consensus = F.try_divide("net_rating", "analysts").alias("consensus")
+    ratings = rated_snapshots(overviews).select("symbol", "date", consensus)
     level = F.log("price")
     has_next_day = F.lead("date").over(timeline()) == F.col("day_after")
-    priced = (
-        with_market_days(prices)
+    examples = (
+        carry_forward(with_news, ratings, "symbol", "date", strict=True)
+        .join(F.broadcast(open_days), "date")
         .withColumns({f"change_{days}": level - F.lag(level, days).over(timeline()) for days in (1, 5, 20)})
         .withColumns(
             {
-                "drift": F.sum("change_1").over(timeline()) / (F.count("*").over(timeline()) + 20),
+                "drift": F.sum("change_1").over(timeline()) / (F.row_number().over(timeline()) + DRIFT_PRIOR_DAYS),
                 "volatility": F.stddev_pop("change_1").over(last_days(20)),
+                # Scores are compressed so that much-covered tickers do not dominate the fit.
+                "fresh_news": F.asinh("fresh_score"),
+                "news_week": F.asinh(F.sum("score").over(last_days(5))),
                 "closed_higher": F.when(has_next_day, F.lead("price").over(timeline()) > F.col("price")),
             }
         )
     )
-    consensus = F.try_divide("net_rating", "analysts").alias("consensus")
-    ratings = rated_snapshots(overviews).select("symbol", "date", consensus)
-    tones = news_by_close(news, market_days(prices))
-    days = carry_forward(union_all([priced, tones]), ratings, "symbol", "date", strict=True)
-    with_news = days.withColumn("epoch_day", F.unix_date("date")).withColumns(
-        {"fresh_news": _tone_of_last(1, "fresh_score"), "news_week": _tone_of_last(7, "score")}
-    )
     features = [F.coalesce(name, F.lit(0.0)).alias(name) for name in FEATURES]
-    return filled(with_news, "price").select("symbol", "date", "day_after", "closed_higher", *features)
-
-
-def _tone_of_last(days: int, score: str) -> Column:
-    """The summed score of some calendar days, compressed so that much-covered tickers do not dominate the fit."""
-    return F.asinh(F.sum(score).over(Window.partitionBy("symbol").orderBy("epoch_day").rangeBetween(1 - days, 0)))
+    return examples.select("symbol", "date", "day_after", "closed_higher", *features)
 
 
 def fit_direction(examples: DataFrame) -> PipelineModel | None:

@@ -41,7 +41,7 @@ def salted_join(
     hottest = rows.groupBy(*keys).count().where(size > ROWS_PER_LANE).orderBy(size.desc(), *keys).limit(MAX_SALTED_KEYS)
     hot = F.broadcast(hottest.select(*keys, F.least(F.ceil(size / ROWS_PER_LANE), F.lit(MAX_LANES)).alias("_lanes")))
     # The partition id separates exact copies, and unlike a random number it is the same when a task is retried.
-    own_lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)
+    own_lane = F.when(lanes > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)).otherwise(0)
     dealt = lookup_join(rows, hot, keys).withColumn("_lane", own_lane)
     repeated = lookup_join(lookup, hot, keys).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return lookup_join(dealt.drop("_lanes"), repeated.drop("_lanes"), [*keys, "_lane"], how, also).drop("_lane")
