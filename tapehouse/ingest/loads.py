@@ -59,11 +59,9 @@ def load_batch(warehouse: Warehouse, feed: Feed, payloads: DataFrame, batch: Bat
         log.append(in_few_files(verdicts(feed, records)), batch)
 
 
-def start_load(
-    landing: Landing, warehouse: Warehouse, feed: Feed, every: str | None = None, files_per_batch: int | None = None
-) -> StreamingQuery:
+def start_load(landing: Landing, warehouse: Warehouse, feed: Feed, every: str | None = None) -> StreamingQuery:
     """Start loading a feed: what has landed so far, or with `every`, whatever lands until the query is stopped."""
-    payloads = landing.stream(feed, files_per_batch)
+    payloads = landing.stream(feed)
     return write_stream(payloads, warehouse, f"load_{feed.name}", partial(load_batch, warehouse, feed), every)
 
 

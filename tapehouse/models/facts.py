@@ -33,7 +33,7 @@ def refresh_fact(warehouse: Warehouse, *, full_refresh: bool = False, batch: Bat
 
 def catch_up_symbols(warehouse: Warehouse, bars: DataFrame) -> Commit:
     """Add the bars dated after their own ticker's newest stored day, so that a ticker that fell behind still loads."""
-    return append_after_key_marks(warehouse.table(FACT_STOCKS), keyed_history(bars), ["symbol"], "date")
+    return append_after_key_marks(warehouse.existing(FACT_STOCKS), keyed_history(bars), ["symbol"], "date")
 
 
 def day_counts(fact: DataFrame) -> DataFrame:

@@ -28,12 +28,12 @@ DELIVERY_ORDER = ("received_at", "arrival_id")
 def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> Commit:
     """Upsert the newest delivery of each bar, however old its date. Only the days that it concerns are rewritten."""
     newest = greatest_per_key(deliveries.select(stock_id(), "*"), BAR_KEY, by=DELIVERY_ORDER)
-    return upsert(warehouse.table(FACT_STOCKS), newest, BAR_KEY)
+    return upsert(warehouse.existing(FACT_STOCKS), newest, BAR_KEY)
 
 
 def backfill(warehouse: Warehouse, first: date, last: date) -> Commit:
     """Rebuild the days from `first` to `last` from staging, which picks up bars that came too late for the mark."""
-    return replace_window(warehouse.table(FACT_STOCKS), staged_bars(warehouse), "date", first, last)
+    return replace_window(warehouse.existing(FACT_STOCKS), staged_bars(warehouse), "date", first, last)
 
 
 def unique_bars(fact: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,6 +15,8 @@ from tapehouse.session import cached
 from tapehouse.sinks.commits import Batch, Commit
 from tapehouse.sinks.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def high_water_mark(table: Table, column: str) -> date | None:
     """The greatest stored value of a date column, or None if there is none.
@@ -36,7 +39,10 @@ def append_after_mark(table: Table, rows: DataFrame, column: str, batch: Batch |
     table that exists without any date admits nothing. The mark is a literal, so it reaches the source scans.
     """
     if table.exists and not table.head.includes(batch):
-        rows = rows.where(F.col(column) > date_literal(high_water_mark(table, column)))
+        mark = high_water_mark(table, column)
+        if mark is None:
+            log.warning("%s holds no %s, so it admits nothing until it is rebuilt in full", table.spec.name, column)
+        rows = rows.where(F.col(column) > date_literal(mark))
     return table.append(rows, batch)
 
 

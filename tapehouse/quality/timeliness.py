@@ -22,7 +22,10 @@ def nightly_marks(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def late_bars(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The deliveries that nightly refreshes would turn away. One is `lost` if no other row has its symbol and date."""
+    """The deliveries that nightly refreshes would turn away. One is `lost` if no other row has its symbol and date.
+
+    The marks and the delivered dates are broadcast, each being one row per date.
+    """
     judged = (
         deliveries.select("arrival_id", "symbol", "date", F.col("received_at").cast("date").alias("night"))
         .join(F.broadcast(nightly_marks(stored, deliveries)), "night")

@@ -15,12 +15,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.errors import InvalidInput, MissingInput
+from tapehouse.errors import MissingInput
 from tapehouse.folders import Folder
 from tapehouse.functions.json_values import ANY_LENGTH
 from tapehouse.schemas import no_rows
 from tapehouse.sources.feeds import FEEDS, Feed
-from tapehouse.sources.files import stream_reader
+from tapehouse.sources.files import BYTES_PER_BATCH, stream_reader
 
 # A damaged envelope is a fault of the landing area itself, so it stops the job instead of being skipped.
 _READ_OPTIONS = {"mode": "FAILFAST", "recursiveFileLookup": "true", **ANY_LENGTH}
@@ -54,13 +54,12 @@ class Landing:
             return no_rows(self.spark, feed.payloads.schema)
         return self.spark.read.schema(feed.payloads.schema).options(**_READ_OPTIONS).json(self.path(feed))
 
-    def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, feed: Feed) -> DataFrame:
         """Payloads as they land, each file once. The stream may start before the first one has."""
         reader = stream_reader(self.spark, feed.payloads).options(**_READ_OPTIONS)
-        if files_per_batch is not None:
-            if feed.loads_span_payloads:
-                raise InvalidInput(f"One {feed.name} load spans several payloads, so its batches cannot be limited")
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A limit on the batch could cut a load of several payloads in two.
+        if not feed.loads_span_payloads:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         if not self.has(feed):
             Folder(self.spark, self.root).make(feed.name)
         return reader.json(self.path(feed))

@@ -32,8 +32,6 @@ from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import HISTORY
 
-FILES_PER_BATCH = 10_000
-
 # Unlike `fact_stocks`, this table has one row per id, and remembers which delivery that row came from.
 FACT_STOCKS_LIVE = TableSpec(
     "fact_stocks_live", extended(FACT_STOCKS.schema, columns(arrival_id=INTEGER, received_at=MOMENT)), BY_DAY
@@ -66,7 +64,7 @@ def start_dim_news(news: DataFrame, warehouse: Warehouse, every: str | None = No
 def stream_history_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The bars that streaming the landed history appends, each with the payload that it came from."""
     landing, warehouse = Export(spark, folder).scratch_landing(HISTORY), Warehouse.scratch(spark)
-    start_load(landing, warehouse, HISTORY, files_per_batch=FILES_PER_BATCH).awaitTermination()
+    start_load(landing, warehouse, HISTORY).awaitTermination()
     return warehouse.table(HISTORICAL_DATA).read(lineage=True).select("payload_id", *HISTORICAL_DATA.columns)
 
 

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from tapehouse.errors import ModelsFailed
+from tapehouse.errors import MissingInput, ModelsFailed
 from tapehouse.ingest.loads import load_feeds
 from tapehouse.models.dimensions import attribute_versions, rebuild_dim_news, superseded_news_ids
 from tapehouse.models.facts import refresh_fact
@@ -109,6 +109,12 @@ def test_late_bars_wait_for_a_backfill_or_a_full_refresh(warehouse, stage):
     assert warehouse.read(FACT_STOCKS).count() == 4
 
 
+def test_a_backfill_does_not_start_a_partial_fact_table(warehouse, stage):
+    stage(HISTORICAL_DATA, bar("AAA", 1), bar("AAA", 2))
+    with pytest.raises(MissingInput, match="no table fact_stocks"):
+        backfill(warehouse, day(2), day(2))
+
+
 def test_repairing_twice_changes_no_bar(warehouse, stage):
     stage(HISTORICAL_DATA, bar("AAA", 1, 10.0), bar("AAA", 1, 10.0))
     stage(DAILY_DATA, bar("AAA", 1, 11.0))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from tapehouse.ingest.loads import start_load
+from tapehouse.ingest.loads import load_feeds, load_log, start_load
 from tapehouse.models.dimensions import rebuild_dim_news
 from tapehouse.schemas import DAILY_QUOTES, DIM_NEWS, HISTORICAL_DATA, INCOMING_BARS, NEWS_DATA, QUOTE_PAYLOADS
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import HISTORY, OVERVIEWS
 from tapehouse.streaming import quotes, signals, tables
 from tests.messy_export import messy_tables
-from tests.samples import api_day, api_history, day, payload, story
+from tests.samples import api_day, api_history, api_overview, day, payload, story
 from tests.support import arrive, assert_same_rows, crash_at, frame, run_definition, tuples
 
 JOBS = {
@@ -63,7 +63,7 @@ def test_a_running_load_picks_up_payloads_as_they_land(spark, landing, warehouse
     def land(number: int) -> None:
         landing.deliver(HISTORY, frame(spark, HISTORY.payloads, [payload(number, api_history(AAA=[api_day(number)]))]))
 
-    running = start_load(landing, warehouse, HISTORY, every="100 milliseconds", files_per_batch=1)
+    running = start_load(landing, warehouse, HISTORY, every="100 milliseconds")
     try:
         for number in (1, 2):
             land(number)
@@ -73,6 +73,11 @@ def test_a_running_load_picks_up_payloads_as_they_land(spark, landing, warehouse
     assert tuples(warehouse.read(HISTORICAL_DATA), "date") == [(day(1),), (day(2),)]
 
 
-def test_overview_runs_cannot_be_cut_into_batches(landing):
-    with pytest.raises(ValueError, match="spans several payloads"):
-        landing.stream(OVERVIEWS, files_per_batch=1)
+def test_a_backlog_is_cut_into_batches_but_an_overview_run_is_not(spark, landing, warehouse, monkeypatch):
+    monkeypatch.setattr("tapehouse.sources.landing.BYTES_PER_BATCH", 1)
+    for number, overview in enumerate([api_overview(), {}]):
+        landing.deliver(HISTORY, frame(spark, HISTORY.payloads, [payload(number, api_history(AAA=[api_day()]))]))
+        landing.deliver(OVERVIEWS, frame(spark, OVERVIEWS.payloads, [payload(number, overview, run_id=1)]))
+    load_feeds(landing, warehouse, HISTORY, OVERVIEWS)
+    assert warehouse.table(HISTORICAL_DATA).head.version == warehouse.read(HISTORICAL_DATA).count() == 2
+    assert tuples(warehouse.read(load_log(OVERVIEWS)), "status") == [("rejected",)] * 2

@@ -92,10 +92,11 @@ def test_the_mark_admits_only_later_dates(table, rows):
 
 
 @pytest.mark.parametrize("stored", [[], [("a", None, 1)]])
-def test_a_table_without_dates_admits_nothing(table, rows, stored):
+def test_a_table_without_dates_admits_nothing(table, rows, stored, caplog):
     table.append(rows(*stored))
     append_after_mark(table, rows(("b", day(1), 2)), "date")
     assert tuples(table.read()) == stored
+    assert "readings holds no date" in caplog.text
 
 
 def test_each_key_can_have_its_own_mark(table, rows):
