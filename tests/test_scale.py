@@ -14,10 +14,11 @@ from tapehouse.errors import MissingInput
 from tapehouse.ingest.verdicts import accepted_records
 from tapehouse.operators import joins
 from tapehouse.operators.asof import asof_join
+from tapehouse.operators.ranking import with_place
 from tapehouse.session import scratch_folder, shared_folder
 from tapehouse.sources.feeds import OVERVIEWS
 from tests.samples import day
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, tuples
 
 
 @pytest.fixture
@@ -102,6 +103,15 @@ def test_salting_spreads_exact_copies_without_changing_the_result(spark, configu
     assert max(Counter(salted.select(F.spark_partition_id()).collect()).values()) < 1_500
 
 
+def test_ranks_outlive_all_that_executors_hold(spark):
+    placed = with_place(spark.range(1_000).withColumn("group", F.lit("one")), ["group"], [F.desc("id")])
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached_id in list(spark.sparkContext._jsc.getPersistentRDDs().keySet()):
+        executor.blockManager().master().removeRdd(cached_id, True)
+    assert tuples(placed, "id", "place") == [(number, 1_000 - number) for number in range(1_000)]
+
+
 def session_on(master: str, folder: str | None) -> SimpleNamespace:
     """A stand-in for a session, with only what the choice of a shared folder looks at."""
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: folder)
