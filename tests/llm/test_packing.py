@@ -63,11 +63,14 @@ def test_a_hot_source_and_cluster_are_spread_over_shards_and_sequences(spark):
         (number, rng.randint(1, 90), "hot" if number % 3 == 0 else f"s{number % 7}", 0 if number % 3 == 1 else number)
         for number in range(1_500)
     ]
-    rows += [(2_000, 40, "s1", 2_000)] * 700 + [(None, None, None, None), (2_001, -5, None, None), (2_002, 350, "s1", 5)]
+    rows += [(2_000, 40, "s1", 2_000)] * 700
+    rows += [(None, None, None, None), (2_001, -5, None, None), (2_002, 350, "s1", 5)]
     packed = pack_lengths(spark.createDataFrame(rows, LENGTHS), 100, 1, shard_pieces=300).collect()
     tokens = sum(max(row[1] or 0, 0) for row in rows)
     assert (len(packed), sum(piece.n_tokens for piece in packed)) == (len(rows) + 3, tokens)
-    assert tokens / (100 * checked_sequences(packed, 100, 1)) > 0.8
+    # No two of the 700 copies, and no piece of over 60 tokens, can share a sequence with another of these.
+    fewest_possible = 700 + sum(piece.n_tokens > 60 for piece in packed)
+    assert checked_sequences(packed, 100, 1) < 1.1 * fewest_possible
     assert max(Counter(piece.sequence_id >> 32 for piece in packed).values()) < 360
     reordered = spark.createDataFrame(rows[::-1], LENGTHS).repartition(5)
     assert unordered(pack_lengths(reordered, 100, 1, shard_pieces=300).collect()) == unordered(packed)
