@@ -73,10 +73,9 @@ def spread_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def byte_values(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values of a binary array in a row, and their offsets."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    _, offsets, data = _unsliced(values).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return np.frombuffer(data or b"", np.uint8, offsets[-1]), offsets
 
 
 class Words(NamedTuple):
@@ -89,8 +88,13 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A-Z in binary texts and split them at ASCII white space."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(_unsliced(texts).view(pa.large_string())))
     words = parts.flatten().view(pa.large_binary())
     filled = pc.binary_length(words).to_numpy() > 0
     encoded = words.filter(filled).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(filled)[parts.offsets.to_numpy()])
+
+
+def _unsliced(values: pa.Array) -> pa.Array:
+    """A copy whose buffers start at its first value. Arrow's `ascii_lower` misreads a slice that was widened."""
+    return pa.concat_arrays([values]).cast(pa.large_binary())
