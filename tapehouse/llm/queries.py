@@ -5,11 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.llm.corpus import read_corpus_table
+from tapehouse.llm.class_model import fit_class_model, score_documents
+from tapehouse.llm.corpus import in_fold, read_corpus_table
+from tapehouse.llm.extraction import extract_main_text, fit_extractor
 from tapehouse.llm.line_quality import assess_quality
 from tapehouse.llm.packing import pack_documents
 from tapehouse.llm.repeats import cut_repeats
 from tapehouse.llm.simhash import near_duplicate_groups
+from tapehouse.llm.tokenizer import Tokenizer
+from tapehouse.llm.toxicity import fit_toxicity, score_toxicity
+from tapehouse.llm.toxicity_model import ToxicityModel
+from tapehouse.llm.url_filter import ALLOW, BLOCK, RULES_SCHEMA, judge_urls
+
+# The standing crawl policy, as (host, path, verdict).
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+
+# The documents that each model never learns from, as the number of folds and the fold.
+TOXICITY_HOLDOUT = (5, 0)
+LANGUAGE_MODEL_HOLDOUT = (7, 2)
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +45,11 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_trie_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the longest of `URL_RULES` that fits it, and whether it is allowed."""
+    return judge_urls(read_corpus_table(spark, folder, "pages"), spark.createDataFrame(URL_RULES, RULES_SCHEMA))
+
+
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document, with its place in a training sequence."""
     return pack_documents(read_corpus_table(spark, folder, "documents"))
@@ -40,3 +64,42 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def line_frequency_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word and repetition counts, its boilerplate lines, and whether it is kept."""
     return assess_quality(read_corpus_table(spark, folder, "documents"))
+
+
+def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability and perplexity under a class model of the documents that are not held out."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(*LANGUAGE_MODEL_HOLDOUT)
+    model = fit_class_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def labelled_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The classifier learned from the folder's labelled documents that are not held out."""
+    labels = read_corpus_table(spark, folder, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
+    return fit_toxicity(read_corpus_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out from training."""
+    scores = score_toxicity(read_corpus_table(spark, folder, "documents"), labelled_toxicity_model(spark, folder))
+    return scores.select("doc_id", in_fold(*TOXICITY_HOLDOUT).alias("held_out"), "score", "predicted")
+
+
+def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article, without the menus, adverts, comments and markup around it."""
+    pages = read_corpus_table(spark, folder, "pages")
+    return extract_main_text(pages, fit_extractor(pages))
+
+
+def sentencepiece_round_trip(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Each document's token ids, and the text that they decode to."""
+    return Tokenizer(spark, model_file).round_trip(read_corpus_table(spark, folder, "documents"))

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+LABELS = "doc_id long, toxic int"
+# Invented words that stand in for insults.
+INSULTS = ["gronkwitt", "snurfblat", "plixwart", "quaggor"]
 SYLLABLES = ["ba", "ke", "lo", "mi", "nu", "ré", "sa", "ti", "vo", "zü", "da", "pe", "go", "ha"]
 
 # Names that the operators give to columns of their own, and one that needs quoting.
@@ -26,6 +29,13 @@ def prose(rng: random.Random, count: int, per_line: int = 40) -> str:
     return "\n".join(" ".join(drawn[start : start + per_line]) for start in range(0, count, per_line))
 
 
+def insulting(rng: random.Random, count: int) -> str:
+    drawn = words(rng, count)
+    for _ in range(3 + count // 50):
+        drawn.insert(rng.randrange(count), rng.choice(INSULTS))
+    return " ".join(drawn)
+
+
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A documents table from (id, text) or (id, text, source) rows."""
     full = [(row[0], row[1], None, row[2] if len(row) > 2 else "web", len(row[1] or "")) for row in rows]

@@ -37,7 +37,7 @@ def test_the_counts_of_the_sample_equal_brute_force(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
     found = line_frequency_quality(spark, folder).collect()
-    assert unordered(row[:7] for row in found) == unordered((doc_id, *brute_force_counts(text)) for doc_id, text in texts)
+    assert sorted(row[:7] for row in found) == sorted((doc_id, *brute_force_counts(text)) for doc_id, text in texts)
     assert any(row.removed_lines for row in found)
     assert sum(row.kept for row in found) > 0.98 * sum(not row.base_failed for row in found)
 
@@ -47,7 +47,7 @@ def templated_rows() -> tuple[list[tuple], dict[int, str]]:
     rng = random.Random(2)
     notice = prose(rng, 60, per_line=60)
     bodies = {number: prose(rng, 60) for number in range(8)}
-    rows = [(number, f"{bodies[number]}\n {notice.upper()}  200{number}\n\nend{'s' * number}", "shop") for number in range(4)]
+    rows = [(n, f"{bodies[n]}\n {notice.upper()}  200{n}\n\nend{'s' * n}", "shop") for n in range(4)]
     rows += [(number, f"{bodies[number]}\n{notice} 2024", "blog") for number in range(4, 8)]
     return [*rows, (8, f"{notice} 1999\nfew words left\n{notice} 1998", "shop")], bodies
 

@@ -80,7 +80,8 @@ def tangled_rows(seed: int) -> list[tuple]:
 @pytest.mark.parametrize("length, shard_bytes", [(400, 2**20), (400, 1), (37, 300), (3, 1)])
 def test_removal_equals_brute_force_however_shards_are_split(spark, length, shard_bytes):
     rows = tangled_rows(length)
-    assert collected(cut_repeats(documents(spark, rows), length, shard_bytes)) == unordered(brute_force_cut(rows, length))
+    cut = cut_repeats(documents(spark, rows), length, shard_bytes)
+    assert collected(cut) == unordered(brute_force_cut(rows, length))
 
 
 def test_the_digests_of_odd_rows_equal_brute_force(spark, tmp_path):
@@ -92,12 +93,13 @@ def test_the_digests_of_odd_rows_equal_brute_force(spark, tmp_path):
     rows += [(24, split[:250]), (25, split[250:500]), (26, split[:500]), (27, long_text[50_000:70_000])]
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
     expected = [
-        (doc_id, len((row[1] or "").encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size := len((row[1] or "").encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for row, (doc_id, spans, kept) in zip(rows, brute_force_cut(rows, 400))
     ]
     found = suffix_array_dedup(spark, str(tmp_path)).collect()
     assert unordered(row[:5] for row in found) == unordered(expected)
-    assert [row.n_removed for row in sorted(row for row in found if row.doc_id in range(20, 27))] == [400, 400] + [0] * 5
+    edge_cases = sorted(row for row in found if row.doc_id in range(20, 27))
+    assert [row.n_removed for row in edge_cases] == [400, 400] + [0] * 5
 
 
 def test_a_group_lists_every_occurrence_of_a_passage(spark):

@@ -48,7 +48,7 @@ def expected_groups(rows: list[tuple]) -> list[tuple]:
     prints = [brute_force_fingerprint(row[1]) for row in rows]
     groups = brute_force_components(set(prints), 3)
     ids = {value: [row[0] for row, other in zip(rows, prints) if other in groups[value]] for value in prints}
-    least = {value: min((doc_id for doc_id in found if doc_id is not None), default=None) for value, found in ids.items()}
+    least = {value: min(set(found) - {None}, default=None) for value, found in ids.items()}
     return [(row[0], f"{value:016x}", least[value]) for row, value in zip(rows, prints)]
 
 
