@@ -1,13 +1,22 @@
-"""Reading JSON text by a declared schema, strictly and without letting one wrong value spoil those around it."""
+"""Reading JSON text by a declared schema, strictly and without letting one wrong value spoil those around it.
+
+Spark's parser can hand any value over as text, but then 12 and "12" look alike, and long numbers are rounded. So
+single values are *marked* before parsing: the string "12" is read as `'12`, and the number 12 as `12'`. Lists, objects
+and booleans are read as their JSON. The functions below take such marked values apart again.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+
+from tapehouse.functions.binding import let
 
-# The types to declare for single values. A spelling makes 12 and "12" alike; a variant keeps them apart.
-SPELLING = "string"
-ANY_VALUE = "variant"
+# The type to declare where any value may stand. It is read as a marked value.
+ANY_VALUE = "string"
 
 # Without this, Spark's JSON parser takes a text of more than 20 million characters for a syntax error.
 ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
@@ -19,30 +28,101 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# Each match skips to the next string or number that is not a key. \G stops at the first broken token, so that marking
+# never mends a malformed body.
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_KEY = rf'"{_CHARACTERS}"\s*+:'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_NEXT_VALUE = rf'\G((?:[^"\d-]++|{_KEY})*+)(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*+:))'
+_NEXT_MARKED_VALUE = rf"""\G((?:[^"]++|{_KEY})*+)(?:(")'({_CHARACTERS}")|"({_NUMBER})'")"""
+
+# The parser ignores whatever follows the first value. So a body is put between two keys that it cannot know, and is
+# one value only if exactly these two are found.
+_FRAME_KEYS = [uuid.uuid4().hex, uuid.uuid4().hex]
+
 
 def with_document(payloads: DataFrame, schema: str) -> DataFrame:
     """Add `is_json`, true if `body` is exactly one JSON value, and that value as `document`.
 
-    Keys are case-sensitive, and any part that has the wrong shape for the schema is null. `from_json` is fast, but
-    loses its place after such a part; only the bodies where that happens are read again, as variants. Both parsers
-    would ignore text after the first value, so the body is put inside a frame whose end must be reached.
+    Keys are case-sensitive, the last of a repeated key counts, and any part that has the wrong shape for the schema is
+    null. The parser loses its place after such a part, so it reads those bodies again, one level at a time.
     """
-    framed = F.concat(F.lit('{"values":['), "body", F.lit('],"complete":true}'))
-    frame = f"values: array<{schema}>, complete: boolean"
-    careful = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>")
-    parsed = F.when(F.col("_quick.misfit").isNull(), F.struct("_quick.values", "_quick.complete")).otherwise(careful)
-    is_json = F.coalesce(F.col("_parsed.complete") & (F.size("_parsed.values") == 1), F.lit(False))
-    document = F.when(is_json, F.get("_parsed.values", 0))
+    first, last = _FRAME_KEYS
+    marked = F.regexp_replace("body", _NEXT_VALUE, "$1\"$3'$2\"")
+    framed = F.concat(F.lit(f'{{"frame":{{"{first}":'), marked, F.lit(f',"{last}":null}}}}'))
+
+    def parse(value_type: str) -> Column:
+        return F.from_json(framed, f"struct<frame: map<string, {value_type}>, misfit: string>", _STANDARD_JSON)
+
+    def by_levels(parsed: Column) -> Column:
+        values = F.transform_values(parsed["frame"], lambda _, value: read_value(value, schema))
+        return F.when(parsed["misfit"].isNull(), values)
+
+    frame = F.when(F.col("_whole.misfit").isNull(), F.col("_whole.frame")).otherwise(let(parse(ANY_VALUE), by_levels))
+    is_json = F.map_keys("_frame").eqNullSafe(F.lit(_FRAME_KEYS))
     return (
-        payloads.withColumn("_quick", F.from_json(framed, f"struct<{frame}, misfit: string>", _STANDARD_JSON))
-        .withColumn("_parsed", parsed)
-        .select(*payloads.columns, is_json.alias("is_json"), document.alias("document"))
+        payloads.withColumn("_whole", parse(schema))
+        .withColumn("_frame", frame)
+        .select(*payloads.columns, is_json.alias("is_json"), F.when(is_json, F.col("_frame")[first]).alias("document"))
     )
 
 
-def json_type(value: Column | str) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object' for a variant."""
-    sql_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
-    by_sql_type = F.create_map(*[F.lit(part) for pair in names.items() for part in pair])
-    return F.coalesce(F.try_element_at(by_sql_type, sql_type), F.lit("number"))
+def read_value(value: Column, schema: str | DataType) -> Column:
+    """A marked value in the shape of `schema`, parsed level by level. A part of another shape is null."""
+    shape = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def parts(opening: str, flat_shape: DataType) -> Column:
+        return F.from_json(F.when(value.startswith(opening), value), flat_shape, _STANDARD_JSON)
+
+    def fields(found: Column) -> Column:
+        typed = [read_value(found[field.name], field.dataType).alias(field.name) for field in shape]
+        return F.when(found.isNotNull(), F.struct(*typed))
+
+    if isinstance(shape, ArrayType):
+        return F.transform(parts("[", ArrayType(StringType())), lambda item: read_value(item, shape.elementType))
+    if isinstance(shape, MapType):
+        found = parts("{", MapType(StringType(), StringType()))
+        return F.transform_values(found, lambda _, item: read_value(item, shape.valueType))
+    if isinstance(shape, StructType):
+        flat = StructType([StructField(name, StringType()) for name in shape.names])
+        return parts("{", flat) if flat == shape else let(parts("{", flat), fields)
+    return value
+
+
+def members(mapping: Column | str) -> Column:
+    """The (`key`, `value`) pairs of an object that was read as a map, in order. Of a repeated key, only the last."""
+
+    def run_ends(by_key: Column) -> Column:
+        return F.filter(by_key, lambda place, n: ~place["key"].eqNullSafe(F.get(by_key, n + 1)["key"]))
+
+    def last_ones(entries: Column) -> Column:
+        places = F.transform(entries, lambda entry, at: F.struct(entry["key"].alias("key"), at.alias("at")))
+        return F.transform(F.sort_array(let(F.sort_array(places), run_ends)["at"]), lambda at: entries[at])
+
+    is_unique = F.size(F.array_distinct(F.map_keys(mapping))) == F.size(mapping)
+    return F.when(is_unique, F.map_entries(mapping)).otherwise(let(F.map_entries(mapping), last_ones))
+
+
+def string_value(value: Column) -> Column:
+    """The text of a JSON string, and null for any other value."""
+    return F.when(value.startswith("'"), F.substr(value, F.lit(2)))
+
+
+def spelling(value: Column) -> Column:
+    """A string or number as it was written, so that 12 and "12" are alike. Null for any other value."""
+    return string_value(value).when(value.endswith("'"), F.substring_index(value, "'", 1))
+
+
+def json_type(value: Column) -> Column:
+    """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
+    named = F.when(value.isNull(), "null").when(value.isin("true", "false"), "boolean")
+    for opening, name in {"'": "string", "[": "array", "{": "object"}.items():
+        named = named.when(value.startswith(opening), name)
+    return named.otherwise("number")
+
+
+def json_text(value: Column) -> Column:
+    """The value as plain JSON again."""
+    quoted = F.regexp_extract(F.to_json(F.array(string_value(value))), r"(?s)\[(.*)\]", 1)
+    unmarked = F.coalesce(spelling(value), F.regexp_replace(value, _NEXT_MARKED_VALUE, "$1$2$3$4"), F.lit("null"))
+    return F.when(value.startswith("'"), quoted).otherwise(unmarked)

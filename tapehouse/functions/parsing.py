@@ -7,14 +7,18 @@ first. Nothing here depends on the session's time zone or ANSI mode.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapehouse.functions.json_values import spelling, string_value
 from tapehouse.functions.ratings import NO_RATING
 
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL_PARTS = r"([+-]?)(\d*)\.?(\d*)[eE]?(.*)"
+_TOO_MANY_DIGITS = 20
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _COMPACT_MOMENT = r"\A(?!0000)(\d{4})(\d\d)(\d\d)T([01]\d|2[0-3])([0-5]\d)([0-5]\d)\z"
 
@@ -23,9 +27,14 @@ _FIRST_SECOND = (date.min - date(1970, 1, 1)).days * SECONDS_PER_DAY
 _LAST_SECOND = ((date.max - date(1970, 1, 1)).days + 1) * SECONDS_PER_DAY - 1
 
 
-def parse_text(variant: Column) -> Column:
-    """A JSON string, exactly as it was sent. No other kind of value can be read as bytes."""
-    return F.try_variant_get(variant, "$", "binary").cast("string")
+def read_field(value: Column, parse: Callable[[Column], Column]) -> Column:
+    """Apply one of the readers below to a marked JSON value. Text must be a string, but a number may be quoted."""
+    return parse(string_value(value) if parse is parse_text else spelling(value))
+
+
+def parse_text(text: Column) -> Column:
+    """Text, exactly as it was sent."""
+    return text
 
 
 def parse_number(text: Column) -> Column:
@@ -35,8 +44,12 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """A decimal number cut toward zero, if that fits 64 bits."""
-    truncated = text.try_cast("decimal(38,18)").try_cast("bigint")
+    """A decimal number cut toward zero, if that fits 64 bits. The digits are cut as text, since a cast would round."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, part) for part in (1, 2, 3, 4))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    places = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    kept = F.rpad(digits, F.greatest(F.least(places, F.lit(_TOO_MANY_DIGITS)), F.lit(0)).cast("int"), "0")
+    truncated = F.concat(sign, F.lit("0"), kept).try_cast("bigint")
     return F.when(text.rlike(r"\A-?\d{1,18}\z"), text.try_cast("bigint")).when(text.rlike(_DECIMAL), truncated)
 
 
@@ -62,7 +75,11 @@ def parse_compact_date(text: Column) -> Column:
 
 
 def parse_epoch_seconds(text: Column) -> Column:
-    """Whole seconds since 1970, if they fall in the years 1 to 9999."""
+    """Whole seconds since 1970, if they fall in the years 1 to 9999.
+
+    Anything later is in practice a time in milliseconds. Its day could not be written YYYY-MM-DD, as ids require, and
+    once in the fact table it would hold the date mark above every real bar for good.
+    """
     seconds = parse_integer(text)
     return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions import json_values as js
-from tapehouse.ingest.verdicts import ACCEPTED, REJECTED, SKIPPED, verdicts
+from tapehouse.ingest.verdicts import ACCEPTED, REJECTED, SKIPPED, payload_findings, verdicts
 from tapehouse.operators.joins import lookup_join, union_all
 from tapehouse.session import materialize
 from tapehouse.sources.feeds import FEEDS, NEWS, Feed, news_entries
@@ -16,7 +16,7 @@ from tapehouse.sources.tables import read_table
 def dry_run(feed: Feed, payloads: DataFrame) -> DataFrame:
     """Per fetch day, how many payloads a load would accept, skip and reject, and how many rows it would add."""
     return (
-        verdicts(feed, feed.records(payloads))
+        verdicts(feed, payload_findings(feed, feed.records(payloads)))
         .groupBy(F.lit(feed.name).alias("feed"), "fetch_date")
         .agg(
             F.count("*").alias("payloads"),
@@ -34,8 +34,8 @@ def delivered_fields(feed: Feed, payloads: DataFrame) -> DataFrame:
     any_object = f"map<string, {js.ANY_VALUE}>"
     entries = news_entries(payloads, any_object, limit=None) if feed is NEWS else feed.entries(payloads, any_object)
     return (
-        entries.select(F.inline(F.map_entries("entry")).alias("field", "value"))
-        .groupBy(F.lit(feed.name).alias("feed"), "field", js.json_type("value").alias("json_type"))
+        entries.select(F.inline(js.members("entry")).alias("field", "value"))
+        .groupBy(F.lit(feed.name).alias("feed"), "field", js.json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("records"))
         .withColumn("expected", F.col("field").isin(*feed.fields))
     )

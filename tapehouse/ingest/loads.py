@@ -6,17 +6,20 @@ fate goes to the feed's load log, which also keeps a payload that lands twice fr
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.ingest.verdicts import accepted_records, verdicts
+from tapehouse.ingest.verdicts import REJECTED, payload_findings, verdicts, without_copies
 from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.operators.joins import union_all
 from tapehouse.schemas import DATE, INTEGER, TEXT, TableSpec, columns
-from tapehouse.session import cached, side_by_side
+from tapehouse.session import cached, materialize, side_by_side
 from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.streams import write_stream
 from tapehouse.sinks.table import Table
@@ -34,19 +37,36 @@ def load_log(feed: Feed) -> TableSpec:
     )
 
 
-def unlogged(payloads: DataFrame, log: Table) -> DataFrame:
-    """One copy of each payload that the log does not know. Both steps share a shuffle, which also evens out parsing."""
-    once = greatest_per_key(payloads, ["payload_id"])
-    if log.is_blank:
-        return once
-    # Ids tend to rise with time, so this bound lets the scan skip most of the log.
-    least_id = payloads.agg(F.min("payload_id")).first()[0]
-    return once.join(log.read().where(F.col("payload_id") >= F.lit(least_id)), "payload_id", "left_anti")
+class Inspection(NamedTuple):
+    """A batch after parsing: all its `records`, the findings on each `new` payload, and the copies that are `stale`."""
 
+    records: DataFrame
+    new: DataFrame
+    stale: DataFrame
+    recent_log: DataFrame | None
 
-def in_few_files(rows: DataFrame) -> DataFrame:
-    """Parsing wants many tasks, but a small load should not leave a file for each of them."""
-    return rows.hint("rebalance", "payload_id")
+
+@contextmanager
+def inspected(
+    feed: Feed, payloads: DataFrame, log: Table, parse: Callable[[DataFrame], DataFrame]
+) -> Iterator[Inspection]:
+    """Read and parse a batch once, where it lies. A copy is stale if the log knows its id, or another copy stands in.
+
+    A batch is a fixed list of files, so a task that is repeated numbers its copies as before.
+    """
+    with cached(parse(payloads.withColumn("copy", F.monotonically_increasing_id())), at_once=False) as records:
+        findings = materialize(payload_findings(feed, records))
+        payload_ids = [F.count("*"), F.count_distinct(F.struct("payload_id")), F.min("payload_id")]
+        copies, distinct, least_id, least_load = findings.agg(*payload_ids, F.min("load_id")).first()
+        new, recent_log = findings, None
+        if distinct < copies:
+            new = greatest_per_key(new, ["payload_id"], by=["fetch_date", "load_id", "body_hash"])
+        if not log.is_blank:
+            # Ids tend to rise with time, so these bounds let the scan skip most of the log.
+            recent_log = log.read().where((F.col("payload_id") >= least_id) | (F.col("load_id") >= least_load))
+            new = materialize(new.join(recent_log, "payload_id", "left_anti"))
+        stale = findings.limit(0) if new is findings else findings.join(new, "copy", "left_anti")
+        yield Inspection(records, new, stale, recent_log)
 
 
 def load_batch(warehouse: Warehouse, feed: Feed, payloads: DataFrame, batch: Batch) -> None:
@@ -54,9 +74,11 @@ def load_batch(warehouse: Warehouse, feed: Feed, payloads: DataFrame, batch: Bat
     log = warehouse.table(load_log(feed))
     if log.head.includes(batch):
         return
-    with cached(feed.records(unlogged(payloads, log))) as records:
-        warehouse.table(feed.staging).append(in_few_files(accepted_records(feed, records)), batch)
-        log.append(in_few_files(verdicts(feed, records)), batch)
+    with inspected(feed, payloads, log, feed.records) as found:
+        judged = verdicts(feed, found.new, found.recent_log)
+        refused = union_all([found.stale, judged.where(F.col("status") == REJECTED)])
+        warehouse.table(feed.staging).append(without_copies(found.records.where("is_entry"), refused), batch)
+        log.append(judged, batch)
 
 
 def start_load(landing: Landing, warehouse: Warehouse, feed: Feed, every: str | None = None) -> StreamingQuery:

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions.json_values import ANY_VALUE
-from tapehouse.ingest.loads import in_few_files, load_log, unlogged
-from tapehouse.ingest.verdicts import ACCEPTED, REJECTED, payload_findings
+from tapehouse.functions.json_values import ANY_VALUE, json_text, read_value
+from tapehouse.ingest.loads import inspected, load_log
+from tapehouse.ingest.verdicts import ACCEPTED, REJECTED, without_copies
 from tapehouse.operators.joins import union_all
 from tapehouse.schemas import DATE, HISTORICAL_DATA, TEXT, TableSpec, columns, extended
 from tapehouse.session import cached
@@ -20,7 +20,7 @@ from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.streams import write_stream
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
-from tapehouse.sources.feeds import HISTORY
+from tapehouse.sources.feeds import HISTORY, history_days, history_ticker_type, history_tickers
 from tapehouse.sources.landing import Landing
 
 PARTLY_LOADED = "partly loaded"
@@ -31,18 +31,18 @@ HISTORY_QUARANTINE = TableSpec(
 )
 
 
-def _records_with_json(payloads: DataFrame) -> DataFrame:
-    """The history records, with the text of the faulty ones."""
-    entries = HISTORY.entries(payloads, ANY_VALUE).withColumns(
-        {"day": F.col("entry"), "entry": F.try_variant_get("entry", "$", HISTORY.entry_type())}
-    )
-    ticker_path = F.format_string("$.historicalStockList[%d]", F.col("ticker_position") - 1)
-    text = (
-        F.when(F.col("fault") == "body", F.col("body"))
-        .when(F.col("fault") == "historical", F.call_function("get_json_object", F.col("body"), ticker_path))
-        .when(F.col("fault").isNotNull(), F.to_json("day"))
-    )
-    return HISTORY.typed(entries, "body", "day").withColumn("json", text).drop("body", "day")
+def lenient_records(payloads: DataFrame) -> DataFrame:
+    """The history records, with the `json` of the faulty ones."""
+    ticker = read_value(F.col("ticker"), history_ticker_type(ANY_VALUE))
+    tickers = history_tickers(payloads, ANY_VALUE).withColumns({"part": F.col("ticker"), "ticker": ticker})
+    # A sound part is dropped before it is unnested, or it would be copied to each of its days.
+    whole = F.when(F.col("fault") == "body", F.col("body")).otherwise(json_text(F.col("part")))
+    listless = F.when(F.col("ticker.historical").isNull(), whole)
+    day = read_value(F.col("entry"), HISTORY.entry_type())
+    entries = history_days(tickers.withColumn("part", listless)).withColumns({"day": F.col("entry"), "entry": day})
+    text = F.when(F.col("is_entry"), json_text(F.col("day"))).otherwise(F.col("part"))
+    records = HISTORY.typed(entries, "part", "day")
+    return records.withColumn("json", F.when(F.col("fault").isNotNull(), text)).drop("part", "day")
 
 
 def _load_batch(warehouse: Warehouse, payloads: DataFrame, batch: Batch) -> None:
@@ -50,18 +50,18 @@ def _load_batch(warehouse: Warehouse, payloads: DataFrame, batch: Batch) -> None
     if log.head.includes(batch):
         return
     is_faulty = F.col("fault").isNotNull()
-    with cached(_records_with_json(unlogged(payloads, log))) as records:
-        warehouse.table(HISTORICAL_DATA).append(in_few_files(records.where(F.col("is_entry") & ~is_faulty)), batch)
+    with inspected(HISTORY, payloads, log, lenient_records) as found:
+        records = without_copies(found.records, found.stale)
+        warehouse.table(HISTORICAL_DATA).append(records.where(F.col("is_entry") & ~is_faulty), batch)
         # A nameless ticker with an empty list of days is faulty, but it holds nothing to set aside.
         set_aside = records.where(is_faulty & (F.col("is_entry") | (F.col("fault") != "symbol")))
-        warehouse.table(HISTORY_QUARANTINE).append(in_few_files(set_aside), batch)
-        log.append(in_few_files(_lenient_verdicts(records)), batch)
+        warehouse.table(HISTORY_QUARANTINE).append(set_aside, batch)
+        log.append(_lenient_verdicts(found.new), batch)
 
 
-def _lenient_verdicts(records: DataFrame) -> DataFrame:
+def _lenient_verdicts(findings: DataFrame) -> DataFrame:
     status = F.when(F.col("problem").isNull(), ACCEPTED).when(F.col("good_rows") > 0, PARTLY_LOADED).otherwise(REJECTED)
-    findings = payload_findings(HISTORY, records).withColumn("status", status)
-    return findings.withColumnsRenamed({"problem": "reason", "good_rows": "row_count"})
+    return findings.withColumn("status", status).withColumnsRenamed({"problem": "reason", "good_rows": "row_count"})
 
 
 def load_history_leniently(landing: Landing, warehouse: Warehouse) -> None:

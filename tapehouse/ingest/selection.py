@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import date_literal
-from tapehouse.functions.parsing import parse_compact_moment, parse_text
+from tapehouse.functions.json_values import string_value
+from tapehouse.functions.parsing import parse_compact_moment, read_field
 from tapehouse.operators.joins import salted_join
 from tapehouse.schemas import HISTORICAL_DATA, MOMENT, NEWS_PAYLOADS, TICKER_UNIVERSE
 from tapehouse.sources.feeds import ARTICLES_PER_TICKER, NEWS, news_tickers
@@ -28,14 +29,14 @@ def articles_since(payloads: DataFrame, cutoff: datetime, limit: int = ARTICLES_
     """
 
     def dated(article: Column, index: Column) -> Column:
-        published_at = parse_compact_moment(article["time_published"])
+        published_at = read_field(article["time_published"], parse_compact_moment)
         return F.struct((index + 1).alias("feed_position"), published_at.alias("published_at"), article.alias("entry"))
 
     earliest = F.lit(cutoff.isoformat()).cast(MOMENT)
     recent = F.filter(F.transform("ticker.feed", dated), lambda article: article["published_at"] >= earliest)
     tickers = news_tickers(payloads, NEWS.entry_type("time_published", "url", "title"))
     articles = tickers.select("payload_id", "symbol", F.inline(F.slice(recent, 1, limit)))
-    return articles.withColumns({key: parse_text(F.col("entry")[key]) for key in ("url", "title")}).drop("entry")
+    return articles.withColumns({key: string_value(F.col("entry")[key]) for key in ("url", "title")}).drop("entry")
 
 
 def select_tracked_history(

@@ -1,11 +1,14 @@
-"""Deciding which payloads may load. One fault anywhere in a load rejects all of it, and no other load."""
+"""Deciding which payloads may load. One fault anywhere in a load rejects all of it, and no other load.
+
+All of it is decided on one short row per payload. The records themselves are only filtered by the outcome.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.joins import broadcast_if_small, lookup_join
 from tapehouse.sources.feeds import Feed
 
 ACCEPTED = "accepted"
@@ -13,37 +16,27 @@ SKIPPED = "skipped"
 REJECTED = "rejected"
 
 
-def accepted_records(feed: Feed, records: DataFrame) -> DataFrame:
-    """The records of the loads that have no fault.
-
-    A single payload's records already lie together. A load of many payloads can be any size, so it gets a join that
-    Spark can split.
-    """
-    entries = records.where("is_entry")
-    faulty_loads = records.where(F.col("fault").isNotNull()).select("load_id").distinct()
-    if feed.loads_span_payloads:
-        return lookup_join(entries, faulty_loads, ["load_id"], "left_anti")
-    return entries.join(faulty_loads, "load_id", "left_anti")
-
-
 def payload_findings(feed: Feed, records: DataFrame) -> DataFrame:
-    """One row per payload with its `good_rows`, and in `problem` its first fault in document order, in words."""
+    """One row per landed `copy` of a payload, with its `good_rows`, and in `problem` its first fault, in words."""
     located = F.when(F.col("fault").isNotNull(), F.struct(*feed.positions, _describe_fault(feed).alias("words")))
-    return records.groupBy("payload_id", "load_id", "fetch_date", "unparsed").agg(
+    return records.groupBy("copy", "payload_id", "load_id", "fetch_date", "body_hash", "unparsed").agg(
         F.count_if(F.col("is_entry") & F.col("fault").isNull()).alias("good_rows"),
         F.min(located)["words"].alias("problem"),
     )
 
 
-def verdicts(feed: Feed, records: DataFrame) -> DataFrame:
-    """One row per payload: its `status`, the `reason` unless it is accepted, and the `row_count` that it loads."""
-    findings = payload_findings(feed, records)
+def verdicts(feed: Feed, findings: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Each payload's `status`, the `reason` unless it is accepted, and the `row_count` that it loads.
+
+    A load of several payloads is judged once. A payload that comes after the `log` has a verdict on its load is refused.
+    """
     if feed.loads_span_payloads:
-        findings = _blame_whole_loads(findings)
+        findings = _blame_whole_loads(findings, log)
     status = (
         F.when(F.col("problem").isNotNull(), REJECTED).when(F.col("unparsed").isNotNull(), SKIPPED).otherwise(ACCEPTED)
     )
     return findings.select(
+        "copy",
         "payload_id",
         "load_id",
         "fetch_date",
@@ -53,6 +46,11 @@ def verdicts(feed: Feed, records: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(records: DataFrame, refused: DataFrame) -> DataFrame:
+    """The records of all but the refused copies. Unless those are very many, no record is shuffled."""
+    return lookup_join(records, broadcast_if_small(refused.select("copy")), ["copy"], "left_anti")
+
+
 def _describe_fault(feed: Feed) -> Column:
     """Such as 'ticker 2, day 14, close is missing or unreadable'."""
     places = [F.concat(F.lit(f"{name.removesuffix('_position')} "), name) for name in feed.positions]
@@ -62,9 +60,14 @@ def _describe_fault(feed: Feed) -> Column:
     return F.coalesce("unparsed", F.concat_ws(", ", *places, what))
 
 
-def _blame_whole_loads(findings: DataFrame) -> DataFrame:
-    """Give the sound payloads of a faulty load a problem too. Failed requests stay as they are."""
-    faulty = findings.where(F.col("problem").isNotNull())
-    culprits = faulty.groupBy("load_id").agg(F.min("payload_id").alias("culprit"))
-    shared = F.when(F.col("unparsed").isNull(), F.concat(F.lit("its run holds the faulty payload "), "culprit"))
-    return lookup_join(findings, culprits, ["load_id"]).withColumn("problem", F.coalesce("problem", shared))
+def _blame_whole_loads(findings: DataFrame, log: DataFrame | None) -> DataFrame:
+    """Give the sound payloads of a faulty or finished load a problem too. Failed requests stay as they are."""
+    culprit = F.concat(F.lit("its run holds the faulty payload "), F.min("payload_id"))
+    charges = [findings.where(F.col("problem").isNotNull()).groupBy("load_id").agg(culprit.alias("charge"))]
+    if log is not None:
+        finished = F.concat(F.lit("its run was already "), F.min("status"))
+        charges.append(log.where(F.col("status") != SKIPPED).groupBy("load_id").agg(finished.alias("charge")))
+    problem = F.coalesce("problem", F.when(F.col("unparsed").isNull(), F.col("charge")))
+    for charged in charges:
+        findings = lookup_join(findings, charged, ["load_id"]).withColumn("problem", problem).drop("charge")
+    return findings

@@ -14,6 +14,16 @@ MAX_LANES = 20_000
 # This bounds the broadcast list of hot keys. Any key beyond them holds under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
 
+BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_VALUE = 24
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure the rows, and mark them for broadcast if they fit. They are read twice, so they should be stored."""
+    sizes = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in rows.columns]
+    total = rows.agg(F.sum(sum(size.cast("long") + _BYTES_PER_VALUE for size in sizes))).first()[0]
+    return F.broadcast(rows) if (total or 0) <= BROADCAST_BYTES else rows
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", also: Sequence[Column] = ()
@@ -30,15 +40,21 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", also: Sequence[Column] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    also: Sequence[Column] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """A `lookup_join` for raw rows, at the price of counting their keys first.
+    """A `lookup_join` for raw rows, at the price of counting their keys first, unless those `counts` are given.
 
     Copies of one row compress so well that adaptive execution, which goes by bytes, can overlook them. Here the
     rows of each hot key are dealt into lanes, and its lookup rows are repeated in every lane.
     """
     size, lanes = F.col("count"), F.coalesce("_lanes", F.lit(1))
-    hottest = rows.groupBy(*keys).count().where(size > ROWS_PER_LANE).orderBy(size.desc(), *keys).limit(MAX_SALTED_KEYS)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    hottest = counts.where(size > ROWS_PER_LANE).orderBy(size.desc(), *keys).limit(MAX_SALTED_KEYS)
     hot = F.broadcast(hottest.select(*keys, F.least(F.ceil(size / ROWS_PER_LANE), F.lit(MAX_LANES)).alias("_lanes")))
     # The partition id separates exact copies, and unlike a random number it is the same when a task is retried.
     own_lane = F.when(lanes > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)).otherwise(0)

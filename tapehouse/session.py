@@ -78,14 +78,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, at_once: bool = True) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions inside the block. Lost blocks are recomputed from lineage.
 
-    The cache is filled at once, because two branches of one plan would otherwise both compute it.
+    By default the cache is filled `at_once`, because two branches of one plan would otherwise both compute it.
     """
     rows.persist()
     try:
-        rows.write.format("noop").mode("overwrite").save()
+        if at_once:
+            rows.write.format("noop").mode("overwrite").save()
         yield rows
     finally:
         rows.unpersist()

@@ -23,6 +23,7 @@ from tapehouse.functions.parsing import (
     parse_number,
     parse_rating,
     parse_text,
+    read_field,
 )
 
 ARTICLES_PER_TICKER = 3
@@ -96,7 +97,7 @@ NEWS_FIELDS = {
 
 
 def _documents(payloads: DataFrame, schema: str, load_key: str = "payload_id") -> DataFrame:
-    """Parse the bodies. `unparsed` says why a body is no JSON document."""
+    """Parse the bodies. `unparsed` says why a body is no JSON document. A `copy` column is passed on."""
     unparsed = F.when(F.col("body").isNull(), "no body").when(~F.col("is_json"), "body is not valid JSON")
     return js.with_document(payloads, schema).select(
         "payload_id",
@@ -104,29 +105,42 @@ def _documents(payloads: DataFrame, schema: str, load_key: str = "payload_id") -
         F.col("fetched_at").cast("date").alias("fetch_date"),
         unparsed.alias("unparsed"),
         F.lit(None).cast("string").alias("fault"),
+        F.col("copy" if "copy" in payloads.columns else "payload_id").alias("copy"),
+        F.xxhash64("body").alias("body_hash"),
         "body",
         "document",
     )
 
 
-def _unnest(parents: DataFrame, children: Column, fault: Column, position: str, *names: str) -> DataFrame:
+def _unnest(parents: DataFrame, children: Column, fault: Column, position: str, name: str) -> DataFrame:
     """One row per child, with its position from 1. A parent without children keeps one row, with `fault` if null."""
     checked = parents.withColumn("fault", F.coalesce(F.when(children.isNull(), fault), "fault"))
-    rows = checked.select("*", F.posexplode_outer(children).alias(position, *names))
+    rows = checked.select("*", F.posexplode_outer(children).alias(position, name))
     return rows.withColumns({position: F.col(position) + 1, "is_entry": F.col(position).isNotNull()})
 
 
-def history_entries(payloads: DataFrame, entry_type: str) -> DataFrame:
-    """`{"historicalStockList": [{"symbol": ..., "historical": [day, ...]}, ...]}`"""
-    ticker_type = f"struct<symbol: {js.ANY_VALUE}, historical: array<{entry_type}>>"
+def history_ticker_type(entry_type: str) -> str:
+    return f"struct<symbol: {js.ANY_VALUE}, historical: array<{entry_type}>>"
+
+
+def history_tickers(payloads: DataFrame, ticker_type: str) -> DataFrame:
+    """`{"historicalStockList": [ticker, ...]}` as one row per `ticker`. Only a `body` without the list is kept."""
+    listed = F.col("document.historicalStockList")
     bodies = _documents(payloads, f"struct<historicalStockList: array<{ticker_type}>>")
+    bodies = bodies.withColumn("body", F.when(listed.isNull(), F.col("body")))
+    return _unnest(bodies, listed, F.lit("body"), "ticker_position", "ticker")
+
+
+def history_days(tickers: DataFrame) -> DataFrame:
+    """Each `ticker`, `{"symbol": ..., "historical": [day, ...]}`, as one row per day."""
     is_ticker = F.col("ticker_position").isNotNull()
-    tickers = (
-        _unnest(bodies, F.col("document.historicalStockList"), F.lit("body"), "ticker_position", "ticker")
-        .withColumn("symbol", parse_text(F.col("ticker.symbol")))
-        .withColumn("fault", F.when(is_ticker & F.col("symbol").isNull(), "symbol").otherwise(F.col("fault")))
-    )
-    return _unnest(tickers, F.col("ticker.historical"), F.when(is_ticker, "historical"), "day_position", "entry")
+    fault = F.when(is_ticker & F.col("symbol").isNull(), "symbol").otherwise(F.col("fault"))
+    named = tickers.withColumn("symbol", js.string_value(F.col("ticker.symbol"))).withColumn("fault", fault)
+    return _unnest(named, F.col("ticker.historical"), F.when(is_ticker, "historical"), "day_position", "entry")
+
+
+def history_entries(payloads: DataFrame, entry_type: str) -> DataFrame:
+    return history_days(history_tickers(payloads, history_ticker_type(entry_type)))
 
 
 def quote_entries(payloads: DataFrame, entry_type: str) -> DataFrame:
@@ -144,7 +158,8 @@ def overview_entries(payloads: DataFrame, entry_type: str) -> DataFrame:
 def news_tickers(payloads: DataFrame, entry_type: str) -> DataFrame:
     """`{ticker: {"feed": [article, ...]}, ...}` as one row per `symbol`, with its articles in `ticker.feed`."""
     bodies = _documents(payloads, f"map<string, struct<feed: array<{entry_type}>>>")
-    return _unnest(bodies, F.col("document"), F.lit("body"), "ticker_position", "symbol", "ticker")
+    members = _unnest(bodies, js.members("document"), F.lit("body"), "ticker_position", "member")
+    return members.withColumns({"symbol": F.col("member.key"), "ticker": F.col("member.value")})
 
 
 def news_entries(payloads: DataFrame, entry_type: str, limit: int | None = ARTICLES_PER_TICKER) -> DataFrame:
@@ -172,15 +187,14 @@ class Feed:
 
     def entry_type(self, *keys: str) -> str:
         """The declared schema of one entry, or of some of its keys, before the values are typed."""
-        kinds = {key: js.ANY_VALUE if self.fields[key] is parse_text else js.SPELLING for key in keys or self.fields}
-        return f"struct<{', '.join(f'`{key}`: {kind}' for key, kind in kinds.items())}>"
+        return f"struct<{', '.join(f'`{key}`: {js.ANY_VALUE}' for key in keys or self.fields)}>"
 
     def typed(self, entries: DataFrame, *also: str) -> DataFrame:
         """The entries' staging columns, and in `fault` the first part that is missing or unreadable."""
-        values = {key.lower(): read(F.col(f"entry.{key}")) for key, read in self.fields.items()}
+        values = {key.lower(): read_field(F.col(f"entry.{key}"), parse) for key, parse in self.fields.items()}
         bad_field = F.coalesce(*[F.when(F.isnull(name), name) for name in values])
         fault = F.coalesce("fault", F.when(F.col("is_entry"), bad_field)).alias("fault")
-        origin = ["payload_id", "load_id", "fetch_date", "unparsed", *self.positions]
+        origin = ["copy", "payload_id", "load_id", "fetch_date", "body_hash", "unparsed", *self.positions]
         return entries.withColumns(values).select(*origin, "is_entry", fault, *self.staging.columns, *also)
 
     def records(self, payloads: DataFrame) -> DataFrame:

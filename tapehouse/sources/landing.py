@@ -5,7 +5,7 @@ Each feed has a subfolder of JSON Lines files, which Spark can split among tasks
     {"payload_id": 7, "fetched_at": "2025-03-03T21:30:25.369596", "body": "<the answer, as text>"}
 
 The answer stays text, so a broken one cannot damage the lines around it. The payloads of one overview run are judged
-together, so they must land together, in one file or one delivery.
+together, so they must land together, in one file or one delivery. One that comes after its run was judged is refused.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.functions.numbers import is_positive
-from tapehouse.functions.parsing import parse_epoch_seconds, parse_number, parse_text, utc_date
+from tapehouse.functions.parsing import parse_epoch_seconds, parse_number, parse_text, read_field, utc_date
 from tapehouse.models.series import filled
 from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.operators.incremental import append_unseen
@@ -47,9 +47,9 @@ QUOTE_BOARD = TableSpec(
 def quote_ticks(payloads: DataFrame) -> DataFrame:
     """The symbol, epoch second and positive price of every quote that has them, whatever else is wrong with it."""
     ticks = QUOTES.entries(payloads, QUOTES.entry_type("symbol", "timestamp", "price")).select(
-        parse_text(F.col("entry.symbol")).alias("symbol"),
-        parse_epoch_seconds(F.col("entry.timestamp")).alias("second"),
-        parse_number(F.col("entry.price")).alias("price"),
+        read_field(F.col("entry.symbol"), parse_text).alias("symbol"),
+        read_field(F.col("entry.timestamp"), parse_epoch_seconds).alias("second"),
+        read_field(F.col("entry.price"), parse_number).alias("price"),
     )
     return filled(ticks, "symbol", "second").where(F.col("price") > 0).withColumn("date", utc_date(F.col("second")))
 

@@ -6,16 +6,20 @@ import json
 import math
 import random
 import re
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
-from tapehouse.ingest.verdicts import accepted_records, verdicts
+from tapehouse.ingest.audits import delivered_fields
+from tapehouse.ingest.loads import load_feeds, load_log
+from tapehouse.ingest.quarantine import quarantine_history_records
+from tapehouse.ingest.selection import articles_since
 from tapehouse.schemas import INTEGER, NUMBER, TEXT
 from tapehouse.sources.feeds import FEEDS, HISTORY, NEWS, OVERVIEWS, QUOTES, Feed
 from tests import samples
-from tests.support import frame, tuples
+from tests.support import frame, tuples, write_export
 
 SOUND_BODIES = {
     HISTORY.name: samples.api_history(AAA=[samples.api_day(2), samples.api_day(3)], BBB=[]),
@@ -26,7 +30,9 @@ SOUND_BODIES = {
 NUMBERS = (0, -1.9, 1.5e10, 1e-7, 1e300, 2**63 - 1, 2**63, -(2**63), 10**40, math.nan, math.inf)
 TEXTS = ("", " ", "-", "7", "-7.9", "1e3", "1e999", "7 ", "NaN", "null", "é\n\\\"\U0001f4c8", "2025-01-31", "[]")
 REPLACEMENTS = (*NUMBERS, *TEXTS, None, True, [], [None], [[]], [{}], [1], {}, {"feed": []}, {"misfit": 1})
-DAMAGE = ("", ",", "]", "}", "{}", "\n ", "\t", "'", "\\", "0", "//")
+DAMAGE = ("", ",", "]", "}", "{}", "\n ", "\t", "'", "\\", "0", "//", '],"x":[1', ',"x":1', '"', ":")
+FAULTS = (ArithmeticError, LookupError, TypeError, ValueError)
+JSON_TYPES = {str: "string", int: "number", Decimal: "number", bool: "boolean", list: "array", dict: "object"}
 
 
 def damaged(value: object, chance: random.Random) -> object:
@@ -43,6 +49,9 @@ def damaged(value: object, chance: random.Random) -> object:
 
 def damaged_text(value: object, chance: random.Random) -> str:
     text = json.dumps(damaged(value, chance), indent=chance.choice([None, 1]), ensure_ascii=chance.random() < 0.5)
+    if (keys := list(re.finditer(r'"\w+":', text))) and chance.random() < 0.4:
+        place, repeated = chance.choice(keys).start(), chance.choice(keys)[0]
+        text = f"{text[:place]}{repeated}{json.dumps(chance.choice(REPLACEMENTS))},{text[place:]}"
     place = chance.choice([0, len(text), chance.randrange(len(text))])
     return text[:place] + chance.choice(DAMAGE) + text[place:] if chance.random() < 0.15 else text
 
@@ -96,21 +105,85 @@ def expected_load(feed: Feed, body: str) -> tuple[str, list[tuple]]:
         for symbol, entry in entries_of(feed, document):
             row = {key.lower(): read_field(feed, key.lower(), entry[key]) for key in feed.fields}
             rows.append({"symbol": symbol, "date": samples.FETCHED_AT.date(), **row})
-    except (ArithmeticError, LookupError, TypeError, ValueError):
+    except FAULTS:
         return "rejected", []
     return "accepted", [tuple(row[name] for name in feed.staging.columns) for row in rows]
 
 
-@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
-def test_loads_agree_with_a_plain_reading(spark, feed):
+def damaged_payloads(feed: Feed) -> list[dict]:
     chance = random.Random(11)
-    bodies = [damaged_text(SOUND_BODIES[feed.name], chance) for _ in range(3_000)]
-    payloads = [samples.payload(number, body, run_id=number) for number, body in enumerate(bodies)]
-    records = feed.records(frame(spark, feed.payloads, payloads).repartition(4))
+    return [samples.payload(n, damaged_text(SOUND_BODIES[feed.name], chance), run_id=n) for n in range(3_000)]
+
+
+def attempt(read, *arguments) -> object:
+    try:
+        return read(*arguments)
+    except FAULTS:
+        return None
+
+
+def document_of(payload: dict) -> object:
+    return attempt(lambda: json.loads(payload["body"], parse_float=Decimal, parse_constant=int))
+
+
+def part(value: object, key: str, kind: type) -> object:
+    return attempt(lambda: shaped(shaped(value, dict)[key], kind))
+
+
+def feeds_of(document: object) -> list[tuple[str, list]]:
+    tickers = attempt(shaped, document, dict) or {}
+    return [(symbol, part(ticker, "feed", list) or []) for symbol, ticker in tickers.items()]
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_loads_agree_with_a_plain_reading(spark, landing, warehouse, feed):
+    payloads = damaged_payloads(feed)
+    landing.deliver(feed, frame(spark, feed.payloads, payloads).repartition(4))
+    load_feeds(landing, warehouse, feed)
 
-    found = [(status, []) for _, status in tuples(verdicts(feed, records), "payload_id", "status")]
-    for number, *row in tuples(accepted_records(feed, records), "payload_id", *feed.staging.columns):
+    found = [(status, []) for _, status in tuples(warehouse.read(load_log(feed)), "payload_id", "status")]
+    for number, *row in tuples(warehouse.table(feed.staging).read(lineage=True), "payload_id", *feed.staging.columns):
         found[number][1].append(tuple(row))
-    for body, outcome in zip(bodies, found, strict=True):
-        status, rows = expected_load(feed, body)
-        assert outcome == (status, sorted(rows)), body
+    for payload, outcome in zip(payloads, found, strict=True):
+        status, rows = expected_load(feed, payload["body"])
+        assert outcome == (status, sorted(rows)), payload["body"]
+
+
+def test_the_lenient_load_agrees_with_a_plain_reading(spark, tmp_path):
+    payloads, expected = damaged_payloads(HISTORY), []
+    for number, document in enumerate(map(document_of, payloads)):
+        tickers = part(document, "historicalStockList", list)
+        expected += [(number, None, None, None, None, "body")] * (tickers is None)
+        for place, ticker in enumerate(tickers or [], start=1):
+            symbol, days = part(ticker, "symbol", str), part(ticker, "historical", list)
+            expected += [(number, place, None, symbol, None, "historical")] * (days is None)
+            for position, entry in enumerate(days or [], start=1):
+                row = {"symbol": symbol}
+                for key in HISTORY.fields:
+                    row[key.lower()] = attempt(read_field, HISTORY, key.lower(), part(entry, key, object))
+                fault = next((name for name, value in row.items() if value is None), None)
+                expected.append((number, place, position, symbol, row["date"], fault))
+    found = quarantine_history_records(spark, write_export(tmp_path, history_payloads=payloads))
+    assert Counter(tuples(found)) == Counter(expected)
+
+
+def test_the_news_selection_agrees_with_a_plain_reading(spark):
+    payloads, expected = damaged_payloads(NEWS), []
+    for number, document in enumerate(map(document_of, payloads)):
+        for symbol, articles in feeds_of(document):
+            expected += [
+                (number, symbol, place, part(article, "url", str))
+                for place, article in enumerate(articles, start=1)
+                if attempt(read_field, NEWS, "time_published", part(article, "time_published", str))
+            ][:3]
+    found = articles_since(frame(spark, NEWS.payloads, payloads).repartition(4), datetime(2024, 1, 1))
+    assert Counter(tuples(found, "payload_id", "symbol", "feed_position", "url")) == Counter(expected)
+
+
+def test_the_drift_report_agrees_with_a_plain_reading(spark):
+    payloads = damaged_payloads(NEWS)
+    articles = [article for payload in payloads for _, feed in feeds_of(document_of(payload)) for article in feed]
+    fields = (field for article in articles if isinstance(article, dict) for field in article.items())
+    expected = Counter((key, JSON_TYPES.get(type(value), "null")) for key, value in fields)
+    found = delivered_fields(NEWS, frame(spark, NEWS.payloads, payloads).repartition(4))
+    assert tuples(found, "field", "json_type", "records") == sorted((*kind, count) for kind, count in expected.items())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapehouse.functions import parsing
-from tapehouse.functions.json_values import json_type, with_document
+from tapehouse.functions.json_values import ANY_VALUE, json_text, json_type, spelling, string_value, with_document
 from tapehouse.functions.keys import NULL_TERM, surrogate_key
 from tapehouse.functions.ratings import rating_sum
 from tapehouse.functions.sentiment import LABELS, sentiment_score
@@ -17,7 +17,13 @@ from tests.support import literal_frame
 
 READINGS = {
     parsing.parse_number: {"12": 12.0, "-1.5e2": -150.0, ".5": 0.5, "+3.": 3.0},
-    parsing.parse_integer: {"1.9": 1, "-1.9": -1, "2e3": 2000, "9223372036854775807": 2**63 - 1},
+    parsing.parse_integer: {
+        **{"1.9": 1, "-1.9": -1, "2e3": 2000, "+.5": 0, "-0.0012e4": -12, "1e-999": 0, "0e999": 0, "1999e-3": 1},
+        **dict.fromkeys(["9223372036854775807", "9223372036854775807.0", "9.2233720368547758079E18"], 2**63 - 1),
+        "1.9999999999999999999": 1,
+        "9007199254740993.5": 9007199254740993,
+        "-9223372036854775808.9": -(2**63),
+    },
     parsing.parse_rating: {"-": -1, "4": 4},
     parsing.parse_date: {"2024-02-29": date(2024, 2, 29)},
     parsing.parse_compact_moment: {"20240310T023000": datetime(2024, 3, 10, 2, 30)},
@@ -48,21 +54,27 @@ def test_reader_is_strict_in_any_session(spark, configure, read, ansi):
     assert dict(zip(expected, found)) == expected
 
 
-def test_only_json_strings_are_text(spark):
-    expected = {'"a\\u00e9\\"\\n"': 'aé"\n', '""': "", '"12"': "12", "12": None, "null": None, '["a"]': None}
-    found = applied(spark, parsing.parse_text(F.parse_json("text")), "text string", [(text,) for text in expected])
-    assert dict(zip(expected, found)) == expected
-
-
-def test_json_types_have_their_json_names(spark):
-    expected = {'"1"': "string", "1": "number", "1e300": "number", "true": "boolean", "null": "null", "[]": "array"}
-    found = applied(spark, json_type(F.parse_json("text")), "text string", [(text,) for text in expected])
-    assert dict(zip(expected, found)) == expected
+def test_a_value_keeps_its_type_its_spelling_and_its_json(spark):
+    expected = [
+        ('"aé\\"\\n"', "string", 'aé"\n', 'aé"\n'),
+        ('""', "string", "", ""),
+        ('"12\'"', "string", "12'", "12'"),
+        ('"[]"', "string", "[]", "[]"),
+        ("9007199254740993.50", "number", None, "9007199254740993.50"),
+        ("true", "boolean", None, None),
+        ("null", "null", None, None),
+        ('["\'a",-1e999,null]', "array", None, None),
+        ('{"1\'":"2\'","\'":{"\\":":3}}', "object", None, None),
+    ]
+    values = with_document(literal_frame(spark, "body string", [row[:1] for row in expected]), ANY_VALUE)
+    readings = [read(F.col("document")) for read in (json_text, json_type, string_value, spelling)]
+    assert values.select(*readings).collect() == expected
 
 
 def test_a_body_must_be_exactly_one_standard_json_value(spark):
     valid = ['{"a": [1]}', '\n{"a":\n[]}\n', "null", '{"a": 3}', "[1]"]
     invalid = ["", "{} {}", "{}, {}", '{"a": [1]} x', "{'a': []}", '{"a": [NaN]}', '{"a": [1', None]
+    invalid += ['{}],"x":[1', '{},"x":1', "{}}}", '{}},"frame":{"x":1', "{1: 2}", '["\\1]', "[01]", "[1.]", "[-]"]
     bodies = literal_frame(spark, "body string", [(body,) for body in valid + invalid])
     assert [row.body for row in with_document(bodies, "struct<a: array<string>>").where("is_json").collect()] == valid
 
@@ -70,7 +82,7 @@ def test_a_body_must_be_exactly_one_standard_json_value(spark):
 def test_a_part_of_the_wrong_shape_spoils_nothing_else(spark):
     bodies = literal_frame(spark, "body string", [('[{"a": {"a": [0]}}, [{"a": [0]}], {"A": [0]}, {"a": [4]}]',)])
     document = with_document(bodies, "array<struct<a: array<string>>>").select("document.a").first()[0]
-    assert document == [None, None, None, ["4"]]
+    assert document == [None, None, None, ["4'"]]
 
 
 def test_surrogate_key_is_the_md5_of_the_joined_terms(spark):

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from tapehouse.catalog import QUERIES
 from tapehouse.errors import MissingInput
-from tapehouse.ingest.verdicts import accepted_records
+from tapehouse.ingest.verdicts import without_copies
 from tapehouse.operators import joins
 from tapehouse.operators.asof import asof_join
 from tapehouse.operators.ranking import with_place
 from tapehouse.session import scratch_folder, shared_folder
-from tapehouse.sources.feeds import OVERVIEWS
 from tests.samples import day
 from tests.support import assert_same_rows, plan_of, tuples
 
@@ -64,11 +63,12 @@ def test_top_lists_are_cut_before_the_shuffle(plan, name):
     [
         lambda rows: joins.lookup_join(rows, rows.groupBy("load_id").count(), ["load_id"]),
         lambda rows: asof_join(rows, rows.groupBy("load_id", "date").count(), "load_id", "date"),
-        lambda rows: accepted_records(OVERVIEWS, rows),
+        lambda rows: without_copies(rows, rows.where("fault IS NOT NULL")),
     ],
-    ids=["lookup_join", "asof_join", "accepted_records"],
+    ids=["lookup_join", "asof_join", "without_copies"],
 )
-def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, join):
+def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, monkeypatch, join):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -83,11 +83,10 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, join
         {
             "load_id": F.when(number % 3 == 0, 0).otherwise(number % 1_000),
             "date": F.date_add(F.lit(day(1)), (number % 2).cast("int")),
-            "is_entry": F.lit(True),
             "fault": F.when(number == 1, "close"),
         }
     )
-    joined = join(rows)
+    joined = join(rows.withColumn("copy", F.col("load_id")))
     joined.toArrow()
     assert "skew=true" in plan_of(joined)
 
