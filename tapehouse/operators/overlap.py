@@ -17,6 +17,9 @@ from tapehouse.session import materialize
 # A group that has to be expanded is cut into lanes of about this many members, which go to different tasks.
 MEMBERS_PER_LANE = 1_000
 
+# Neighbours are counted pair by pair in groups up to this size. It changes the plan only, never a count.
+NARROW_GROUP = 100
+
 
 def memberships(rows: DataFrame, node: str, group: str) -> DataFrame:
     """The distinct non-null pairs of `node` and `group` with the group's `size`, stored for repeated reading."""
@@ -55,23 +58,42 @@ def shared_pairs(members: DataFrame, at_least: int) -> DataFrame:
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """How many other nodes each node shares a group with. Nodes that share none are left out.
 
-    That is the size of the node's widest group, plus the members of its other groups that lie outside it.
+    Nodes that are in the same wide groups are of one kind and reach the same nodes through them, so those are counted
+    once per kind. Only narrow groups are expanded into pairs, and a pair counts unless it shares a wide group too.
     """
-    shared = members.where(F.col("size") > 1)
-    widest = _widest(shared, 1).select("node", F.col("group").alias("widest"), (F.col("size") - 1).alias("inside"))
-    others = lookup_join(shared, widest, ["node"], "inner").where(F.col("group") != F.col("widest"))
-    in_widest = shared.select(F.col("group").alias("widest"), F.col("node").alias("outsider"))
-    outsiders = _with_members(others.select("widest", "group", "size").distinct(), shared, "outsider").join(
-        in_widest, ["widest", "outsider"], "left_anti"
-    )
-    outside = (
-        others.select("node", "widest", "group")
-        .join(outsiders, ["widest", "group"])
-        .groupBy("node")
-        .agg(F.count_distinct("outsider").alias("outside"))
-    )
-    total = F.col("inside") + F.coalesce("outside", F.lit(0))
-    return widest.join(outside, "node", "left").select("node", total.alias("neighbours"))
+    wide = members.where(F.col("size") > NARROW_GROUP)
+    # The number of groups comes first, so that the lesser of two kinds is the one with fewer groups.
+    signature = F.struct(F.count("*").alias("groups"), *[F.bit_xor(F.xxhash64(F.lit(n), "group")) for n in range(2)])
+    kinds = materialize(wide.groupBy("node").agg(signature.alias("kind")))
+    kind_groups = materialize(lookup_join(wide, kinds, ["node"], "inner").select("kind", "group").distinct())
+    through_wide = lookup_join(kinds, _reach(kind_groups, kinds.groupBy("kind").count()), ["kind"], "inner")
+
+    narrow = lookup_join(members.where(F.col("size").between(2, NARROW_GROUP)), kinds, ["node"])
+    others = narrow.select("group", F.col("node").alias("other"), F.col("kind").alias("other_kind"))
+    pairs = narrow.join(others, "group").where(F.col("node") != F.col("other"))
+    both_kinds = F.col("kind").isNotNull() & F.col("other_kind").isNotNull()
+    ordered = [F.when(both_kinds, pick("kind", "other_kind")) for pick in (F.least, F.greatest)]
+    pairs = pairs.select("node", "other", *ordered).toDF("node", "other", "kind", "other_kind").distinct()
+    probes = lookup_join(pairs.select("kind", "other_kind").dropna().distinct(), kind_groups, ["kind"], "inner")
+    linked = lookup_join(probes, kind_groups.toDF("other_kind", "group"), ["other_kind", "group"], "left_semi")
+    through_narrow = lookup_join(pairs, linked.drop("group").distinct(), ["kind", "other_kind"], "left_anti")
+
+    counted = through_wide.select("node", F.col("reach") - 1).union(through_narrow.select("node", F.lit(1)))
+    return counted.toDF("node", "found").groupBy("node").agg(F.sum("found").alias("neighbours"))
+
+
+def _reach(kind_groups: DataFrame, weights: DataFrame) -> DataFrame:
+    """How many nodes each kind's groups hold together: all of its widest group, and what the others add to that."""
+    weighted = lookup_join(kind_groups, weights, ["kind"], "inner").withColumn("node", F.struct("kind", "count"))
+    members = memberships(weighted, "node", "group")
+    widest = _widest(members, 1).select("node", F.col("group").alias("widest"))
+    totals = members.groupBy(F.col("group").alias("widest")).agg(F.sum("node.count").alias("count"))
+    others = lookup_join(members, widest, ["node"], "inner").where(F.col("group") != F.col("widest"))
+    in_widest = members.select(F.col("group").alias("widest"), F.col("node").alias("outsider"))
+    outsiders = lookup_join(_with_members(others, members, "outsider"), in_widest, ["widest", "outsider"], "left_anti")
+    inside = lookup_join(widest, totals, ["widest"], "inner").select("node.kind", "count")
+    outside = outsiders.select("node", "outsider").distinct().select("node.kind", "outsider.count")
+    return inside.union(outside).groupBy("kind").agg(F.sum("count").alias("reach"))
 
 
 def double_links(members: DataFrame) -> DataFrame:
