@@ -16,7 +16,7 @@ from tapehouse.functions.dates import date_literal
 from tapehouse.functions.numbers import is_positive
 from tapehouse.models.series import daily_returns, last_known, read_prices
 from tapehouse.operators.dedupe import categories
-from tapehouse.operators.neighbours import nearest_neighbours
+from tapehouse.operators.neighbours import DEPTH, nearest_neighbours
 from tapehouse.schemas import COMPANY_INFO_DATA
 from tapehouse.session import cached, materialize
 from tapehouse.sources.tables import read_table
@@ -25,9 +25,6 @@ from tapehouse.sources.tables import read_table
 UNEXPLAINED_LIMIT = 0.38
 MAX_STARTS = 10
 
-# The covariance matrix has a row and a column per sector, and is decomposed on one machine.
-MAX_SECTORS = 2_000
-
 _FACTORS = "component int, sector string, loading double, explained_share double"
 
 
@@ -78,7 +75,7 @@ def sector_factors(prices: DataFrame, overviews: DataFrame, count: int = 3) -> D
     """
     sector_of = last_known(overviews, "sector").withColumn("sector", F.upper("sector"))
     with cached(group_returns(prices, sector_of, "sector")) as daily:
-        sectors = categories(daily, "sector", MAX_SECTORS)
+        sectors = categories(daily, "sector")
         days = _as_vectors(daily, "date", "sector", sectors, "mean_return", missing=F.lit(0.0))
         if days.count() < 2:
             return prices.sparkSession.createDataFrame([], _FACTORS)
@@ -123,9 +120,9 @@ def _as_vectors(rows: DataFrame, key: str, axis: str, places: list, value: str,
     return rows.groupBy(key).agg(F.map_values(merged).alias("vector"))
 
 
-def similar_stocks(prices: DataFrame, count: int = 5, tolerance: float = 0.02) -> DataFrame:
-    """Each ticker's `count` peers by correlation. On average they are within about `tolerance` of the best ones."""
-    peers = nearest_neighbours(return_shapes(prices).toDF("id", "vector"), count, tolerance)
+def similar_stocks(prices: DataFrame, count: int = 5, depth: int = DEPTH) -> DataFrame:
+    """Each ticker's `count` peers by correlation. A greater search `depth` brings them closer to the best ones."""
+    peers = nearest_neighbours(return_shapes(prices).toDF("id", "vector"), count, depth)
     return peers.toDF("symbol", "place", "peer", "correlation")
 
 

@@ -14,6 +14,7 @@ from tapehouse.functions.sentiment import LABELS
 from tapehouse.learning.saved_models import load_model, save_model
 from tapehouse.models.series import filled, latest_snapshots
 from tapehouse.operators.dedupe import categories, greatest_per_key
+from tapehouse.operators.joins import broadcast_if_small, lookup_join
 from tapehouse.schemas import COMPANY_INFO_DATA, NEWS_DATA
 from tapehouse.session import materialize
 from tapehouse.sinks.warehouse import Warehouse
@@ -23,7 +24,6 @@ SENTIMENT_MODEL = "news_sentiment"
 
 # Words are hashed into buckets, so no vocabulary is gathered and the model's size is bounded: labels times buckets.
 WORD_BUCKETS = 2**15
-MAX_LABELS = 1_000
 
 # Every bucket starts with this count. The usual 1 would outweigh the words of a small training set.
 SMOOTHING = 0.1
@@ -38,11 +38,11 @@ def words(*names: str) -> Column:
 
 
 def fit_classifier(examples: DataFrame) -> PipelineModel | None:
-    """Learn `label` from `words`. Without examples there is no model.
+    """Learn one of a few fixed labels from `words`. Without examples there is no model.
 
     The complement form of naive Bayes holds up when some labels have few examples (Rennie and others, 2003).
     """
-    labels = categories(examples, "label", MAX_LABELS)
+    labels = categories(examples, "label")
     if not labels:
         return None
     stages = [
@@ -61,6 +61,30 @@ def classify(rows: DataFrame, model: PipelineModel | None, name: str, default: s
     return model.transform(rows).select(*rows.columns, F.col("predicted").alias(name)).drop("words")
 
 
+def classify_by_counts(rows: DataFrame, key: str, examples: DataFrame) -> DataFrame:
+    """The likeliest `label` for each key's `words`, where labels are free text and there may be any number of them.
+
+    This is complement naive Bayes too, but its model stays a table of the counts that are not zero. Of the labels that
+    share no word with a text, only the one with the fewest training words can win, so no other is tried.
+    """
+    counts = materialize(examples.select("label", F.explode("words").alias("word")).groupBy("label", "word").count())
+    total, vocabulary = counts.agg(F.sum("count"), F.count_distinct("word")).first()
+    elsewhere = F.log((total or 0) - F.sum("count") + SMOOTHING * vocabulary)
+    labels = materialize(counts.groupBy("label").agg(elsewhere.alias("per_word")))
+    everywhere = counts.groupBy("word").agg((F.sum("count") + SMOOTHING).alias("everywhere"))
+    weight = -F.log1p(-F.col("count") / F.col("everywhere"))
+    weights = materialize(lookup_join(counts, everywhere, ["word"]).select("word", "label", weight.alias("weight")))
+
+    sized = rows.select(key, "words", F.size("words").alias("length"))
+    shared = lookup_join(sized.withColumn("word", F.explode("words")), broadcast_if_small(weights), ["word"], "inner")
+    smallest = labels.agg(F.max(F.struct("per_word", "label"))["label"]).first()[0]
+    fallback = sized.select(key, "length", F.lit(smallest).cast("string"), F.lit(0.0))
+    evidence = shared.select(key, "length", "label", "weight").union(fallback).groupBy(key, "length", "label")
+    candidates = lookup_join(evidence.agg(F.sum("weight").alias("weight")), labels, ["label"], "inner")
+    scores = candidates.withColumn("score", F.col("weight") + F.col("length") * F.col("per_word"))
+    return scores.groupBy(key).agg(F.max(F.struct("score", "label"))["label"].alias("label"))
+
+
 def label_articles(warehouse: Warehouse, articles: DataFrame) -> DataFrame:
     """Add `predicted_label` to rows that have a `title` and a `summary`, with the saved model and no training."""
     model = load_model(warehouse, SENTIMENT_MODEL)
@@ -93,8 +117,9 @@ def suggest_sectors(overviews: DataFrame) -> DataFrame:
     is_wanted = is_held_out | F.col("sector").isNull()
     latest = latest_snapshots(overviews, "description", "sector")
     companies = materialize(latest.select("symbol", "sector", words("description").alias("words")))
-    model = fit_classifier(companies.where(~is_wanted).withColumnRenamed("sector", "label"))
-    return classify(companies.where(is_wanted), model, "predicted_sector")
+    wanted, examples = companies.where(is_wanted), companies.where(~is_wanted).withColumnRenamed("sector", "label")
+    predicted = classify_by_counts(wanted, "symbol", examples).withColumnRenamed("label", "predicted_sector")
+    return wanted.drop("words").join(predicted, "symbol", "left")
 
 
 def news_sentiment_classifier(

@@ -21,11 +21,9 @@ from tapehouse.session import materialize
 HORIZON = 20
 PREDICTORS = ("week_volatility", "past_volatility", "lifetime_volatility")
 
-# With fewer examples than this the past volatility is a better forecast than a fitted line.
-MIN_EXAMPLES = 100
-
 # Added before taking logarithms, because a price that stands still has no volatility.
 _FLOOR = 1e-4
+_LARGEST_LOG = 700.0
 
 
 def volatility_examples(prices: DataFrame) -> DataFrame:
@@ -52,15 +50,20 @@ def volatility_examples(prices: DataFrame) -> DataFrame:
 
 
 def fit_forecast(examples: DataFrame) -> Column:
-    """The fitted forecast, as an expression over the predictors."""
+    """The fitted forecast, as an expression over the predictors.
+
+    The line corrects the past volatility, and is held back less the more examples there are. With none it is flat.
+    """
     usable = examples.where(is_finite("lifetime_volatility") & is_finite("actual_volatility"))
-    if usable.limit(MIN_EXAMPLES).count() < MIN_EXAMPLES:
+    if not (count := usable.count()):
         return F.col("past_volatility")
-    logs = usable.select(*[_log(name).alias(name) for name in PREDICTORS], _log("actual_volatility").alias("label"))
+    correction = _log("actual_volatility") - _log("past_volatility")
+    logs = usable.select(*[_log(name).alias(name) for name in PREDICTORS], correction.alias("label"))
     assembled = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features").transform(logs)
-    line = LinearRegression(solver="normal", regParam=1e-6).fit(assembled)
+    line = LinearRegression(regParam=1 / count, standardization=False).fit(assembled)
     terms = [float(weight) * _log(name) for weight, name in zip(line.coefficients.toArray(), PREDICTORS)]
-    return F.greatest(F.exp(sum(terms, F.lit(line.intercept))) - _FLOOR, F.lit(0.0))
+    forecast = sum(terms, _log("past_volatility") + line.intercept)
+    return F.greatest(F.exp(F.least(forecast, F.lit(_LARGEST_LOG))) - _FLOOR, F.lit(0.0))
 
 
 def backtest_forecast(prices: DataFrame, cutoff: date) -> DataFrame:

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.errors import InvalidInput
-
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One whole row per key: the greatest by the columns `by`, then by all others from left to right.
@@ -40,9 +38,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def categories(rows: DataFrame, name: str, at_most: int) -> list:
-    """The sorted distinct values of a column without nulls. If there are more than a model can hold, this fails."""
-    values = sorted(row[0] for row in rows.select(name).distinct().take(at_most + 1))
-    if len(values) > at_most:
-        raise InvalidInput(f"The column {name} has more than {at_most} different values, too many for categories")
-    return values
+def categories(rows: DataFrame, name: str) -> list:
+    """The sorted distinct values of a column without nulls, for a model that has a part for each."""
+    return sorted(row[0] for row in rows.select(name).distinct().collect())

@@ -1,14 +1,12 @@
-"""Approximate nearest neighbours among unit vectors, by an inverted file that tunes its own search depth.
+"""Approximate nearest neighbours among unit vectors, by an inverted file.
 
-K-means cuts the vectors into about sqrt(n) cells, and each vector is compared with all members of its few nearest
-cells. How few is measured, not guessed: a small sample is searched exhaustively, and the least depth that comes
-close enough to that exact answer is used for everyone.
+K-means cuts all vectors into about sqrt(n) cells, and each vector is compared with all members of its nearest cells.
+The work thus grows as n^1.5, by the same steps at every size.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,68 +16,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators.dedupe import first_per_key
+from tapehouse.operators.joins import broadcast_if_small
 from tapehouse.session import materialize
 
-# The cell centres travel with every task, so their number is bounded. A crowded cell is cut into tiles instead.
-MAX_CELLS = 4_096
-TILE_SIZE = 2_048
+DEPTH = 16
 
-# Smaller cells would cost more to shuffle than to multiply.
-MIN_CELL_SIZE = 512
+# A crowded cell is cut into tiles with about this many vectors on each side.
+TILE_SIZE = 2_048
 
-TRAINING_VECTORS_PER_CELL = 128
-TUNING_SAMPLE = 512
+_VECTORS_AT_ONCE = 256
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, tolerance: float) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, count: int, depth: int = DEPTH) -> DataFrame:
     """For each `id` with a unit `vector`: `count` others as `peer`, with their true `similarity` and their `place`.
 
-    On the tuning sample, the peers' mean similarity is at most `tolerance` below that of the best possible ones.
+    Each vector searches its `depth` nearest cells, and at least one more than `count`, so it always finds enough peers.
     """
     vectors = materialize(vectors.select("id", "vector", F.xxhash64("vector").alias("fingerprint")))
     # Ties go by id, so of many equal vectors only the first few can ever be chosen.
     candidates = materialize(first_per_key(vectors, ["fingerprint"], ["id"], count + 1))
-    centres = _cell_centres(candidates, count + 1)
+    centres = _cell_centres(candidates)
     members = _visits(candidates, centres, 1)
-    depth = _tuned_depth(vectors, members, centres, count, tolerance) if len(centres) > 1 else 1
-    found = _search(_visits(vectors, centres, depth), members, count)
-    return _best(found, ["id"], count).select("id", "place", "peer", "similarity")
+    occupied = {cell: centres[cell] for (cell,) in members.select("cell").distinct().orderBy("cell").collect()}
+    found = _search(_visits(vectors, occupied, max(depth, count + 1)), members, count)
+    best = first_per_key(found, ["id"], [F.desc("similarity"), "peer"], count)
+    return best.select("id", "place", "peer", "similarity")
 
 
-def _cell_centres(candidates: DataFrame, min_members: int) -> np.ndarray:
-    """The centres of cells that each hold at least `min_members`; none if one cell is enough for all."""
-    total = candidates.count()
-    cells = min(math.isqrt(total), total // MIN_CELL_SIZE, MAX_CELLS)
-    if cells < 2:
-        return np.empty(0)
-    training = candidates.sample(min(1.0, cells * TRAINING_VECTORS_PER_CELL / total), seed=1)
-    clustering = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=1)
-    centres = np.array(clustering.fit(training.select(array_to_vector("vector").alias("features"))).clusterCenters())
-    sizes = _cell_sizes(_visits(training, centres, 1))
-    return centres[sorted(cell for cell, size in sizes.items() if size >= min_members)]
+def _cell_centres(candidates: DataFrame) -> dict[int, np.ndarray]:
+    """The direction of each cell. A single direction leaves nothing to cluster."""
+    total, distinct = candidates.agg(F.count("*"), F.count_distinct("fingerprint")).first()
+    if distinct < 2:
+        return {0: np.array(row.vector) for row in candidates.take(1)}
+    clustering = KMeans(k=math.isqrt(total) + 1, initMode="random", maxIter=5, seed=1)
+    centres = clustering.fit(candidates.select(array_to_vector("vector").alias("features"))).clusterCenters()
+    return {cell: centre / (np.linalg.norm(centre) or 1) for cell, centre in enumerate(centres)}
 
 
-def _visits(vectors: DataFrame, centres: np.ndarray, depth: int) -> DataFrame:
-    """Each vector once for each of its `depth` nearest cells; `visit` counts them from 0."""
+def _visits(vectors: DataFrame, centres: dict[int, np.ndarray], depth: int) -> DataFrame:
+    """Each vector once for each of its `depth` nearest cells."""
+    cells, directions = np.array(list(centres), np.int32), np.array(list(centres.values()))
 
     @F.pandas_udf("array<int>")
     def nearest_cells(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(np.argsort(-np.stack(batch) @ centres.T, axis=1)[:, :depth]))
+        parts = np.array_split(np.stack(batch), math.ceil(len(batch) / _VECTORS_AT_ONCE))
+        return pd.Series([row for part in parts for row in cells[np.argsort(-part @ directions.T, axis=1)[:, :depth]]])
 
-    if len(centres) < 2:
-        return vectors.select("id", "vector", F.lit(0).alias("visit"), F.lit(0).alias("cell"))
     assigned = materialize(vectors.select("id", "vector", nearest_cells("vector").alias("cells")))
-    return assigned.select("id", "vector", F.posexplode("cells").alias("visit", "cell"))
-
-
-def _tuned_depth(vectors: DataFrame, members: DataFrame, centres: np.ndarray, count: int, tolerance: float) -> int:
-    """The least number of cells to visit that keeps a sample within `tolerance` of its exact neighbours."""
-    depths = sorted({min(2**power, len(centres)) for power in range(len(centres).bit_length() + 1)})
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(TUNING_SAMPLE)
-    found = _search(_visits(sample, centres, len(centres)), members, count)
-    within_depth = found.withColumn("depth", F.explode(F.lit(depths))).where(F.col("visit") < F.col("depth"))
-    quality = dict(_best(within_depth, ["depth", "id"], count).groupBy("depth").avg("similarity").collect())
-    return next(depth for depth in depths if quality[depth] >= quality[depths[-1]] - tolerance)
+    return assigned.select("id", "vector", F.explode("cells").alias("cell"))
 
 
 def _search(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
@@ -93,39 +77,26 @@ def _search(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
         kept = min(count + 1, len(peers))
         chosen = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept].ravel()
         chooser = np.repeat(np.arange(len(visitors)), kept)
-        found = visitors[["id", "visit"]].iloc[chooser]
+        found = visitors[["id"]].iloc[chooser]
         found = found.assign(peer=peers["peer"].to_numpy()[chosen], similarity=similarity[chooser, chosen].clip(-1, 1))
         return found[found["id"] != found["peer"]]
 
-    def one_of(strips: Column) -> Column:
+    def one_of(strips: str) -> Column:
         return F.pmod(F.hash("id"), strips)
 
-    def each_of(strips: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), strips - 1))
+    def each_of(strips: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(strips) - 1))
 
-    rows, columns, tile = _strips(visits), _strips(members), ["cell", "row", "column"]
-    left = visits.select("cell", one_of(rows), each_of(columns), "id", "vector", "visit")
-    right = members.select("cell", each_of(rows), one_of(columns), "id", "vector")
+    strips = F.ceil(F.count("*") / TILE_SIZE).cast("int")
+    rows = visits.groupBy("cell").agg(strips.alias("rows"))
+    columns = members.groupBy("cell").agg(strips.alias("columns"))
+    grids, tile = broadcast_if_small(materialize(rows.join(columns, "cell"))), ["cell", "row", "column"]
+    left = visits.join(grids, "cell").select("cell", one_of("rows"), each_of("columns"), "id", "vector")
+    right = members.join(grids, "cell").select("cell", each_of("rows"), one_of("columns"), "id", "vector")
     id_type = visits.schema["id"].dataType.simpleString()
     return (
-        left.toDF(*tile, "id", "vector", "visit")
+        left.toDF(*tile, "id", "vector")
         .groupBy(*tile)
         .cogroup(right.toDF(*tile, "peer", "peer_vector").groupBy(*tile))
-        .applyInPandas(best_in_tile, f"id {id_type}, visit int, peer {id_type}, similarity double")
+        .applyInPandas(best_in_tile, f"id {id_type}, peer {id_type}, similarity double")
     )
-
-
-def _best(found: DataFrame, keys: list[str], count: int) -> DataFrame:
-    return first_per_key(found, keys, [F.desc("similarity"), "peer"], count)
-
-
-def _cell_sizes(visits: DataFrame) -> dict[int, int]:
-    return dict(visits.groupBy("cell").count().collect())
-
-
-def _strips(visits: DataFrame) -> Column:
-    """Into how many strips of about `TILE_SIZE` rows each row's cell must be cut."""
-    crowded = [(cell, math.ceil(size / TILE_SIZE)) for cell, size in _cell_sizes(visits).items() if size > TILE_SIZE]
-    if not crowded:
-        return F.lit(1)
-    return F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*crowded))), "cell"), F.lit(1))

@@ -10,7 +10,6 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tapehouse.errors import InvalidInput
 from tapehouse.operators import graphs, neighbours, overlap
 from tapehouse.operators.asof import asof_join, carry_forward
 from tapehouse.operators.dedupe import categories
@@ -54,10 +53,8 @@ def roots(edges) -> list[tuple]:
     return sorted((node, min(nodes)) for node, nodes in component.items() if node != min(nodes))
 
 
-def test_too_many_categories_are_refused_instead_of_cut(spark):
-    assert categories(spark.range(3), "id", at_most=3) == [0, 1, 2]
-    with pytest.raises(InvalidInput, match="more than 3"):
-        categories(spark.range(4), "id", at_most=3)
+def test_there_may_be_any_number_of_categories(spark):
+    assert categories(spark.range(10_000).selectExpr("id % 5000 AS id"), "id") == list(range(5_000))
 
 
 def test_asof_join_finds_the_latest_state_for_every_row(spark, chance):
@@ -118,7 +115,9 @@ def test_shared_pairs_are_complete(groups, members, at_least):
     assert tuples(overlap.shared_pairs(members, at_least)) == expected
 
 
-def test_each_neighbour_counts_once(groups, members):
+@pytest.mark.parametrize("narrow", [1, 3, 100])
+def test_each_neighbour_counts_once(groups, members, monkeypatch, narrow):
+    monkeypatch.setattr(overlap, "NARROW_GROUP", narrow)
     expected = Counter(node for pair in pair_counts(groups) for node in pair)
     assert dict(tuples(overlap.neighbour_counts(members))) == expected
 
@@ -136,6 +135,14 @@ def test_a_group_that_holds_every_node_is_never_expanded(spark):
     assert tuples(overlap.neighbour_counts(members).select("neighbours").distinct()) == [(99_999,)]
 
 
+def test_two_huge_groups_that_half_overlap_are_never_expanded(spark):
+    groups = "array(if(id < 100000, 'first', NULL), if(id >= 50000, 'second', NULL), string(id % 50000))"
+    rows = spark.range(150_000).selectExpr("id AS node", f"explode({groups}) AS group")
+    counts = overlap.neighbour_counts(overlap.memberships(rows, "node", "group"))
+    by_third = counts.selectExpr("node div 50000 AS third", "neighbours").groupBy("third", "neighbours").count()
+    assert tuples(by_third) == [(0, 100_000, 50_000), (1, 149_999, 50_000), (2, 100_000, 50_000)]
+
+
 def test_components_follow_a_long_chain(spark, chance):
     edges = [*pairwise(chance.sample(range(300), 300)), (400, 401), (500, 500)]
     assert tuples(graphs.connected_components(literal_frame(spark, "a int, b int", edges))) == roots(edges)
@@ -150,7 +157,6 @@ def test_pagerank_needs_no_broadcast(groups, members, configure, monkeypatch):
 
 
 def test_neighbours_come_close_to_the_exact_ones_across_cells_and_tiles(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "MIN_CELL_SIZE", 32)
     monkeypatch.setattr(neighbours, "TILE_SIZE", 64)
     generator = np.random.default_rng(1)
     points = generator.normal(size=(10, 24))[generator.integers(10, size=600)] + generator.normal(size=(600, 24))
@@ -160,7 +166,13 @@ def test_neighbours_come_close_to_the_exact_ones_across_cells_and_tiles(spark, m
     np.fill_diagonal(similarity, -2)
 
     vectors = literal_frame(spark, "id int, vector array<double>", enumerate(points.tolist()))
-    found = tuples(neighbours.nearest_neighbours(vectors, count=5, tolerance=0.02))
+    found = tuples(neighbours.nearest_neighbours(vectors, count=5, depth=6))
     assert [row[:2] for row in found] == [(number, place) for number in range(600) for place in range(1, 6)]
     assert [row[3] for row in found] == pytest.approx([similarity[number, peer] for number, _, peer, _ in found])
     assert np.mean([row[3] for row in found]) >= np.sort(similarity)[:, -5:].mean() - 0.03
+
+
+@pytest.mark.parametrize("total", [0, 1, 2, 7])
+def test_a_few_vectors_take_the_same_steps_and_find_all_their_peers(spark, total):
+    vectors = literal_frame(spark, "id int, vector array<double>", enumerate(np.eye(8)[:total].tolist()))
+    assert neighbours.nearest_neighbours(vectors, count=5, depth=1).count() == total * min(total - 1, 5)
