@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.numbers import is_positive
-from tapehouse.models.series import filled, read_bars, timeline, with_market_days
+from tapehouse.models.series import busy_days, filled, read_bars, timeline
 from tapehouse.schemas import NEWS_DATA
 from tapehouse.sources.tables import read_table
 
@@ -22,6 +22,10 @@ MIN_LEARNING_DAYS = 30
 # An article explains its own day and this many calendar days after it, which carries Friday's news to Monday.
 NEWS_LASTS_DAYS = 3
 
+# A ticker's usual amount of news is measured over this many calendar days, or over as many as it has had news for.
+NEWS_LEARNING_DAYS = 60
+MIN_NEWS_LEARNING_DAYS = 14
+
 
 class Measure(NamedTuple):
     """A column that follows a market column, and the least scatter that is assumed between the two.
@@ -41,7 +45,7 @@ MEASURES = {
 
 
 def trading_days(bars: DataFrame) -> DataFrame:
-    """Each priced day's return and volume beside the market's. A return that spans a gap in the data is left null."""
+    """Each market day's return and volume beside the median of all tickers. A return that spans a gap is left null."""
     days = (
         filled(bars, "symbol", "date")
         .where(is_positive("adjclose"))
@@ -50,9 +54,26 @@ def trading_days(bars: DataFrame) -> DataFrame:
     )
     follows_on = F.lag("date").over(timeline()) == F.col("day_before")
     log_return = F.when(follows_on, F.log("price") - F.log(F.lag("price").over(timeline())))
-    own = with_market_days(days).withColumns({"log_return": log_return, "log_volume": F.log("volume")})
-    market = own.groupBy("date").agg(*[F.avg(measure.own).alias(measure.market) for measure in MEASURES.values()])
-    return own.join(F.broadcast(market), "date")
+    dated = days.join(F.broadcast(busy_days(days)), "date")
+    own = dated.withColumns({"log_return": log_return, "log_volume": F.log("volume")})
+    medians = [F.percentile_approx(measure.own, 0.5).alias(measure.market) for measure in MEASURES.values()]
+    return own.join(F.broadcast(own.groupBy("date").agg(*medians)), "date")
+
+
+def newsworthy_days(news: DataFrame) -> DataFrame:
+    """Each `symbol` and `date` with more recent articles than is usual for the ticker, by over a standard deviation."""
+    articles = filled(news, "symbol", "time_published").groupBy("symbol", "time_published")
+    lasts = F.explode(F.sequence("time_published", F.date_add("time_published", NEWS_LASTS_DAYS)))
+    spread = articles.agg(F.count_distinct(F.struct("url")).alias("articles")).withColumn("date", lasts)
+    recent = spread.groupBy("symbol", "date").agg(F.sum("articles").alias("articles"))
+
+    number = F.unix_date("date")
+    in_order = Window.partitionBy("symbol").orderBy(number)
+    learned = in_order.rangeBetween(-NEWS_LASTS_DAYS - NEWS_LEARNING_DAYS, -NEWS_LASTS_DAYS - 1)
+    covered_for = number - NEWS_LASTS_DAYS - F.first(number).over(in_order)
+    days = F.least(F.greatest(covered_for, F.lit(MIN_NEWS_LEARNING_DAYS)), F.lit(NEWS_LEARNING_DAYS))
+    rated = recent.withColumn("usual", F.coalesce(F.sum("articles").over(learned), F.lit(0)) / days)
+    return rated.where(F.col("articles") > F.col("usual") + F.sqrt("usual")).select("symbol", "date")
 
 
 def with_score(days: DataFrame, name: str, measure: Measure) -> DataFrame:
@@ -79,17 +100,15 @@ def with_score(days: DataFrame, name: str, measure: Measure) -> DataFrame:
 
 
 def unexplained_days(bars: DataFrame, news: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """The days without recent news on which the return is off, or the volume up, by `threshold` standard errors."""
+    """The days without unusual news on which the return is off, or the volume up, by `threshold` standard errors."""
     days = trading_days(bars)
     for name, measure in MEASURES.items():
         days = with_score(days, name, measure)
     kinds = [F.when(F.abs("return_score") > threshold, "price"), F.when(F.col("volume_score") > threshold, "volume")]
-    published = filled(news, "symbol", "time_published").select("symbol", "time_published").distinct()
-    lasts = F.sequence("time_published", F.date_add("time_published", NEWS_LASTS_DAYS))
     return (
         days.withColumn("kind", F.concat_ws("_and_", *kinds))
         .where(F.col("kind") != "")
-        .join(published.select("symbol", F.explode(lasts).alias("date")), ["symbol", "date"], "left_anti")
+        .join(newsworthy_days(news), ["symbol", "date"], "left_anti")
         .withColumns({"daily_return": F.expm1("log_return"), "market_return": F.expm1("market_log_return")})
         .select("symbol", "date", "kind", "daily_return", "market_return", "volume", *MEASURES)
     )

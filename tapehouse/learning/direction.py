@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tapehouse.analytics.analysts import rated_snapshots
 from tapehouse.functions.sentiment import sentiment_score
 from tapehouse.learning.saved_models import save_model
-from tapehouse.models.series import filled, last_days, market_days, read_prices, timeline
+from tapehouse.models.series import busy_days, filled, last_days, read_prices, timeline
 from tapehouse.operators.asof import carry_forward
 from tapehouse.schemas import COMPANY_INFO_DATA, NEWS_DATA
 from tapehouse.session import materialize
@@ -59,8 +59,8 @@ def news_by_close(news: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def direction_examples(prices: DataFrame, overviews: DataFrame, news: DataFrame) -> DataFrame:
-    """Every priced day with its features, 0 where unknown. `closed_higher` is null if the next day has no price."""
-    open_days = market_days(prices)
+    """Each priced market day with its features, 0 where unknown. `closed_higher` is null if the next has no price."""
+    open_days = materialize(busy_days(prices))
     with_news = prices.join(news_by_close(news, open_days), ["symbol", "date"], "left")
     consensus = F.try_divide("net_rating", "analysts").alias("consensus")
     ratings = rated_snapshots(overviews).select("symbol", "date", consensus)

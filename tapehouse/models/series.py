@@ -21,6 +21,10 @@ from tapehouse.sources.tables import read_table
 
 TRADING_DAYS_PER_YEAR = 252
 
+# The market was really open on a date if it has this share of the tickers of the busiest among so many dates around it.
+OPEN_SHARE = 0.3
+DATES_AROUND = 10
+
 
 def timeline() -> WindowSpec:
     """A ticker's days in order. Use it only on rows that are unique by symbol and date."""
@@ -70,6 +74,16 @@ def market_days(rows: DataFrame) -> DataFrame:
     )
 
 
+def busy_days(days: DataFrame) -> DataFrame:
+    """`market_days` of rows that are unique by symbol and date, without the dates that only a few stray rows have.
+
+    A date is compared with the quieter of its two sides, so that a market which grows or shrinks at once loses no day.
+    """
+    sides = [F.max("count").over(calendar().rowsBetween(*ends)) for ends in ((-DATES_AROUND, -1), (1, DATES_AROUND))]
+    counted = days.groupBy("date").count().withColumn("active", F.coalesce(F.least(*sides), F.lit(0)))
+    return market_days(counted.where(F.col("count") >= OPEN_SHARE * F.col("active")))
+
+
 def with_market_days(rows: DataFrame) -> DataFrame:
     """Add the columns of `market_days`. They are broadcast, being one row per date."""
     return rows.join(F.broadcast(market_days(rows)), "date")

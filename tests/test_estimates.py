@@ -160,6 +160,25 @@ def test_held_out_sectors_are_not_learned(spark):
     assert tuples(found) == [("C", "RETAIL", "ENERGY"), ("D", None, "FINANCE")]
 
 
+def test_there_may_be_any_number_of_sectors(spark):
+    spelled = {number: "".join(chr(97 + int(digit)) for digit in str(number)) for number in range(2_000)}
+    rows = [snapshot(f"T{number}", 1, description=f"makes {word}", sector=word) for number, word in spelled.items()]
+    rows += [snapshot(f"U{number}", 1, description=word.upper()) for number, word in spelled.items()]
+    found = dict(tuples(text.suggest_sectors(frame(spark, COMPANY_INFO_DATA, rows)), "symbol", "predicted_sector"))
+    learned = [number for number in spelled if f"T{number}" not in found]
+    assert len(learned) > 1_400 and all(found[f"U{number}"] == spelled[number] for number in learned)
+    assert set(found.values()) == {spelled[number] for number in learned}
+
+
+@pytest.mark.parametrize("count", [1, 3, 90])
+def test_a_forecast_is_fitted_on_however_few_examples(spark, count):
+    rows = [(0.01 * number, 0.02 * number, 0.02, 0.04 * number) for number in range(1, count + 1)]
+    schema = ", ".join(f"{name} double" for name in (*volatility.PREDICTORS, "actual_volatility"))
+    examples = literal_frame(spark, schema, rows)
+    found = tuples(examples.select(volatility.fit_forecast(examples)))
+    assert [forecast for (forecast,) in found] == pytest.approx([row[-1] for row in rows], rel=0.01)
+
+
 def test_past_and_actual_volatility_are_exact(spark, export, returns):
     found = volatility.volatility_forecast(spark, export).toPandas().set_index(["symbol", "date"]).sort_index()
     past = pd.concat({symbol: own.dropna().rolling(20).std() for symbol, own in returns.items()}, names=["symbol"])
@@ -208,6 +227,15 @@ def test_the_direction_model_learns_that_news_moves_prices(spark):
     assert min(tuples(scores, "accuracy")) >= (0.95,)
 
 
+def test_a_stray_weekend_price_changes_no_other_tickers_examples(spark):
+    weekdays = [day(number) for number in range(40) if day(number).weekday() < 5]
+    prices = [(f"T{ticker}", date, 10.0 + (ticker * date.day) % 7) for ticker in range(30) for date in weekdays]
+    others = frame(spark, COMPANY_INFO_DATA, []), frame(spark, NEWS_DATA, [story("T1", "a", 18, "Bullish")])
+    with_stray = literal_frame(spark, "symbol string, date date, price double", [*prices, ("STRAY", day(18), 1.0)])
+    tables = with_stray, with_stray.where("symbol <> 'STRAY'")
+    assert_same_rows(*[direction.direction_examples(rows, *others) for rows in tables])
+
+
 def test_the_scorecard_counts_only_known_outcomes(spark):
     schema = "date date, has_news_signal boolean, probability_up double, predicted_up boolean, actual_up boolean"
     rows = [(day(number), True, 0.75, True, outcome) for number, outcome in enumerate([True, False, None], start=1)]
@@ -238,3 +266,17 @@ def test_only_unexplained_jumps_are_anomalies(spark):
     explanation = frame(spark, NEWS_DATA, [story("T2", "a", 84), story("T1", "b", 80, time_published=None)])
     found = anomalies.unexplained_days(frame(spark, HISTORICAL_DATA, bars), explanation)
     assert tuples(found, "symbol", "date", "kind") == [("T1", day(80), "price"), ("T3", day(90), "volume")]
+
+
+def test_a_big_jump_of_a_much_covered_ticker_is_flagged_alone_after_a_stray_weekend_bar(spark):
+    chance, saturday, monday = random.Random(6), 123, 125
+    bars = [bar("STRAY", saturday)]
+    for symbol in (f"T{number}" for number in range(30)):
+        price = 100.0
+        for number in (number for number in range(140) if day(number).weekday() < 5):
+            price *= math.exp(chance.uniform(-0.005, 0.005) + 0.3 * (number == monday and symbol in ("T0", "T1")))
+            bars.append(bar(symbol, number, price))
+    stories = [story(symbol, f"{number}{n}", number) for symbol in ("T0", "T1") for number in range(140) for n in "ab"]
+    stories += [story("T1", f"scoop{number}", monday) for number in range(6)]
+    found = anomalies.unexplained_days(frame(spark, HISTORICAL_DATA, bars), frame(spark, NEWS_DATA, stories))
+    assert tuples(found, "symbol", "date", "kind") == [("T0", day(monday), "price")]
