@@ -8,10 +8,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.functions.keys import stock_id
 from tapehouse.functions.numbers import is_finite, is_positive
 from tapehouse.models.repairs import DELIVERY_ORDER
 from tapehouse.models.series import all_bars, distinct_bars, filled, read_bars, timeline, with_market_days
 from tapehouse.operators.dedupe import greatest_per_key
+from tapehouse.operators.joins import lookup_join
 from tapehouse.schemas import DAILY_DATA, HISTORICAL_DATA, INCOMING_BARS
 from tapehouse.sources.tables import read_table
 
@@ -83,21 +85,24 @@ def gaps(bars: DataFrame) -> DataFrame:
 
 
 def restatements(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per price or volume that a bar's newest delivery gives differently from the stored bar.
+    """One row per stored price or volume that a merge would change, with the number of `stored_rows` that hold it.
 
-    The delivered dates are broadcast first, so the rest of the history is not shuffled.
+    As in the merge, every stored copy of a bar meets the bar's newest delivery, and null keys match. The delivered
+    dates are broadcast first, so the rest of the history is not shuffled.
     """
-    key, fields = ["symbol", "date"], [*PRICES, "volume"]
-    newest = greatest_per_key(filled(deliveries, *key).select(*key, *DELIVERY_ORDER, *fields), key)
-    on_those_dates = stored.join(F.broadcast(deliveries.select("date").distinct()), "date", "left_semi")
-    before = distinct_bars(on_those_dates, *fields).select(*key, F.struct(*fields).alias("stored"))
+    key, fields = ["symbol", "date"], [*PRICES, "vwap", "volume", "unadjustedvolume"]
+    newest = greatest_per_key(deliveries.select(*key, *DELIVERY_ORDER, *fields), key)
+    on_those_dates = lookup_join(stored, F.broadcast(deliveries.select("date").distinct()), ["date"], "left_semi")
+    versions = on_those_dates.groupBy(*key, F.struct(*fields).alias("stored")).count()
 
     def compared(field: str) -> Column:
-        was, now = F.col("stored")[field].cast("double"), F.col(field).cast("double")
-        return F.struct(F.lit(field).alias("field"), was.alias("stored_value"), now.alias("delivered_value"))
+        was, now = F.col("stored")[field], F.col(field)
+        values = [was.cast("double").alias("stored_value"), now.cast("double").alias("delivered_value")]
+        return F.struct(F.lit(field).alias("field"), *values, was.eqNullSafe(now).alias("same"))
 
-    values = newest.join(before, key).select(*key, "arrival_id", F.inline(F.array(*map(compared, fields))))
-    return values.where(~F.col("stored_value").eqNullSafe(F.col("delivered_value")))
+    values = lookup_join(versions, newest, key, "inner").select("*", F.inline(F.array(*map(compared, fields))))
+    changes = values.where(~F.col("same")).groupBy(*key, "arrival_id", "field", "stored_value", "delivered_value")
+    return changes.agg(F.sum("count").alias("stored_rows")).select(stock_id(), "*")
 
 
 def _by_feed(history: DataFrame, daily: DataFrame) -> DataFrame:

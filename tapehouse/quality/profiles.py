@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from calendar import SATURDAY
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -10,6 +12,7 @@ from tapehouse.functions.numbers import is_finite
 from tapehouse.models.series import filled, read_feed_days
 from tapehouse.operators.joins import union_all
 from tapehouse.schemas import DAILY_DATA, DAILY_QUOTES, HISTORICAL_DATA, NUMBER, STAGING_TABLES, TEXT
+from tapehouse.session import materialize
 from tapehouse.sources.tables import read_table
 
 # What the vendors write in a text field for which they have no value.
@@ -42,14 +45,28 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def ticker_coverage(rows: DataFrame, days: int, min_share: float) -> DataFrame:
-    """Per `feed` and date: rows and tickers, beside the mean number of tickers on the feed's previous `days` dates."""
+    """Per `feed` and date: rows and tickers, beside the mean number on those of its previous `days` dates that had any.
+
+    A feed gets a row for every weekday of its span, and for every other day on which any feed delivered. It `is_short`
+    if it falls below `min_share` of its usual tickers. A weekday on which no feed delivered `is_silent` instead: either
+    the market was closed, or everything failed.
+    """
     per_ticker = filled(rows, "symbol", "date").groupBy("feed", "date", "symbol").count()
+    totals = [F.sum("count").alias("row_count"), F.count("*").alias("tickers")]
+    delivered = materialize(per_ticker.groupBy("feed", "date").agg(*totals))
+    spans = delivered.groupBy("feed").agg(F.sequence(F.min("date"), F.max("date")).alias("span"))
+    open_days = delivered.select("date").distinct().withColumn("is_silent", F.lit(False))
     earlier = Window.partitionBy("feed").orderBy("date").rowsBetween(-days, -1)
+    is_short = ~F.col("is_silent") & (F.col("tickers") < min_share * F.col("usual_tickers"))
     return (
-        per_ticker.groupBy("feed", "date")
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("tickers"))
-        .withColumn("usual_tickers", F.avg("tickers").over(earlier))
-        .withColumn("is_short", F.coalesce(F.col("tickers") < min_share * F.col("usual_tickers"), F.lit(False)))
+        spans.select("feed", F.explode("span").alias("date"))
+        .join(delivered, ["feed", "date"], "left")
+        .join(open_days, "date", "left")
+        .fillna({"row_count": 0, "tickers": 0, "is_silent": True})
+        .where(~F.col("is_silent") | (F.weekday("date") < SATURDAY))
+        .withColumn("usual_tickers", F.avg(F.nullif("tickers", F.lit(0))).over(earlier))
+        .withColumn("is_short", F.coalesce(is_short, ~F.col("is_silent") & (F.col("tickers") == 0)))
+        .select("feed", "date", "row_count", "tickers", "usual_tickers", "is_short", "is_silent")
     )
 
 
@@ -62,5 +79,5 @@ def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_feed_coverage(spark: SparkSession, folder: str, days: int = 10, min_share: float = 0.97) -> DataFrame:
-    """How many tickers each price feed delivered per day, flagging the days on which a load fell short."""
+    """How many tickers each price feed delivered per day, flagging the days on which a load fell short or failed."""
     return ticker_coverage(read_feed_days(spark, folder, DAILY_FEEDS), days, min_share)

@@ -5,9 +5,17 @@ WITH days (feed, symbol, date) AS (
 ), counted AS (
     SELECT feed, date, count(*) AS row_count, count(DISTINCT symbol) AS tickers
     FROM days WHERE symbol IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+), spans AS (
+    SELECT feed, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM counted GROUP BY feed
+), expected AS (
+    SELECT feed, date, coalesce(row_count, 0) AS row_count, coalesce(tickers, 0) AS tickers,
+           date NOT IN (SELECT date FROM counted) AS is_silent
+    FROM spans LEFT JOIN counted USING (feed, date)
+    WHERE NOT is_silent OR isodow(date) <= 5
 )
-SELECT *, coalesce(tickers < 0.97::DOUBLE * usual_tickers, false) AS is_short
+SELECT * EXCLUDE (is_silent),
+       NOT is_silent AND coalesce(tickers < 0.97::DOUBLE * usual_tickers, tickers = 0) AS is_short, is_silent
 FROM (
-    SELECT *, avg(tickers) OVER earlier AS usual_tickers FROM counted
+    SELECT *, avg(nullif(tickers, 0)) OVER earlier AS usual_tickers FROM expected
     WINDOW earlier AS (PARTITION BY feed ORDER BY date ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
 )
