@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.operators.joins import salted_join, union_all
+from tapehouse.session import materialize
 
 
 def carry_forward(series: DataFrame, states: DataFrame, key: str, day: str, *, strict: bool = False) -> DataFrame:
@@ -34,7 +35,9 @@ def asof_join(rows: DataFrame, states: DataFrame, key: str, day: str) -> DataFra
     meets at most 31 candidates.
     """
     monthly = rows.withColumn("_month", F.trunc(day, "month"))
-    starts = monthly.select(key, F.col("_month").alias(day)).dropna().union(states.select(key, day)).distinct()
+    # One count of the rows gives both the months that need a period and the keys that need salting.
+    counts = materialize(monthly.groupBy(key, "_month").count())
+    starts = counts.select(key, F.col("_month").alias(day)).dropna().union(states.select(key, day)).distinct()
     periods = (
         carry_forward(starts, states, key, day)
         .withColumn("_month", F.trunc(day, "month"))
@@ -42,4 +45,5 @@ def asof_join(rows: DataFrame, states: DataFrame, key: str, day: str) -> DataFra
         .withColumnRenamed(day, "_from")
     )
     in_period = [F.col(day) >= F.col("_from"), F.col("_until").isNull() | (F.col(day) < F.col("_until"))]
-    return salted_join(monthly, periods, [key, "_month"], also=in_period).drop("_month", "_from", "_until")
+    joined = salted_join(monthly, periods, [key, "_month"], also=in_period, counts=counts)
+    return joined.drop("_month", "_from", "_until")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapehouse.models.series import calendar, filled, read_bars, read_feed_days
 from tapehouse.operators.joins import lookup_join, union_all
 from tapehouse.schemas import INCOMING_BARS, NEWS_DATA, STAGING_TABLES, TICKER_UNIVERSE
+from tapehouse.session import materialize
 from tapehouse.sources.tables import read_table
 
 
@@ -49,8 +50,9 @@ def freshness(universe: DataFrame, rows: DataFrame, feeds: list[str]) -> DataFra
 
     `rows` have a `feed`, a `symbol` and a `date`.
     """
-    per_ticker = rows.groupBy("symbol", "feed").agg(F.count("*").alias("row_count"), F.max("date").alias("last_date"))
-    per_feed = rows.groupBy("feed").agg(F.max("date").alias("feed_date"))
+    summary = [F.count("*").alias("row_count"), F.max("date").alias("last_date")]
+    per_ticker = materialize(rows.groupBy("symbol", "feed").agg(*summary))
+    per_feed = per_ticker.groupBy("feed").agg(F.max("last_date").alias("feed_date"))
     tracked = universe.select("symbol").distinct().withColumn("feed", F.explode(F.lit(feeds)))
     return (
         tracked.join(per_ticker, ["symbol", "feed"], "left")
