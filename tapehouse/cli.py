@@ -168,9 +168,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the warehouse's tables and staging views."""
     warehouse = Warehouse(spark, args.warehouse)
-    stored = {name for name, spec in TABLES.items() if warehouse.table(spec).exists}
-    for name in stored:
-        warehouse.read(TABLES[name]).createOrReplaceTempView(name)
+    stored = warehouse.register_tables()
     for view in STAGING_VIEWS:
         if view.source.name in stored:
             view.publish(warehouse)

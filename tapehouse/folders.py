@@ -25,12 +25,12 @@ class Folder:
     def make(self, subfolder: str) -> None:
         self._files.mkdirs(self._at(subfolder))
 
-    def names(self, subfolder: str = ".") -> list[str]:
+    def names(self, subfolder: str = ".", hidden_too: bool = False) -> list[str]:
         """The visible entries of this folder or a subfolder in sorted order; none if it does not exist."""
         if not self.has(subfolder):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._at(subfolder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden_too or not name.startswith(("_", ".")))
 
     def size(self, subfolder: str) -> int:
         """The bytes of all files in a subfolder."""
@@ -47,12 +47,15 @@ class Folder:
         """Create a file that appears with all of its text at once."""
         parent, separator, _ = name.rpartition("/")
         draft = f"{parent}{separator}_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._at(draft), False)
+        self.write_bytes(draft, text.encode())
+        self.reveal(draft, name)
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        stream = self._files.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self.reveal(draft, name)
 
     def reveal(self, draft: str, name: str) -> None:
         """Give a finished draft its public name, which must still be free."""

@@ -1,4 +1,4 @@
-"""Surrogate keys."""
+"""Surrogate keys. Each is defined as SQL text, which views keep as it is and DataFrames take as a column."""
 
 from __future__ import annotations
 
@@ -9,24 +9,31 @@ from pyspark.sql import functions as F
 NULL_TERM = "_dbt_utils_surrogate_key_null_"
 
 
-def surrogate_key(*names: str) -> Column:
+def surrogate_key_sql(*names: str) -> str:
     """Hex MD5 of the named columns as text, joined by '-'. Never null.
 
     Key on text, dates and integers only: engines disagree on how a double is written.
     """
-    return F.md5(F.concat_ws("-", *[F.coalesce(F.col(name).cast("string"), F.lit(NULL_TERM)) for name in names]))
+    terms = ", ".join(f"coalesce(CAST(`{name}` AS STRING), '{NULL_TERM}')" for name in names)
+    return f"md5(concat_ws('-', {terms}))"
 
 
-def stock_id() -> Column:
-    """Identifies a ticker's market day, whichever feed delivered the bar."""
-    return surrogate_key("symbol", "date").alias("stock_id")
+# Identifies a ticker's market day, whichever feed delivered the bar.
+STOCK_ID = f"{surrogate_key_sql('symbol', 'date')} AS stock_id"
+# Identifies a company snapshot: the same company gets a new id on every load date.
+COMPANY_ID = f"{surrogate_key_sql('symbol', 'date')} AS company_id"
+# Identifies one load of an article under one ticker, so it changes when the article is loaded again.
+NEWS_ID = f"{surrogate_key_sql('symbol', 'url', 'date')} AS news_id"
+
+
+def surrogate_key(*names: str) -> Column:
+    return F.expr(surrogate_key_sql(*names))
 
 
-def company_id() -> Column:
-    """Identifies a company snapshot: the same company gets a new id on every load date."""
-    return surrogate_key("symbol", "date").alias("company_id")
+def stock_id() -> Column:
+    return F.expr(STOCK_ID)
 
 
-def news_id(load_date: str = "date") -> Column:
-    """Identifies one load of an article under one ticker, so it changes when the article is loaded again."""
-    return surrogate_key("symbol", "url", load_date).alias("news_id")
+def news_id(load_date: str) -> Column:
+    """The id that an article has when it was last loaded on the date in that column."""
+    return surrogate_key("symbol", "url", load_date)

@@ -10,10 +10,17 @@ from tapehouse.schemas import ANALYST_RATINGS
 NO_RATING = -1
 
 
-def rating_sum(*names: str) -> Column:
+def rating_sum_sql(*names: str) -> str:
     """Add rating counts: unrated if any is unrated, even beside a null, and otherwise null if any is null."""
-    counts = [F.col(name) for name in names]
-    return F.when(F.lit(NO_RATING).isin(*counts), F.lit(NO_RATING)).otherwise(sum(counts[1:], counts[0]))
+    return f"CASE WHEN {NO_RATING} IN ({', '.join(names)}) THEN {NO_RATING} ELSE {' + '.join(names)} END"
+
+
+BUY_RATINGS = rating_sum_sql("analystratingstrongbuy", "analystratingbuy")
+SELL_RATINGS = rating_sum_sql("analystratingstrongsell", "analystratingsell")
+
+
+def rating_sum(*names: str) -> Column:
+    return F.expr(rating_sum_sql(*names))
 
 
 def fully_rated() -> Column:
@@ -22,11 +29,11 @@ def fully_rated() -> Column:
 
 
 def buy_ratings() -> Column:
-    return rating_sum("analystratingstrongbuy", "analystratingbuy")
+    return F.expr(BUY_RATINGS)
 
 
 def sell_ratings() -> Column:
-    return rating_sum("analystratingstrongsell", "analystratingsell")
+    return F.expr(SELL_RATINGS)
 
 
 def all_ratings() -> Column:

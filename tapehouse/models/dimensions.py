@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.keys import news_id
 from tapehouse.models.series import snapshots, timeline
-from tapehouse.models.staging import STG_COMPANY_INFO_DATA, STG_NEWS_DATA, company_rows
+from tapehouse.models.staging import STG_COMPANY_INFO_DATA, STG_NEWS_DATA, StagingView, company_rows
 from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.schemas import (
     COMPANY_INFO_DATA,
@@ -42,14 +42,21 @@ DIM_COMPANY_HISTORY = TableSpec(
 )
 
 
+def rebuild_dimension(table: TableSpec, view: StagingView, warehouse: Warehouse) -> DataFrame:
+    """Replace a dimension with the rows of its staging view, and read it back."""
+    return warehouse.publish_table(table, view.read(warehouse))
+
+
 def rebuild_dim_company(warehouse: Warehouse) -> DataFrame:
-    """Replace `dim_company` with the rows of its staging view, and read it back."""
-    return warehouse.publish_table(DIM_COMPANY, STG_COMPANY_INFO_DATA.publish(warehouse))
+    """Publish `stg_company_info_data` and rebuild `dim_company` from it."""
+    STG_COMPANY_INFO_DATA.publish(warehouse)
+    return rebuild_dimension(DIM_COMPANY, STG_COMPANY_INFO_DATA, warehouse)
 
 
 def rebuild_dim_news(warehouse: Warehouse) -> DataFrame:
-    """Replace `dim_news` with the rows of its staging view, and read it back."""
-    return warehouse.publish_table(DIM_NEWS, STG_NEWS_DATA.publish(warehouse))
+    """Publish `stg_news_data` and rebuild `dim_news` from it."""
+    STG_NEWS_DATA.publish(warehouse)
+    return rebuild_dimension(DIM_NEWS, STG_NEWS_DATA, warehouse)
 
 
 def current_profiles(overviews: DataFrame) -> DataFrame:

@@ -6,21 +6,24 @@ The fact table is not de-duplicated: a bar that is in both feeds, or was loaded
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.models.staging import STG_DAILY_DATA, STG_HISTORICAL_DATA, keyed_history
 from tapehouse.operators.incremental import append_after_key_marks, append_after_mark
 from tapehouse.operators.joins import union_all
-from tapehouse.schemas import BY_DAY, DAILY_DATA, FACT_STOCKS, HISTORICAL_DATA, INCOMING_BARS, Partitioning
+from tapehouse.schemas import DAILY_DATA, FACT_STOCKS, HISTORICAL_DATA, INCOMING_BARS
 from tapehouse.sinks.commits import Batch, Commit
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 
 
-def staged_bars(warehouse: Warehouse) -> DataFrame:
-    """All bars of both staging views, repeats included."""
-    return STG_HISTORICAL_DATA.read(warehouse).unionByName(STG_DAILY_DATA.read(warehouse))
+def staged_bars(warehouse: Warehouse, first: date | None = None, last: date = date.max) -> DataFrame:
+    """The bars of both staging views, repeats included. With `first`, months outside the window may be left out."""
+    return union_all(view.read(warehouse, first, last) for view in (STG_HISTORICAL_DATA, STG_DAILY_DATA))
 
 
 def refresh_fact(warehouse: Warehouse, *, full_refresh: bool = False, batch: Batch | None = None) -> Commit:
@@ -28,7 +31,7 @@ def refresh_fact(warehouse: Warehouse, *, full_refresh: bool = False, batch: Bat
     fact = warehouse.table(FACT_STOCKS)
     if full_refresh:
         return fact.replace(staged_bars(warehouse))
-    return append_after_mark(fact, staged_bars(warehouse), "date", batch)
+    return append_after_mark(fact, partial(staged_bars, warehouse), "date", batch)
 
 
 def catch_up_symbols(warehouse: Warehouse, bars: DataFrame) -> Commit:
@@ -42,12 +45,9 @@ def day_counts(fact: DataFrame) -> DataFrame:
     return per_stock.groupBy("date").agg(F.sum("count").alias("bar_count"), F.count("*").alias("stock_count"))
 
 
-def scratch_fact(export: Export, layout: Partitioning | None = None) -> Warehouse:
-    """A scratch warehouse with an export's two bar feeds and the fact table built from them.
-
-    Partitioning costs a shuffle, which pays off only for jobs that go on to read or replace single days.
-    """
-    warehouse = export.scratch_warehouse(HISTORICAL_DATA, DAILY_DATA, layouts={FACT_STOCKS.name: layout})
+def scratch_fact(export: Export) -> Warehouse:
+    """A scratch warehouse with an export's two bar feeds and the fact table built from them."""
+    warehouse = export.scratch_warehouse(HISTORICAL_DATA, DAILY_DATA)
     refresh_fact(warehouse)
     return warehouse
 
@@ -60,7 +60,7 @@ def build_fact_stocks(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_fact_stocks(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after a first run on the history alone and an incremental run once the daily feed is there."""
     export = Export(spark, folder)
-    warehouse = export.scratch_warehouse(HISTORICAL_DATA, layouts={FACT_STOCKS.name: None})
+    warehouse = export.scratch_warehouse(HISTORICAL_DATA)
     warehouse.table(DAILY_DATA).create()
     refresh_fact(warehouse)
     export.attach_to(warehouse, DAILY_DATA)
@@ -71,7 +71,7 @@ def refresh_fact_stocks(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The day partitions of the fact table after a build and a refresh with the incoming bars, and who wrote each."""
     export = Export(spark, folder)
-    warehouse = scratch_fact(export, BY_DAY)
+    warehouse = scratch_fact(export)
     build = warehouse.table(FACT_STOCKS).head
     warehouse.table(HISTORICAL_DATA).attach(export.path(INCOMING_BARS))
     refresh = refresh_fact(warehouse)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tapehouse.functions.keys import stock_id
 from tapehouse.models.facts import day_counts, scratch_fact, staged_bars
 from tapehouse.operators.dedupe import greatest_per_key
-from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.joins import broadcast_if_small, lookup_join
 from tapehouse.operators.merge import replace_window, upsert
-from tapehouse.schemas import BAR, BY_DAY, FACT_STOCKS, HISTORICAL_DATA, INCOMING_BARS
-from tapehouse.session import materialize
+from tapehouse.schemas import BAR, FACT_STOCKS, HISTORICAL_DATA, INCOMING_BARS
+from tapehouse.session import cached, materialize
 from tapehouse.sinks.commits import Commit
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
@@ -33,7 +33,7 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> Commit:
 
 def backfill(warehouse: Warehouse, first: date, last: date) -> Commit:
     """Rebuild the days from `first` to `last` from staging, which picks up bars that came too late for the mark."""
-    return replace_window(warehouse.existing(FACT_STOCKS), staged_bars(warehouse), "date", first, last)
+    return replace_window(warehouse.existing(FACT_STOCKS), staged_bars(warehouse, first, last), "date", first, last)
 
 
 def unique_bars(fact: DataFrame) -> DataFrame:
@@ -49,16 +49,25 @@ def unique_bars(fact: DataFrame) -> DataFrame:
 
 
 def remove_repeats(warehouse: Warehouse) -> DataFrame:
-    """Replace the fact table with one row per id, and return those rows with their `copies` and `versions`."""
-    repaired = materialize(unique_bars(warehouse.read(FACT_STOCKS)))
-    warehouse.table(FACT_STOCKS).replace(repaired)
-    return repaired
+    """Leave one row per id in the fact table, and return its rows with the `copies` and `versions` that each had.
+
+    Repeats are found from the key columns. Only their rows are compared, and only the days that hold any are replaced.
+    """
+    fact, key = warehouse.existing(FACT_STOCKS), ["symbol", "date"]
+    repeated = materialize(fact.read().groupBy(*key).count().where(F.col("count") > 1).drop("count"))
+    days, repeated = fact.partitions_of(repeated), broadcast_if_small(repeated)
+    stored = fact.read(days)
+    with cached(unique_bars(lookup_join(stored, repeated, key, "left_semi")), at_once=False) as winners:
+        counts = broadcast_if_small(materialize(winners.select(*key, "copies", "versions")))
+        single = lookup_join(stored, repeated, key, "left_anti")
+        fact.replace_partitions(single.unionByName(winners.select(*single.columns)), days)
+    return lookup_join(fact.read(), counts, key).fillna(1, ["copies", "versions"])
 
 
 def merge_fact_stocks(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after the incoming bars, whether new, late or restated, are merged into it by `stock_id`."""
     export = Export(spark, folder)
-    warehouse = scratch_fact(export, BY_DAY)
+    warehouse = scratch_fact(export)
     merge_deliveries(warehouse, export.read(INCOMING_BARS))
     return warehouse.read(FACT_STOCKS)
 
@@ -68,7 +77,7 @@ def backfill_fact_window(
 ) -> DataFrame:
     """Each day's rows in the fact table before and after a window is rebuilt with the incoming bars in staging."""
     export = Export(spark, folder)
-    warehouse = scratch_fact(export, BY_DAY)
+    warehouse = scratch_fact(export)
     before = warehouse.read(FACT_STOCKS).groupBy("date").agg(F.count("*").alias("rows_before"))
     warehouse.table(HISTORICAL_DATA).attach(export.path(INCOMING_BARS))
     backfill(warehouse, first, last)
@@ -82,4 +91,4 @@ def backfill_fact_window(
 
 def deduplicate_fact_stocks(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table repaired to one row per `stock_id`, with how many copies and versions each bar had."""
-    return remove_repeats(scratch_fact(Export(spark, folder), BY_DAY))
+    return remove_repeats(scratch_fact(Export(spark, folder)))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.functions.keys import company_id, news_id, stock_id
+from tapehouse.functions.keys import COMPANY_ID, NEWS_ID, STOCK_ID
 from tapehouse.functions.numbers import is_positive
-from tapehouse.functions.ratings import buy_ratings, sell_ratings
+from tapehouse.functions.ratings import BUY_RATINGS, SELL_RATINGS
 from tapehouse.models.series import filled
 from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.schemas import (
@@ -39,40 +39,84 @@ _BAR_NAMES = {
 }
 
 
-def keyed_history(history: DataFrame) -> DataFrame:
-    """Every bar with its `stock_id`. Nothing is cleaned, so repeated bars share an id."""
-    return history.select(stock_id(), *BAR.fieldNames())
+@dataclass(frozen=True)
+class StagingView:
+    """A model that is not stored, but computed from its source table whenever it is read.
+
+    `columns` are SQL expressions, of which the first is the id. With `unique_by`, only each key's greatest row stays.
+    """
+
+    name: str
+    source: TableSpec
+    columns: tuple[str, ...]
+    unique_by: tuple[str, ...] = ()
+    materialization: ClassVar[str] = "view"
+
+    @property
+    def id_column(self) -> str:
+        return self.columns[0].split()[-1]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """The model of any rows in the source's layout."""
+        if self.unique_by:
+            rows = greatest_per_key(rows.select(*self.source.columns), self.unique_by)
+        return rows.selectExpr(*self.columns)
+
+    def select_from(self, relation: str) -> str:
+        """What `transform` does, as SQL text."""
+        if self.unique_by:
+            keys = ", ".join(self.unique_by)
+            others = ", ".join(name for name in self.source.columns if name not in self.unique_by)
+            greatest = f"SELECT {keys}, max(struct({others})) AS kept FROM {relation} GROUP BY {keys}"
+            relation = f"(SELECT {keys}, kept.* FROM ({greatest}))"
+        return f"SELECT {', '.join(self.columns)} FROM {relation}"
+
+    def read(self, warehouse: Warehouse, first: date | None = None, last: date = date.max) -> DataFrame:
+        """The model's rows as they are now. With `first`, the source's months outside the window may be left out."""
+        table = warehouse.existing(self.source)
+        return self.transform(table.read(first and table.partitions_between("date", first, last)))
+
+    def publish(self, warehouse: Warehouse) -> None:
+        """Offer the model to SQL under its name. Fails if the source, or any of its columns, is missing."""
+        warehouse.publish_view(self.name, self.source, self.select_from)
+
 
+# The daily feed calls the average price `swap`, and the company dimension folds five analyst ratings into three.
+_DAILY_COLUMNS = ["swap AS vwap" if name == "swap" else name for name in DAILY_DATA.columns]
+_RATINGS = (f"{BUY_RATINGS} AS analyst_rating_buy", "analystratinghold", f"{SELL_RATINGS} AS analyst_rating_sell")
+_COMPANY_COLUMNS = (COMPANY_ID, *COMPANY_PROFILE.fieldNames(), *_RATINGS)
 
-def keyed_daily(daily: DataFrame) -> DataFrame:
-    """Like `keyed_history`, for the daily feed, which calls the average price `swap`."""
-    return keyed_history(daily.withColumnRenamed("swap", "vwap"))
+STG_HISTORICAL_DATA = StagingView("stg_historical_data", HISTORICAL_DATA, (STOCK_ID, *BAR.fieldNames()))
+STG_DAILY_DATA = StagingView("stg_daily_data", DAILY_DATA, (STOCK_ID, *_DAILY_COLUMNS))
+STG_COMPANY_INFO_DATA = StagingView("stg_company_info_data", COMPANY_INFO_DATA, _COMPANY_COLUMNS, ("symbol", "date"))
+STG_NEWS_DATA = StagingView("stg_news_data", NEWS_DATA, (NEWS_ID, *DIM_NEWS.columns[1:]), ("symbol", "url"))
+
+STAGING_VIEWS = (STG_HISTORICAL_DATA, STG_DAILY_DATA, STG_COMPANY_INFO_DATA, STG_NEWS_DATA)
+
+
+def keyed_history(history: DataFrame) -> DataFrame:
+    """Every bar with its `stock_id`. Nothing is cleaned, so repeated bars share an id."""
+    return STG_HISTORICAL_DATA.transform(history)
 
 
 def company_rows(overviews: DataFrame) -> DataFrame:
-    """Overviews in the layout of the company dimension, with five analyst ratings folded into buy, hold and sell."""
-    return overviews.select(
-        company_id(),
-        *COMPANY_PROFILE.fieldNames(),
-        buy_ratings().alias("analyst_rating_buy"),
-        "analystratinghold",
-        sell_ratings().alias("analyst_rating_sell"),
-    )
+    """All overviews in the layout of the company dimension."""
+    return overviews.selectExpr(*STG_COMPANY_INFO_DATA.columns)
 
 
 def keyed_companies(overviews: DataFrame) -> DataFrame:
     """One snapshot per symbol and load date. Joining this to bars by symbol alone multiplies them."""
-    return company_rows(greatest_per_key(overviews.select(*COMPANY_INFO_DATA.columns), ["symbol", "date"]))
+    return STG_COMPANY_INFO_DATA.transform(overviews)
 
 
 def news_rows(news: DataFrame) -> DataFrame:
-    """Loaded articles in the layout of the news dimension."""
-    return news.select(news_id(), *DIM_NEWS.columns[1:])
+    """All loaded articles in the layout of the news dimension."""
+    return news.selectExpr(*STG_NEWS_DATA.columns)
 
 
 def keyed_news(news: DataFrame) -> DataFrame:
     """The latest load of each article under each ticker."""
-    return news_rows(greatest_per_key(news.select(*NEWS_DATA.columns), ["symbol", "url"], by=["date"]))
+    return STG_NEWS_DATA.transform(news)
 
 
 def quotes_as_bars(quotes: DataFrame) -> DataFrame:
@@ -88,40 +132,19 @@ def closing_bars(quotes: DataFrame) -> DataFrame:
     return greatest_per_key(priced, ["symbol", "date"], by=["volume", "close"])
 
 
-@dataclass(frozen=True)
-class StagingView:
-    """A model that is not stored, but computed from its source table whenever it is read."""
-
-    name: str
-    source: TableSpec
-    transform: Callable[[DataFrame], DataFrame]
-    id_column: str
-    materialization: ClassVar[str] = "view"
-
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        return self.transform(warehouse.read(self.source))
-
-    def publish(self, warehouse: Warehouse) -> DataFrame:
-        """Offer the model to SQL under its name. Fails if the source, or any of its columns, is missing."""
-        return warehouse.publish_view(self.name, self.source, self.transform)
-
-
-STG_HISTORICAL_DATA = StagingView("stg_historical_data", HISTORICAL_DATA, keyed_history, "stock_id")
-STG_DAILY_DATA = StagingView("stg_daily_data", DAILY_DATA, keyed_daily, "stock_id")
-STG_COMPANY_INFO_DATA = StagingView("stg_company_info_data", COMPANY_INFO_DATA, keyed_companies, "company_id")
-STG_NEWS_DATA = StagingView("stg_news_data", NEWS_DATA, keyed_news, "news_id")
-
-STAGING_VIEWS = (STG_HISTORICAL_DATA, STG_DAILY_DATA, STG_COMPANY_INFO_DATA, STG_NEWS_DATA)
+def _publish_from_export(view: StagingView, spark: SparkSession, folder: str) -> DataFrame:
+    view.publish(Export(spark, folder).scratch_warehouse(view.source))
+    return spark.table(view.name)
 
 
 def stage_historical_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the view `stg_historical_data` and return its rows."""
-    return STG_HISTORICAL_DATA.publish(Export(spark, folder).scratch_warehouse(HISTORICAL_DATA))
+    return _publish_from_export(STG_HISTORICAL_DATA, spark, folder)
 
 
 def stage_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the view `stg_daily_data` and return its rows."""
-    return STG_DAILY_DATA.publish(Export(spark, folder).scratch_warehouse(DAILY_DATA))
+    return _publish_from_export(STG_DAILY_DATA, spark, folder)
 
 
 def quotes_to_bars(spark: SparkSession, folder: str) -> DataFrame:

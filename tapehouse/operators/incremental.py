@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ def high_water_mark(table: Table, column: str) -> date | None:
     A table partitioned by that column is asked for its newest partition only, and if that is a day, no data is read.
     """
     layout, partitions = table.partitioning, None
-    if layout and layout.column == column:
+    if layout and layout.inputs == {column}:
         newest = max(table.partitions() - {None}, default=None)
         if newest is None or layout.granularity == "day":
             return newest
@@ -32,18 +32,21 @@ def high_water_mark(table: Table, column: str) -> date | None:
     return table.read(partitions).agg(F.max(column)).first()[0]
 
 
-def append_after_mark(table: Table, rows: DataFrame, column: str, batch: Batch | None = None) -> Commit:
-    """Store all rows if the table does not exist, and otherwise those strictly after its high-water mark.
+def append_after_mark(
+    table: Table, source: Callable[[date | None], DataFrame], column: str, batch: Batch | None = None
+) -> Commit:
+    """Store all rows of `source` if the table does not exist, and otherwise those strictly after its high-water mark.
 
-    The mark is shared by all keys: a row on or before it is never added, nor is a row with a null date, and a
-    table that exists without any date admits nothing. The mark is a literal, so it reaches the source scans.
+    The mark is shared by all keys: a row on or before it is never added, nor is a row with a null date, and a table
+    that exists without any date admits nothing. `source` is told the mark, so that it can leave out older partitions.
+    The mark is also a literal, so it reaches the scans of those that remain.
     """
-    if table.exists and not table.head.includes(batch):
-        mark = high_water_mark(table, column)
-        if mark is None:
-            log.warning("%s holds no %s, so it admits nothing until it is rebuilt in full", table.spec.name, column)
-        rows = rows.where(F.col(column) > date_literal(mark))
-    return table.append(rows, batch)
+    if not table.exists:
+        return table.append(source(None), batch)
+    mark = high_water_mark(table, column)
+    if mark is None:
+        log.warning("%s holds no %s, so it admits nothing until it is rebuilt in full", table.spec.name, column)
+    return table.append(source(mark).where(F.col(column) > date_literal(mark)), batch)
 
 
 def append_after_key_marks(table: Table, rows: DataFrame, keys: Sequence[str], column: str) -> Commit:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tapehouse.errors import AmbiguousMerge
 from tapehouse.functions.dates import date_literal
 from tapehouse.operators.dedupe import greatest_per_key
-from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.joins import lookup_join, salted_join
 from tapehouse.session import cached
-from tapehouse.sinks.commits import Batch, Commit
+from tapehouse.sinks.commits import Batch, Commit, Partition
 from tapehouse.sinks.table import Table
 
 
@@ -31,7 +31,7 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: Batch |
         stored = table.read(partitions)
         _refuse_ambiguous(changes, stored, keys)
         values = [name for name in changes.columns if name not in keys]
-        matched = lookup_join(stored, changes.select(*keys, F.struct(*values).alias("_change")), keys)
+        matched = salted_join(stored, changes.select(*keys, F.struct(*values).alias("_change")), keys)
         current = F.coalesce("_change", F.struct(*values))
         updated = matched.select(*keys, current.alias("_row")).select(*keys, "_row.*")
         inserted = lookup_join(changes, stored.select(*keys).distinct(), keys, "left_anti")
@@ -61,17 +61,16 @@ def merge_greatest(
 def replace_window(table: Table, rows: DataFrame, column: str, first: date, last: date) -> Commit:
     """Make the table's rows dated from `first` to `last` those of `rows`. All other stored rows stay."""
     in_window = F.col(column).between(date_literal(first), date_literal(last))
-    by_this_column = table.partitioning is None or table.partitioning.column == column
-    partitions = table.partitions_between(first, last) if by_this_column else table.partitions()
+    partitions = table.partitions_between(column, first, last)
     outside = table.read(partitions).where(~in_window | F.col(column).isNull())
     return table.replace_partitions(outside.unionByName(rows.where(in_window)), partitions)
 
 
-def _partitions_to_search(table: Table, rows: DataFrame, keys: Sequence[str]) -> set[date | None]:
+def _partitions_to_search(table: Table, rows: DataFrame, keys: Sequence[str]) -> set[Partition]:
     """The partitions that may hold the keys of `rows`. Unless the key fixes them, the key columns are scanned."""
     if table.partitioning is None:
         return table.partitions()
-    if table.partitioning.column in keys:
+    if table.partitioning.inputs <= set(keys):
         return table.partitions_of(rows)
     return table.partitions_of(lookup_join(table.read(), rows.select(*keys), keys, "left_semi"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.errors import InvalidInput, ModelsFailed, TapehouseError
 from tapehouse.models import staging
-from tapehouse.models.dimensions import rebuild_dim_company, rebuild_dim_news
+from tapehouse.models.dimensions import rebuild_dimension
 from tapehouse.models.facts import refresh_fact
 from tapehouse.models.staging import STAGING_VIEWS, StagingView
 from tapehouse.operators.joins import union_all
@@ -49,6 +49,10 @@ class CoreModel:
         return warehouse.read(self.table)
 
 
+def _dimension(table: TableSpec, view: StagingView) -> CoreModel:
+    return CoreModel(table, (view,), partial(rebuild_dimension, table, view))
+
+
 CORE_MODELS = (
     CoreModel(
         FACT_STOCKS,
@@ -56,8 +60,8 @@ CORE_MODELS = (
         rebuild=partial(refresh_fact, full_refresh=True),
         update=refresh_fact,
     ),
-    CoreModel(DIM_COMPANY, (staging.STG_COMPANY_INFO_DATA,), rebuild_dim_company),
-    CoreModel(DIM_NEWS, (staging.STG_NEWS_DATA,), rebuild_dim_news),
+    _dimension(DIM_COMPANY, staging.STG_COMPANY_INFO_DATA),
+    _dimension(DIM_NEWS, staging.STG_NEWS_DATA),
 )
 MODELS = (*STAGING_VIEWS, *CORE_MODELS)
 MODEL_NAMES = tuple(model.name for model in MODELS)
@@ -82,8 +86,7 @@ def run_models(warehouse: Warehouse, select: Collection[str] = MODEL_NAMES, *, f
     def build_table(model: CoreModel) -> None:
         attempt(model.name, model.update if model.update and not full_refresh else model.rebuild)
 
-    for view in views:
-        attempt(view.name, view.publish)
+    side_by_side(warehouse.spark, lambda view: attempt(view.name, view.publish), views)
     blocked = [model for model in tables if any(view.name in errors for view in model.inputs)]
     side_by_side(warehouse.spark, build_table, [model for model in tables if model not in blocked])
     if errors:
@@ -109,6 +112,6 @@ def _summary(model: StagingView | CoreModel, warehouse: Warehouse) -> DataFrame:
 def run_all_models(spark: SparkSession, folder: str) -> DataFrame:
     """Build all seven models in an empty warehouse and report what each holds."""
     sources = [view.source for view in STAGING_VIEWS]
-    warehouse = Export(spark, folder).scratch_warehouse(*sources, layouts={FACT_STOCKS.name: None})
+    warehouse = Export(spark, folder).scratch_warehouse(*sources)
     run_models(warehouse)
     return model_report(warehouse)

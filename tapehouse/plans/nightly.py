@@ -6,6 +6,7 @@ The order matters, because each refresh moves the date mark that decides which o
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.models.facts import scratch_fact, staged_bars
 from tapehouse.operators.incremental import append_after_mark, high_water_mark
-from tapehouse.schemas import BY_DAY, DATE, FACT_STOCKS, HISTORICAL_DATA, INCOMING_BARS, INTEGER, TableSpec, columns
+from tapehouse.schemas import DATE, FACT_STOCKS, HISTORICAL_DATA, INCOMING_BARS, INTEGER, TableSpec, columns
 from tapehouse.session import cached
 from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.warehouse import Warehouse
@@ -41,7 +42,7 @@ def catch_up(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
             if runs.head.includes(batch):
                 continue
             history.append(dated.where(F.col("night") == night), batch)
-            refresh = append_after_mark(fact, staged_bars(warehouse), "date", batch)
+            refresh = append_after_mark(fact, partial(staged_bars, warehouse), "date", batch)
             added = fact.read_added(refresh).count()
             # The whole table is counted on the first night only.
             fact_rows = fact.read().count() if fact_rows is None else fact_rows + added
@@ -61,4 +62,4 @@ def catch_up(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
 def replay_nightly_refreshes(spark: SparkSession, folder: str) -> DataFrame:
     """The run log of refreshing the fact table once for each night on which the incoming bars were received."""
     export = Export(spark, folder)
-    return catch_up(scratch_fact(export, BY_DAY), export.read(INCOMING_BARS))
+    return catch_up(scratch_fact(export), export.read(INCOMING_BARS))

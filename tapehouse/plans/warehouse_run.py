@@ -9,7 +9,7 @@ from tapehouse.ingest.loads import load_feeds
 from tapehouse.operators.joins import union_all
 from tapehouse.plans.feed_flows import forward_quotes
 from tapehouse.plans.model_run import run_models
-from tapehouse.schemas import CORE_TABLES, FACT_STOCKS, INTEGER, STAGING_TABLES, TEXT, TableSpec, columns, day_column
+from tapehouse.schemas import CORE_TABLES, INTEGER, STAGING_TABLES, TEXT, TableSpec, columns, day_column
 from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
@@ -53,6 +53,6 @@ def run_warehouse(landing: Landing, warehouse: Warehouse, run_id: str, *, full_r
 def run_warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job with the archived payloads, on a warehouse built from the exported staging tables."""
     export = Export(spark, folder)
-    warehouse = export.scratch_warehouse(*STAGING_TABLES, layouts={FACT_STOCKS.name: None})
+    warehouse = export.scratch_warehouse(*STAGING_TABLES)
     run_models(warehouse)
     return run_warehouse(export.scratch_landing(*FEEDS), warehouse, run_id="archived payloads")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from calendar import monthrange
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
@@ -44,46 +43,61 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One folder per day, week or month of a date column. Null dates share a folder."""
+    """One folder per day, week or month of a date `column`, per bucket of some `hashed` columns, or per pair of both.
 
-    column: str
+    Null dates share a folder. A partition is named by its first day, by its bucket, or by the pair.
+    """
+
+    column: str | None = None
     granularity: str = "day"
+    hashed: Sequence[str] = ()
+    buckets: int = 1
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "hashed", tuple(self.hashed))
         if self.granularity not in ("day", "week", "month"):
             raise InvalidInput(f"Unknown partition granularity: {self.granularity}")
 
     @property
-    def folder_column(self) -> str:
-        return self.column if self.granularity == "day" else f"{self.column}_{self.granularity}"
+    def inputs(self) -> set[str]:
+        """The columns that decide a row's partition."""
+        return {self.column, *self.hashed} - {None}
+
+    def folder_columns(self) -> dict[str, Column]:
+        """The name and value of each level of folders."""
+        levels = {}
+        if self.column and self.granularity == "day":
+            levels[self.column] = F.col(self.column)
+        elif self.column:
+            levels[f"{self.column}_{self.granularity}"] = F.trunc(self.column, self.granularity)
+        if self.hashed:
+            levels["bucket"] = F.pmod(F.hash(*self.hashed), F.lit(self.buckets))
+        return levels
 
     def value(self) -> Column:
-        """The first day of each row's partition."""
-        return F.col(self.column) if self.granularity == "day" else F.trunc(self.column, self.granularity)
+        """The name of each row's partition."""
+        levels = [value.alias(name) for name, value in self.folder_columns().items()]
+        return levels[0] if len(levels) == 1 else F.struct(*levels)
 
     def holding(self, day: date) -> date:
         """The first day of the partition that holds `day`."""
         elapsed = {"day": 0, "week": day.weekday(), "month": day.day - 1}
         return day - timedelta(days=elapsed[self.granularity])
 
-    def days(self, start: date, before: int = 0, after: int = 0) -> list[date]:
-        """The days of the partition that begins on `start`, widened by some days on either side."""
-        length = {"day": 1, "week": 7, "month": monthrange(start.year, start.month)[1]}[self.granularity]
-        numbers = range(start.toordinal() - before, start.toordinal() + length + after)
-        return [date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()]
-
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's logical name, columns and folder layout.
 
     `lineage` columns say where a row came from. They are optional when writing and are only read on request.
+    The folder of an `append_only` table shows each committed row once, so views and streams can follow it.
     """
 
     name: str
     schema: T.StructType
     partitioning: Partitioning | None = None
     lineage: T.StructType = field(default_factory=T.StructType)
+    append_only: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -111,6 +125,7 @@ def _bar_columns(average_price: str) -> T.StructType:
 
 BAR = _bar_columns("vwap")
 BY_DAY = Partitioning("date")
+BY_MONTH = Partitioning("date", "month")
 
 # Answers of the market APIs: the JSON text in `body`, inside an envelope that says what was asked and when.
 
@@ -123,14 +138,13 @@ OVERVIEW_PAYLOADS = TableSpec(
 )
 NEWS_PAYLOADS = TableSpec("news_payloads", columns(payload_id=INTEGER, fetched_at=MOMENT, body=TEXT))
 
-# Staging tables: append-only, with no keys or constraints.
+# Staging tables: append-only, with no keys or constraints. Bars lie by month, so a refresh skips the old ones.
 
 _FROM_PAYLOAD = columns(payload_id=INTEGER)
+_FROM_HISTORY_PAYLOAD = columns(payload_id=INTEGER, ticker_position=POSITION, day_position=POSITION)
 
-HISTORICAL_DATA = TableSpec(
-    "historical_data", BAR, lineage=columns(payload_id=INTEGER, ticker_position=POSITION, day_position=POSITION)
-)
-DAILY_DATA = TableSpec("daily_data", _bar_columns("swap"))
+HISTORICAL_DATA = TableSpec("historical_data", BAR, BY_MONTH, _FROM_HISTORY_PAYLOAD, append_only=True)
+DAILY_DATA = TableSpec("daily_data", _bar_columns("swap"), BY_MONTH, append_only=True)
 DAILY_QUOTES = TableSpec(
     "daily_quotes",
     columns(
@@ -157,6 +171,7 @@ DAILY_QUOTES = TableSpec(
         timestamp=DATE,
     ),
     lineage=_FROM_PAYLOAD,
+    append_only=True,
 )
 
 COMPANY_PROFILE = columns(
@@ -181,10 +196,14 @@ ANALYST_RATINGS = columns(
     analystratingsell=INTEGER,
     analystratingstrongsell=INTEGER,
 )
-COMPANY_INFO_DATA = TableSpec("company_info_data", extended(COMPANY_PROFILE, ANALYST_RATINGS), lineage=_FROM_PAYLOAD)
+COMPANY_INFO_DATA = TableSpec(
+    "company_info_data", extended(COMPANY_PROFILE, ANALYST_RATINGS), lineage=_FROM_PAYLOAD, append_only=True
+)
 
 _ARTICLE = columns(title=TEXT, url=TEXT, time_published=DATE, summary=TEXT, source=TEXT, overall_sentiment_label=TEXT)
-NEWS_DATA = TableSpec("news_data", extended(columns(symbol=TEXT, date=DATE), _ARTICLE), lineage=_FROM_PAYLOAD)
+NEWS_DATA = TableSpec(
+    "news_data", extended(columns(symbol=TEXT, date=DATE), _ARTICLE), lineage=_FROM_PAYLOAD, append_only=True
+)
 
 STAGING_TABLES = (HISTORICAL_DATA, DAILY_DATA, DAILY_QUOTES, COMPANY_INFO_DATA, NEWS_DATA)
 
@@ -204,7 +223,12 @@ DIM_COMPANY = TableSpec(
         columns(analyst_rating_buy=INTEGER, analystratinghold=INTEGER, analyst_rating_sell=INTEGER),
     ),
 )
-DIM_NEWS = TableSpec("dim_news", extended(columns(news_id=TEXT, symbol=TEXT), _ARTICLE, columns(date=DATE)))
+# An article's key fixes its bucket, so merging an article touches no other bucket.
+DIM_NEWS = TableSpec(
+    "dim_news",
+    extended(columns(news_id=TEXT, symbol=TEXT), _ARTICLE, columns(date=DATE)),
+    Partitioning(hashed=["symbol", "url"], buckets=32),
+)
 
 CORE_TABLES = (FACT_STOCKS, DIM_COMPANY, DIM_NEWS)
 
@@ -214,7 +238,7 @@ def day_column(spec: TableSpec) -> str:
     return "timestamp" if spec.name == DAILY_QUOTES.name else "date"
 
 
-def require_columns(spec: TableSpec, found: list[str]) -> None:
+def require_columns(spec: TableSpec, found: Iterable[str]) -> None:
     """Refuse data that lacks declared columns, which Parquet would otherwise read as nulls."""
     present = {name.lower() for name in found}
     missing = [name for name in spec.columns if name not in present]

@@ -9,6 +9,9 @@ Here Spark writes each change to a new folder, and a numbered commit file then l
 
 Until that file exists, readers see the earlier table. Data files are never moved or deleted, so a job can read
 the table that it is replacing, and a task that is retried finds the same input.
+
+An append-only table writes under a hidden name, and renames the folder once it is committed. Whoever lists such a
+table's folder therefore finds each committed row once. Its compacted copies stay hidden for good.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ from tapehouse.folders import Folder
 from tapehouse.schemas import Partitioning
 
 WRITE_PREFIX = "write="
+HIDDEN_PREFIX = "_write-"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+Partition = date | int | tuple | None
 
 
 class Batch(NamedTuple):
@@ -37,10 +42,10 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its folders, those among them that are new, and each writer's last batch."""
+    """One version of a table: its columns' types, its folders, the new ones, and each writer's last batch."""
 
     version: int = 0
-    columns: list[str] = field(default_factory=list)
+    columns: dict[str, str] = field(default_factory=dict)
     partitioning: Partitioning | None = None
     folders: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
@@ -56,7 +61,7 @@ class Commit:
         table.create_text(_file_of(self.version), json.dumps(asdict(self), indent=1))
 
     @property
-    def added_partitions(self) -> set[date | None]:
+    def added_partitions(self) -> set[Partition]:
         return set(map(partition_of, self.added))
 
     def includes(self, batch: Batch | None) -> bool:
@@ -75,14 +80,23 @@ def newest_version(table: Folder) -> int:
 
 def is_own(folder: str) -> bool:
     """Tells a folder that was written inside the table from the full path of attached data."""
-    return folder.startswith(WRITE_PREFIX)
+    return folder.startswith((WRITE_PREFIX, HIDDEN_PREFIX))
+
+
+def hidden(folder: str) -> str:
+    """The name under which Spark's listings pass over a folder."""
+    return folder.replace(WRITE_PREFIX, HIDDEN_PREFIX, 1)
+
+
+def partition_of(folder: str) -> Partition:
+    levels = tuple(_level_value(name.partition("=")[2]) for name in folder.split("/")[1:] if is_own(folder))
+    return levels[0] if len(levels) == 1 else levels or None
 
 
-def partition_of(folder: str) -> date | None:
-    if not is_own(folder) or "/" not in folder:
+def _level_value(text: str) -> date | int | None:
+    if text == NULL_PARTITION:
         return None
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+    return int(text) if text.isdigit() else date.fromisoformat(text)
 
 
 def _file_of(version: int) -> str:

@@ -6,23 +6,40 @@ import copy
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from datetime import date
 from functools import reduce
 from itertools import pairwise
+from pathlib import PurePosixPath
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tapehouse.errors import InvalidInput
 from tapehouse.folders import Folder
 from tapehouse.schemas import INTEGER, NUMBER, Partitioning, TableSpec, extended, no_rows, nulls, require_columns
 from tapehouse.session import default_setting
-from tapehouse.sinks.commits import WRITE_PREFIX, Batch, Commit, is_own, newest_version, partition_of
-
-Partitions = Collection[date | None]
+from tapehouse.sinks.commits import (
+    NULL_PARTITION,
+    WRITE_PREFIX,
+    Batch,
+    Commit,
+    Partition,
+    hidden,
+    is_own,
+    newest_version,
+    partition_of,
+)
+
+Partitions = Collection[Partition]
 
 SMALL_FOLDER_BYTES = 2**30
 
+LAYOUT_FOLDER = f"{WRITE_PREFIX}000000-layout"
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -33,13 +50,14 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, spec: TableSpec, on_commit: Callable[[], None] = lambda: None
+        self, spark: SparkSession, path: str, spec: TableSpec, on_commit: Callable[[Table], None] = lambda _: None
     ) -> None:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
         self._on_commit = on_commit
         self.head = self._commit_at(newest_version(self._folder))
+        self._reveal()
 
     @property
     def exists(self) -> bool:
@@ -60,26 +78,28 @@ class Table:
     def partition_value(self) -> Column:
         return self.partitioning.value() if self.partitioning else F.lit(None).cast("date")
 
-    def partitions(self) -> set[date | None]:
-        """The stored partitions, each named by its first day."""
+    def partitions(self) -> set[Partition]:
         return set(map(partition_of, self.head.folders))
 
-    def partitions_of(self, rows: DataFrame) -> set[date | None]:
-        """The partitions that `rows` belong in. The calendar bounds their number."""
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that `rows` belong in. The calendar and the buckets bound their number."""
         return {row[0] for row in rows.select(self.partition_value()).distinct().collect()}
 
-    def partitions_between(self, first: date, last: date) -> set[date | None]:
-        """The stored partitions that can hold rows dated from `first` to `last`."""
-        if self.partitioning is None:
+    def partitions_between(self, column: str, first: date, last: date = date.max) -> set[Partition]:
+        """The stored partitions that can hold rows whose `column` is from `first` to `last`."""
+        if self.partitioning is None or self.partitioning.inputs != {column}:
             return self.partitions()
         return {day for day in self.partitions() if day and self.partitioning.holding(first) <= day <= last}
 
     # Reading
 
     def read(self, partitions: Partitions | None = None, *, lineage: bool = False) -> DataFrame:
-        """The rows of all or some partitions. Other partitions are not even listed."""
-        folders = [name for name in self.head.folders if partitions is None or partition_of(name) in partitions]
-        return self._read(folders, lineage)
+        """The rows of all or some partitions, and of attached data that could lie in them. Nothing else is listed."""
+
+        def is_wanted(name: str) -> bool:
+            return partitions is None or partition_of(name) in partitions or self.partitioning and not is_own(name)
+
+        return self._read(list(filter(is_wanted, self.head.folders)), lineage)
 
     def read_added(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
@@ -98,9 +118,11 @@ class Table:
         return earlier
 
     def locations(self) -> list[str]:
-        """Where a file stream can follow the table: the data that it was started from, and all of its own writes."""
-        attached = [name for name in self._commit_at(1).folders if not is_own(name)]
-        return [*attached, f"{self._folder.path}/{WRITE_PREFIX}*"]
+        """The paths whose Parquet files are, and will remain, exactly the rows of an append-only table."""
+        if not self.spec.append_only:
+            raise InvalidInput(f"{self.spec.name} is rewritten in place, so its files cannot be followed")
+        require_columns(self.spec, self.head.columns)
+        return [self._folder.path, *[name for name in self.head.folders if not is_own(name)]]
 
     # Writing
 
@@ -109,8 +131,8 @@ class Table:
         return self.head if self.exists else self._commit([], [])
 
     def attach(self, path: str) -> Commit:
-        """Make existing Parquet data part of an unpartitioned table, without copying or ever changing it."""
-        if self.partitioning:
+        """Make existing Parquet data part of the table, without copying or ever changing it."""
+        if self.partitioning and not self.spec.append_only:
             raise InvalidInput(f"{self.spec.name} is partitioned; append the rows instead of attaching them")
         location = Folder(self.spark, path).path
         require_columns(self.spec, self.spark.read.parquet(location).columns)
@@ -122,11 +144,15 @@ class Table:
 
     def replace(self, rows: DataFrame) -> Commit:
         """Make `rows` the whole table, in the declared layout."""
+        self._refuse_if_append_only()
         return self._commit([], self._write(rows, self.spec.partitioning), fresh=True)
 
     def replace_partitions(self, rows: DataFrame, partitions: Partitions, batch: Batch | None = None) -> Commit:
         """Drop the given partitions and add `rows`, as one change. All other files stay as they are."""
-        kept = [folder for folder in self.head.folders if partition_of(folder) not in partitions]
+        kept = self.head.folders
+        if partitions:
+            self._refuse_if_append_only()
+            kept = [folder for folder in kept if partition_of(folder) not in partitions]
         return self._commit_of(batch) or self._commit(kept, self._write(rows, self.partitioning), batch)
 
     # Upkeep
@@ -137,20 +163,23 @@ class Table:
         small = _sharing_a_partition([name for name in scattered if self._folder.size(name) < SMALL_FOLDER_BYTES])
         if not small:
             return self.head
-        joined = self._write(self._read(sorted(small), lineage=True).hint("rebalance"), self.partitioning)
-        return self._commit([name for name in self.head.folders if name not in small], joined)
+        joined = self._write(self._read(sorted(small), lineage=True), self.partitioning, rebalance=True)
+        added = list(map(hidden, joined)) if self.spec.append_only else joined
+        return self._commit([name for name in self.head.folders if name not in small], added)
 
     def unused_folders(self) -> list[str]:
         """Paths that were replaced or never committed. Whoever runs the warehouse may delete them between jobs."""
         live = set(self.head.folders)
-        live_writes = {name.partition("/")[0] for name in live}
-        unused = []
-        for write in filter(is_own, self._folder.names()):
-            if write not in live_writes:
-                unused.append(write)
-            elif write not in live:
-                unused += [name for part in self._folder.names(write) if (name := f"{write}/{part}") not in live]
-        return [f"{self._folder.path}/{name}" for name in unused]
+        partly_live = {str(parent) for name in live for parent in PurePosixPath(name).parents}
+
+        def unused(name: str) -> list[str]:
+            if name in partly_live:
+                return [path for part in self._folder.names(name) for path in unused(f"{name}/{part}")]
+            return [] if name in live else [f"{self._folder.path}/{name}"]
+
+        # Views and streams go on reading the visible writes of an append-only table after they are compacted.
+        writes = filter(is_own, self._folder.names(hidden_too=True))
+        return [path for name in writes if name == hidden(name) or not self.spec.append_only for path in unused(name)]
 
     def _read(self, folders: list[str], lineage: bool) -> DataFrame:
         require_columns(self.spec, self.head.columns)
@@ -161,43 +190,78 @@ class Table:
         if own := [f"{self._folder.path}/{name}" for name in folders if is_own(name)]:
             # Left alone, Spark starts one task for every folder that it has to list.
             with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-                parts.append(self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*own))
+                parts.append(self.spark.read.schema(schema).options(**self._discovery()).parquet(*own))
         if not parts:
             return no_rows(self.spark, schema)
         return reduce(DataFrame.unionByName, [part.select(*schema.fieldNames()) for part in parts])
 
-    def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> list[str]:
-        """Write rows to a new folder that no reader knows yet, and name the folders that hold them."""
+    def _discovery(self) -> dict[str, str]:
+        """Only a day is stored in folder names alone, so only then must Spark find the columns in them."""
+        in_names = self.partitioning and self.partitioning.column and self.partitioning.granularity == "day"
+        return {"basePath": self._folder.path} if in_names else {}
+
+    def _write(self, rows: DataFrame, partitioning: Partitioning | None, rebalance: bool = False) -> list[str]:
+        """Write rows to a new folder that no reader knows yet, and name the folders that hold them.
+
+        Rebalancing gives each partition few files, and spreads an oversized one over several tasks. Appends to an
+        append-only table do without that shuffle.
+        """
         require_columns(self.spec, rows.columns)
         known_lineage = [column for column in self.spec.lineage if column.name in rows.columns]
-        rows = rows.to(extended(self.spec.schema, known_lineage))
+        levels = partitioning.folder_columns() if partitioning else {}
+        rows = rows.to(extended(self.spec.schema, known_lineage)).withColumns(levels)
+        if rebalance or levels and not self.spec.append_only:
+            rows = rows.hint("rebalance", *levels)
         name = f"{WRITE_PREFIX}{self.head.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        if partitioning is None:
-            _writer(rows).parquet(f"{self._folder.path}/{name}")
-            return [name]
-        # Rebalancing gives each partition few files, and spreads an oversized one over several tasks.
-        column = partitioning.folder_column
-        balanced = rows.withColumn(column, partitioning.value()).hint("rebalance", column)
-        _writer(balanced).partitionBy(column).parquet(f"{self._folder.path}/{name}")
-        return [f"{name}/{partition}" for partition in self._folder.names(name)]
+        target = hidden(name) if self.spec.append_only else name
+        _writer(rows).partitionBy(*levels).parquet(f"{self._folder.path}/{target}")
+        leaves = [""]
+        for _ in levels:
+            leaves = [f"{leaf}/{part}" for leaf in leaves for part in self._folder.names(target + leaf)]
+        return [name + leaf for leaf in leaves]
+
+    def _write_layout(self) -> None:
+        """Leave a file without rows, from which readers of the folder learn the columns before any row is there."""
+        if self._folder.has(LAYOUT_FOLDER):
+            return
+        content, draft = pa.BufferOutputStream(), f"{hidden(LAYOUT_FOLDER)}-{uuid.uuid4().hex[:8]}"
+        pq.write_table(to_arrow_schema(extended(self.spec.schema, self.spec.lineage)).empty_table(), content)
+        levels = [f"{name}={NULL_PARTITION}" for name in (self.partitioning or Partitioning()).folder_columns()]
+        self._folder.write_bytes("/".join([draft, *levels, "columns.parquet"]), content.getvalue().to_pybytes())
+        self._folder.reveal(draft, LAYOUT_FOLDER)
+
+    def _reveal(self) -> None:
+        """Give the newest write its public name. If its job stopped just before that, the next one to come does it."""
+        name = self.head.added[0].partition("/")[0] if self.head.added else ""
+        if self.spec.append_only and name.startswith(WRITE_PREFIX) and not self._folder.has(name):
+            with suppress(FileExistsError):
+                self._folder.reveal(hidden(name), name)
+
+    def _refuse_if_append_only(self) -> None:
+        if self.spec.append_only:
+            raise InvalidInput(f"{self.spec.name} is append-only")
 
     def _commit(self, kept: list[str], added: list[str], batch: Batch | None = None, fresh: bool = False) -> Commit:
         commit = Commit(
             version=self.head.version + 1,
-            columns=self.spec.columns if fresh else self.head.columns,
+            columns=self._commit_at(0).columns if fresh else self.head.columns,
             partitioning=self.spec.partitioning if fresh else self.partitioning,
             folders=kept + added,
             added=added,
             batches=self.head.batches | ({batch.writer: batch.number} if batch else {}),
         )
+        if self.spec.append_only and not self.exists:
+            self._write_layout()
         commit.save(self._folder)
         self.head = commit
-        self._on_commit()
+        self._reveal()
+        self._on_commit(self)
         return commit
 
     def _commit_at(self, version: int) -> Commit:
         if version == 0:
-            return Commit(columns=self.spec.columns, partitioning=self.spec.partitioning)
+            types = {column.name: column.dataType.simpleString() for column in self.spec.schema}
+            return Commit(columns=types, partitioning=self.spec.partitioning)
         return Commit.load(self._folder, version)
 
     def _commit_of(self, batch: Batch | None) -> Commit | None:

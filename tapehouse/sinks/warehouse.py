@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tapehouse.errors import MissingInput
-from tapehouse.schemas import Partitioning, TableSpec
+from tapehouse.folders import Folder
+from tapehouse.schemas import TableSpec
 from tapehouse.session import scratch_folder
-from tapehouse.sinks.table import Table
+from tapehouse.sinks.table import LAYOUT_FOLDER, Table
 
-Layouts = Mapping[str, Partitioning | None]
+BUCKETS_SETTING = "spark.tapehouse.buckets"
 
 
 class _View(NamedTuple):
     root: str
     source: TableSpec
-    model: Callable[[DataFrame], DataFrame]
+    select_from: Callable[[str], str]
+    locations: list[str]
 
 
 # View names belong to a session, so each session remembers which warehouse stands behind each of its views.
@@ -28,21 +31,20 @@ _VIEWS: WeakKeyDictionary[SparkSession, dict[str, _View]] = WeakKeyDictionary()
 
 
 class Warehouse:
-    """Opens tables by their logical names and keeps the session's views of them current.
+    """Opens tables by their logical names, and offers them to SQL.
 
-    `layouts` overrides the declared partitioning by table name; None leaves a table unpartitioned.
+    The setting `spark.tapehouse.buckets.<table>` gives a table more buckets when it is next created or rebuilt.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layouts: Layouts | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._layouts = dict(layouts or {})
         self._views = _VIEWS.setdefault(spark, {})
 
     @classmethod
-    def scratch(cls, spark: SparkSession, layouts: Layouts | None = None) -> Warehouse:
+    def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared scratch space."""
-        return cls(spark, scratch_folder(spark), layouts)
+        return cls(spark, scratch_folder(spark))
 
     @classmethod
     def at_or_scratch(cls, spark: SparkSession, root: str | None) -> Warehouse:
@@ -50,9 +52,9 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table at its newest version. It need not exist yet."""
-        if spec.name in self._layouts:
-            spec = dataclasses.replace(spec, partitioning=self._layouts[spec.name])
-        return Table(self.spark, f"{self.root}/{spec.name}", spec, on_commit=lambda: self.refresh_views(spec))
+        if spec.partitioning and (buckets := self.spark.conf.get(f"{BUCKETS_SETTING}.{spec.name}", None)):
+            spec = dataclasses.replace(spec, partitioning=dataclasses.replace(spec.partitioning, buckets=int(buckets)))
+        return Table(self.spark, f"{self.root}/{spec.name}", spec, on_commit=self._follow_attachments)
 
     def existing(self, spec: TableSpec) -> Table:
         """Open a table that must exist."""
@@ -71,21 +73,43 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def publish_view(self, name: str, source: TableSpec, model: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Offer `model` of the table `source` as a session view that follows later writes to that table."""
-        rows = model(self.read(source))
-        rows.createOrReplaceTempView(name)
-        self._views[name] = _View(self.root, source, model)
-        return rows
-
-    def refresh_views(self, changed: TableSpec | None = None) -> None:
-        """Point views at the newest rows. Writes in this session do it; call it after other processes write."""
-        for name, view in list(self._views.items()):
-            if view.root == self.root and (changed is None or view.source.name == changed.name):
-                self.publish_view(name, view.source, view.model)
+    def publish_view(self, name: str, source: TableSpec, select_from: Callable[[str], str]) -> None:
+        """Offer a query of an append-only table as a session view. `select_from` gives its SQL for a named relation.
+
+        The view is kept as text, so each use lists the table's files anew and sees what any process has appended.
+        """
+        locations = self.existing(source).locations()
+        typed = ", ".join(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in source.schema)
+        files = " UNION ALL ".join(f"SELECT {typed} FROM parquet.`{path.replace('`', '``')}`" for path in locations)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {select_from(f'({files})')}")
+        self._views[name] = _View(self.root, source, select_from, locations)
+
+    def register_tables(self) -> list[str]:
+        """Give every stored table its name in this session's SQL, and return the names.
+
+        Append-only tables follow later appends. The others stay at their present version until this is called again.
+        """
+        root, names = Folder(self.spark, self.root), []
+        for name in root.names():
+            if not (types := self.table(TableSpec(name, StructType())).head.columns):
+                continue
+            schema = StructType.fromDDL(", ".join(f"`{column}` {kind}" for column, kind in types.items()))
+            spec = TableSpec(name, schema, append_only=root.has(f"{name}/{LAYOUT_FOLDER}"))
+            if spec.append_only:
+                self.publish_view(name, spec, "SELECT * FROM {}".format)
+            else:
+                self.read(spec).createOrReplaceTempView(name)
+            names.append(name)
+        return names
 
     def checkpoint_folder(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
 
     def model_folder(self, model: str) -> str:
         return f"{self.root}/fitted/{model}"
+
+    def _follow_attachments(self, table: Table) -> None:
+        """Attached data lies outside the table's folder, so the session's views of the table must learn its path."""
+        for name, view in list(self._views.items()):
+            if (view.root, view.source) == (self.root, table.spec) and view.locations != table.locations():
+                self.publish_view(name, view.source, view.select_from)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.folders import Folder
-from tapehouse.schemas import TableSpec
+from tapehouse.schemas import TableSpec, require_columns
 from tapehouse.session import scratch_folder, side_by_side
-from tapehouse.sinks.warehouse import Layouts, Warehouse
+from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.feeds import Feed
 from tapehouse.sources.files import stream_parquet
 from tapehouse.sources.landing import Landing
@@ -27,18 +28,18 @@ class Export:
         return Folder(self.spark, self.folder).has(f"{spec.name}.parquet")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec))
+        return self.spark.read.schema(spec.schema).parquet(self._checked_path(spec))
 
     def stream(self, spec: TableSpec) -> DataFrame:
-        return stream_parquet(self.spark, spec, self.path(spec))
+        return stream_parquet(self.spark, spec, self._checked_path(spec))
 
     def attach_to(self, warehouse: Warehouse, *specs: TableSpec) -> None:
         """Make tables writable in a warehouse. No rows are copied, and later appends leave the export alone."""
         side_by_side(self.spark, lambda spec: warehouse.table(spec).attach(self.path(spec)), specs)
 
-    def scratch_warehouse(self, *specs: TableSpec, layouts: Layouts | None = None) -> Warehouse:
+    def scratch_warehouse(self, *specs: TableSpec) -> Warehouse:
         """A new warehouse in the shared scratch space that starts out with the given tables."""
-        warehouse = Warehouse.scratch(self.spark, layouts)
+        warehouse = Warehouse.scratch(self.spark)
         self.attach_to(warehouse, *specs)
         return warehouse
 
@@ -51,3 +52,12 @@ class Export:
         landing = Landing(self.spark, scratch_folder(self.spark))
         self.deliver_to(landing, *feeds)
         return landing
+
+    def _checked_path(self, spec: TableSpec) -> str:
+        """The path of a table that has all its columns, or that is a folder with no files yet."""
+        try:
+            require_columns(spec, self.spark.read.parquet(self.path(spec)).columns)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        return self.path(spec)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tapehouse.folders import Folder
+from tapehouse.operators.joins import union_all
 from tapehouse.schemas import TableSpec
 
 # A long backlog is worked off in batches of this size, so that a failure repeats only one of them.
@@ -16,8 +21,15 @@ def stream_reader(spark: SparkSession, spec: TableSpec) -> DataStreamReader:
     return spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
 
 
-def stream_parquet(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
-    """The rows of a Parquet file, folder or pattern, each file once."""
-    parent, _, name = path.rpartition("/")
-    # A file stream takes a folder or a pattern. The braces make one pattern that fits a single file too.
-    return stream_reader(spark, spec).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(f"{parent}/{{{name}}}")
+def stream_parquet(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
+    """The rows of some Parquet files or folders, each file once.
+
+    All paths of a file system make one pattern, and so one source. A stream can therefore resume with more paths.
+    """
+    by_file_system = defaultdict(list)
+    for path in paths:
+        file_system, within = re.fullmatch(r"([^/]*(?://[^/]*)?)/(.*)", Folder(spark, path).path, re.DOTALL).groups()
+        by_file_system[file_system].append(within)
+    options = {"maxBytesPerTrigger": BYTES_PER_BATCH, "recursiveFileLookup": "true"}
+    patterns = (f"{file_system}/{{{','.join(within)}}}" for file_system, within in by_file_system.items())
+    return union_all(stream_reader(spark, spec).options(**options).parquet(pattern) for pattern in patterns)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.operators.joins import union_all
 from tapehouse.schemas import TableSpec
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
@@ -28,12 +27,12 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """The table's rows as they arrive.
 
-    From a warehouse's staging table, rows come again after a restarted load or a compaction. None of the streaming
-    jobs minds repeats.
+    From a warehouse's staging table, each committed row comes once. Data that is attached while the stream runs comes
+    when it is next started.
     """
     export = Export(spark, folder)
     if export.has(spec):
         return export.stream(spec)
     if spec.name in _FEED_OF:
         return Landing(spark, folder).stream(_FEED_OF[spec.name])
-    return union_all(stream_parquet(spark, spec, path) for path in Warehouse(spark, folder).existing(spec).locations())
+    return stream_parquet(spark, spec, *Warehouse(spark, folder).existing(spec).locations())

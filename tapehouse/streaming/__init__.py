@@ -1,8 +1,8 @@
 """Tables that are kept current from streams.
 
 Vendors restate bars and deliver articles months late, and no such row may be dropped. That rules out watermarks,
-and without them Spark's state store would grow forever. So a job whose memory grows with time keeps it in a
-date-partitioned table, and each batch reads only the dates that it touches.
+and without them Spark's state store would grow forever. So a job whose memory grows with time keeps it in a table
+whose partitions its keys decide. Each batch recomputes only the keys that it touches, and opens only their partitions.
 
 Every `start_` function returns the running query. It stops once it has caught up, unless `every` gives an interval.
 """

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tapehouse.functions.numbers import is_positive
 from tapehouse.functions.parsing import parse_epoch_seconds, parse_number, parse_text, read_field, utc_date
 from tapehouse.models.series import filled
-from tapehouse.operators.dedupe import greatest_per_key
 from tapehouse.operators.incremental import append_unseen
+from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.merge import merge_greatest, upsert
 from tapehouse.schemas import (
-    BY_DAY,
     DAILY_QUOTES,
     DATE,
     INSTANT,
@@ -20,6 +20,7 @@ from tapehouse.schemas import (
     NUMBER,
     QUOTE_PAYLOADS,
     TEXT,
+    Partitioning,
     TableSpec,
     columns,
 )
@@ -31,16 +32,21 @@ from tapehouse.sources.feeds import QUOTES
 
 BAR_SECONDS = 30 * 60
 
-TICKS = TableSpec("quote_ticks", columns(symbol=TEXT, second=INTEGER, price=NUMBER, date=DATE), BY_DAY)
+_BY_DAY_AND_TICKER = Partitioning("date", hashed=["symbol"], buckets=8)
+_BAR_KEY = ["symbol", "window_start", "date"]
+
+TICKS = TableSpec("quote_ticks", columns(symbol=TEXT, second=INTEGER, price=NUMBER, date=DATE), _BY_DAY_AND_TICKER)
 INTRADAY_BARS = TableSpec(
     "intraday_bars",
     columns(
         symbol=TEXT, window_start=INSTANT, open=NUMBER, high=NUMBER, low=NUMBER, close=NUMBER, ticks=INTEGER, date=DATE
     ),
-    BY_DAY,
+    _BY_DAY_AND_TICKER,
 )
 QUOTE_BOARD = TableSpec(
-    "quote_board", columns(symbol=TEXT, quote_date=DATE, price=NUMBER, changespercentage=NUMBER, volume=INTEGER)
+    "quote_board",
+    columns(symbol=TEXT, quote_date=DATE, price=NUMBER, changespercentage=NUMBER, volume=INTEGER),
+    Partitioning(hashed=["symbol"], buckets=16),
 )
 
 
@@ -56,9 +62,8 @@ def quote_ticks(payloads: DataFrame) -> DataFrame:
 
 def half_hour_bars(ticks: DataFrame) -> DataFrame:
     """One bar per symbol and half hour from distinct ticks. Within a second, ticks count as rising in price."""
-    start = F.timestamp_seconds(F.col("second") - F.pmod("second", F.lit(BAR_SECONDS)))
     in_order = F.struct("second", "price")
-    return ticks.groupBy("symbol", start.alias("window_start"), "date").agg(
+    return _with_window(ticks).groupBy(*_BAR_KEY).agg(
         F.min(in_order)["price"].alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -68,29 +73,35 @@ def half_hour_bars(ticks: DataFrame) -> DataFrame:
 
 
 def start_intraday_bars(payloads: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Store each tick once, and recompute the bars of the days that gained ticks."""
+    """Store each tick once, and recompute the bars that gained ticks."""
 
     def update(rows: DataFrame, batch: Batch) -> None:
         ticks = warehouse.table(TICKS)
-        if days := append_unseen(ticks, rows, batch).added_partitions:
-            warehouse.table(INTRADAY_BARS).replace_partitions(half_hour_bars(ticks.read(days)), days, batch)
+        commit = append_unseen(ticks, rows, batch)
+        if commit.added:
+            gained = ticks.read_added(commit)
+            earlier = _with_window(ticks.before(commit).read(commit.added_partitions))
+            beside = lookup_join(earlier, _with_window(gained).select(*_BAR_KEY).distinct(), _BAR_KEY, "left_semi")
+            bars = half_hour_bars(beside.select(*TICKS.columns).union(gained))
+            upsert(warehouse.table(INTRADAY_BARS), bars, _BAR_KEY, batch)
 
     return write_stream(quote_ticks(payloads), warehouse, INTRADAY_BARS.name, update, every)
 
 
 def start_quote_board(quotes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep each ticker's newest quote. Quotes carry only a day, so within it the greater volume is the later one.
-
-    The state is one row per ticker, so here Spark's state store holds it.
-    """
+    """Keep each ticker's newest quote. Quotes carry only a day, so within it the greater volume is the later one."""
     usable = filled(quotes, "symbol", "timestamp").where(is_positive("price"))
+    newer_by = ["quote_date", "volume", "price", "changespercentage"]
+
+    def update(rows: DataFrame, batch: Batch) -> None:
+        merge_greatest(warehouse.table(QUOTE_BOARD), rows, ["symbol"], newer_by, batch)
+
     shown = usable.withColumnRenamed("timestamp", "quote_date").select(*QUOTE_BOARD.columns)
-    newest = greatest_per_key(shown, ["symbol"], by=["quote_date", "volume", "price"])
+    return write_stream(shown, warehouse, QUOTE_BOARD.name, update, every)
 
-    def update(board: DataFrame, _: Batch) -> None:
-        warehouse.table(QUOTE_BOARD).replace(board)
 
-    return write_stream(newest, warehouse, QUOTE_BOARD.name, update, every, mode="complete")
+def _with_window(ticks: DataFrame) -> DataFrame:
+    return ticks.withColumn("window_start", F.timestamp_seconds(F.col("second") - F.pmod("second", F.lit(BAR_SECONDS))))
 
 
 def stream_intraday_bars(spark: SparkSession, folder: str) -> DataFrame:

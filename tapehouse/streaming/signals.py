@@ -13,8 +13,9 @@ from tapehouse.functions.numbers import is_finite
 from tapehouse.functions.sentiment import sentiment_score
 from tapehouse.models.series import filled
 from tapehouse.operators.incremental import append_unseen
-from tapehouse.operators.joins import union_all
-from tapehouse.schemas import DAILY_QUOTES, DATE, INTEGER, NEWS_DATA, TEXT, Partitioning, TableSpec, columns
+from tapehouse.operators.joins import lookup_join, union_all
+from tapehouse.operators.merge import upsert
+from tapehouse.schemas import BY_MONTH, DAILY_QUOTES, DATE, INTEGER, NEWS_DATA, TEXT, Partitioning, TableSpec, columns
 from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.streams import write_stream
 from tapehouse.sinks.table import Table
@@ -26,18 +27,18 @@ BIG_MOVE_PERCENT = 3
 NEWS_DAYS_BEFORE_MOVE = 2
 
 ARTICLE_TONES = TableSpec(
-    "article_tones", columns(symbol=TEXT, url=TEXT, date=DATE, tone=INTEGER), Partitioning("date", "month")
+    "article_tones",
+    columns(symbol=TEXT, url=TEXT, date=DATE, tone=INTEGER),
+    Partitioning("date", "month", hashed=["symbol"], buckets=8),
 )
 WEEKLY_SENTIMENT = TableSpec(
     "weekly_sentiment",
     columns(symbol=TEXT, window_end=DATE, articles=INTEGER, bullish=INTEGER, bearish=INTEGER),
-    Partitioning("window_end", "month"),
+    Partitioning("window_end", "month", hashed=["symbol"], buckets=8),
 )
 
 # A move has a direction and no url; an article has a url and no direction.
-MARKET_EVENTS = TableSpec(
-    "market_events", columns(symbol=TEXT, date=DATE, direction=TEXT, url=TEXT), Partitioning("date", "month")
-)
+MARKET_EVENTS = TableSpec("market_events", columns(symbol=TEXT, date=DATE, direction=TEXT, url=TEXT), BY_MONTH)
 MOVE_ALERTS = TableSpec(
     "move_alerts", columns(symbol=TEXT, move_date=DATE, direction=TEXT, url=TEXT, time_published=DATE)
 )
@@ -65,22 +66,26 @@ def weekly_counts(tones: DataFrame) -> DataFrame:
 
     return (
         tones.withColumns({name: first_open_window(is_kind) for name, is_kind in kinds.items()})
-        .withColumn("window_end", _date_and_next(WEEK_DAYS - 1))
+        .withColumn("window_end", _days_around(0, WEEK_DAYS - 1))
         .groupBy("symbol", "window_end")
         .agg(*[F.count_if(F.col("window_end") >= F.col(name)).alias(name) for name in kinds])
     )
 
 
 def start_weekly_sentiment(news: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Store each article's tones once, and recount the partitions whose windows gained any."""
+    """Store each article's tones once, and recount the windows that gained any."""
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        tones, counts = warehouse.table(ARTICLE_TONES), warehouse.table(WEEKLY_SENTIMENT)
-        gained = append_unseen(tones, rows, batch).added_partitions
-        if changed := _nearby(counts, tones, gained, after=WEEK_DAYS - 1):
-            recounted = weekly_counts(tones.read(_nearby(tones, counts, changed, before=WEEK_DAYS - 1)))
-            is_changed = counts.partition_value().isin(*map(date_literal, changed))
-            counts.replace_partitions(recounted.where(is_changed), changed, batch)
+        tones, key = warehouse.table(ARTICLE_TONES), ["symbol", "window_end"]
+        commit = append_unseen(tones, rows, batch)
+        if not commit.added:
+            return
+        gained, earlier = tones.read_added(commit), tones.before(commit)
+        recounted = weekly_counts(gained.union(_rows_near(earlier, gained, WEEK_DAYS - 1)))
+        if not earlier.is_blank:
+            changed = gained.select("symbol", _days_around(0, WEEK_DAYS - 1).alias("window_end")).distinct()
+            recounted = recounted.join(changed, key, "left_semi")
+        upsert(warehouse.table(WEEKLY_SENTIMENT), recounted, key, batch)
 
     return write_stream(article_tones(news), warehouse, WEEKLY_SENTIMENT.name, update, every)
 
@@ -102,9 +107,8 @@ def moves_with_articles(moves_from: DataFrame, articles_from: DataFrame) -> Data
     An article is repeated for the three days on which it counts, so the join is by ticker and day.
     """
     moves = filled(moves_from, "direction").select("symbol", F.col("date").alias("move_date"), "direction")
-    recent = filled(articles_from, "url").select(
-        "symbol", _date_and_next(NEWS_DAYS_BEFORE_MOVE).alias("move_date"), "url", F.col("date").alias("time_published")
-    )
+    move_date = _days_around(0, NEWS_DAYS_BEFORE_MOVE).alias("move_date")
+    recent = filled(articles_from, "url").select("symbol", move_date, "url", F.col("date").alias("time_published"))
     return moves.join(recent, ["symbol", "move_date"])
 
 
@@ -116,23 +120,26 @@ def start_move_alerts(
     def update(rows: DataFrame, batch: Batch) -> None:
         events = warehouse.table(MARKET_EVENTS)
         commit = append_unseen(events, rows, batch)
-        nearby = _nearby(events, events, commit.added_partitions, NEWS_DAYS_BEFORE_MOVE, NEWS_DAYS_BEFORE_MOVE)
-        new, earlier = events.read_added(commit), events.before(commit).read(nearby)
+        new = events.read_added(commit)
+        earlier = _rows_near(events.before(commit), new, NEWS_DAYS_BEFORE_MOVE)
         alerts = moves_with_articles(new, earlier.union(new)).union(moves_with_articles(earlier, new))
         warehouse.table(MOVE_ALERTS).append(alerts, batch)
 
     return write_stream(market_events(quotes, news), warehouse, MOVE_ALERTS.name, update, every)
 
 
-def _date_and_next(count: int) -> Column:
-    """One row for the row's date, and one for each of the next `count` days."""
-    return F.explode(F.array(*[F.date_add("date", days) for days in range(count + 1)]))
+def _days_around(before: int, after: int) -> Column:
+    """One row for the row's date, and one for each of some days around it, within the years 1 to 9999."""
+    first = F.greatest(F.date_sub("date", before), date_literal(date.min))
+    return F.explode(F.sequence(first, F.least(F.date_add("date", after), date_literal(date.max))))
 
 
-def _nearby(table: Table, other: Table, partitions: set[date], before: int = 0, after: int = 0) -> set[date]:
-    """The partitions of `table` that hold a day of `other`'s given partitions, or one shortly before or after."""
-    days = (day for start in partitions for day in other.partitioning.days(start, before, after))
-    return {table.partitioning.holding(day) for day in days}
+def _rows_near(table: Table, rows: DataFrame, days: int) -> DataFrame:
+    """The table's rows that lie within some days of one of `rows` with their symbol. No other partition is opened."""
+    if table.is_blank:
+        return table.read()
+    wanted = rows.select("symbol", "date").distinct().withColumn("date", _days_around(days, days)).distinct()
+    return lookup_join(table.read(table.partitions_of(wanted)), wanted, ["symbol", "date"], "left_semi")
 
 
 def stream_weekly_sentiment(spark: SparkSession, folder: str) -> DataFrame:

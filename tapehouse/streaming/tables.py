@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +19,6 @@ from tapehouse.schemas import (
     INTEGER,
     MOMENT,
     NEWS_DATA,
-    Partitioning,
     TableSpec,
     columns,
     extended,
@@ -37,9 +34,6 @@ FACT_STOCKS_LIVE = TableSpec(
     "fact_stocks_live", extended(FACT_STOCKS.schema, columns(arrival_id=INTEGER, received_at=MOMENT)), BY_DAY
 )
 
-# Most reloads follow the first load within days, so with this layout a batch leaves the older months alone.
-DIM_NEWS_BY_MONTH = dataclasses.replace(DIM_NEWS, partitioning=Partitioning("date", "month"))
-
 
 def start_fact_upsert(deliveries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the newest delivery of every bar. One that is read late never overwrites one received after it."""
@@ -56,7 +50,7 @@ def start_dim_news(news: DataFrame, warehouse: Warehouse, every: str | None = No
     newer_by = [name for name in NEWS_DATA.columns if name not in key]
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        merge_greatest(warehouse.table(DIM_NEWS_BY_MONTH), rows, key, newer_by, batch)
+        merge_greatest(warehouse.table(DIM_NEWS), rows, key, newer_by, batch)
 
     return write_stream(news_rows(news), warehouse, DIM_NEWS.name, merge, every)
 

@@ -109,6 +109,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the physical plan of everything that it ran, writes included."""
+    plans, store = [], spark._jsparkSession.sharedState().statusStore()
+
+    def newest() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList(store.executionsCount() - 1, 1).head().executionId()
+
+    before = newest()
+    yield plans
+    plans += [store.execution(number).get().physicalPlanDescription() for number in range(before + 1, newest())]
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from tapehouse.errors import MissingInput, ModelsFailed
+from tapehouse.analytics.prices import daily_returns_volatility
+from tapehouse.errors import InvalidInput, MissingInput, ModelsFailed
 from tapehouse.ingest.loads import load_feeds
 from tapehouse.models.dimensions import attribute_versions, rebuild_dim_news, superseded_news_ids
-from tapehouse.models.facts import refresh_fact
-from tapehouse.models.repairs import backfill, remove_repeats
-from tapehouse.models.staging import STG_DAILY_DATA, STG_HISTORICAL_DATA, keyed_companies, keyed_news
+from tapehouse.models.facts import refresh_fact, scratch_fact
+from tapehouse.models.repairs import backfill, merge_deliveries, remove_repeats
+from tapehouse.models.staging import STAGING_VIEWS, STG_DAILY_DATA, STG_HISTORICAL_DATA, keyed_companies, keyed_news
 from tapehouse.plans.feed_flows import forward_quotes
 from tapehouse.plans.model_run import model_report, run_models
 from tapehouse.plans.nightly import catch_up
 from tapehouse.plans.warehouse_run import run_warehouse
+from tapehouse.quality.bars import restated_bar_values
 from tapehouse.schemas import (
     COMPANY_INFO_DATA,
     CORE_TABLES,
@@ -29,10 +33,12 @@ from tapehouse.schemas import (
     STAGING_TABLES,
     TableSpec,
 )
+from tapehouse.sinks.warehouse import Warehouse
+from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import HISTORY, NEWS, OVERVIEWS, QUOTES
 from tests import samples
 from tests.samples import bar, day, delivery, payload, snapshot, story
-from tests.support import crash_at, frame, tuples
+from tests.support import assert_same_rows, crash_at, frame, tuples, write_export
 
 
 @pytest.fixture
@@ -49,6 +55,72 @@ def test_a_view_shows_rows_that_are_appended_later(spark, warehouse, stage):
     assert tuples(spark.sql("SELECT symbol, length(stock_id) FROM stg_historical_data")) == [("AAA", 32)]
 
 
+def test_a_view_shows_what_another_session_commits_once_and_nothing_else(spark, warehouse, stage):
+    STG_HISTORICAL_DATA.publish(warehouse)
+    other = spark.newSession()
+    history = Warehouse(other, warehouse.root).table(HISTORICAL_DATA)
+    for symbol in ("AAA", "BBB"):
+        history.append(frame(other, HISTORICAL_DATA, [bar(symbol, 2)]))
+    history.compact()
+    with crash_at(HISTORICAL_DATA.name):
+        history.append(frame(other, HISTORICAL_DATA, [bar("CRASHED", 2)]))
+    assert tuples(spark.table("stg_historical_data"), "symbol") == [("AAA",), ("BBB",)]
+    assert spark.read.parquet(f"{warehouse.root}/historical_data").count() == history.read().count() == 2
+    assert len(history.unused_folders()) == 1
+
+
+@pytest.mark.parametrize("view", STAGING_VIEWS, ids=lambda view: view.name)
+def test_a_view_follows_attached_data_and_equals_its_model(spark, warehouse, stage, messy_export, view):
+    view.publish(warehouse)
+    Export(spark, messy_export).attach_to(warehouse, view.source)
+    assert_same_rows(spark.table(view.name), view.transform(Export(spark, messy_export).read(view.source)))
+
+
+def test_one_call_gives_all_tables_their_names(spark, warehouse, stage):
+    for url in "ab":
+        stage(NEWS_DATA, story("AAA", url, 1))
+        rebuild_dim_news(warehouse)
+    other = spark.newSession()
+    names = Warehouse(other, warehouse.root).register_tables()
+    assert names == sorted(spec.name for spec in (*STAGING_TABLES, DIM_NEWS))
+    stage(NEWS_DATA, story("AAA", "c", 1))
+    assert [other.table(name).count() for name in ("dim_news", "news_data", "daily_data")] == [2, 3, 0]
+
+
+def test_a_missing_source_column_is_named(spark, tmp_path):
+    frame(spark, HISTORICAL_DATA, [bar("AAA", 1)]).drop("adjclose").write.parquet(f"{tmp_path}/historical_data.parquet")
+    with pytest.raises(InvalidInput, match="historical_data lacks the columns adjclose"):
+        daily_returns_volatility(spark, str(tmp_path))
+
+
+def test_a_refresh_opens_no_fact_file_and_no_old_month_of_staging(warehouse, stage):
+    stage(HISTORICAL_DATA, bar("AAA", 1), bar("AAA", None), bar("AAA", 40))
+    stage(DAILY_DATA, bar("AAA", 2))
+    refresh_fact(warehouse)
+    root = Path(warehouse.root)
+    # These files are ruined on purpose, so that opening any of them would fail the refresh.
+    for path in [*root.glob("fact_stocks/**/*.parquet"), *root.glob("*/*/date_month=2025-01-01/*.parquet")]:
+        path.write_bytes(b"unreadable")
+    stage(DAILY_DATA, bar("AAA", 41), bar("AAA", 70))
+    commit = refresh_fact(warehouse)
+    assert tuples(warehouse.table(FACT_STOCKS).read_added(commit), "date") == [(day(41),), (day(70),)]
+
+
+def test_the_restatements_are_the_difference_that_a_merge_makes(spark, tmp_path):
+    stored = [bar("AAA", 1), bar("AAA", 1, low=9.0), bar("AAA", 1, low=9.0), bar(None, None), bar("BBB", 1)]
+    delivered = [bar("AAA", 1), bar(None, None, volume=7), bar("BBB", 1, vwap=3.0, unadjustedvolume=4)]
+    deliveries = [delivery(number, 1, row) for number, row in enumerate([bar("AAA", 1, 99.0), *delivered])]
+    export = Export(spark, write_export(tmp_path, historical_data=stored, incoming_bars=deliveries))
+    merged = scratch_fact(export)
+    before = merged.read(FACT_STOCKS).collect()
+    merge_deliveries(merged, export.read(INCOMING_BARS))
+    after = {row.stock_id: row for row in merged.read(FACT_STOCKS).collect()}
+    pairs = ((row.stock_id, name, row[name], after[row.stock_id][name]) for row in before for name in row.asDict())
+    changes = Counter(pair for pair in pairs if pair[2] != pair[3])
+    found = restated_bar_values(spark, export.folder).drop("symbol", "date", "arrival_id").collect()
+    assert len(found) == 4 and {row[:-1]: row.stored_rows for row in found} == changes
+
+
 def test_quotes_are_refused_in_place_of_daily_bars(spark, warehouse, tmp_path):
     frame(spark, DAILY_QUOTES, []).write.parquet(str(tmp_path / "quotes"))
     with pytest.raises(ValueError, match="daily_data lacks the columns date, high, low, close, adjclose"):

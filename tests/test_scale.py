@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from tapehouse.catalog import QUERIES
 from tapehouse.errors import MissingInput
+from tapehouse.ingest.loads import load_feeds
 from tapehouse.ingest.verdicts import without_copies
+from tapehouse.models.facts import scratch_fact
+from tapehouse.models.repairs import remove_repeats
 from tapehouse.operators import joins
 from tapehouse.operators.asof import asof_join
 from tapehouse.operators.ranking import with_place
+from tapehouse.schemas import FACT_STOCKS
 from tapehouse.session import scratch_folder, shared_folder
-from tests.samples import day
-from tests.support import assert_same_rows, plan_of, tuples
+from tapehouse.sources.exports import Export
+from tapehouse.sources.feeds import FEEDS
+from tests.samples import bar, day
+from tests.support import assert_same_rows, plan_of, recorded_plans, tuples, write_export
 
 
 @pytest.fixture
@@ -43,6 +49,38 @@ def test_number_of_shuffles(plan, name, shuffles):
     assert plan(name).count("Exchange ") == shuffles
 
 
+def shuffled_columns(plans: list[str]) -> set[str]:
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", "\n".join(plans), re.MULTILINE)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_a_load_shuffles_neither_bodies_nor_records(spark, data_root, landing, warehouse, feed):
+    with recorded_plans(spark) as plans:
+        for _ in range(2):
+            Export(spark, data_root / "sf0.001").deliver_to(landing, feed)
+            load_feeds(landing, warehouse, feed)
+    shuffled = shuffled_columns(plans)
+    assert "payload_id" in shuffled and not shuffled & {"body", "document", *feed.staging.columns}
+
+
+@pytest.mark.parametrize(("name", "scans"), [("bars_with_company_asof", 2), ("ticker_feed_freshness", 1)])
+def test_number_of_scans_of_the_history(spark, data_root, configure, name, scans):
+    configure({"spark.sql.adaptive.enabled": False})
+    with recorded_plans(spark) as plans:
+        QUERIES[name](spark, str(data_root / "sf0.001")).toArrow()
+    assert "".join(plans).count("historical_data.parquet") == scans
+
+
+def test_removing_repeats_replaces_only_their_days_and_joins_by_broadcast(spark, tmp_path):
+    bars = [bar(symbol, number) for symbol in "AB" for number in (1, 2, 3)] + [bar("A", 2, 11.0)]
+    warehouse = scratch_fact(Export(spark, write_export(tmp_path, historical_data=bars)))
+    with recorded_plans(spark) as plans:
+        assert remove_repeats(warehouse).toArrow().num_rows == 6
+    assert warehouse.table(FACT_STOCKS).head.added_partitions == {day(2)}
+    assert "SortMergeJoin" not in "".join(plans)
+
+
 def test_price_queries_read_three_filtered_columns(plan):
     text = plan("market_breadth")
     assert set(re.findall(r"ReadSchema: struct<(.*?)>", text)) == {"symbol:string,date:date,adjclose:double"}

@@ -6,12 +6,14 @@ import pytest
 
 from tapehouse.ingest.loads import load_feeds, load_log, start_load
 from tapehouse.models.dimensions import rebuild_dim_news
+from tapehouse.operators.merge import upsert
 from tapehouse.schemas import DAILY_QUOTES, DIM_NEWS, HISTORICAL_DATA, INCOMING_BARS, NEWS_DATA, QUOTE_PAYLOADS
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import HISTORY, OVERVIEWS
+from tapehouse.sources.tables import stream_table
 from tapehouse.streaming import quotes, signals, tables
 from tests.messy_export import messy_tables
-from tests.samples import api_day, api_history, api_overview, day, payload, story
+from tests.samples import api_day, api_history, api_overview, api_quote, bar, day, delivery, payload, story
 from tests.support import arrive, assert_same_rows, crash_at, frame, run_definition, tuples
 
 JOBS = {
@@ -51,12 +53,85 @@ def test_batches_and_restarts_do_not_change_the_result(spark, warehouse, messy_e
     assert warehouse.table(output).head == settled
 
 
+TICKERS = [f"T{number}" for number in range(60)]
+HALF_HOURS = [1_741_000_000 + 1_800 * number for number in range(5)]
+
+# For each job: rows that fill its table, a late row, and how many of the table's rows that one concerns.
+ONE_MORE_ROW = {
+    "stream_fact_upsert": (
+        [delivery(0, 1, bar(symbol, number)) for symbol in TICKERS for number in range(5)],
+        delivery(1, 1, bar("T0", 2, 11.0)),
+        1,
+    ),
+    "stream_dim_news": ([story(symbol, url, 1) for symbol in TICKERS for url in "abcde"], story("T0", "a", 2), 1),
+    "stream_intraday_bars": (
+        [payload(second, [api_quote(symbol, timestamp=second) for symbol in TICKERS]) for second in HALF_HOURS],
+        payload(1, [api_quote("T0", timestamp=HALF_HOURS[1], price=11)]),
+        1,
+    ),
+    "stream_latest_quotes": (
+        [{"symbol": symbol, "timestamp": day(1), "price": 1.0} for symbol in TICKERS],
+        {"symbol": "T0", "timestamp": day(2), "price": 2.0},
+        1,
+    ),
+    "stream_weekly_sentiment": (
+        [story(symbol, str(number), number) for symbol in TICKERS for number in range(1, 50, 4)],
+        story("T0", "late", 28),
+        7,
+    ),
+}
+
+
+@pytest.mark.parametrize("name", ONE_MORE_ROW)
+def test_one_more_row_recomputes_few_rows_and_replaces_few_files(spark, warehouse, tmp_path, monkeypatch, name):
+    (start, [source], output), (filling, late_row, concerned) = JOBS[name], ONE_MORE_ROW[name]
+
+    def catch_up(rows: list[dict]):
+        arrive(tmp_path, source, rows)
+        start(Export(spark, tmp_path).stream(source), warehouse).awaitTermination()
+        return warehouse.read(output)
+
+    def checked_upsert(table, changes, *arguments):
+        assert changes.count() == concerned
+        return upsert(table, changes, *arguments)
+
+    before = catch_up(filling)
+    for module in (quotes, signals):
+        monkeypatch.setattr(module, "upsert", checked_upsert)
+    after = catch_up([late_row])
+    assert after.exceptAll(before).count() == concerned
+    assert 0 < len(set(before.inputFiles()) - set(after.inputFiles())) <= len(before.inputFiles()) / 5
+
+
 def test_the_news_stream_carries_on_from_a_rebuilt_dimension(spark, warehouse, tmp_path):
-    warehouse.table(NEWS_DATA).append(frame(spark, NEWS_DATA, [story("AAA", "a", 1), story("AAA", "b", 1)]))
+    filling, late_row, _ = ONE_MORE_ROW["stream_dim_news"]
+    warehouse.table(NEWS_DATA).append(frame(spark, NEWS_DATA, filling))
     rebuild_dim_news(warehouse)
-    arrive(tmp_path, NEWS_DATA, [story("AAA", "a", 1, date=day(50))])
+    arrive(tmp_path, NEWS_DATA, [late_row])
     tables.start_dim_news(Export(spark, tmp_path).stream(NEWS_DATA), warehouse).awaitTermination()
-    assert tuples(warehouse.read(DIM_NEWS), "url", "date") == [("a", day(50)), ("b", day(1))]
+    table = warehouse.table(DIM_NEWS)
+    assert tuples(table.read().groupBy("date").count()) == [(day(1), 299), (day(2), 1)]
+    assert table.read_added(table.head).count() < 30
+
+
+def test_a_stream_gets_each_committed_row_of_a_staging_table_once(spark, warehouse, tmp_path):
+    news, seen = warehouse.table(NEWS_DATA), []
+
+    def catch_up() -> None:
+        writer = stream_table(spark, warehouse.root, NEWS_DATA).writeStream.trigger(availableNow=True)
+        collecting = writer.foreachBatch(lambda rows, _: seen.extend(row.url for row in rows.collect()))
+        collecting.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+
+    news.append(frame(spark, NEWS_DATA, [story("AAA", "first", 1)]))
+    catch_up()
+    arrive(tmp_path, NEWS_DATA, [story("AAA", "attached", 1)])
+    news.attach(f"{tmp_path}/news_data.parquet")
+    news.append(frame(spark, NEWS_DATA, [story("AAA", "second", 1)]))
+    news.compact()
+    with crash_at(NEWS_DATA.name):
+        news.append(frame(spark, NEWS_DATA, [story("AAA", "uncommitted", 1)]))
+    catch_up()
+    assert sorted(seen) == ["attached", "first", "second"]
 
 
 def test_a_running_load_picks_up_payloads_as_they_land(spark, landing, warehouse):

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tapehouse.errors import AmbiguousMerge
+from tapehouse.errors import AmbiguousMerge, InvalidInput
 from tapehouse.folders import Folder
 from tapehouse.operators.incremental import append_after_key_marks, append_after_mark, high_water_mark
 from tapehouse.operators.merge import merge_greatest, replace_window, upsert
@@ -18,7 +18,13 @@ from tests.support import crash_at, literal_frame, tuples
 
 COLUMNS = columns(key=TEXT, date=DATE, value=INTEGER)
 DAILY = TableSpec("readings", COLUMNS, BY_DAY)
-LAYOUTS = {"plain": None, "by_day": BY_DAY, "by_month": Partitioning("date", "month")}
+LAYOUTS = {
+    "plain": None,
+    "by_day": BY_DAY,
+    "by_month": Partitioning("date", "month"),
+    "by_key": Partitioning(hashed=["key"], buckets=1),
+    "by_day_and_key": Partitioning("date", hashed=["key"], buckets=1),
+}
 
 
 @pytest.fixture(params=LAYOUTS)
@@ -56,6 +62,27 @@ def test_a_failed_write_leaves_the_earlier_table(warehouse, table, rows, write):
     assert len(reopened.unused_folders()) == 1
 
 
+def test_an_append_that_was_committed_but_not_revealed_is_finished_by_the_next_reader(warehouse, rows, monkeypatch):
+    spec = TableSpec("readings", COLUMNS, Partitioning("date", "month"), append_only=True)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Table, "_reveal", lambda table: None)
+        warehouse.table(spec).append(rows(("a", day(1), 1)), Batch("job"))
+    table = warehouse.table(spec)
+    table.append(rows(("a", day(1), 1)), Batch("job"))
+    assert table.read().count() == warehouse.spark.read.parquet(*table.locations()).count() == 1
+    with pytest.raises(InvalidInput, match="append-only"):
+        table.replace(rows())
+
+
+def test_a_setting_changes_the_buckets_at_the_next_rebuild(warehouse, rows, configure):
+    spec = TableSpec("readings", COLUMNS, Partitioning(hashed=["key"], buckets=2))
+    many = rows(*[(str(number), None, number) for number in range(50)])
+    warehouse.table(spec).append(many)
+    configure({"spark.tapehouse.buckets.readings": 5})
+    assert warehouse.table(spec).append(many).added_partitions == {0, 1}
+    assert warehouse.table(spec).replace(many).added_partitions == set(range(5))
+
+
 def test_the_slower_of_two_writers_fails(warehouse, rows):
     quick, slow = warehouse.table(DAILY), warehouse.table(DAILY)
     quick.append(rows(("a", day(1), 1)))
@@ -84,17 +111,17 @@ def test_data_is_attached_once_and_never_changed(warehouse, rows, tmp_path):
 
 
 def test_the_mark_admits_only_later_dates(table, rows):
-    append_after_mark(table, rows(("a", day(2), 1), ("a", None, 1)), "date")
+    append_after_mark(table, lambda _: rows(("a", day(2), 1), ("a", None, 1)), "date")
     later = rows(("late", day(1), 2), ("equal", day(2), 2), ("undated", None, 2), *[("new", day(3), 2)] * 2)
-    assert tuples(table.read_added(append_after_mark(table, later, "date")), "key") == [("new",), ("new",)]
-    assert table.read_added(append_after_mark(table, later, "date")).isEmpty()
+    assert tuples(table.read_added(append_after_mark(table, lambda _: later, "date")), "key") == [("new",), ("new",)]
+    assert table.read_added(append_after_mark(table, lambda _: later, "date")).isEmpty()
     assert table.read().count() == 4
 
 
 @pytest.mark.parametrize("stored", [[], [("a", None, 1)]])
 def test_a_table_without_dates_admits_nothing(table, rows, stored, caplog):
     table.append(rows(*stored))
-    append_after_mark(table, rows(("b", day(1), 2)), "date")
+    append_after_mark(table, lambda _: rows(("b", day(1), 2)), "date")
     assert tuples(table.read()) == stored
     assert "readings holds no date" in caplog.text
 
