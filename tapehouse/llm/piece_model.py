@@ -8,9 +8,8 @@ gives those two pieces back. Exactly one path passes that test, and it is the on
 from __future__ import annotations
 
 import math
-import re
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cache, lru_cache
 
 import numpy as np
@@ -19,12 +18,12 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from tapehouse.llm.batches import offsets_of
+from tapehouse.llm.batches import byte_values, offsets_of, text_slices
 
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
-_CACHED_WORDS, _CACHED_WORD_LENGTH, _CACHED_PAIRS = 2**19, 64, 2**17
-_WORD = re.compile(" *[^ ]+| +")
+_REMEMBERED_RUNS, _REMEMBERED_LENGTH, _REMEMBERED_PAIRS = 400_000, 32, 2**18
+_PAIR_SLOTS = 2**22
 _Kind = ModelProto.SentencePiece
 
 
@@ -59,7 +58,7 @@ class MergeRules:
     def __init__(self, scores: Mapping[str, float]) -> None:
         self.scores = scores
         self.history = cache(self._history)
-        self.may_follow = lru_cache(_CACHED_PAIRS)(self._may_follow)
+        self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
 
     def _history(self, piece: str) -> list[tuple[float, str, str]]:
         """Each merge that builds the piece: its score, and the first and last symbol before it. Empty if none does."""
@@ -101,7 +100,7 @@ class PieceModel:
         self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         self.automaton = Automaton(self.scores)
         merged = model.trainer_spec.model_type == TrainerSpec.BPE
-        self.may_follow = MergeRules(self.scores).may_follow if merged else lambda previous, piece: True
+        self.may_follow = MergeRules(self.scores).may_follow if merged else None
 
         surfaces = {number: text.encode() for text, number in self.ids.items()}
         surfaces |= {number: bytes([byte]) for byte, number in self.byte_ids.items()}
@@ -112,38 +111,51 @@ class PieceModel:
         self.prefix = " " if rules.add_dummy_prefix else ""
         rewrites = rules.precompiled_charsmap or rules.remove_extra_whitespaces
         self.normalizer = SentencePieceProcessor(model_proto=serialized) if rewrites else None
-        # If no piece reaches into the next word, a word is segmented alike everywhere, and can be remembered.
-        self.by_word = " " in self.ids and not any(" " in text.lstrip(" ") for text in self.ids)
+        self.joinable = np.zeros(_PAIR_SLOTS, bool)
+        self.joinable[np.concatenate([_pair_slots(_code_points(text)) for text in self.ids])] = True
         self.remembered: dict[str, bytes] = {}
 
-    def segment(self, text: str) -> list[str]:
-        """The best path through a normalised text. A character that no piece covers is a step of its own."""
+    def segment(self, texts: Iterable[str]) -> Iterator[list[str]]:
+        """The best path through each normalised text. A character that no piece covers is a step of its own.
+
+        The pass resumes after the prefix that a text shares with the one before, so sorted texts take less work.
+        """
         advance, pieces, outputs = self.automaton.advance, self.automaton.piece, self.automaton.output
         scores, may_follow = self.scores, self.may_follow
-        best, last, state = [0.0], [None], 0
-        for char in text:
-            state = advance(state, char)
-            top, choice = -math.inf if char in scores else best[-1] + self.unknown_score, None
-            match = state if pieces[state] else outputs[state]
-            while match:
-                piece = pieces[match]
-                score = best[-len(piece)] + scores[piece]
-                if score > top and may_follow(last[-len(piece)], piece):
-                    top, choice = score, piece
-                match = outputs[match]
-            best.append(top)
-            last.append(choice)
-        path, end = [], len(text)
-        while end:
-            path.append(last[end] or text[end - 1])
-            end -= len(path[-1])
-        return path[::-1]
+        states, best, last, previous = [0], [0.0], [None], ""
+        for text in texts:
+            done = 0
+            for char, earlier in zip(text, previous):
+                if char != earlier:
+                    break
+                done += 1
+            del states[done + 1 :], best[done + 1 :], last[done + 1 :]
+            for char in text[done:]:
+                state = advance(states[-1], char)
+                top, choice = -math.inf if char in scores else best[-1] + self.unknown_score, None
+                match = state if pieces[state] else outputs[state]
+                while match:
+                    piece, match = pieces[match], outputs[match]
+                    start = -len(piece)
+                    if may_follow and not may_follow(last[start], piece):
+                        continue
+                    if (score := best[start] + scores[piece]) > top:
+                        top, choice = score, piece
+                    if may_follow:
+                        break
+                states.append(state)
+                best.append(top)
+                last.append(choice)
+            path, end, previous = [], len(text), text
+            while end:
+                path.append(last[end] or text[end - 1])
+                end -= len(path[-1])
+            yield path[::-1]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the binary texts."""
-        packed = [self._encode(text.as_py().decode(errors="replace")) for text in texts]
-        offsets = offsets_of([len(ids) // 4 for ids in packed])
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        parts = [self._encode(texts[part]) for part in text_slices(texts)]
+        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Control pieces vanish, and an id that the model lacks reads as unknown."""
@@ -154,29 +166,56 @@ class PieceModel:
         texts = [text.as_py().decode(errors="replace").removeprefix(self.prefix) for text in joined]
         return pa.array(texts, pa.string())
 
-    def _encode(self, text: str) -> bytes:
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        """Cut the texts into *runs* wherever no piece holds both neighbours, and segment each distinct run once."""
+        normalised = [self._normalise(text.as_py().decode(errors="replace")) for text in texts]
+        joined, text_starts = "".join(normalised), offsets_of(list(map(len, normalised)))
+        cuts = np.ones(len(joined) + 1, bool)
+        cuts[1:-1] = ~self.joinable[_pair_slots(_code_points(joined))]
+        cuts[text_starts] = True
+        data = np.frombuffer(joined.encode(), np.uint8)
+        run_starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[cuts]
+        runs = pa.LargeStringArray.from_buffers(len(run_starts) - 1, pa.py_buffer(run_starts), pa.py_buffer(data))
+        runs = runs.dictionary_encode()
+
+        packed, offsets = byte_values(self._packed_ids(runs.dictionary.to_pylist()).take(runs.indices))
+        ids, bounds = packed.view(np.int32), offsets[np.searchsorted(np.flatnonzero(cuts), text_starts)] // 4
+        # Within a text, unknown characters in a row share one id.
+        kept = np.append((ids != self.unknown_id) | (ids != np.roll(ids, 1)), True)
+        kept[bounds] = True
+        return pa.ListArray.from_arrays(offsets_of(kept)[bounds], ids[kept[:-1]])
+
+    def _normalise(self, text: str) -> str:
         if self.normalizer is not None:
-            text = self.normalizer.normalize(text).replace(_SPACE_MARK, " ")
-        elif text:
-            text = self.prefix + text
-        words, known = _WORD.findall(text) if self.by_word else [text], self.remembered.get
-        return b"".join([known(word) or self._word_ids(word) for word in words])
-
-    def _word_ids(self, word: str) -> bytes:
-        ids = array("i")
-        for piece in self.segment(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            elif self.byte_ids:
-                ids.extend(map(self.byte_ids.get, piece.encode()))
-            elif not ids or ids[-1] != self.unknown_id:
-                ids.append(self.unknown_id)
-        packed = ids.tobytes()
-        if len(self.remembered) >= _CACHED_WORDS:
-            self.remembered.clear()
-        if len(word) <= _CACHED_WORD_LENGTH:
-            self.remembered[word] = packed
-        return packed
+            return self.normalizer.normalize(text).replace(_SPACE_MARK, " ")
+        return text and self.prefix + text
+
+    def _packed_ids(self, runs: list[str]) -> pa.Array:
+        """The ids of each run, as bytes. Short runs are remembered for later batches."""
+        found = {run: self.remembered.get(run) for run in runs}
+        new = sorted(run for run, packed in found.items() if packed is None)
+        for run, path in zip(new, self.segment(new)):
+            ids = list(map(self.ids.get, path))
+            if None in ids:
+                ids = [number for piece in path for number in self._spelled_out(piece)]
+            found[run] = array("i", ids).tobytes()
+        if len(self.remembered) < _REMEMBERED_RUNS:
+            self.remembered.update((run, found[run]) for run in new if len(run) <= _REMEMBERED_LENGTH)
+        return pa.array(found.values(), pa.large_binary())
+
+    def _spelled_out(self, piece: str) -> list[int]:
+        if piece in self.ids or not self.byte_ids:
+            return [self.ids.get(piece, self.unknown_id)]
+        return [self.byte_ids[byte] for byte in piece.encode()]
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _pair_slots(chars: np.ndarray) -> np.ndarray:
+    """A hash of each two neighbouring characters. A collision only leaves a run longer than it need be."""
+    return (chars[:-1] * 1_031 + chars[1:]) % _PAIR_SLOTS
 
 
 def parse_model(serialized: bytes) -> ModelProto:
