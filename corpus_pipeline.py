@@ -6,6 +6,9 @@ written to the shared folder and read again, so that losing an executor never re
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.llm.corpus import read_corpus_table, stored
@@ -15,6 +18,7 @@ from tapehouse.llm.queries import labelled_toxicity_model
 from tapehouse.llm.repeats import without_repeats
 from tapehouse.llm.simhash import drop_near_duplicates
 from tapehouse.llm.toxicity import drop_toxic
+from tapehouse.session import build_session
 
 # A passage of over fifty words is hardly ever shorter than this.
 PASSAGE_BYTES = 250
@@ -60,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    given = parser.parse_args(arguments)
+    run(build_session(), given.tables).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
