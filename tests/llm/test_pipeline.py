@@ -28,8 +28,9 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_every_kind_of_fault_goes_and_clean_documents_stay_whole(spark, folder):
-    packed = corpus_pipeline.run(spark, folder).collect()
+def test_every_kind_of_fault_goes_and_clean_documents_stay_whole(spark, folder, tmp_path):
+    corpus_pipeline.main([folder, f"{tmp_path}/packed"])
+    packed = spark.read.parquet(f"{tmp_path}/packed").collect()
     expected = {**CLEAN, **NOTICED, 20: ORIGINAL, **{number: "".join(parts) for number, parts in OWN_PARTS.items()}}
     assert sorted((piece.doc_id, piece.text) for piece in packed) == sorted(expected.items())
 
