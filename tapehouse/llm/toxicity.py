@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -18,6 +20,8 @@ SAMPLE_DOCUMENTS = 6_000
 SAMPLE_BYTES = 20 * 2**20
 VOCABULARY_SIZE = 60_000
 
+_SAMPLE = pa.schema({"key": pa.binary(), "text": pa.binary(), "toxic": pa.bool_()})
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -26,11 +30,29 @@ def fit_toxicity(
     sample_bytes: int = SAMPLE_BYTES,
     training: Training = Training(),
 ) -> ToxicityModel:
-    """Learn from the texts of `docs` and from `labels` (`doc_id`, `toxic`). No other column reaches the model.
+    """Learn from the `training_sample` of `docs` and `labels`. Without any toxic example, everything is called clean.
+
+    Training takes about ten times the sample in memory, so it runs as a task, and only the model comes back.
+    """
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> ToxicityModel:
+        sample = pa.Table.from_batches([batch.cast(_SAMPLE) for batch in batches], _SAMPLE).sort_by("key")
+        return train(sample["text"].combine_chunks(), np.array(sample["toxic"], bool), VOCABULARY_SIZE, training)
+
+    def fit_and_pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [pickle.dumps(fit(batches))]})
+
+    sample = training_sample(docs, labels, sample_documents, sample_bytes)
+    packed = sample.repartition(1).mapInArrow(fit_and_pack, "model binary").collect()
+    return pickle.loads(packed[0].model) if packed else fit([])
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, sample_documents: int, sample_bytes: int) -> DataFrame:
+    """Whole texts of `docs` with their label from `labels` (`doc_id`, `toxic`), as rows of `key`, `text` and `toxic`.
 
-    The sample is drawn by hash. It holds at most `sample_documents` whole texts and `sample_bytes` bytes, up to a third
-    of each for toxic texts and two thirds for clean ones. Null ids and null labels are ignored, an id with both labels
-    is toxic, and a repeated row counts once. Without any toxic example, the model calls everything clean.
+    They are drawn by hash: at most `sample_documents` texts and `sample_bytes` bytes, up to a third of each for toxic
+    texts and two thirds for clean ones. Null ids and null labels are ignored, an id with both labels is toxic, and a
+    repeated row counts once.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic")).dropna()
     keyed = docs.select("doc_id", row_key().alias("key"), utf8().alias("text"))
@@ -48,8 +70,7 @@ def fit_toxicity(
         chosen += [row for row, total in zip(rows, accumulate(row.size for row in rows)) if total <= size]
 
     wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, labelled.schema))
-    sample = keyed.join(wanted, "key").select("key", "text", "toxic").distinct().toArrow().sort_by("key")
-    return train(sample["text"].combine_chunks(), np.array(sample["toxic"], bool), VOCABULARY_SIZE, training)
+    return keyed.join(wanted, "key").select(*_SAMPLE.names).distinct()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tapehouse.llm.batches import Words, byte_values, offsets_of, split_words, spread_ranges, text_slices
+from tapehouse.llm.batches import Words, byte_values, offsets_of, split_words, spread_ranges, text_slices, weighted_ranges
 from tapehouse.llm.recurrent import Adam, Weights, backward, forward, initial_weights, sigmoid
 
 WINDOW = 32
@@ -102,6 +102,8 @@ def train(texts: pa.Array, toxic: np.ndarray, vocabulary_size: int, training: Tr
     """Fit a model to binary texts and their boolean labels. Without both kinds, it calls every text what it saw."""
     rng = np.random.default_rng(training.seed)
     words = _read(texts)
+    # Arrow would otherwise hold on to the working memory of reading for as long as the process lives.
+    pa.default_memory_pool().release_unused()
     holders = np.zeros(len(words.distinct), np.int32)
     for codes in np.split(words.codes, words.offsets[1:-1]):
         holders[codes] += 1
@@ -143,15 +145,25 @@ def train(texts: pa.Array, toxic: np.ndarray, vocabulary_size: int, training: Tr
 
 
 def _read(texts: pa.Array) -> Words:
-    folded = (text.as_py().decode(errors="replace").lower().encode().translate(_BLANK_PUNCTUATION) for text in texts)
-    return split_words(pa.array(folded, pa.large_binary()))
+    """The lower-case words between white space and punctuation. Each slice is reduced to codes before the next."""
+    distinct, codes, sizes = [pa.array([], pa.large_binary())], [np.empty(0, np.int32)], []
+    for part in text_slices(texts):
+        lowered = (text.as_py().decode(errors="replace").lower().encode() for text in texts[part])
+        words = split_words(pa.array([text.translate(_BLANK_PUNCTUATION) for text in lowered], pa.large_binary()))
+        codes.append(words.codes + sum(map(len, distinct)))
+        distinct.append(words.distinct)
+        sizes += np.diff(words.offsets).tolist()
+    merged = pa.concat_arrays(distinct).dictionary_encode()
+    return Words(merged.dictionary, merged.indices.to_numpy()[np.concatenate(codes)], offsets_of(sizes))
 
 
 def _spell(words: pa.Array, vocabulary: pa.Array) -> _Spellings:
     rows = pc.index_in(words, vocabulary).fill_null(len(vocabulary)).to_numpy()
-    grams = [_character_grams(words[part]) for part in text_slices(words)]
-    sizes = len(_GRAM_BYTES) * _gram_starts(pc.binary_length(words).to_numpy())
-    return _Spellings(rows, np.concatenate([np.empty(0, np.int32), *grams]), offsets_of(sizes))
+    offsets = offsets_of(len(_GRAM_BYTES) * _gram_starts(pc.binary_length(words).to_numpy()))
+    grams = np.empty(offsets[-1], np.int32)
+    for start, stop in weighted_ranges(np.diff(offsets), _GRAMS_AT_ONCE):
+        grams[offsets[start] : offsets[stop]] = _character_grams(words[start:stop])
+    return _Spellings(rows, grams, offsets)
 
 
 def _gram_starts(lengths: np.ndarray) -> np.ndarray:

@@ -7,11 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tapehouse.llm import toxicity
 from tapehouse.llm.corpus import in_fold
 from tapehouse.llm.queries import toxicity_scores
 from tapehouse.llm.recurrent import backward, forward, initial_weights
-from tapehouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tapehouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, training_sample
 from tapehouse.llm.toxicity_model import Training
 from tests.llm.corpora import LABELS, documents, insulting, odd_rows, prose, unordered, with_clashing_columns, words
 
@@ -63,14 +62,23 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     assert unordered(drop_toxic(docs, model).collect()) == unordered(docs.where("NOT doc_id <=> 50").collect())
 
 
-def test_the_sample_keeps_its_bounds_and_whole_texts(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda texts, toxic, *_: (texts.to_pylist(), toxic.tolist()))
+@pytest.mark.parametrize("most_documents, most_bytes, toxic", [(30, 9_000, 10), (6_000, 1_500, 5)])
+def test_the_sample_keeps_its_bounds_and_whole_texts(spark, most_documents, most_bytes, toxic):
     docs = documents(spark, [(n, f"{n:0100}") for n in range(200)] * 2 + [(200, "x" * 9_000)])
     labels = spark.createDataFrame([(n, n % 2) for n in range(201)], LABELS)
-    for bounds, expected in (({"sample_documents": 30, "sample_bytes": 9_000}, 10), ({"sample_bytes": 1_500}, 5)):
-        texts, toxic = fit_toxicity(docs, labels, **bounds)
-        assert (len(set(texts)), sum(toxic)) == (3 * expected, expected)
-        assert [(len(text), int(text) % 2) for text in texts] == [(100, label) for label in toxic]
+    sample = training_sample(docs, labels, most_documents, most_bytes).collect()
+    assert (len(sample), len({row.text for row in sample})) == (3 * toxic, 3 * toxic)
+    assert sum(row.toxic for row in sample) == toxic
+    assert all((len(row.text), int(row.text) % 2) == (100, row.toxic) for row in sample)
+
+
+def test_a_score_does_not_depend_on_the_texts_beside_it(model, monkeypatch):
+    rng = random.Random(5)
+    texts = [rng.choice([prose, insulting])(rng, rng.randint(1, 200)) for _ in range(60)]
+    alone = [model.score(pa.array([text], pa.binary()))[0] for text in texts]
+    monkeypatch.setattr("tapehouse.llm.batches.SLICE_BYTES", 5_000)
+    monkeypatch.setattr("tapehouse.llm.toxicity_model._GRAMS_AT_ONCE", 77)
+    assert model.score(pa.array(texts, pa.binary())) == pytest.approx(alone, abs=1e-5)
 
 
 def test_held_out_documents_are_classified_well_without_their_labels(spark, data_root, tmp_path):
