@@ -133,8 +133,9 @@ def closing_bars(quotes: DataFrame) -> DataFrame:
 
 
 def _publish_from_export(view: StagingView, spark: SparkSession, folder: str) -> DataFrame:
-    view.publish(Export(spark, folder).scratch_warehouse(view.source))
-    return spark.table(view.name)
+    warehouse = Export(spark, folder).scratch_warehouse(view.source)
+    view.publish(warehouse)
+    return view.read(warehouse)
 
 
 def stage_historical_bars(spark: SparkSession, folder: str) -> DataFrame:

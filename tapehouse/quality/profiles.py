@@ -21,6 +21,9 @@ PLACEHOLDERS = ("", "None", "-")
 # The tables that should hold every ticker on every market day.
 DAILY_FEEDS = (HISTORICAL_DATA, DAILY_DATA, DAILY_QUOTES)
 
+# A silence of all feeds is listed for this many days. One stray date would otherwise add centuries of them.
+SILENT_DAYS = 14
+
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: its nulls, its placeholders such as 'None' or NaN, and its texts with blanks around them."""
@@ -55,14 +58,15 @@ def ticker_coverage(rows: DataFrame, days: int, min_share: float) -> DataFrame:
     totals = [F.sum("count").alias("row_count"), F.count("*").alias("tickers")]
     delivered = materialize(per_ticker.groupBy("feed", "date").agg(*totals))
     spans = delivered.groupBy("feed").agg(F.sequence(F.min("date"), F.max("date")).alias("span"))
-    open_days = delivered.select("date").distinct().withColumn("is_silent", F.lit(False))
+    following = F.posexplode(F.sequence("date", F.date_add("date", SILENT_DAYS))).alias("after", "date")
+    expected = delivered.select(following).groupBy("date").agg((F.min("after") > 0).alias("is_silent"))
     earlier = Window.partitionBy("feed").orderBy("date").rowsBetween(-days, -1)
     is_short = ~F.col("is_silent") & (F.col("tickers") < min_share * F.col("usual_tickers"))
     return (
         spans.select("feed", F.explode("span").alias("date"))
         .join(delivered, ["feed", "date"], "left")
-        .join(open_days, "date", "left")
-        .fillna({"row_count": 0, "tickers": 0, "is_silent": True})
+        .join(expected, "date")
+        .fillna(0, ["row_count", "tickers"])
         .where(~F.col("is_silent") | (F.weekday("date") < SATURDAY))
         .withColumn("usual_tickers", F.avg(F.nullif("tickers", F.lit(0))).over(earlier))
         .withColumn("is_short", F.coalesce(is_short, ~F.col("is_silent") & (F.col("tickers") == 0)))

@@ -6,7 +6,9 @@ WITH days (feed, symbol, date) AS (
     SELECT feed, date, count(*) AS row_count, count(DISTINCT symbol) AS tickers
     FROM days WHERE symbol IS NOT NULL AND date IS NOT NULL GROUP BY ALL
 ), spans AS (
-    SELECT feed, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM counted GROUP BY feed
+    SELECT DISTINCT feed, date
+    FROM (SELECT feed, min(date) AS first_date, max(date) AS last_date FROM counted GROUP BY feed)
+    JOIN (SELECT date + unnest(range(15))::INT AS date FROM counted) ON date BETWEEN first_date AND last_date
 ), expected AS (
     SELECT feed, date, coalesce(row_count, 0) AS row_count, coalesce(tickers, 0) AS tickers,
            date NOT IN (SELECT date FROM counted) AS is_silent
