@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
+from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.errors import MissingInput
+from tapehouse.folders import Folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,6 +29,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -71,6 +76,20 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tapehouse-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package even where it is not installed, unless the session already ships it."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(Path(name).name.startswith(package.name) for name in context.listFiles):
+        return
+    content, name = io.BytesIO(), f"{package.name}-{uuid.uuid4().hex}.zip"
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    folder = Folder(spark, shared_folder(spark))
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile(f"{folder.path}/{name}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
