@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.operators.joins import lookup_join
-from tapehouse.session import scratch_folder
+from tapehouse.session import scratch_folder, ship_package
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Set a session up for the operators' Python workers, which need this package."""
+    ship_package(spark)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Prepare the session, and read `<name>.parquet` from a folder of tables."""
+    prepare_session(spark)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
