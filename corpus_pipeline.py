@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.llm.corpus import read_corpus_table, stored
+from tapehouse.llm.corpus import prepare_session, read_corpus_table, stored
 from tapehouse.llm.line_quality import keep_quality
 from tapehouse.llm.packing import pack_documents
 from tapehouse.llm.queries import labelled_toxicity_model
@@ -26,26 +26,31 @@ PASSAGE_BYTES = 250
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and the documents that are too short, repetitive or depleted."""
+    prepare_session(spark)
     return keep_quality(docs)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a classifier, learned from the folder's labelled documents, finds toxic."""
+    prepare_session(spark)
     return drop_toxic(docs, labelled_toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact and near copies."""
+    prepare_session(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every long passage that still occurs more than once out of all documents that hold it."""
+    prepare_session(spark)
     return without_repeats(docs, PASSAGE_BYTES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a training sequence."""
+    prepare_session(spark)
     return pack_documents(docs)
 
 
