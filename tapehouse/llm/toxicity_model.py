@@ -15,7 +15,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tapehouse.llm.batches import Words, byte_values, offsets_of, split_words, spread_ranges, text_slices, weighted_ranges
+from tapehouse.llm.batches import (
+    Words,
+    byte_values,
+    offsets_of,
+    split_words,
+    spread_ranges,
+    text_slices,
+    weighted_ranges,
+)
 from tapehouse.llm.recurrent import Adam, Weights, backward, forward, initial_weights, sigmoid
 
 WINDOW = 32
