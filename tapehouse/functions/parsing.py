@@ -27,9 +27,13 @@ _FIRST_SECOND = (date.min - date(1970, 1, 1)).days * SECONDS_PER_DAY
 _LAST_SECOND = ((date.max - date(1970, 1, 1)).days + 1) * SECONDS_PER_DAY - 1
 
 
+def field_text(value: Column, parse: Callable[[Column], Column]) -> Column:
+    """What one of the readers below gets of a marked JSON value. Text must be a string, but a number may be quoted."""
+    return string_value(value) if parse is parse_text else spelling(value)
+
+
 def read_field(value: Column, parse: Callable[[Column], Column]) -> Column:
-    """Apply one of the readers below to a marked JSON value. Text must be a string, but a number may be quoted."""
-    return parse(string_value(value) if parse is parse_text else spelling(value))
+    return parse(field_text(value, parse))
 
 
 def parse_text(text: Column) -> Column:

@@ -15,7 +15,6 @@ from tapehouse.ingest.loads import inspected, load_log
 from tapehouse.ingest.verdicts import ACCEPTED, REJECTED, without_copies
 from tapehouse.operators.joins import union_all
 from tapehouse.schemas import DATE, HISTORICAL_DATA, TEXT, TableSpec, columns, extended
-from tapehouse.session import cached
 from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.streams import write_stream
 from tapehouse.sinks.warehouse import Warehouse

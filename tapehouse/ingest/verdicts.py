@@ -28,7 +28,7 @@ def payload_findings(feed: Feed, records: DataFrame) -> DataFrame:
 def verdicts(feed: Feed, findings: DataFrame, log: DataFrame | None = None) -> DataFrame:
     """Each payload's `status`, the `reason` unless it is accepted, and the `row_count` that it loads.
 
-    A load of several payloads is judged once. A payload that comes after the `log` has a verdict on its load is refused.
+    A load of several payloads is judged once. A payload whose load already has a verdict in the `log` is refused.
     """
     if feed.loads_span_payloads:
         findings = _blame_whole_loads(findings, log)

@@ -17,7 +17,6 @@ def write_stream(
     job: str,
     write: Callable[[DataFrame, Batch], object],
     every: str | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to `write`: all input so far and then stop, or at an interval such as "1 minute".
 
@@ -32,7 +31,6 @@ def write_stream(
 
     return (
         rows.writeStream.foreachBatch(write_batch)
-        .outputMode(mode)
         .option("checkpointLocation", warehouse.checkpoint_folder(job))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tapehouse import schemas
 from tapehouse.functions import json_values as js
 from tapehouse.functions.parsing import (
+    field_text,
     parse_compact_date,
     parse_date,
     parse_epoch_date,
@@ -23,7 +24,6 @@ from tapehouse.functions.parsing import (
     parse_number,
     parse_rating,
     parse_text,
-    read_field,
 )
 
 ARTICLES_PER_TICKER = 3
@@ -191,11 +191,13 @@ class Feed:
 
     def typed(self, entries: DataFrame, *also: str) -> DataFrame:
         """The entries' staging columns, and in `fault` the first part that is missing or unreadable."""
-        values = {key.lower(): read_field(F.col(f"entry.{key}"), parse) for key, parse in self.fields.items()}
+        texts = {key.lower(): field_text(F.col(f"entry.{key}"), parse) for key, parse in self.fields.items()}
+        values = {key.lower(): parse(F.col(key.lower())) for key, parse in self.fields.items()}
         bad_field = F.coalesce(*[F.when(F.isnull(name), name) for name in values])
         fault = F.coalesce("fault", F.when(F.col("is_entry"), bad_field)).alias("fault")
         origin = ["copy", "payload_id", "load_id", "fetch_date", "body_hash", "unparsed", *self.positions]
-        return entries.withColumns(values).select(*origin, "is_entry", fault, *self.staging.columns, *also)
+        parsed = entries.withColumns(texts).withColumns(values)
+        return parsed.select(*origin, "is_entry", fault, *self.staging.columns, *also)
 
     def records(self, payloads: DataFrame) -> DataFrame:
         return self.typed(self.entries(payloads, self.entry_type()))

@@ -10,9 +10,7 @@ import pytest
 
 from tapehouse.catalog import QUERIES
 from tapehouse.definitions import has_definition
-from tests.support import assert_same_rows, plan_of, run_definition, write_export
-
-SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+from tests.support import SLOW_STEPS, assert_same_rows, plan_of, run_definition, write_export
 
 
 @pytest.fixture(scope="module")

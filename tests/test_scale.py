@@ -22,8 +22,8 @@ from tapehouse.schemas import FACT_STOCKS
 from tapehouse.session import scratch_folder, shared_folder
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import FEEDS
-from tests.samples import bar, day
-from tests.support import assert_same_rows, plan_of, recorded_plans, tuples, write_export
+from tests.samples import bar, day, delivery
+from tests.support import SLOW_STEPS, assert_same_rows, plan_of, recorded_plans, tuples, write_export
 
 
 @pytest.fixture
@@ -72,6 +72,14 @@ def test_number_of_scans_of_the_history(spark, data_root, configure, name, scans
     assert "".join(plans).count("historical_data.parquet") == scans
 
 
+@pytest.mark.parametrize("name", ["run_warehouse_end_to_end", "merge_fact_stocks", "ticker_daily_mart"])
+def test_the_writes_of_a_job_take_no_slow_step(spark, tmp_path, name):
+    export = write_export(tmp_path, historical_data=[bar("A", 1)], incoming_bars=[delivery(1, 1, bar("A", 1, 11.0))])
+    with recorded_plans(spark) as plans:
+        QUERIES[name](spark, export)
+    assert "WriteFiles" in "".join(plans) and not [step for step in SLOW_STEPS if step in "".join(plans)]
+
+
 def test_removing_repeats_replaces_only_their_days_and_joins_by_broadcast(spark, tmp_path):
     bars = [bar(symbol, number) for symbol in "AB" for number in (1, 2, 3)] + [bar("A", 2, 11.0)]
     warehouse = scratch_fact(Export(spark, write_export(tmp_path, historical_data=bars)))
