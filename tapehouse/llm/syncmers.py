@@ -9,13 +9,13 @@ An anchor is a long: the k-mer's byte position in the upper half and its hash in
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.functions.binding import let
 from tapehouse.llm.corpus import utf8
 
 KMER_BYTES = 24
@@ -32,33 +32,24 @@ def closed_syncmers(text: Column | str, k: int = KMER_BYTES, s: int = SMER_BYTES
     A null or empty text has no anchors. Any other text without a syncmer has one anchor, for all of its bytes. A long
     text is read in blocks, so only its anchors are held at once.
     """
-    if not 0 < s < k - 1:
-        raise ValueError("s must be positive, and less than k - 1.")
+    return let(utf8(text), lambda data: _or_whole(data, _syncmers_from(data, F.lit(0), k, s)))
 
-    def block_anchors(block: Column, start: Column) -> Column:
-        def choose(hashes: Column) -> Column:
-            def anchor(edge: Column, at: Column) -> Column:
-                closed = reduce(operator.and_, [edge <= hashes[at + inner] for inner in range(1, k - s)])
-                return F.when(closed, _anchor(start + at, F.substring(block, at + 1, k)))
 
-            starts = F.sequence(F.lit(0), F.length(block) - k)
-            edges = F.transform(starts, lambda at: F.least(hashes[at], hashes[at + (k - s)]))
-            return F.array_compact(F.transform(edges, anchor))
+def revised_syncmers(
+    text: Column | str, earlier: Column | str, unchanged: Column, k: int = KMER_BYTES, s: int = SMER_BYTES
+) -> Column:
+    """`closed_syncmers` of a text whose first `unchanged` bytes are those of a text with the anchors `earlier`.
 
-        starts = F.sequence(F.lit(1), F.length(block) - s + 1)
-        return _let(F.transform(starts, lambda at: F.hash(F.substring(block, at, s))), choose)
-
-    def text_anchors(data: Column) -> Column:
-        def from_block(start: Column) -> Column:
-            return _let(F.substring(data, start + 1, _BLOCK_KMERS + k - 1), lambda block: block_anchors(block, start))
+    Anchors ignore their context, so those within that part still hold, and only the rest is read.
+    """
 
-        size = F.length(data)
-        blocks = F.sequence(F.lit(0), size - k, F.lit(_BLOCK_KMERS))
-        found = F.when(size >= k, F.flatten(F.transform(blocks, from_block)))
-        whole = F.when(size > 0, F.array(_anchor(F.lit(0), data))).otherwise(F.array())
-        return _let(found, lambda anchors: F.when(F.array_size(anchors) > 0, anchors).otherwise(whole))
+    def revise(data: Column) -> Column:
+        # A text this short may have had no syncmer, but only the anchor that stands for all of it.
+        resume = F.when(unchanged >= 2 * k, unchanged - k + 1).otherwise(0)
+        kept = let(resume, lambda first: F.filter(earlier, lambda anchor: _position(anchor) < first))
+        return _or_whole(data, F.concat(kept, _syncmers_from(data, resume, k, s)))
 
-    return _let(utf8(text), text_anchors)
+    return let(utf8(text), revise)
 
 
 def with_anchors(rows: DataFrame, texts: Mapping[str, Column | str]) -> DataFrame:
@@ -81,7 +72,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
         either = F.size(F.array_union(sets[0], sets[1]))
         return F.coalesce(F.try_divide(F.size(sets[0]) + F.size(sets[1]), either) - 1, F.lit(1.0))
 
-    return _let(F.array(*[F.array_distinct(F.transform(anchors, _hash)) for anchors in (first, second)]), jaccard)
+    return let(F.array(*[F.array_distinct(F.transform(anchors, _hash)) for anchors in (first, second)]), jaccard)
 
 
 def anchors_in_place(first: Column | str, second: Column | str) -> Column:
@@ -116,6 +107,38 @@ def matching_passages(pairs: DataFrame, k: int = KMER_BYTES, s: int = SMER_BYTES
     ).drop("shift", "run")
 
 
+def _syncmers_from(data: Column, first: Column, k: int, s: int) -> Column:
+    """The anchors of the k-mers that start at `first` or later."""
+    if not 0 < s < k - 1:
+        raise ValueError("s must be positive, and less than k - 1.")
+
+    def block_anchors(block: Column, start: Column) -> Column:
+        def choose(hashes: Column) -> Column:
+            def anchor(edge: Column, at: Column) -> Column:
+                # Nested to the right, so that most k-mers are turned down within the first few steps.
+                closed = reduce(lambda rest, test: test & rest, [edge <= hashes[at + n] for n in range(1, k - s)])
+                return F.when(closed, _anchor(start + at, F.substring(block, at + 1, k)))
+
+            kmers = F.sequence(F.lit(0), F.length(block) - k)
+            edges = F.transform(kmers, lambda at: F.least(hashes[at], hashes[at + (k - s)]))
+            return F.array_compact(F.transform(edges, anchor))
+
+        starts = F.sequence(F.lit(1), F.length(block) - s + 1)
+        return let(F.transform(starts, lambda at: F.hash(F.substring(block, at, s))), choose)
+
+    def from_block(start: Column) -> Column:
+        return let(F.substring(data, start + 1, _BLOCK_KMERS + k - 1), lambda block: block_anchors(block, start))
+
+    last = F.length(data) - k
+    blocks = F.when(first <= last, F.sequence(first, last, F.lit(_BLOCK_KMERS))).otherwise(F.array())
+    return F.flatten(F.transform(blocks, from_block))
+
+
+def _or_whole(data: Column, syncmers: Column) -> Column:
+    whole = F.array(_anchor(F.lit(0), data))
+    return let(syncmers, lambda found: F.when((F.size(found) == 0) & (F.length(data) > 0), whole).otherwise(found))
+
+
 def _anchor(position: Column, kmer: Column) -> Column:
     return F.shiftleft(position.cast("long"), _HASH_BITS) + _hash(F.xxhash64(kmer))
 
@@ -126,8 +149,3 @@ def _hash(anchor: Column) -> Column:
 
 def _position(anchor: Column | str) -> Column:
     return F.shiftright(anchor, _HASH_BITS)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute `value` once for `use`. Inside a lambda, Spark would otherwise compute it again for every element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

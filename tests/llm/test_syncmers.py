@@ -14,6 +14,7 @@ from tapehouse.llm.syncmers import (
     fingerprint,
     likeness,
     matching_passages,
+    revised_syncmers,
     with_anchors,
 )
 from tests.llm.corpora import documents, odd_rows, prose, unordered, with_clashing_columns
@@ -55,6 +56,15 @@ def test_a_shared_passage_of_the_guaranteed_length_gives_a_shared_anchor_in_any_
     assert pairs(spark, framed).agg(F.min(likeness("first", "second"))).first()[0] > 0
 
 
+def test_revising_the_anchors_of_an_edited_text_equals_reading_it_anew(spark):
+    rng = random.Random(5)
+    parts = [[prose(rng, 40)[: rng.choice([0, rng.randrange(90)])] for _ in range(3)] for _ in range(1_000)]
+    texts = spark.createDataFrame(parts, "kept string, old string, new string")
+    before, after = F.concat("kept", "old"), F.concat("kept", "new")
+    revised = revised_syncmers(after, closed_syncmers(before), F.octet_length("kept"))
+    assert all(found == expected for found, expected in texts.select(revised, closed_syncmers(after)).collect())
+
+
 def test_likeness_follows_the_shared_part(spark):
     rng = random.Random(3)
     text, other = prose(rng, 2_000), prose(rng, 2_000)
