@@ -68,6 +68,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" or "tag-social" say what an element holds or is about, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CACHED_ATTRIBUTES = 200
 
@@ -143,7 +145,7 @@ class _Reader:
             if tag not in _VOID:
                 self._open(tag, kind)
         elif tag == "br":
-            self.run.append(" ")
+            self._end_run(ends_block=True)
         elif tag not in _VOID and not attributes.endswith(('"/', " /")):
             if kind & FURNITURE or self.open_tags[tag]:
                 self._end_run(ends_block=False)
@@ -192,7 +194,7 @@ class _Reader:
 def _kind(tag: str, attributes: str) -> int:
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("id", "class", "role", "itemprop"))
-    tokens = set(map(str.lower, _TOKEN.findall(names)))
+    tokens = set(map(str.lower, _TOKEN.findall(_MODIFIER.sub("", names))))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     kind = _KIND_OF_TAG.get(tag, 0) | HEADER * ("header" in tokens) | MAIN * (values.get("role") == "main")
     if tag in ("html", "body"):

@@ -46,9 +46,10 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     """A row per input row: `page_id`, `url`, the main `text` of its `html`, and that text's code points, `n_chars`.
 
     Character references are decoded, white space within a block becomes one blank, and blocks are trimmed and joined
-    by line breaks in page order. Null or empty html, or a page without main text, gives an empty text. Broken, deep and
-    long pages are read whole. A subtree that is exactly as likely to be main text as not is dropped. Ids and urls may
-    be null or shared, repeated rows stay repeated, other columns are ignored, and no rows give no rows.
+    by line breaks in page order. A `<br>` ends a block. A subtree as likely to be main text as not is dropped.
+
+    Null or empty html, or a page without main text, gives an empty text. Broken, deep and long pages are read whole.
+    Ids and urls may be null or shared, repeated rows stay so, other columns are ignored, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -95,10 +96,7 @@ def node_features(forest: Forest) -> np.ndarray:
     furniture = _furniture_depth(forest)
     plain = (forest.chars - forest.link_chars) * (furniture <= 0)
     chars, plain_chars = forest.below(forest.chars), forest.below(plain)
-    # An article's body is mostly the element whose children and grandchildren hold the most plain text.
-    own_text = forest.over_children(plain)
-    close_text = own_text / 2 + forest.over_children(own_text + forest.over_children(own_text) / 2)
-    densest = (close_text == forest.page_max(close_text)) & (close_text > 0)
+    densest = _densest(forest, plain)
     marks = [furniture, plain_chars > 0]
     named = [forest.is_a(kind) & (plain_chars > 0) for kind in (dom.ARTICLE, dom.MAIN, dom.CONTENT_TOKEN)]
     for marked in (*named, _innermost(forest, np.logical_or.reduce(named)), densest):
@@ -128,12 +126,25 @@ def _parse(html: Iterable[pa.Scalar]) -> Forest:
 
 
 def _furniture_depth(forest: Forest) -> np.ndarray:
-    """How many elements around each node are marked as page furniture, less those around all of the page's text."""
+    """How many elements around each node are marked as page furniture, less those that merely wrap the page."""
     in_content = forest.above(forest.is_a(dom.ARTICLE | dom.MAIN | dom.CONTENT_TOKEN) & ~forest.is_a(dom.HEADER)) > 0
     depth = forest.above(forest.is_a(dom.FURNITURE) | forest.is_a(dom.HEADER) & ~in_content)
     wraps = forest.below(forest.chars) == forest.page_max(forest.below(forest.chars))
     has_parts = forest.below(forest.is_a(dom.FURNITURE | dom.ARTICLE | dom.MAIN | dom.CONTENT_TOKEN | dom.HEADING)) > 1
-    return depth - forest.above(forest.is_a(dom.FURNITURE) & wraps & has_parts)
+    holds_main = forest.below(forest.is_a(dom.MAIN)) > 0
+    return depth - forest.above(forest.is_a(dom.FURNITURE) & (wraps & has_parts | holds_main))
+
+
+def _densest(forest: Forest, plain: np.ndarray) -> np.ndarray:
+    """The element of each page whose paragraphs hold the most plain text, with those one level down counting half.
+
+    An element with several runs of text is taken to hold paragraphs, and one with fewer to be one.
+    """
+    own_text = forest.over_children(plain)
+    holds_runs = forest.over_children(forest.is_a(dom.TEXT)) > 2
+    paragraphs = own_text * holds_runs + forest.over_children(own_text * ~holds_runs)
+    close_text = paragraphs + forest.over_children(paragraphs) / 2
+    return (close_text == forest.page_max(close_text)) & (close_text > 0)
 
 
 def _innermost(forest: Forest, marked: np.ndarray) -> np.ndarray:
@@ -144,7 +155,9 @@ def _innermost(forest: Forest, marked: np.ndarray) -> np.ndarray:
 
 
 def _marked_main_text(forest: Forest) -> np.ndarray:
-    """The runs of text that lie in an article element, or in a main element on a page without one."""
+    """The runs of text that lie in the longest article element, or in a main element on a page without one."""
     candidates = forest.is_a(dom.TEXT) & (_furniture_depth(forest) <= 0)
-    in_article, in_main = (candidates & (forest.above(forest.is_a(kind)) > 0) for kind in (dom.ARTICLE, dom.MAIN))
+    lengths = forest.below(forest.chars * candidates) * forest.is_a(dom.ARTICLE)
+    longest = (lengths == forest.page_max(lengths)) & (lengths > 0)
+    in_article, in_main = (candidates & (forest.above(marked) > 0) for marked in (longest, forest.is_a(dom.MAIN)))
     return np.where(forest.page_max(in_article), in_article, in_main)

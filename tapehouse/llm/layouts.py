@@ -38,6 +38,8 @@ class _Designer:
     def article(self) -> str:
         fewest = 3 if self.naming == "none" else 1
         parts = [self.paragraph() for _ in range(self.rng.choice([fewest, fewest + 1, 5, 8, 16]))]
+        if self.rng.random() < 0.15:
+            parts = [self.main(5, self.rng.choice([100, 900])) + "<br>" for _ in parts]
         extras = self.some(self.subheading, self.listing, self.quotation, self.table, self.remark, chance=0.3)
         extras += self.some(self.insert, self.form, self.hidden, chance=0.25)
         for extra in extras:
@@ -94,7 +96,7 @@ class _Designer:
     def sidebar(self) -> str:
         teaser = f'<a href="/">{self.other(15, 60)}</a><p>{self.other(20, 200)}</p>'
         teasers = self.named(teaser, "article", CONTENT_TOKENS) * self.rng.randint(0, 3)
-        return self.named(f"<h3>{self.other(5, 25)}</h3>{self.links()}{teasers}", "aside", FURNITURE_TOKENS)
+        return self.furniture(f"<h3>{self.other(5, 25)}</h3>{self.links()}{teasers}", "aside")
 
     def comments(self) -> str:
         return self.furniture(self.replies(), "aside")

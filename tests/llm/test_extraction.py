@@ -30,7 +30,7 @@ DESIGNS = {
         <ul><li>first<li>second</ul><p hidden>no</p><p>{TWO}</p><footer>Filed under things</footer>
         <section class="comments"><article><p>{CHATTER} {CHATTER}</p></article></section></article>
         <aside><h3>Related</h3><p>{CHATTER}</p></aside></main><footer>&copy; The Daily</footer>""",
-        f"Café &amp; AB\n{ONE} link.\nMore\n1 < 2 and on we go\nfirst\nsecond\n{TWO}",
+        f"Café &amp; AB\n{ONE} link.\nMore\n1 < 2 and\non we go\nfirst\nsecond\n{TWO}",
     ),
     "classes": (
         f"""<body><form id="all"><div id="header"><h1>Blog</h1></div><div class="menu"><ul>{LINKS}</ul></div>
@@ -50,6 +50,17 @@ DESIGNS = {
         <tr><td><a href="/c">Contact</a> | <a href="/i">Imprint</a></table></body>""",
         f"A title\n{ONE}\n{TWO}\n{THREE}",
     ),
+    "misleading names": (
+        f"""<body><nav><ul>{LINKS}</ul></nav><div class="sidebar-right"><main><article class="post has-comments">
+        <h1>A title</h1><p>{ONE}</p><p>{TWO}</p></article></main><div><h3>Read next</h3><ul>{LINKS}</ul>
+        <article><a href="/next">Another story</a><p>In a few words.</p></article></div></div><footer>Bye</footer>""",
+        f"A title\n{ONE}\n{TWO}",
+    ),
+    "line breaks": (
+        f"""<div><ul>{LINKS}</ul></div><div><h1>A title</h1>{ONE}<br><br>So.<br/>{TWO}<br>{THREE}</div>
+        <div>Copyright somebody</div>""",
+        f"A title\n{ONE}\nSo.\n{TWO}\n{THREE}",
+    ),
     "fragment": (f"<p>{ONE}</p><p>{TWO}", f"{ONE}\n{TWO}"),
     "bare text": (ONE, ONE),
     "tiny article": ("<article><p>Hi</p></article>", "Hi"),
@@ -58,9 +69,9 @@ DESIGNS = {
 }
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    return fit_extractor(spark.createDataFrame([], PAGES))
+@pytest.fixture(scope="module", params=["false", "true"], ids=["layouts only", "with a crawl"])
+def model(spark, data_root, request):
+    return fit_extractor(spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").where(request.param))
 
 
 @pytest.mark.parametrize("design", DESIGNS)
