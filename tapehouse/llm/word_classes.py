@@ -26,6 +26,7 @@ END = 0
 _NEIGHBOURS = "unit int, others array<int>, counts array<long>"
 _PAIRS_AT_ONCE = 2**21
 _UNITS_AT_ONCE = 64
+_TASKS_PER_LANE = 256
 
 
 def neighbour_counts(
@@ -34,8 +35,8 @@ def neighbour_counts(
     """All bigrams of the corpus, as a row per `unit` with its neighbours, `others`, and their `counts`.
 
     A follower is listed by its number, and a predecessor by its number plus `units`. `to_units` turns a batch of texts
-    into arrays of units that each finish with `END`. Tasks count before they shuffle, so the commonest word sends no
-    more rows than a rare one.
+    into arrays of units that each finish with `END`. Tasks count before they shuffle, and their counts are added up in
+    lanes first, so that no task gets all those of a common word.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,8 +49,13 @@ def neighbour_counts(
         if waiting:
             yield from _count_pairs(np.concatenate(waiting), units)
 
-    partial_counts = texts.mapInArrow(count, _NEIGHBOURS).repartition("unit").sortWithinPartitions("unit")
-    return stored(partial_counts.mapInArrow(partial(_add_up, units=units), _NEIGHBOURS))
+    def added_up(counts: DataFrame, *also_by: str) -> DataFrame:
+        dealt = counts.repartition("unit", *also_by).drop(*also_by).sortWithinPartitions("unit")
+        return dealt.mapInArrow(partial(_add_up, units=units), _NEIGHBOURS)
+
+    lane = F.floor(F.spark_partition_id() / _TASKS_PER_LANE)
+    per_task = texts.mapInArrow(count, _NEIGHBOURS).withColumn("lane", lane)
+    return stored(added_up(added_up(per_task, "lane")))
 
 
 def exchange_classes(neighbours: DataFrame, units: int, classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
