@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from tapehouse.operators.joins import lookup_join
 from tapehouse.session import scratch_folder, ship_package
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def prepare_session(spark: SparkSession) -> None:
-    """Set a session up for the operators' Python workers, which need this package."""
+    """Set a session up for the operators' Python workers.
+
+    They get this package, and unless the session has its own limit, texts in batches of 4 MB. A task holds several
+    copies of a batch outside the JVM's heap, where Spark's default would take hundreds of megabytes.
+    """
     ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
