@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tapehouse.analytics import analysts, indicators, market, marts, mentions, news, prices, risk, sectors
+from tapehouse.analytics import analysts, backtests, indicators, market, marts, mentions, news, prices, risk, sectors
 from tapehouse.ingest import audits, fetch_plan, loads, quarantine, selection
 from tapehouse.learning import anomalies, direction, structure, text, volatility
 from tapehouse.models import dimensions, facts, repairs, staging
-from tapehouse.plans import feed_flows, model_run, nightly, warehouse_run
+from tapehouse.plans import feed_flows, model_run, nightly, sql_access, upkeep, warehouse_run
 from tapehouse.quality import bars, integrity, profiles, timeliness
 from tapehouse.schemas import CORE_TABLES, STAGING_TABLES, TICKER_UNIVERSE, TableSpec
 from tapehouse.sources.feeds import FEEDS
@@ -20,9 +20,9 @@ from tapehouse.streaming import quotes, signals, tables
 _MODULES = (
     *(loads, quarantine, audits, selection, fetch_plan),
     *(staging, dimensions, facts, repairs),
-    *(feed_flows, model_run, nightly, warehouse_run),
+    *(feed_flows, model_run, nightly, warehouse_run, sql_access, upkeep),
     *(bars, integrity, timeliness, profiles),
-    *(prices, indicators, risk, market, sectors, analysts, news, mentions, marts),
+    *(prices, indicators, risk, market, sectors, analysts, news, mentions, marts, backtests),
     *(tables, quotes, signals),
     *(text, volatility, structure, direction, anomalies),
 )

@@ -20,12 +20,13 @@ from tapehouse.ingest.quarantine import load_history_leniently
 from tapehouse.learning.text import label_articles
 from tapehouse.models import repairs
 from tapehouse.models.facts import catch_up_symbols
-from tapehouse.models.staging import STAGING_VIEWS
 from tapehouse.plans import feed_flows, nightly
 from tapehouse.plans.model_run import MODEL_NAMES, model_report, run_models
+from tapehouse.plans.sql_access import run_sql
 from tapehouse.plans.warehouse_run import run_warehouse
 from tapehouse.quality.integrity import integrity_checks
 from tapehouse.session import build_session
+from tapehouse.sinks.table import TARGET_FILE_BYTES
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import FEEDS, HISTORY, NEWS, OVERVIEWS, QUOTES
@@ -140,7 +141,7 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Join a table's small files, and list the folders that it no longer uses. Nothing is deleted."""
     table = Warehouse(spark, args.warehouse).table(TABLES[args.table])
-    table.compact()
+    table.compact(args.target_mb * 2**20)
     for path in table.unused_folders():
         print(path)
 
@@ -167,12 +168,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the warehouse's tables and staging views."""
-    warehouse = Warehouse(spark, args.warehouse)
-    stored = warehouse.register_tables()
-    for view in STAGING_VIEWS:
-        if view.source.name in stored:
-            view.publish(warehouse)
-    _present(spark.sql(args.statement), args.output)
+    _present(run_sql(Warehouse(spark, args.warehouse), args.statement), args.output)
 
 
 def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -234,7 +230,9 @@ def _parser() -> ArgumentParser:
     for end in ("--first", "--last"):
         backfilling.add_argument(end, required=True, type=date.fromisoformat, help="a day, YYYY-MM-DD, included")
     command(deduplicate, "warehouse")
-    command(compact, "warehouse").add_argument("table", choices=TABLES, metavar="TABLE")
+    compacting = command(compact, "warehouse")
+    compacting.add_argument("table", choices=TABLES, metavar="TABLE")
+    compacting.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // 2**20, help="the file size to aim at")
     streaming = command(stream, "warehouse")
     streaming.add_argument("--source", help="an export or landing area to follow instead of the staging tables")
     streaming.add_argument("table", choices=STREAMS)

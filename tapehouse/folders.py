@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -32,9 +33,13 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in names if hidden_too or not name.startswith(("_", ".")))
 
-    def size(self, subfolder: str) -> int:
-        """The bytes of all files in a subfolder."""
-        return self._files.getContentSummary(self._at(subfolder)).getLength()
+    def file_sizes(self) -> Iterator[int]:
+        """The bytes of each visible file at or under this path."""
+        files = self._files.listFiles(self._path_class(self.path), True)
+        while files.hasNext():
+            status = files.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                yield status.getLen()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

@@ -42,6 +42,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same cluster and settings, but with none of this one's views."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items() - other.conf.getAll.items():
+        other.conf.set(key, value)
+    return other
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Apply a setting inside the block, unless the session has its own value for it."""

@@ -50,6 +50,8 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    # Every path that was ever attached, also those that a compaction has copied since.
+    attached: list[str] = field(default_factory=list)
 
     @classmethod
     def load(cls, table: Folder, version: int) -> Commit:

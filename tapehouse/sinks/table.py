@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from contextlib import suppress
 from datetime import date
 from functools import reduce
-from itertools import pairwise
+from heapq import nsmallest
+from itertools import chain, pairwise
 from pathlib import PurePosixPath
 
 import pyarrow as pa
@@ -20,8 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tapehouse.errors import InvalidInput
 from tapehouse.folders import Folder
+from tapehouse.operators.joins import lookup_join
 from tapehouse.schemas import INTEGER, NUMBER, Partitioning, TableSpec, extended, no_rows, nulls, require_columns
-from tapehouse.session import default_setting
+from tapehouse.session import default_setting, materialize
 from tapehouse.sinks.commits import (
     NULL_PARTITION,
     WRITE_PREFIX,
@@ -36,7 +38,7 @@ from tapehouse.sinks.commits import (
 
 Partitions = Collection[Partition]
 
-SMALL_FOLDER_BYTES = 2**30
+TARGET_FILE_BYTES = 128 * 2**20
 
 LAYOUT_FOLDER = f"{WRITE_PREFIX}000000-layout"
 
@@ -122,7 +124,7 @@ class Table:
         if not self.spec.append_only:
             raise InvalidInput(f"{self.spec.name} is rewritten in place, so its files cannot be followed")
         require_columns(self.spec, self.head.columns)
-        return [self._folder.path, *[name for name in self.head.folders if not is_own(name)]]
+        return [self._folder.path, *self.head.attached]
 
     # Writing
 
@@ -157,13 +159,20 @@ class Table:
 
     # Upkeep
 
-    def compact(self) -> Commit:
-        """Join the small folders that repeated appends have left in each partition. No row changes."""
-        scattered = _sharing_a_partition([name for name in self.head.folders if is_own(name)])
-        small = _sharing_a_partition([name for name in scattered if self._folder.size(name) < SMALL_FOLDER_BYTES])
-        if not small:
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Commit:
+        """Join each partition's small files into files of about `target_bytes`. No row changes.
+
+        A folder that holds a file of that size is left alone. Small attached data is copied, never changed.
+        """
+        if not (small := self._scattered(target_bytes)):
             return self.head
-        joined = self._write(self._read(sorted(small), lineage=True), self.partitioning, rebalance=True)
+        rows = self._read(sorted(small), lineage=True).withColumn("_partition", self.partition_value())
+        counts = materialize(rows.groupBy("_partition").count())
+        share = F.col("count") / counts.select(F.sum("count")).scalar()
+        files = counts.select("_partition", F.ceil(share * sum(small.values()) / target_bytes).alias("_files"))
+        file_number = F.pmod(F.hash(*self.spec.columns), "_files")
+        dealt = lookup_join(rows, F.broadcast(files), ["_partition"]).repartition("_partition", file_number)
+        joined = self._write(dealt, self.partitioning, rebalance=False)
         added = list(map(hidden, joined)) if self.spec.append_only else joined
         return self._commit([name for name in self.head.folders if name not in small], added)
 
@@ -181,6 +190,21 @@ class Table:
         writes = filter(is_own, self._folder.names(hidden_too=True))
         return [path for name in writes if name == hidden(name) or not self.spec.append_only for path in unused(name)]
 
+    def _scattered(self, target_bytes: int) -> dict[str, int]:
+        """The bytes of each folder of small files, in the partitions where two such files would fit in one."""
+        partitions: dict[Partition, dict[str, list[int]]] = defaultdict(dict)
+        attached = {}
+        for name in self.head.folders:
+            sizes = list(Folder(self.spark, f"{self._folder.path}/{name}" if is_own(name) else name).file_sizes())
+            if max(sizes, default=0) < target_bytes:
+                (partitions[partition_of(name)] if is_own(name) else attached)[name] = sizes
+        scattered = {}
+        for own in partitions.values() or [{}]:
+            smallest = nsmallest(2, chain(*own.values(), *attached.values()))
+            if len(smallest) == 2 and sum(smallest) <= target_bytes:
+                scattered |= own | attached
+        return {name: sum(sizes) for name, sizes in scattered.items()}
+
     def _read(self, folders: list[str], lineage: bool) -> DataFrame:
         require_columns(self.spec, self.head.columns)
         origin = self.spec.lineage if lineage else []
@@ -200,7 +224,7 @@ class Table:
         in_names = self.partitioning and self.partitioning.column and self.partitioning.granularity == "day"
         return {"basePath": self._folder.path} if in_names else {}
 
-    def _write(self, rows: DataFrame, partitioning: Partitioning | None, rebalance: bool = False) -> list[str]:
+    def _write(self, rows: DataFrame, partitioning: Partitioning | None, rebalance: bool = True) -> list[str]:
         """Write rows to a new folder that no reader knows yet, and name the folders that hold them.
 
         Rebalancing gives each partition few files, and spreads an oversized one over several tasks. Appends to an
@@ -210,7 +234,7 @@ class Table:
         known_lineage = [column for column in self.spec.lineage if column.name in rows.columns]
         levels = partitioning.folder_columns() if partitioning else {}
         rows = rows.to(extended(self.spec.schema, known_lineage)).withColumns(levels)
-        if rebalance or levels and not self.spec.append_only:
+        if rebalance and levels and not self.spec.append_only:
             rows = rows.hint("rebalance", *levels)
         name = f"{WRITE_PREFIX}{self.head.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         target = hidden(name) if self.spec.append_only else name
@@ -249,6 +273,7 @@ class Table:
             folders=kept + added,
             added=added,
             batches=self.head.batches | ({batch.writer: batch.number} if batch else {}),
+            attached=self.head.attached + [name for name in added if not is_own(name)],
         )
         if self.spec.append_only and not self.exists:
             self._write_layout()
@@ -276,8 +301,3 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     """Prices, volumes and ids seldom repeat, so Parquet is spared the attempt to build dictionaries of them."""
     varied = [column for column in rows.schema if column.dataType in (NUMBER, INTEGER) or column.name.endswith("_id")]
     return rows.write.options(**{f"parquet.enable.dictionary#{column.name}": "false" for column in varied})
-
-
-def _sharing_a_partition(folders: list[str]) -> set[str]:
-    per_partition = Counter(map(partition_of, folders))
-    return {name for name in folders if per_partition[partition_of(name)] > 1}

@@ -12,6 +12,9 @@ from tapehouse.catalog import QUERIES
 from tapehouse.definitions import has_definition
 from tests.support import SLOW_STEPS, assert_same_rows, plan_of, run_definition, write_export
 
+# These report on each of a fixed list of things, also when there is no input.
+ALWAYS_REPORTING = ("staging_views_follow_loads",)
+
 
 @pytest.fixture(scope="module")
 def exports(data_root, messy_export, tmp_path_factory) -> dict[str, str]:
@@ -48,5 +51,5 @@ def test_query_equals_its_definition(runs, exports, name, export):
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_definition(name)])
 def test_estimate_gives_rows_unless_there_is_no_input(runs, name, export):
     rows, plan = runs[name, export].result()
-    assert (rows.num_rows == 0) == (export == "empty")
+    assert (rows.num_rows == 0) == (export == "empty" and name not in ALWAYS_REPORTING)
     assert not [step for step in SLOW_STEPS if step in plan]

@@ -191,10 +191,9 @@ def test_compacting_joins_files_and_counts_as_no_append(table, rows):
     assert tuples(table.read_since(1), "key") == [("b",)]
 
 
-def test_compacting_leaves_large_folders_alone(warehouse, rows, monkeypatch):
-    monkeypatch.setattr("tapehouse.sinks.table.SMALL_FOLDER_BYTES", 10_000)
+def test_compacting_leaves_large_folders_alone(warehouse, rows):
     table = warehouse.table(DAILY)
     large = table.append(rows(*[("a", day(1), number) for number in range(10_000)]))
     for key in "bc":
         table.append(rows((key, day(1), 0)))
-    assert table.compact().folders[:-1] == large.added
+    assert table.compact(target_bytes=10_000).folders[:-1] == large.added

@@ -9,7 +9,7 @@ import pytest
 
 from tapehouse.catalog import QUERIES
 from tapehouse.schemas import ANALYST_RATINGS
-from tests.samples import bar, day, delivery, snapshot, story
+from tests.samples import api_article, api_day, api_history, api_news, bar, day, delivery, payload, snapshot, story
 from tests.support import tuples, write_export
 
 YEARLY = math.sqrt(252)
@@ -363,3 +363,37 @@ def test_delays_count_from_the_first_load(report):
 def test_the_profile_tells_nulls_placeholders_and_padding_apart(report):
     found = report("staging_column_profile", [bar("A ", 1), bar("None", 1, math.inf), bar(None, 1, None), bar("", 1)])
     assert ("historical_data", "symbol", 4, 1, 2, 1) in found and ("historical_data", "close", 4, 1, 1, 0) in found
+
+
+def test_a_backtest_knows_an_article_only_as_it_was_loaded_before_the_rebalance(report):
+    january, february, march = 31, 59, 90
+    bars = [bar("A", january, 10.0), bar("A", february, 20.0), bar("A", march - 9, 10.0), bar("GONE", january)]
+    bars += [bar("B", january, 4.0), bar("B", february, 3.0), bar("B", march, 6.0)]
+    news = [story("A", "a", 5, "Bullish"), story("A", "a", 5, "Bearish", date=day(january))]
+    news += [story("B", "b", january, "Bullish"), story("B", "c", 40, "Somewhat-Bullish")]
+    assert report("backtest_sentiment_portfolio", bars, news_data=news) == about(
+        (day(january), 1, 1, 0, 200.0, 125.0), (day(february), 1, 1, 1, 400.0, 156.25)
+    )
+
+
+def test_the_views_gain_loaded_rows_and_lose_the_id_of_a_reloaded_article(report):
+    landed = {
+        "history_payloads": [payload(1, api_history(A=[api_day(1), api_day(2)]))],
+        "news_payloads": [payload(1, api_news(A=[api_article("a"), api_article("b")]))],
+    }
+    assert report("staging_views_follow_loads", [bar("A", 1)], news_data=[story("A", "a", 1)], **landed) == [
+        ("stg_company_info_data", 0, 0, 0, 0, None),
+        ("stg_daily_data", 0, 0, 0, 0, None),
+        ("stg_historical_data", 1, 3, 1, 0, day(2)),
+        ("stg_news_data", 1, 2, 2, 1, date(2025, 3, 3)),
+    ]
+
+
+def test_compacting_leaves_one_file_per_month_and_every_row(report):
+    nights = [(1, bar("A", 1, math.nan)), (1, bar("A", 40)), (2, bar("A", 41))]
+    deliveries = [delivery(number, *row) for number, row in enumerate(nights)]
+    assert report("compact_staging_table", [bar("A", 1, math.nan), bar("A", None)], incoming_bars=deliveries) == [
+        (None, 1, 1, 1, 1, 1),
+        (day(1), 2, 2, 1, 2, 1),
+        (day(32), 2, 2, 2, 2, 1),
+    ]
