@@ -104,9 +104,10 @@ class ClassModel:
 
 
 def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()) -> ClassModel:
-    """Count and cluster all whole texts. A null text is empty, repeated rows count again, and no rows fit a flat model.
+    """Count and cluster all whole texts.
 
-    Equally common words are ranked by their bytes.
+    A null text is empty, repeated rows count again, and no rows give a flat model. Equally common words are treated
+    alike: if not all of them fit under a limit of the settings, none is taken.
     """
     if settings.classes < 2:
         raise ValueError("There must be at least two classes, as the end token has its own.")
@@ -114,11 +115,7 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     partial_counts = texts.mapInArrow(_count_words, "word binary, count long")
     counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
 
-    ranked = counts.where(F.length("word") <= _MAX_BROADCAST_WORD_BYTES).orderBy(F.desc("count"), "word")
-    common = ranked.limit(max(settings.broadcast_words, settings.clustered_words)).toArrow()
-    common_counts = common["count"].to_numpy()
-    clustered = min(settings.clustered_words, int((common_counts >= settings.min_count).sum()))
-    lexicon = Lexicon(common["word"].combine_chunks(), common_counts, clustered)
+    lexicon = _lexicon(counts, settings)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     neighbours = neighbour_counts(texts, partial(_unit_streams, lexicon=shared), lexicon.units)
@@ -173,6 +170,19 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _lexicon(counts: DataFrame, settings: ClassSettings) -> Lexicon:
+    """The commonest words are picked by a threshold from the histogram of counts, so the vocabulary is never sorted."""
+    short = counts.where(F.length("word") <= _MAX_BROADCAST_WORD_BYTES)
+    histogram = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count"))
+    limit = max(settings.broadcast_words, settings.clustered_words)
+    frequencies, words = (column.to_numpy() for column in histogram.limit(limit).toArrow().columns)
+    listed = np.cumsum(words) <= limit
+    clustered = (np.cumsum(words) <= settings.clustered_words) & (frequencies >= settings.min_count)
+    least = F.lit(int(frequencies[listed][-1]) if listed.any() else None)
+    common = short.where(F.col("count") >= least).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    return Lexicon(common["word"].combine_chunks(), common["count"].to_numpy(), int(words[clustered].sum()))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
         words = split_words(texts)
