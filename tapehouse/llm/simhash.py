@@ -3,7 +3,10 @@
 A fingerprint is a ring of eight segments. If two fingerprints differ in at most `d` bits, there is a segment from which
 every chain of `n` consecutive segments differs in at most `n * d / 8` bits. Those budgets force some segments to be
 equal, which gives the bucket keys. Pairs within a bucket must then keep the budgets of the longer chains before their
-full distance is measured. No pair within the distance is ever lost.
+full distance is measured.
+
+A large group of near copies crowds its buckets. Those are split on the bits in which their members vary until they are
+small, so the work grows in step with the group and not with its square. No pair within the distance is ever lost.
 """
 
 from __future__ import annotations
@@ -18,20 +21,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tapehouse.functions.binding import let
 from tapehouse.llm.batches import batched_udf, whole_groups
-from tapehouse.llm.corpus import row_key, utf8
+from tapehouse.llm.corpus import row_key, stored, utf8
 from tapehouse.operators.graphs import connected_components
-from tapehouse.operators.joins import lookup_join, salted_join
+from tapehouse.operators.joins import salted_join, union_all
 from tapehouse.session import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-BLOCK_SIZE = 1_024
+BUCKET_SIZE = 1_024
 
 _SEED = 42
 _SEGMENTS = 8
 _KEY_SEGMENTS = 4
 _SHINGLES_AT_ONCE = 2**15
+_BUCKET = ["bits", "table", "mask"]
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -74,33 +79,47 @@ def drop_near_duplicates(
 
 
 def fingerprint_links(
-    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """Edges (`a`, `b`) that connect exactly those values of `fingerprint` which a path of near pairs connects.
 
-    Tasks emit a spanning forest of the pairs that they find, not the pairs. A bucket of more than `block_size`
-    fingerprints is cut into blocks, and each two blocks meet in a tile of their own.
+    Tasks search the `bounded_buckets`, and emit a spanning forest of the pairs that they find, not the pairs.
     """
     ring = Ring(max_distance)
-    masks = F.array(*[F.lit(mask).cast("long") for mask in ring.key_masks.view(np.int64).tolist()])
-    keyed = fingerprints.select("fingerprint").distinct().select("*", F.posexplode(masks).alias("table", "mask"))
-    keyed = keyed.select("fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))
-    crowded = keyed.groupBy("bits", "table").count().where(F.col("count") > block_size)
-
-    blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    sized = lookup_join(keyed, crowded, ["bits", "table"])
-    paired = sized.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tile = F.least(own, "other") * blocks + F.greatest(own, "other")
-    place = ["bits", "table", "tile"]
-    tiles = paired.withColumn("tile", tile).select(*place, "fingerprint").repartition(*place)
-
-    def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in whole_groups(batches, place):
+
+    def link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_groups(batches, _BUCKET):
             pairs = ring.near_pairs(rows["fingerprint"].to_numpy(), rows["table"].to_numpy(), bounds)
             yield pa.record_batch(_spanning_forest(pairs), names=["a", "b"])
 
-    return tiles.sortWithinPartitions(*place).mapInArrow(link_tiles, "a long, b long")
+    return union_all(
+        level.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET).mapInArrow(link_buckets, "a long, b long")
+        for level in bounded_buckets(fingerprints, ring, bucket_size)
+    )
+
+
+def bounded_buckets(fingerprints: DataFrame, ring: Ring, bucket_size: int) -> Iterator[DataFrame]:
+    """The distinct fingerprints in buckets, level by level. In a bucket of a `table`, all have `bits` under `mask`.
+
+    A bucket of more than `bucket_size` goes on to the next level. The bits of a chain in which its members vary are
+    dealt into one part more than the chain's budget, so a pair within budget agrees on a whole part, and each part keys
+    buckets of its own. A bucket with too few varying bits to deal holds at most `2 ** distance`, and stays.
+    """
+    limit = max(bucket_size, 2**ring.max_distance)
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    tables = F.posexplode(_longs(ring.key_masks)).alias("table", "mask")
+    masked = fingerprints.select("fingerprint").distinct().select("fingerprint", tables)
+    while True:
+        keyed = masked.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        buckets = keyed.groupBy(*_BUCKET).agg(F.count("*").alias("count"), varying.alias("varying"))
+        crowded = materialize(buckets.where(F.col("count") > limit))
+        if crowded.isEmpty():
+            yield keyed
+            return
+        splits = crowded.select(*_BUCKET, _finer_masks(ring, F.col("table"), F.col("varying")).alias("finer"))
+        judged = stored(salted_join(keyed, splits, _BUCKET, counts=crowded))
+        yield judged.where(F.col("finer").isNull()).drop("finer")
+        masked = judged.select("fingerprint", "table", F.explode("finer").alias("mask")).distinct()
 
 
 class Ring:
@@ -152,6 +171,30 @@ def _mask(start: int, steps: set[int] | range) -> int:
     return sum(0xFF << 8 * ((start + step) % _SEGMENTS) for step in steps)
 
 
+def _longs(values: np.ndarray) -> Column:
+    return F.lit(values.view(np.int64).tolist()).cast("array<long>")
+
+
+def _finer_masks(ring: Ring, table: Column, varying: Column) -> Column:
+    """For each part of the chain that gives the largest parts, a mask of that part and of all bits that do not vary."""
+
+    def rated(length: int, chain: Column) -> Column:
+        parts = F.lit(ring.budgets[length] + 1)
+        return F.struct(-F.floor(F.bit_count(chain) / parts), parts.alias("parts"), chain.alias("chain"))
+
+    def masks(best: Column) -> Column:
+        bits = F.filter(_longs(1 << np.arange(64, dtype=np.uint64)), lambda bit: best["chain"].bitwiseAND(bit) != 0)
+
+        def mask(part: Column) -> Column:
+            dealt = F.filter(bits, lambda _, number: number % best["parts"] == part)
+            return F.aggregate(dealt, F.bitwise_not(varying), lambda fixed, bit: fixed.bitwiseOR(bit))
+
+        return F.transform(F.sequence(F.lit(0), best["parts"] - 1), mask)
+
+    chains = [rated(length, varying.bitwiseAND(_longs(chain)[table])) for length, chain in ring.chain_masks.items()]
+    return let(F.array_min(F.array(*chains, rated(_SEGMENTS, varying))), masks)
+
+
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's `key`, `doc_id` and `fingerprint`, and the `root` fingerprint of its component."""
     hashed = docs.select(row_key().alias("key"), "doc_id", simhash("text", shingle_words).alias("fingerprint"))

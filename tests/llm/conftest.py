@@ -9,3 +9,9 @@ from tapehouse.llm.corpus import prepare_session
 def spark(spark):
     prepare_session(spark)
     return spark
+
+
+@pytest.fixture
+def narrow_lanes(monkeypatch):
+    """Make the keys of a small corpus count as hot, so that their rows are dealt into lanes."""
+    monkeypatch.setattr("tapehouse.operators.joins.ROWS_PER_LANE", 3)

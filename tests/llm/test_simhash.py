@@ -9,7 +9,14 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tapehouse.llm.queries import simhash_near_dedup
-from tapehouse.llm.simhash import Ring, drop_near_duplicates, fingerprint_links, near_duplicate_groups, simhash
+from tapehouse.llm.simhash import (
+    Ring,
+    bounded_buckets,
+    drop_near_duplicates,
+    fingerprint_links,
+    near_duplicate_groups,
+    simhash,
+)
 from tests.llm.corpora import documents, odd_rows, prose, unordered, with_clashing_columns, words
 
 
@@ -82,18 +89,50 @@ def test_chains_prune_nearly_all_strangers_in_a_bucket():
     assert len(ring.viable(differences, np.zeros(len(differences), int))) < 20
 
 
-@pytest.mark.parametrize("distance, block_size", [(0, 8), (1, 1_024), (3, 8), (5, 16), (7, 1_024)])
-def test_links_connect_the_same_fingerprints_as_all_pairs(spark, distance, block_size):
+@pytest.mark.parametrize("distance, bucket_size", [(0, 8), (1, 1_024), (3, 8), (5, 16), (7, 1_024)])
+def test_links_connect_the_same_fingerprints_as_all_pairs(spark, distance, bucket_size):
     rng = random.Random(distance)
     values = set()
     for _ in range(4):
         centre, loose = rng.getrandbits(64), rng.sample(range(64), 10 + 3 * distance)
         values |= {(centre ^ sum(1 << bit for bit in loose if rng.random() < 0.4)) - 2**63 for _ in range(90)}
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
-    links = fingerprint_links(table, distance, block_size).collect()
+    links = fingerprint_links(table, distance, bucket_size).collect()
     assert components(values, links) == brute_force_components(values, distance)
 
 
+def crowd(count: int, loose_bits: int) -> set[int]:
+    """Fingerprints that differ only in their highest bits, the sign among them, and so share some buckets."""
+    rng = random.Random(count)
+    return {(rng.getrandbits(loose_bits) << 64 - loose_bits | 12_345) - 2**63 for _ in range(count)}
+
+
+def test_a_crowd_is_split_into_small_buckets_and_loses_no_link(spark, narrow_lanes):
+    values = crowd(1_200, loose_bits=21)
+    table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    levels = [level.groupBy("table", "mask", "bits").count() for level in bounded_buckets(table, Ring(3), 16)]
+    assert len(levels) > 2
+    assert all(level.where("count > 16").isEmpty() for level in levels)
+    expected = brute_force_components(values, 3)
+    assert 300 < len(set(expected.values())) < 900
+    assert components(values, fingerprint_links(table, 3, 16).collect()) == expected
+
+
+@pytest.mark.parametrize("distance, loose_bits", [(1, 12), (2, 16), (4, 22)])
+def test_a_crowd_loses_no_link_at_other_distances(spark, distance, loose_bits):
+    values = crowd(400, loose_bits)
+    links = fingerprint_links(spark.createDataFrame([(value,) for value in values], "fingerprint long"), distance, 1)
+    assert components(values, links.collect()) == brute_force_components(values, distance)
+
+
+def test_a_crowd_is_searched_with_far_fewer_comparisons_than_it_has_pairs(spark):
+    values = crowd(40_000, loose_bits=32)
+    table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    sizes = [level.groupBy("table", "mask", "bits").count() for level in bounded_buckets(table, Ring(3), 64)]
+    comparisons = sum(size.selectExpr("sum(count * (count - 1) / 2)").first()[0] or 0 for size in sizes)
+    assert comparisons < 50 * len(values)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = near_copy_rows()
     docs = with_clashing_columns(documents(spark, rows))
