@@ -12,7 +12,7 @@ from xxhash import xxh3_128_digest
 
 from tapehouse.llm.batches import batched_udf
 from tapehouse.llm.corpus import attach, row_key, stored, utf8, with_text
-from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.joins import salted_join
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -78,7 +78,8 @@ def _assess(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataFra
     numbered = profiles.select("*", "profile.*", F.monotonically_increasing_id().alias("serial"))
     profiles = stored(numbered.drop("profile"))
     lines = profiles.select("serial", "host", "content", F.inline("lines"))
-    removed = lookup_join(lines, _boilerplate(profiles, lines, rules), ["host", "line"], "inner")
+    boilerplate = stored(_boilerplate(profiles, lines, rules))
+    removed = salted_join(lines, boilerplate.drop("count"), ["host", "line"], "inner", counts=boilerplate)
     losses = removed.groupBy("serial").agg(F.collect_list("number").alias("numbers"), F.sum("words").alias("lost"))
 
     words = F.col("n_words")
@@ -98,11 +99,17 @@ def _assess(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataFra
 
 
 def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The (`host`, `line`) pairs above both limits. Distinct counts shuffle by content, which spreads a hot line."""
-    per_line = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("holders"))
+    """The (`host`, `line`) pairs above both limits, each with the `count` of its occurrences.
+
+    Distinct counts shuffle by content, which spreads a hot line, and the lines of a hot host are joined in lanes.
+    """
+    per_line = lines.groupBy("host", "line").agg(
+        F.count_distinct("content").alias("holders"), F.count("*").alias("count")
+    )
     per_host = profiles.groupBy("host").agg(F.count_distinct("content").alias("documents"))
-    frequent = lookup_join(per_line.where(F.col("holders") > rules.max_line_documents), per_host, ["host"], "inner")
-    return frequent.where(F.col("holders") > rules.max_line_share * F.col("documents")).select("host", "line")
+    frequent = per_line.where(F.col("holders") > rules.max_line_documents)
+    hosted = salted_join(frequent, per_host, ["host"], "inner", counts=profiles.groupBy("host").count())
+    return hosted.where(F.col("holders") > rules.max_line_share * F.col("documents")).select("host", "line", "count")
 
 
 def _profile(text: bytes) -> tuple:

@@ -71,6 +71,13 @@ def test_a_line_must_exceed_the_share_of_its_host_too(spark):
     assert found.where("size(removed_lines) > 0").count() == 0
 
 
+def test_a_hot_line_of_a_hot_host_is_removed_once_from_every_document(spark, narrow_lanes):
+    rng = random.Random(4)
+    rows = [(number, f"{prose(rng, 60)}\nall rights reserved", "hot" if number > 2 else None) for number in range(90)]
+    found = assess_quality(documents(spark, rows)).select("doc_id", "removed_lines", "words_left").collect()
+    assert sorted(map(tuple, found)) == [(n, [2], 60) if n > 2 else (n, [], 63) for n in range(90)]
+
+
 def test_exact_copies_count_as_one_document(spark):
     text = prose(random.Random(3), 80)
     assert assess_quality(documents(spark, [(number, text) for number in range(30)])).where("kept").count() == 30
