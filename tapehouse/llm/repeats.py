@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tapehouse.llm.batches import batched_udf, run_starts, text_slices, weighted_ranges, whole_groups
 from tapehouse.llm.corpus import attach, row_key, stored, utf8, with_text
 from tapehouse.llm.suffix_array import EnhancedSuffixArray, merge_spans
-from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.joins import lookup_join, salted_join
 
 MIN_LENGTH = 400
 # Building a suffix array takes about a hundred times its text in memory.
@@ -118,8 +118,8 @@ def _search(texts: DataFrame, levels: Sequence[_Level], shard_bytes: int, report
         )
     else:
         found = _scan(segments, level, report)
-    origins = places.select("segment", "key", "offset").distinct()
-    placed = lookup_join(origins, found.withColumnRenamed("key", "segment"), ["segment"], "inner")
+    origins, counts = places.select("segment", "key", "offset").distinct(), places.groupBy("segment").count()
+    placed = salted_join(origins, found.withColumnRenamed("key", "segment"), ["segment"], "inner", counts=counts)
     return placed.select("key", *[(F.col("offset") + F.col(end)).alias(end) for end in ("start", "end")], "group_id")
 
 
@@ -128,8 +128,11 @@ def _shared_segments(texts: DataFrame, level: _Level) -> DataFrame:
     runs = texts.mapInArrow(partial(_list_runs, level=level), "key binary, anchor long, first int, stop int, uses long")
     # A sum of 30-bit hashes names a set of documents well enough: a collision only makes two sets share a shard.
     shard = F.try_sum(F.shiftright(F.hash("key"), 2)) if level.by_documents else F.col("anchor")
-    anchors = runs.groupBy("anchor").agg(F.sum("uses").alias("uses"), F.coalesce(shard, "anchor").alias("shard"))
-    shared = lookup_join(runs.drop("uses"), anchors.where(F.col("uses") > 1), ["anchor"], "inner")
+    anchors = runs.groupBy("anchor").agg(
+        F.sum("uses").alias("uses"), F.count("*").alias("count"), F.coalesce(shard, "anchor").alias("shard")
+    )
+    anchors = stored(anchors.where(F.col("uses") > 1).drop("uses"))
+    shared = salted_join(runs.drop("uses"), anchors.drop("count"), ["anchor"], "inner", counts=anchors)
     per_text = shared.groupBy("key").agg(F.sort_array(F.collect_set(F.array("first", "stop", "shard"))).alias("runs"))
     marked = lookup_join(texts, per_text, ["key"], "inner")
     segments = marked.mapInArrow(

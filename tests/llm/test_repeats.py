@@ -84,6 +84,12 @@ def test_removal_equals_brute_force_however_shards_are_split(spark, length, shar
     assert collected(cut) == unordered(brute_force_cut(rows, length))
 
 
+def test_removal_equals_brute_force_when_anchors_and_segments_are_hot(spark, narrow_lanes):
+    rows = tangled_rows(7)
+    rows += [(100 + number, rows[0][1]) for number in range(30)]
+    assert collected(cut_repeats(documents(spark, rows))) == unordered(brute_force_cut(rows, 400))
+
+
 def test_the_digests_of_odd_rows_equal_brute_force(spark, tmp_path):
     rng = random.Random(1)
     exact, short, split = (prose(rng, 200).encode("ascii", "ignore").decode() for _ in range(3))
