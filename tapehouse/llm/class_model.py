@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tapehouse.llm.batches import Words, byte_values, offsets_of, split_words, text_slices
 from tapehouse.llm.corpus import stored, utf8
 from tapehouse.llm.word_classes import END, exchange_classes, neighbour_counts
+from tapehouse.operators.joins import salted_join
 
 _ENDING_BYTES, _ENDINGS = 3, 1_021
 _MAX_BROADCAST_WORD_BYTES = 64
@@ -152,7 +153,9 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     scored = stored(scored.withColumn("serial", F.monotonically_increasing_id()))
 
     # Words that the broadcast lacks have been scored as unknown. Those that were seen in training are now corrected.
-    seen = scored.select("serial", F.explode("rare").alias("word")).join(model.counts, "word")
+    # A word that is too long to be broadcast can still be very common, so the join has lanes.
+    unlisted = scored.select("serial", F.explode("rare").alias("word"))
+    seen = salted_join(unlisted, model.counts, ["word"], "inner", counts=model.counts)
     corrections = seen.groupBy("serial").agg(
         F.count("*").alias("also_known"), F.sum(F.log10(F.col("count") / smoothing + 1)).alias("correction")
     )

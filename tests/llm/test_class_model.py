@@ -83,6 +83,13 @@ def test_the_scores_of_odd_rows_equal_brute_force_whatever_is_broadcast(spark, b
     assert np.array(sorted(row[1:5] for row in found)) == pytest.approx(np.array(sorted(expected)))
 
 
+def test_a_hot_word_that_is_too_long_to_broadcast_scores_like_a_short_one(spark, narrow_lanes):
+    docs = documents(spark, [(number, f"{'long' * 30 if number % 2 else 'short'} " * 5) for number in range(20)])
+    found = score_documents(docs, fit_class_model(docs, ClassSettings(passes=1))).collect()
+    assert [row.n_known for row in found] == [6] * 20
+    assert [row.base_score for row in found] == pytest.approx([math.log10((51 / 124) ** 5 * 21 / 124)] * 20)
+
+
 def test_the_sample_matches_the_definition_and_the_classes_help_on_held_out_text(spark, data_root):
     folder = str(data_root / "sf0.01")
     table = spark.read.parquet(f"{folder}/documents.parquet").toArrow()
