@@ -37,6 +37,9 @@ LONGEST_BREAK_DAYS = 4
 # A ticker's mean change starts out as if it had stood still for this long, so that a short history counts for little.
 DRIFT_PRIOR_DAYS = 20
 
+# The weight of the L2 penalty, chosen by accuracy on the last two months before the default cutoff.
+REGULARISATION = 0.1
+
 
 def news_by_close(news: DataFrame, days: DataFrame) -> DataFrame:
     """Per ticker and market `date`, the summed `score` of the articles that became known before the next market day.
@@ -91,7 +94,7 @@ def fit_direction(examples: DataFrame) -> PipelineModel | None:
     if known.select("label").distinct().count() < 2:
         return None
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, LogisticRegression(regParam=0.01, maxIter=25)]).fit(known)
+    return Pipeline(stages=[assembler, LogisticRegression(regParam=REGULARISATION, maxIter=25)]).fit(known)
 
 
 def predict_direction(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
