@@ -35,28 +35,34 @@ _ENDED_BY = {
 
 # What a node is, as bits. The bits above these hold hashes of its attribute tokens.
 TEXT, PARAGRAPH, HEADING, LIST, TABLE, ARTICLE, MAIN, HEADER, FURNITURE, CONTENT_TOKEN = (1 << bit for bit in range(10))
-KIND_BITS, TOKEN_BITS = 10, 12
+# Set on furniture whose mark may only describe a layout around the article, as a form or "sidebar-right" can.
+DOUBTFUL = 1 << 10
+TITLE = 1 << 11
+KIND_BITS, TOKEN_BITS = 12, 12
 _KIND_OF_TAG = {
     tag: kind
     for kind, tags in {
         PARAGRAPH: "p pre blockquote",
-        HEADING: "h1 h2 h3 h4 h5 h6",
+        HEADING | TITLE: "h1",
+        HEADING: "h2 h3 h4 h5 h6",
         LIST: "ul ol li dl dt dd",
         TABLE: "table thead tbody tfoot tr td th",
         ARTICLE: "article",
         MAIN: "main",
         HEADER: "header",
-        FURNITURE: "aside button dialog footer form label menu nav select svg",
+        FURNITURE: "aside audio button canvas dialog footer label menu nav object select svg video",
+        FURNITURE | DOUBTFUL: "form",
     }.items()
     for tag in tags.split()
 }
-# Words that sites use in ids, classes and roles for a page's main text, and for everything around it.
+# Words that sites use in ids, classes and roles for a page's main text, its comments, and everything around it.
 CONTENT_TOKENS = tuple("article body content entry main post story text".split())
-FURNITURE_TOKENS = tuple(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright discussion foot footer login masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply search share side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+COMMENT_TOKENS = tuple("comment comments discussion replies reply respond responses".split())
+FURNITURE_TOKENS = COMMENT_TOKENS + tuple(
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies copyright foot footer login masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related search share side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 
 _MARKUP = re.compile(
@@ -68,8 +74,12 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Names such as "has-sidebar" or "tag-social" say what an element holds or is about, not what it is.
-_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# Names such as "has-sidebar" or "comments-open" say what an element holds or what state it is in, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*|(?<!\S)\w+-(?:open|closed|enabled)(?!\S)")
+# Endings that are run together with a telling word, as in "commentlist".
+_CONTAINER = re.compile(r"(?:area|bar|block|box|form|links|list|wrap|wrapper)\Z")
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CACHED_ATTRIBUTES = 200
 
@@ -125,7 +135,7 @@ class _Reader:
         parts = iter([*_MARKUP.split(html), None, None, None, None])
         for text, _, closing, tag, attributes in zip(*[parts] * 5):
             if text:
-                self.run.append(unescape(text))
+                self.run.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
                 self.run_link_chars += len(text) if self.link_depth else 0
             if closing:
                 self._end_tag(tag.lower())
@@ -137,6 +147,8 @@ class _Reader:
         return root
 
     def _start_tag(self, tag: str, attributes: str) -> None:
+        # Within code, classes such as "comment" only choose a colour.
+        attributes = "" if tag == "span" and self.open_tags["pre"] else attributes
         kind = (_cached_kind if len(attributes) <= _CACHED_ATTRIBUTES else _kind)(tag, attributes)
         if tag in _BLOCKS:
             self._end_run(ends_block=True)
@@ -146,7 +158,7 @@ class _Reader:
                 self._open(tag, kind)
         elif tag == "br":
             self._end_run(ends_block=True)
-        elif tag not in _VOID and not attributes.endswith(('"/', " /")):
+        elif tag not in _VOID and not f" {attributes}".endswith(('"/', "'/", " /")):
             if kind & FURNITURE or self.open_tags[tag]:
                 self._end_run(ends_block=False)
                 self._open(tag, kind)
@@ -193,14 +205,20 @@ class _Reader:
 
 def _kind(tag: str, attributes: str) -> int:
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
+    # A heading's id of several words is its own text, made into a link target.
+    if _KIND_OF_TAG.get(tag, 0) & HEADING and "-" in values.get("id", ""):
+        del values["id"]
     names = " ".join(values.get(name, "") for name in ("id", "class", "role", "itemprop"))
     tokens = set(map(str.lower, _TOKEN.findall(_MODIFIER.sub("", names))))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     kind = _KIND_OF_TAG.get(tag, 0) | HEADER * ("header" in tokens) | MAIN * (values.get("role") == "main")
     if tag in ("html", "body"):
         return 0
-    if hidden or not tokens.isdisjoint(FURNITURE_TOKENS):
-        kind |= FURNITURE
+    stems = tokens | {_CONTAINER.sub("", token) for token in tokens}
+    if hidden or not stems.isdisjoint(COMMENT_TOKENS):
+        kind = kind & ~DOUBTFUL | FURNITURE
+    elif not stems.isdisjoint(FURNITURE_TOKENS):
+        kind |= 0 if kind & FURNITURE else FURNITURE | DOUBTFUL
     elif not tokens.isdisjoint(CONTENT_TOKENS):
         kind |= CONTENT_TOKEN
     return kind | sum({1 << KIND_BITS + zlib.crc32(token.encode()) % TOKEN_BITS for token in tokens})

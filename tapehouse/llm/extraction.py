@@ -22,6 +22,9 @@ SAMPLE_PAGE_BYTES = 128 * 2**10
 LAYOUTS = 500
 TREES, DEPTH, LEARNING_RATE = 40, 5, 0.4
 
+# Furniture is taken for a wrapper only if it has this much text, and this many times the text outside all furniture.
+_WRAPPER_CHARS, _WRAPPER_LEAD = 400, 4
+
 
 def fit_extractor(
     pages: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_page_bytes: int = SAMPLE_PAGE_BYTES
@@ -98,14 +101,20 @@ def node_features(forest: Forest) -> np.ndarray:
     chars, plain_chars = forest.below(forest.chars), forest.below(plain)
     densest = _densest(forest, plain)
     marks = [furniture, plain_chars > 0]
-    named = [forest.is_a(kind) & (plain_chars > 0) for kind in (dom.ARTICLE, dom.MAIN, dom.CONTENT_TOKEN)]
-    for marked in (*named, _innermost(forest, np.logical_or.reduce(named)), densest):
+    # An "entry-header" or a "post-title" is named after its article, but is only a part of it.
+    is_container = (plain_chars > 0) & ~forest.is_a(dom.HEADER | dom.HEADING)
+    named = [forest.is_a(kind) & is_container for kind in (dom.ARTICLE, dom.MAIN, dom.CONTENT_TOKEN)]
+    any_named = np.logical_or.reduce(named)
+    deepest_named = any_named & (forest.below(any_named) == 1)
+    titled = forest.over_children(forest.is_a(dom.TITLE | dom.HEADER) & (plain_chars > 0)) > 0
+    for marked in (*named, _innermost(forest, any_named), deepest_named, titled, densest):
         marks += [forest.above(marked), forest.below(marked), forest.page_max(marked)]
 
     link_density = forest.below(forest.link_chars) / np.maximum(chars, 1)
     page_share = plain_chars / np.maximum(forest.page_max(plain_chars), 1)
     subtree = [chars, chars / forest.below(ones), link_density, page_share]
     ancestors = [values[up] for values in (link_density, page_share) for up in (parents, parents[parents])]
+    ancestors += [forest.above(forest.is_a(kind)) for kind in (dom.PARAGRAPH, dom.HEADING, dom.LIST, dom.TABLE)]
     spine = forest.below(densest) > 0
     depths = [forest.depths, forest.page_max(forest.above(spine)) - forest.above(spine), forest.above(~spine)]
 
@@ -132,7 +141,20 @@ def _furniture_depth(forest: Forest) -> np.ndarray:
     wraps = forest.below(forest.chars) == forest.page_max(forest.below(forest.chars))
     has_parts = forest.below(forest.is_a(dom.FURNITURE | dom.ARTICLE | dom.MAIN | dom.CONTENT_TOKEN | dom.HEADING)) > 1
     holds_main = forest.below(forest.is_a(dom.MAIN)) > 0
-    return depth - forest.above(forest.is_a(dom.FURNITURE) & (wraps & has_parts | holds_main))
+    around_page = forest.is_a(dom.FURNITURE) & (wraps & has_parts | holds_main)
+    around_article = _article_wrappers(forest, depth <= forest.above(around_page))
+    return depth - forest.above(around_page | around_article)
+
+
+def _article_wrappers(forest: Forest, plain: np.ndarray) -> np.ndarray:
+    """On a page with no article among its `plain` nodes, the doubtful furniture that holds one and most of the text."""
+    text, named = forest.chars - forest.link_chars, forest.is_a(dom.ARTICLE | dom.MAIN | dom.CONTENT_TOKEN)
+    possible = forest.above(forest.is_a(dom.FURNITURE) & ~forest.is_a(dom.DOUBTFUL)) == 0
+    plain_text, possible_text = forest.below(text * plain), forest.below(text * possible)
+    has_article = forest.page_max(named & (plain_text > 0) | forest.is_a(dom.ARTICLE) & plain)
+    least = np.maximum(forest.page_max(possible_text) / 2, _WRAPPER_LEAD * forest.page_max(plain_text))
+    is_content = (forest.below(named & possible) > 0) | (forest.above(forest.is_a(dom.MAIN)) > 0)
+    return forest.is_a(dom.DOUBTFUL) & ~has_article & is_content & (possible_text > np.maximum(least, _WRAPPER_CHARS))
 
 
 def _densest(forest: Forest, plain: np.ndarray) -> np.ndarray:

@@ -21,27 +21,33 @@ class _Designer:
     def __init__(self, rng: random.Random) -> None:
         self.rng = rng
         self.naming = rng.choice(["tags", "tags", "classes", "classes", "none"])
+        self.uses_tables = rng.random() < 0.15
 
     def page(self) -> str:
         top = self.some(self.masthead, self.menu, self.notice)
         beside = self.some(self.sidebar, self.comments, self.form, self.notice)
         split = self.rng.randint(0, len(beside)) // 2
-        middle = "".join([*beside[:split], self.article(), *beside[split:]])
+        middle = self.arranged([*beside[:split], self.article(), *beside[split:]])
         if self.rng.random() < 0.5:
             middle = self.named(middle, "main", CONTENT_TOKENS)
         footer = self.furniture(self.other(30, 160) + "".join(self.some(self.links)), "footer")
-        body = "".join([*top, middle, footer * (self.rng.random() < 0.8)])
+        body = self.arranged([*top, middle, footer * (self.rng.random() < 0.8)])
         for _ in range(self.rng.randint(0, 2)):
             body = self.furniture(body, "form") if self.rng.random() < 0.1 else self.unnamed(body)
         return f"<html><body>{body}</body></html>" if self.rng.random() < 0.9 else body
 
+    def arranged(self, parts: list[str]) -> str:
+        if self.uses_tables:
+            return "<table><tr>" + "".join(f"<td>{part}</td>" for part in parts) + "</tr></table>"
+        return "".join(parts)
+
     def article(self) -> str:
         fewest = 3 if self.naming == "none" else 1
         parts = [self.paragraph() for _ in range(self.rng.choice([fewest, fewest + 1, 5, 8, 16]))]
         if self.rng.random() < 0.15:
             parts = [self.main(5, self.rng.choice([100, 900])) + "<br>" for _ in parts]
         extras = self.some(self.subheading, self.listing, self.quotation, self.table, self.remark, chance=0.3)
-        extras += self.some(self.insert, self.form, self.hidden, chance=0.25)
+        extras += self.some(self.pointer, self.insert, self.form, self.hidden, chance=0.25)
         for extra in extras:
             parts.insert(self.rng.randint(1, len(parts)), extra)
         if self.rng.random() < 0.3:
@@ -74,6 +80,9 @@ class _Designer:
     def remark(self) -> str:
         return self.rng.choice([f"<p>{self.main(1, 15)}</p>", self.main(10, 400)])
 
+    def pointer(self) -> str:
+        return f'<p>{self.main(2, 30)} <a href="/">{self.main(10, 80)}</a></p>'
+
     def insert(self) -> str:
         if self.naming == "none":
             return self.unnamed(self.links())
@@ -102,11 +111,9 @@ class _Designer:
         return self.furniture(self.replies(), "aside")
 
     def replies(self) -> str:
-        longest = 200 if self.naming == "none" else 900
-        replies = [
-            self.unnamed(f'<a href="/">{self.other(5, 20)}</a><p>{self.other(10, longest)}</p>')
-            for _ in range(self.rng.randint(1, 5))
-        ]
+        longest, most = (200, 5) if self.naming == "none" else (900, 12)
+        author = f'<a href="/">{self.other(5, 20)}</a>' * (self.naming == "none" or self.rng.random() < 0.6)
+        replies = [self.unnamed(f"{author}<p>{self.other(10, longest)}</p>") for _ in range(self.rng.randint(1, most))]
         return f"<h3>{self.other(5, 20)}</h3>" + "".join(replies)
 
     def form(self) -> str:

@@ -18,6 +18,8 @@ from tests.llm.corpora import unordered, with_clashing_columns, words
 PAGES = "page_id long, url string, html string"
 ONE, TWO, THREE, CHATTER = (" ".join(words(random.Random(seed), 70)) for seed in range(4))
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "Sport", "About us"))
+MENU, FOOTER = f"<nav><ul>{LINKS}</ul></nav>", "<footer>All rights reserved</footer>"
+STORY, STORY_TEXT = f"<h1>A title</h1><p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>", f"A title\n{ONE}\n{TWO}\n{THREE}"
 
 # Made-up pages in designs that the built-in layouts do not spell out, each with its main text.
 DESIGNS = {
@@ -68,6 +70,20 @@ DESIGNS = {
     "only a menu": (f"<nav><ul>{LINKS}</ul></nav>", ""),
 }
 
+# Made-up surroundings of a story, whose names and tags could hide it or pass for a part of it.
+SURROUNDINGS = {
+    "a state in the class": '<article class="post comments-open">{story}</article>',
+    "a layout": '<div class="sidebar-right"><div class="post">{story}</div><div class="sidebar">{talk}</div></div>',
+    "two columns": '<div class="content-sidebar-wrap"><article>{story}</article><aside>{talk}</aside></div>',
+    "a widget in the main part": '<main><div class="widget"><div class="widget-container">{story}</div></div></main>',
+    "a post in a widget": '<div class="widget Blog"><div class="post-body">{story}</div></div>',
+    "a form around the content": '<form><div id="content">{story}</div></form>',
+    "responses": '<article>{story}<section class="responses"><h3>Two responses</h3>{talk}</section></article>',
+    "fused names": '<div id="content">{story}<p class="adsbox">Buy</p><ol class="commentlist"><li>{talk}</ol></div>',
+    "unnamed comments": "<main><article>{story}</article><section>" + "<div>{talk}</div>" * 12 + "</section></main>",
+    "embedded media": "<article><svg/><video src=clip>Your browser cannot play this.</video>{story}</article>",
+}
+
 
 @pytest.fixture(scope="module", params=["false", "true"], ids=["layouts only", "with a crawl"])
 def model(spark, data_root, request):
@@ -80,6 +96,24 @@ def test_hand_written_pages_give_their_main_text(model, design):
     assert main_texts(Forest([page]), model) == [expected]
 
 
+@pytest.mark.parametrize("name", SURROUNDINGS)
+def test_a_story_is_found_in_misleading_surroundings(model, name):
+    page = MENU + SURROUNDINGS[name].format(story=STORY, talk=f"<p>{CHATTER}</p>") + FOOTER
+    assert main_texts(Forest([page]), model) == [STORY_TEXT]
+
+
+def test_long_furniture_does_not_stand_in_for_a_short_or_missing_article(model):
+    sidebar, comments = (f'<div class="{name}"><div class="text">{STORY}</div></div>' for name in ("side", "comments"))
+    middles = [f"<article></article>{sidebar}", f"<article><p>Hi</p></article>{sidebar}", comments]
+    assert main_texts(Forest(MENU + middle + FOOTER for middle in middles), model) == ["", "Hi", ""]
+
+
+def test_link_targets_links_and_coloured_code_stay_in_the_article(model):
+    page = f"""{MENU}<article><h2 id="related-work">Related work</h2><p>{ONE}</p>
+    <p>See <a href="/r">the long report on this</a>.</p><pre>x = 1 <span class="comment"># one</span></pre></article>"""
+    assert main_texts(Forest([page]), model) == [f"Related work\n{ONE}\nSee the long report on this.\nx = 1 # one"]
+
+
 def test_held_out_layouts_are_extracted_accurately(model):
     forest = Forest(map(draw_layout, range(LAYOUTS, LAYOUTS + 400)))
     found, everything = "".join(main_texts(forest, model)), "".join(forest.texts)
@@ -118,6 +152,7 @@ def test_odd_rows_have_defined_results(spark):
         (None, ""),
         ("", ""),
         ("<", "<"),
+        (f"<article>&#{'9' * 5_000}; &#{'0' * 5_000}65;", "\ufffd A"),
         ("<article><p>cut off <a href='", "cut off"),
         ("<article></div></b><p>stray ends<script>never closed <p>no", "stray ends"),
         ("<article>" + "<div>" * 5_000 + ONE, ONE),
