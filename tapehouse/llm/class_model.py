@@ -3,8 +3,9 @@
 A text's tokens are its words, between ASCII white space and with A-Z lower-cased, followed by one end token.
 
 Every training token is counted, and every word keeps its exact count in a table that grows with the corpus. Only the
-commonest counts are broadcast, and the others are joined. Common words are clustered one by one. Rare words have too
-few neighbours for that, so they move between classes together with all rare words of the same ending.
+commonest words are broadcast, and the others are joined. All words that occur often enough are clustered one by one,
+however many they are. Rare words have too few neighbours for that, so they move between classes together with all rare
+words of the same ending.
 """
 
 from __future__ import annotations
@@ -13,35 +14,37 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.batches import Words, byte_values, offsets_of, split_words, text_slices
 from tapehouse.llm.corpus import stored, utf8
-from tapehouse.llm.word_classes import END, exchange_classes, neighbour_counts
+from tapehouse.llm.word_classes import END, PACKED_PAIRS, Pairs, exchange_classes, neighbour_counts, packed_pairs
 from tapehouse.operators.joins import salted_join
 
 _ENDING_BYTES, _ENDINGS = 3, 1_021
 _MAX_BROADCAST_WORD_BYTES = 64
+_SERIALS_PER_PARTITION = 2**33
+_UNLISTED = "unlisted array<struct<word: binary, place: int, before: int, ending: int, after: int>>"
 
 
 @dataclass(frozen=True)
 class ClassSettings:
     """The size and smoothing of the model.
 
-    The `clustered_words` commonest words are clustered one by one if they occur `min_count` times. `smoothing` is added
-    to the count of every word, and of one unknown word per class. `backoff` is the weight of the classes' overall
-    frequencies in each transition. `broadcast_words` bounds the broadcast, and has no effect on any score.
+    Every word that occurs `min_count` times is clustered on its own. `smoothing` is added to the count of every word,
+    and of one unknown word per class. `backoff` is the weight of the classes' overall frequencies in each transition.
+    `broadcast_words` bounds the broadcast, and has no effect on any word's count or unit.
     """
 
     classes: int = 48
     passes: int = 8
-    clustered_words: int = 16_000
     min_count: int = 20
     smoothing: float = 1.0
     backoff: float = 0.05
@@ -50,7 +53,10 @@ class ClassSettings:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest words in order, with their counts. Each of the first `clustered` is a unit of its own."""
+    """The keys of the commonest words in order, with their counts.
+
+    Each of the corpus's `clustered` commonest words is a unit of its own, even if fewer are listed here.
+    """
 
     words: pa.Array
     counts: np.ndarray
@@ -61,20 +67,18 @@ class Lexicon:
         return 1 + self.clustered + _ENDINGS
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count if it is listed here or else zero."""
-        ranks = pc.index_in(words.cast(self.words.type), self.words).fill_null(len(self.words)).to_numpy()
-        data, offsets = byte_values(words)
-        ending = sum(
-            data[np.maximum(offsets[1:] - 1 - back, offsets[:-1])].astype(np.int32) << 8 * back
-            for back in range(_ENDING_BYTES)
-        )
-        units = 1 + np.where(ranks < self.clustered, ranks, self.clustered + ending % _ENDINGS)
-        return units, np.append(self.counts, 0)[ranks]
+        """Each word's unit and count if it is listed here, or else the unit of its ending and zero."""
+        ranks = pc.index_in(_keys(words).cast(self.words.type), self.words).fill_null(len(self.words)).to_numpy()
+        own = ranks < min(self.clustered, len(self.words))
+        return 1 + np.where(own, ranks, self.clustered + _endings(words)), np.append(self.counts, 0)[ranks]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`counts` has a row (`word`, `count`) per training word. The arrays are indexed by unit or by class."""
+    """`counts` has a row (`word`, `count`, `unit`) per training word. The arrays are indexed by unit or by class.
+
+    `unit` is given for the clustered words that the lexicon lacks, and is otherwise null.
+    """
 
     counts: DataFrame
     lexicon: Broadcast
@@ -93,7 +97,11 @@ class ClassModel:
 
     def classes_of(self, words: list[str]) -> list[int]:
         """The classes of some lower-case words, known or not."""
-        return self.assigned[self.lexicon.value.look_up(pa.array(words, pa.binary()))[0]].tolist()
+        asked = [word.encode() for word in words]
+        joined = self.counts.where(F.col("word").isin(asked) & F.col("unit").isNotNull())
+        own = {bytes(row.word): row.unit for row in joined.collect()}
+        units, _ = self.lexicon.value.look_up(pa.array(asked, pa.binary()))
+        return self.assigned[list(map(own.get, asked, units))].tolist()
 
     def step_weights(self) -> np.ndarray:
         """For a step from one class to another, the probability of a word of the latter per unit of smoothed count."""
@@ -108,7 +116,7 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     """Count and cluster all whole texts.
 
     A null text is empty, repeated rows count again, and no rows give a flat model. Equally common words are treated
-    alike: if not all of them fit under a limit of the settings, none is taken.
+    alike: if not all of them fit into the broadcast, all of them are joined.
     """
     if settings.classes < 2:
         raise ValueError("There must be at least two classes, as the end token has its own.")
@@ -118,16 +126,23 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
 
     lexicon = _lexicon(counts, settings)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    counts = _with_unlisted_units(counts, lexicon, settings)
 
-    neighbours = neighbour_counts(texts, partial(_unit_streams, lexicon=shared), lexicon.units)
+    bigrams = texts.mapInArrow(partial(_count_bigrams, lexicon=shared), PACKED_PAIRS)
+    if lexicon.clustered > len(lexicon.words):
+        bigrams = bigrams.unionByName(_bigram_corrections(texts, counts, shared))
+    neighbours = neighbour_counts(bigrams, lexicon.units)
     assigned, transitions = exchange_classes(neighbours, lexicon.units, settings.classes, settings.passes)
 
+    own_classes, ending_classes = assigned[1:-_ENDINGS], assigned[-_ENDINGS:]
+
     @F.arrow_udf("long")
-    def word_class(words: pa.Array) -> pa.Array:
-        return pa.array(assigned[shared.value.look_up(words)[0]])
+    def ending_class(words: pa.Array) -> pa.Array:
+        return pa.array(ending_classes[_endings(words)], pa.int64())
 
-    members = dict(counts.groupBy(word_class("word")).count().collect())
-    class_words = np.array([members.get(number, 0) for number in range(settings.classes)])
+    rare = dict(counts.where(F.col("count") < settings.min_count).groupBy(ending_class("word")).count().collect())
+    class_words = np.array([rare.get(number, 0) for number in range(settings.classes)])
+    class_words += np.bincount(own_classes, minlength=settings.classes)
     return ClassModel(counts, shared, assigned, transitions, class_words, settings)
 
 
@@ -138,31 +153,36 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     A null or empty text is just the end token, and a long one is scored whole. Ids may be null or shared, repeated rows
     score alike, other columns are ignored, and no rows give no rows.
     """
-    smoothing = model.settings.smoothing
+    smoothing, assigned, log_steps = model.settings.smoothing, model.assigned, np.log10(model.step_weights())
     score_common = partial(
         _score_common_words,
         lexicon=model.lexicon,
-        assigned=model.assigned,
-        log_steps=np.log10(model.step_weights()),
+        assigned=assigned,
+        log_steps=log_steps,
         ends=model.texts,
         smoothing=smoothing,
     )
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sums = f"doc_id {id_type}, n_tokens long, known long, log_steps double, log_counts double, rare array<binary>"
+    sums = f"doc_id {id_type}, n_tokens long, known long, log_steps double, log_counts double, {_UNLISTED}"
     scored = docs.select("doc_id", utf8().alias("text")).mapInArrow(score_common, sums)
     scored = stored(scored.withColumn("serial", F.monotonically_increasing_id()))
 
+    @F.arrow_udf("double")
+    def step_correction(moved: pa.Array) -> pa.Array:
+        rows, (firsts, seconds, signs) = _changed_pairs(moved)
+        changes = signs * log_steps[assigned[firsts], assigned[seconds]]
+        return pa.array(np.bincount(rows, changes, len(moved)), pa.float64())
+
     # Words that the broadcast lacks have been scored as unknown. Those that were seen in training are now corrected.
-    # A word that is too long to be broadcast can still be very common, so the join has lanes.
-    unlisted = scored.select("serial", F.explode("rare").alias("word"))
-    seen = salted_join(unlisted, model.counts, ["word"], "inner", counts=model.counts)
+    seen = _join_unlisted(scored, model.counts)
     corrections = seen.groupBy("serial").agg(
-        F.count("*").alias("also_known"), F.sum(F.log10(F.col("count") / smoothing + 1)).alias("correction")
+        F.count("*").alias("also_known"), F.sum(F.log10(F.col("count") / smoothing + 1)).alias("correction"), _moved()
     )
+    corrections = corrections.withColumn("step_correction", step_correction("moved")).drop("moved")
     log_counts = F.col("log_counts") + F.coalesce("correction", F.lit(0.0))
     distinct_tokens = int(model.class_words.sum()) + (model.texts > 0)
     log_total = math.log10(model.tokens + smoothing * (distinct_tokens + 1))
-    score = log_counts + F.col("log_steps")
+    score = log_counts + F.col("log_steps") + F.coalesce("step_correction", F.lit(0.0))
     return scored.join(corrections, "serial", "left").select(
         "doc_id",
         "n_tokens",
@@ -175,20 +195,97 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
 def _lexicon(counts: DataFrame, settings: ClassSettings) -> Lexicon:
     """The commonest words are picked by a threshold from the histogram of counts, so the vocabulary is never sorted."""
-    short = counts.where(F.length("word") <= _MAX_BROADCAST_WORD_BYTES)
-    histogram = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count"))
-    limit = max(settings.broadcast_words, settings.clustered_words)
-    frequencies, words = (column.to_numpy() for column in histogram.limit(limit).toArrow().columns)
-    listed = np.cumsum(words) <= limit
-    clustered = (np.cumsum(words) <= settings.clustered_words) & (frequencies >= settings.min_count)
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count"))
+    frequencies, words = (column.to_numpy() for column in histogram.toArrow().columns)
+    listed = np.cumsum(words) <= settings.broadcast_words
     least = F.lit(int(frequencies[listed][-1]) if listed.any() else None)
-    common = short.where(F.col("count") >= least).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    return Lexicon(common["word"].combine_chunks(), common["count"].to_numpy(), int(words[clustered].sum()))
+    common = counts.where(F.col("count") >= least).select(_key("word").alias("key"), "count").toArrow()
+    common = common.sort_by([("count", "descending"), ("key", "ascending")])
+    clustered = int(words[frequencies >= settings.min_count].sum())
+    return Lexicon(common["key"].combine_chunks(), common["count"].to_numpy(), clustered)
+
+
+def _with_unlisted_units(counts: DataFrame, lexicon: Lexicon, settings: ClassSettings) -> DataFrame:
+    """Add `unit`, which carries the lexicon's numbering on over the clustered words that it has no room for."""
+    unnumbered = counts.withColumn("unit", F.lit(None).cast("int"))
+    if lexicon.clustered <= len(lexicon.words):
+        return unnumbered
+    lacking = F.col("count").between(settings.min_count, int(lexicon.counts.min(initial=np.iinfo(np.int64).max)) - 1)
+    ordered = counts.where(lacking).orderBy(F.desc("count"), _key("word"))
+    ordered = stored(ordered.withColumn("serial", F.monotonically_increasing_id()))
+    place = F.col("serial") % _SERIALS_PER_PARTITION
+    ordered = ordered.withColumn("part", F.col("serial") - place)
+    parts = ordered.groupBy("part").count().toArrow().sort_by("part")
+    firsts = 1 + len(lexicon.words) + offsets_of(parts["count"].to_numpy())[:-1]
+    starts = F.broadcast(counts.sparkSession.createDataFrame(pa.table({"part": parts["part"], "first": firsts})))
+    unit = (F.col("first") + place).cast("int").alias("unit")
+    return unnumbered.where(~lacking).unionByName(ordered.join(starts, "part").select("word", "count", unit))
+
+
+def _join_unlisted(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """The texts' `unlisted` tokens that `counts` knows. Such a word can still be very common, so the join has lanes."""
+    return salted_join(texts.select("serial", F.inline("unlisted")), counts, ["word"], "inner", counts=counts)
+
+
+def _moved() -> Column:
+    """Gather in order those of a text's joined tokens that have a unit of their own instead of their ending's."""
+    token = F.when(F.col("unit").isNotNull(), F.struct("place", "before", "ending", "after", "unit"))
+    return F.sort_array(F.collect_list(token)).alias("moved")
+
+
+def _changed_pairs(moved: pa.Array) -> tuple[np.ndarray, Pairs]:
+    """The bigrams that are lost and gained as the `_moved` tokens get their units from left to right, and their rows."""
+    place, before, ending, after, unit = (field.to_numpy() for field in moved.flatten().flatten())
+    rows = np.repeat(np.arange(len(moved)), moved.value_lengths().to_numpy())
+    before = np.where((np.roll(rows, 1) == rows) & (np.roll(place, 1) == place - 1), np.roll(unit, 1), before)
+    firsts, seconds = np.concatenate([before, ending, before, unit]), np.concatenate([ending, after, unit, after])
+    return np.tile(rows, 4), (firsts, seconds, np.repeat([-1, -1, 1, 1], len(rows)))
+
+
+def _bigram_corrections(texts: DataFrame, counts: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """Packed pairs that move the bigrams of the clustered words that the lexicon lacks from their endings to them."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _word_slices(batches):
+            yield pa.record_batch({"unlisted": _unlisted(words, *lexicon.value.look_up(words.distinct))})
+
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed_pairs((_changed_pairs(batch["moved"])[1] for batch in batches), lexicon.value.units)
+
+    found = stored(texts.mapInArrow(find, _UNLISTED).withColumn("serial", F.monotonically_increasing_id()))
+    tokens = _join_unlisted(found, counts.where(F.col("unit").isNotNull()))
+    return tokens.groupBy("serial").agg(_moved()).mapInArrow(correct, PACKED_PAIRS)
+
+
+def _key(word: str) -> Column:
+    """A word itself or, if it is long, its digest after a space, which no word holds."""
+    digest = F.concat(F.lit(b" "), F.unhex(F.sha2(word, 256)))
+    return F.when(F.length(word) > _MAX_BROADCAST_WORD_BYTES, digest).otherwise(F.col(word))
+
+
+def _keys(words: pa.Array) -> pa.Array:
+    """The `_key` of each word."""
+    words = words.cast(pa.binary())
+    long = pc.greater(pc.binary_length(words), _MAX_BROADCAST_WORD_BYTES)
+    digests = [b" " + sha256(word).digest() for word in words.filter(long).to_pylist()]
+    return pc.replace_with_mask(words, long, pa.array(digests, pa.binary())) if digests else words
+
+
+def _endings(words: pa.Array) -> np.ndarray:
+    data, offsets = byte_values(words)
+    ending = sum(
+        data[np.maximum(offsets[1:] - 1 - back, offsets[:-1])].astype(np.int32) << 8 * back
+        for back in range(_ENDING_BYTES)
+    )
+    return ending % _ENDINGS
+
+
+def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    return (split_words(batch["text"][part]) for batch in batches for part in text_slices(batch["text"]))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
-        words = split_words(texts)
+    for words in _word_slices(batches):
         yield pa.record_batch({"word": words.distinct.cast(pa.binary()), "count": np.bincount(words.codes)})
 
 
@@ -197,10 +294,25 @@ def _per_token(words: Words, values: np.ndarray, end: float) -> np.ndarray:
     return np.insert(values[words.codes], words.offsets[1:], end)
 
 
-def _unit_streams(batch: pa.RecordBatch, lexicon: Broadcast) -> Iterator[np.ndarray]:
-    for part in text_slices(batch["text"]):
-        words = split_words(batch["text"][part])
-        yield _per_token(words, lexicon.value.look_up(words.distinct)[0], END)
+def _count_bigrams(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Iterator[pa.RecordBatch]:
+    """A slice is read as a ring, so that its first text also follows an end."""
+
+    def pairs(words: Words) -> Pairs:
+        stream = _per_token(words, lexicon.value.look_up(words.distinct)[0], END)
+        return stream, np.roll(stream, -1), np.ones_like(stream)
+
+    return packed_pairs(map(pairs, _word_slices(batches)), lexicon.value.units)
+
+
+def _unlisted(words: Words, units: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Each text's tokens that the lexicon lacks, with the units that it gave to them and to their neighbours."""
+    lacking, stream = counts[words.codes] == 0, _per_token(words, units, END)
+    offsets, tokens = offsets_of(lacking)[words.offsets], np.flatnonzero(lacking)
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    numbers = [tokens - words.offsets[rows], *(stream[tokens + rows + step] for step in (-1, 0, 1))]
+    fields = [words.distinct.take(words.codes[tokens]).cast(pa.binary()), *(pa.array(n, pa.int32()) for n in numbers)]
+    names = ["word", "place", "before", "ending", "after"]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, names))
 
 
 def _score_common_words(
@@ -216,8 +328,6 @@ def _score_common_words(
         units, word_counts = lexicon.value.look_up(words.distinct)
         classes, counts = _per_token(words, assigned[units], END), _per_token(words, word_counts, ends)
         starts = words.offsets[:-1] + np.arange(len(rows))
-        rare = word_counts[words.codes] == 0
-        rare_words = words.distinct.take(words.codes[rare]).cast(pa.binary())
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
@@ -225,6 +335,6 @@ def _score_common_words(
                 "known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
                 "log_steps": np.add.reduceat(log_steps[np.roll(classes, 1), classes], starts),
                 "log_counts": np.add.reduceat(np.log10(counts + smoothing), starts),
-                "rare": pa.ListArray.from_arrays(offsets_of(rare)[words.offsets], rare_words),
+                "unlisted": _unlisted(words, units, word_counts),
             }
         )

@@ -8,9 +8,9 @@ What is clustered are integer *units*. Unit 0 ends a text, and stays alone in cl
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,6 +22,10 @@ from tapehouse.llm.batches import run_starts
 from tapehouse.llm.corpus import stored
 
 END = 0
+PACKED_PAIRS = "bucket long, size long, pairs binary"
+
+# First units, second units, and how often to count each such pair. A negative count takes a pair back.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _NEIGHBOURS = "unit int, others array<int>, counts array<long>"
 _PAIRS_AT_ONCE = 2**21
@@ -29,33 +33,48 @@ _UNITS_AT_ONCE = 64
 _TASKS_PER_LANE = 256
 
 
-def neighbour_counts(
-    texts: DataFrame, to_units: Callable[[pa.RecordBatch], Iterable[np.ndarray]], units: int
-) -> DataFrame:
-    """All bigrams of the corpus, as a row per `unit` with its neighbours, `others`, and their `counts`.
+def packed_pairs(pairs: Iterable[Pairs], units: int) -> Iterator[pa.RecordBatch]:
+    """Count pairs within a task, as `PACKED_PAIRS`: a compressed row for each bucket of first units.
 
-    A follower is listed by its number, and a predecessor by its number plus `units`. `to_units` turns a batch of texts
-    into arrays of units that each finish with `END`. Tasks count before they shuffle, and their counts are added up in
+    Most words have only a few neighbours in one task, so a row for each would be several times as much to shuffle.
+    """
+    waiting, size, buckets = [], 0, _buckets(units)
+    for firsts, seconds, counts in pairs:
+        slots = firsts % buckets * _UNITS_AT_ONCE + firsts // buckets
+        waiting.append(np.stack([slots.astype(np.int64) << 32 | seconds, counts]))
+        size += len(counts)
+        if size >= _PAIRS_AT_ONCE:
+            yield from _pack(_summed(waiting))
+            waiting, size = [], 0
+    if size:
+        yield from _pack(_summed(waiting))
+
+
+def neighbour_counts(bigrams: DataFrame, units: int) -> DataFrame:
+    """Add up the corpus's `packed_pairs` into a row per `unit` with its neighbours, `others`, and their `counts`.
+
+    A follower is listed by its number, and a predecessor by its number plus `units`. The tasks' counts are added up in
     lanes first, so that no task gets all those of a common word.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for stream in (stream for batch in batches for stream in to_units(batch)):
-            waiting.append(stream)
-            if sum(map(len, waiting)) >= _PAIRS_AT_ONCE:
-                yield from _count_pairs(np.concatenate(waiting), units)
-                waiting = []
-        if waiting:
-            yield from _count_pairs(np.concatenate(waiting), units)
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[Pairs]:
+        for firsts, seconds, counts in _add_up(batches, units):
+            yield firsts, seconds, counts
+            yield seconds, firsts + units, counts
 
-    def added_up(counts: DataFrame, *also_by: str) -> DataFrame:
-        dealt = counts.repartition("unit", *also_by).drop(*also_by).sortWithinPartitions("unit")
-        return dealt.mapInArrow(partial(_add_up, units=units), _NEIGHBOURS)
+    def per_unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, others, counts in _add_up(batches, units):
+            starts = run_starts(own)
+            offsets = np.append(starts, len(own))
+            lists = [pa.ListArray.from_arrays(offsets, values) for values in (others.astype(np.int32), counts)]
+            yield pa.record_batch([own[starts].astype(np.int32), *lists], names=["unit", "others", "counts"])
 
-    lane = F.floor(F.spark_partition_id() / _TASKS_PER_LANE)
-    per_task = texts.mapInArrow(count, _NEIGHBOURS).withColumn("lane", lane)
-    return stored(added_up(added_up(per_task, "lane")))
+    def dealt(packed: DataFrame, *also_by: str) -> DataFrame:
+        return packed.repartition("bucket", *also_by).drop(*also_by).sortWithinPartitions("bucket")
+
+    lanes = dealt(bigrams.withColumn("lane", F.floor(F.spark_partition_id() / _TASKS_PER_LANE)), "lane")
+    per_lane = lanes.mapInArrow(lambda batches: packed_pairs(both_ways(batches), units), PACKED_PAIRS)
+    return stored(dealt(per_lane).mapInArrow(per_unit, _NEIGHBOURS))
 
 
 def exchange_classes(neighbours: DataFrame, units: int, classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +83,7 @@ def exchange_classes(neighbours: DataFrame, units: int, classes: int, passes: in
     Simultaneous moves can undo each other. So a pass is kept only if the exact likelihood rose, and otherwise fewer
     units move at a time. A unit changes class only for a strict gain, and takes the lowest of equally good classes.
     """
-    assigned = np.append(END, 1 + np.arange(units - 1) % (classes - 1))
+    assigned = np.append(END, 1 + np.arange(units - 1) % (classes - 1)).astype(np.min_scalar_type(2 * classes))
     transitions = _transition_counts(neighbours, assigned, classes)
     turns = 2
     for turn in range(passes):
@@ -103,14 +122,38 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _count_pairs(stream: np.ndarray, units: int) -> Iterator[pa.RecordBatch]:
-    """The stream is read as a ring, so that its first text also follows an end."""
-    for others in (np.roll(stream, -1), np.roll(stream, 1) + units):
-        pairs, counts = np.unique(stream.astype(np.int64) << 32 | others, return_counts=True)
-        starts = run_starts(pairs >> 32)
-        offsets = np.append(starts, len(pairs))
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in (pairs.astype(np.int32), counts)]
-        yield pa.record_batch([(pairs[starts] >> 32).astype(np.int32), *lists], names=["unit", "others", "counts"])
+def _buckets(units: int) -> int:
+    return units // _UNITS_AT_ONCE + 1
+
+
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """Merge arrays of a row of keys above a row of counts into one with sorted, distinct keys and no zero count."""
+    keys, counts = np.concatenate(parts, axis=1)
+    order = keys.argsort()
+    keys[:], counts[:] = keys[order], counts[order]
+    starts = run_starts(keys)
+    totals = np.add.reduceat(counts, starts)
+    return np.stack([keys[starts[totals != 0]], totals[totals != 0]])
+
+
+def _pack(counted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Keys are written as differences, and all numbers byte by byte, so that their zeros lie together."""
+    buckets = (counted[0] >> 32) // _UNITS_AT_ONCE
+    starts, codec, packed = run_starts(buckets), pa.Codec("zstd"), []
+    sizes = np.diff(starts, append=len(buckets))
+    for start, size in zip(starts, sizes):
+        part = counted[:, start : start + size].astype("<i8", order="C")
+        part[0, 1:] = np.diff(part[0])
+        packed.append(codec.compress(part.view(np.uint8).reshape(-1, 8).T.tobytes(), asbytes=True))
+    if packed:
+        yield pa.record_batch({"bucket": buckets[starts], "size": sizes, "pairs": packed})
+
+
+def _unpack(size: int, packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 16 * size, "zstd"), np.uint8).reshape(8, -1)
+    part = planes.T.copy().view("<i8").reshape(2, size)
+    part[0] = part[0].cumsum()
+    return part
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -121,26 +164,30 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray,
             yield unit, others[start:stop], counts[start:stop]
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], units: int) -> Iterator[pa.RecordBatch]:
-    def totals() -> Iterator[tuple]:
-        for unit, rows in groupby(_rows(batches), itemgetter(0)):
-            total = np.zeros(2 * units, np.int64)
-            for _, others, counts in rows:
-                total[others] += counts
-            seen = np.flatnonzero(total)
-            yield np.int32(unit), seen.astype(np.int32), total[seen]
-
-    merged = totals()
-    while part := list(islice(merged, _UNITS_AT_ONCE)):
-        yield pa.record_batch(list(map(pa.array, zip(*part))), names=["unit", "others", "counts"])
+def _add_up(batches: Iterator[pa.RecordBatch], units: int) -> Iterator[Pairs]:
+    """The totals of each bucket, in the order of their units, from packed rows that are sorted by bucket."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for bucket, group in groupby(rows, itemgetter(0)):
+        parts, waiting = [], 0
+        for _, size, packed in group:
+            parts.append(_unpack(size, packed))
+            waiting += size
+            if waiting >= _PAIRS_AT_ONCE:
+                parts, waiting = [_summed(parts)], 0
+        keys, counts = _summed(parts)
+        if len(keys):
+            yield (keys >> 32) % _UNITS_AT_ONCE * _buckets(units) + bucket, keys % 2**32, counts
 
 
 def _transition_counts(neighbours: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = np.append(assigned, assigned + classes)
         total = np.zeros((classes, classes))
-        for unit, others, counts in _rows(batches):
-            total[assigned[unit]] += np.bincount(sides[others], counts, 2 * classes)[:classes]
+        for batch in batches:
+            others, counts = (batch[name].flatten().to_numpy() for name in ("others", "counts"))
+            rows = assigned[batch["unit"].to_numpy()].astype(np.int64) * 2 * classes
+            cells = np.repeat(rows, batch["others"].value_lengths().to_numpy()) + sides[others]
+            total += np.bincount(cells, counts, 2 * total.size).reshape(classes, -1)[:, :classes]
         yield pa.record_batch({"cell": np.arange(total.size), "count": total.ravel()})
 
     cells = neighbours.mapInArrow(count, "cell long, count double").groupBy("cell").sum("count").toArrow()
@@ -164,7 +211,8 @@ def _exchange(
         best = 1 + gains[1:].argmax()
         target = best if gains[best] > gains[own] else own
         _add_unit(transitions, target, context, itself)
-        moves.append((unit, target))
+        if target != own:
+            moves.append((unit, target))
     yield pa.record_batch(list(np.array(moves, np.int64).reshape(-1, 2).T), names=["unit", "target"])
 
 

@@ -54,7 +54,7 @@ def test_the_classes_of_a_grammar_are_found_and_word_order_matters(spark):
 def test_the_scores_of_odd_rows_equal_brute_force_whatever_is_broadcast(spark, broadcast_words):
     rows = odd_rows(long_words=5_000)
     training = rows[:7] + rows[10:13]
-    settings = ClassSettings(classes=6, passes=2, clustered_words=10, smoothing=0.5, broadcast_words=broadcast_words)
+    settings = ClassSettings(classes=6, passes=2, smoothing=0.5, broadcast_words=broadcast_words)
     model = fit_class_model(with_clashing_columns(documents(spark, training)), settings)
 
     vocabulary = sorted({token for row in rows for token in tokens_of(row[1])[:-1]})
@@ -83,6 +83,27 @@ def test_the_scores_of_odd_rows_equal_brute_force_whatever_is_broadcast(spark, b
     assert np.array(sorted(row[1:5] for row in found)) == pytest.approx(np.array(sorted(expected)))
 
 
+def test_every_word_of_a_large_vocabulary_that_occurs_often_enough_is_a_unit(spark):
+    text = " ".join(f"w{number}" for number in range(17_000))
+    docs = documents(spark, [(number, text + " rare" * (number > 0)) for number in range(20)])
+    model = fit_class_model(docs, ClassSettings(classes=4, passes=1))
+    assert (model.lexicon.value.clustered, model.class_words.sum()) == (17_000, 17_001)
+
+
+def test_long_words_of_one_ending_find_their_own_classes_whatever_is_broadcast(spark, narrow_lanes, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 2})
+    rng, ending = random.Random(1), "x" * 70
+    docs = documents(spark, [(n, f"{sentences(rng, 20)} ".replace(" ", f"{ending} ")) for n in range(40)])
+    vocabulary, scores = [word + ending for kind in GRAMMAR for word in kind], []
+    for broadcast_words in (5, 200_000):
+        model = fit_class_model(docs, ClassSettings(classes=13, passes=1, broadcast_words=broadcast_words))
+        classes = model.classes_of(vocabulary)
+        assert len(set(classes)) >= len(GRAMMAR)
+        assert model.class_words.tolist() == np.bincount(classes, minlength=13).tolist()
+        scores.append([row.score for row in sorted(score_documents(docs, model).collect())])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_a_hot_word_that_is_too_long_to_broadcast_scores_like_a_short_one(spark, narrow_lanes):
     docs = documents(spark, [(number, f"{'long' * 30 if number % 2 else 'short'} " * 5) for number in range(20)])
     found = score_documents(docs, fit_class_model(docs, ClassSettings(passes=1))).collect()
