@@ -27,9 +27,11 @@ class QualityRules:
     """The limits of `assess_quality`.
 
     A line is boilerplate on a host if it is in more than `max_line_documents` of the host's documents and in more than
-    `max_line_share` of them. A document that loses lines is depleted if fewer than `min_words_left` words or less than
-    `min_share_left` of its words remain. Whatever its lines, a document fails the base rules if it has fewer than
-    `min_words` words, or if over `max_repeat_percent` of them lie in three-word windows that it repeats.
+    `max_line_share` of them. A line of several words that is in more than `max_phrase_documents` need not reach that
+    share, so a large host cannot hide its templates. A document that loses lines is depleted if fewer than
+    `min_words_left` words or less than `min_share_left` of its words remain. Whatever its lines, a document fails the
+    base rules if it has fewer than `min_words` words, or if over `max_repeat_percent` of them lie in three-word windows
+    that it repeats.
     """
 
     max_line_documents: int = 4
@@ -38,6 +40,7 @@ class QualityRules:
     min_share_left: float = 0.3
     min_words: int = 50
     max_repeat_percent: int = 50
+    max_phrase_documents: int = 100
 
 
 def assess_quality(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -99,17 +102,19 @@ def _assess(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataFra
 
 
 def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The (`host`, `line`) pairs above both limits, each with the `count` of its occurrences.
+    """The (`host`, `line`) pairs above the limits, each with the `count` of its occurrences.
 
     Distinct counts shuffle by content, which spreads a hot line, and the lines of a hot host are joined in lanes.
     """
     per_line = lines.groupBy("host", "line").agg(
-        F.count_distinct("content").alias("holders"), F.count("*").alias("count")
+        F.count_distinct("content").alias("holders"), F.count("*").alias("count"), F.max("words").alias("words")
     )
     per_host = profiles.groupBy("host").agg(F.count_distinct("content").alias("documents"))
     frequent = per_line.where(F.col("holders") > rules.max_line_documents)
     hosted = salted_join(frequent, per_host, ["host"], "inner", counts=profiles.groupBy("host").count())
-    return hosted.where(F.col("holders") > rules.max_line_share * F.col("documents")).select("host", "line", "count")
+    widespread = F.col("holders") > rules.max_line_share * F.col("documents")
+    template = (F.col("words") > 1) & (F.col("holders") > rules.max_phrase_documents)
+    return hosted.where(widespread | template).select("host", "line", "count")
 
 
 def _profile(text: bytes) -> tuple:

@@ -71,6 +71,19 @@ def test_a_line_must_exceed_the_share_of_its_host_too(spark):
     assert found.where("size(removed_lines) > 0").count() == 0
 
 
+def test_a_template_goes_below_the_share_of_a_large_host_while_near_copies_and_single_words_stay(spark):
+    rng = random.Random(5)
+    template, article = prose(rng, 60, per_line=60), prose(rng, 80)
+    texts = [f"{template}\n{'x' * (number + 1)}" for number in range(101)]
+    texts += [f"{article}\n{'x' * (number + 1)}" for number in range(100)]
+    texts += [f"{prose(rng, 60)}\nyes" for _ in range(101)]
+    others = documents(spark, [(None, f"other {number}") for number in range(51_000)])
+    found = assess_quality(documents(spark, list(enumerate(texts))).union(others)).where("doc_id is not null").collect()
+    assert [(row.kept, row.words_left) for row in sorted(found)] == (
+        [(False, 1)] * 101 + [(True, 81)] * 100 + [(True, 61)] * 101
+    )
+
+
 def test_a_hot_line_of_a_hot_host_is_removed_once_from_every_document(spark, narrow_lanes):
     rng = random.Random(4)
     rows = [(number, f"{prose(rng, 60)}\nall rights reserved", "hot" if number > 2 else None) for number in range(90)]
