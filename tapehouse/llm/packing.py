@@ -15,6 +15,7 @@ from xxhash import xxh64_hexdigest
 
 from tapehouse.llm.batches import batched_udf
 from tapehouse.llm.corpus import row_key, utf8
+from tapehouse.operators.joins import lookup_join
 from tapehouse.session import materialize
 
 CAPACITY = 2_048
@@ -25,12 +26,13 @@ _PLACEMENT = ["sequence_id", "offset", "doc_id", "piece", "n_tokens", "source",
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, cluster: Column | None = None
+    docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, cluster: Column | DataFrame | None = None
 ) -> DataFrame:
     """`pack_lengths` with words for tokens, and with each piece's `text`. A document's pieces add up to its text.
 
-    `cluster` names a document's group of duplicates, such as a SimHash component. By default, documents with the same
-    words, A-Z lower-cased, are a group. A null, empty or blank text is one empty piece. Other columns are ignored.
+    `cluster` names a document's group of duplicates: a column, or a table such as `near_duplicate_clusters`, which is
+    joined without moving the texts and puts no blank text in a group. By default, documents with the same words, A-Z
+    lower-cased, are a group. A null, empty or blank text is one empty piece. Other columns are ignored.
     """
     measured = batched_udf(_measure, "words long, wording string")(utf8())
     lengths = docs.select(
@@ -38,8 +40,11 @@ def pack_documents(
         "doc_id",
         "source",
         measured["words"].alias("n_tokens"),
-        (measured["wording"] if cluster is None else cluster).alias("cluster"),
+        (cluster if isinstance(cluster, Column) else measured["wording"]).alias("cluster"),
     )
+    if isinstance(cluster, DataFrame):
+        lengths = lookup_join(lengths.drop("cluster"), cluster.select("key", "cluster"), ["key"])
+        lengths = lengths.withColumn("cluster", F.when(F.col("n_tokens") > 0, F.col("cluster")))
     cuts = F.regexp_extract_all("text", F.lit(rf"\G\s*+(?:\S++\s*+){{1,{capacity}}}+"), 0)
     texts = docs.select(row_key().alias("key"), "text").select("key", F.posexplode(cuts).alias("piece", "text"))
     placed = _pack(lengths, capacity, per_source, SHARD_PIECES)

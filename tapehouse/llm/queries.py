@@ -11,7 +11,7 @@ from tapehouse.llm.extraction import extract_main_text, fit_extractor
 from tapehouse.llm.line_quality import assess_quality
 from tapehouse.llm.packing import pack_documents
 from tapehouse.llm.repeats import cut_repeats
-from tapehouse.llm.simhash import near_duplicate_groups
+from tapehouse.llm.simhash import near_duplicate_clusters, near_duplicate_groups
 from tapehouse.llm.tokenizer import Tokenizer
 from tapehouse.llm.toxicity import fit_toxicity, score_toxicity
 from tapehouse.llm.toxicity_model import ToxicityModel
@@ -51,8 +51,9 @@ def url_trie_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every piece of every document, with its place in a training sequence."""
-    return pack_documents(read_corpus_table(spark, folder, "documents"))
+    """Every piece of every document, with its place in a training sequence that holds no near copy of it."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return pack_documents(docs, cluster=near_duplicate_clusters(docs))
 
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

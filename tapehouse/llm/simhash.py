@@ -62,6 +62,19 @@ def near_duplicate_groups(
     return salted_join(members.drop("key"), least, ["root"]).select("doc_id", "fingerprint", "component_id")
 
 
+def near_duplicate_clusters(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """The groups of `near_duplicate_groups` as one row per distinct row `key`, which is safe to join whatever the ids.
+
+    `cluster` is the `component_id` as text or, if no member has an id, `#` and one of the group's fingerprints.
+    """
+    members = _members(docs, shingle_words, max_distance)
+    name = F.coalesce(F.min("doc_id").cast("string"), F.concat(F.lit("#"), F.hex("root")))
+    names = members.groupBy("root").agg(name.alias("cluster"))
+    return salted_join(members.select("key", "root").distinct(), names, ["root"]).select("key", "cluster")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:

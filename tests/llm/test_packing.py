@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tapehouse.llm.packing import CAPACITY, PER_SOURCE, best_fit, pack_documents, pack_lengths
 from tapehouse.llm.queries import best_fit_packing
-from tests.llm.corpora import documents, odd_rows, unordered, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, prose, unordered, with_clashing_columns
 
 LENGTHS = "doc_id long, n_tokens long, source string, cluster long"
 
@@ -97,5 +97,19 @@ def test_the_sample_is_packed_whole_and_densely(spark, data_root):
     assert tokens / (CAPACITY * checked_sequences(packed, CAPACITY, PER_SOURCE)) > 0.9
 
 
+def test_near_copies_from_different_sources_never_share_a_sequence_whatever_their_ids(spark, tmp_path):
+    rng = random.Random(2)
+    named, nameless = (f"{prose(rng, 21)} " * 10 for _ in range(2))
+    rows = [(doc_id, f"{named}end{n}", f"a{n}") for n, doc_id in enumerate([1, 2, 2, None])]
+    rows += [(None, f"{nameless}end{n}", f"b{n}") for n in range(3)]
+    rows += [rows[0], (3, "", None), (4, "", None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = best_fit_packing(spark, str(tmp_path)).collect()
+    assert unordered((piece.doc_id, piece.text, piece.source) for piece in packed) == unordered(rows)
+    for text, copies in ((named, 5), (nameless, 3)):
+        assert len({piece.sequence_id for piece in packed if piece.text.startswith(text)}) == copies
+    assert {(piece.doc_id, piece.cluster) for piece in packed if piece.doc_id in (2, 3)} == {(2, "1"), (3, None)}
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_documents(documents(spark, [])).collect() == []
