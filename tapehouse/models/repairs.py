@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tapehouse.functions.keys import stock_id
 from tapehouse.models.facts import day_counts, scratch_fact, staged_bars
 from tapehouse.operators.dedupe import greatest_per_key
-from tapehouse.operators.joins import broadcast_if_small, lookup_join
+from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.key_filter import KeyFilter
 from tapehouse.operators.merge import replace_window, upsert
 from tapehouse.schemas import BAR, FACT_STOCKS, HISTORICAL_DATA, INCOMING_BARS
-from tapehouse.session import cached, materialize
+from tapehouse.session import materialize
 from tapehouse.sinks.commits import Commit
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
@@ -51,17 +52,18 @@ def unique_bars(fact: DataFrame) -> DataFrame:
 def remove_repeats(warehouse: Warehouse) -> DataFrame:
     """Leave one row per id in the fact table, and return its rows with the `copies` and `versions` that each had.
 
-    Repeats are found from the key columns. Only their rows are compared, and only the days that hold any are replaced.
+    Repeats are found from the key columns, and only the days that hold any are replaced. A filter of the repeated keys
+    picks the rows to compare. The others already lie by day, and are copied without a shuffle.
     """
     fact, key = warehouse.existing(FACT_STOCKS), ["symbol", "date"]
     repeated = materialize(fact.read().groupBy(*key).count().where(F.col("count") > 1).drop("count"))
-    days, repeated = fact.partitions_of(repeated), broadcast_if_small(repeated)
+    days, repeats = fact.partitions_of(repeated), KeyFilter(repeated, key)
     stored = fact.read(days)
-    with cached(unique_bars(lookup_join(stored, repeated, key, "left_semi")), at_once=False) as winners:
-        counts = broadcast_if_small(materialize(winners.select(*key, "copies", "versions")))
-        single = lookup_join(stored, repeated, key, "left_anti")
-        fact.replace_partitions(single.unionByName(winners.select(*single.columns)), days)
-    return lookup_join(fact.read(), counts, key).fillna(1, ["copies", "versions"])
+    winners = materialize(unique_bars(repeats.candidates(stored)))
+    repaired = repeats.others(stored).unionByName(fact.rebalanced(winners.select(*stored.columns)))
+    fact.replace_partitions(repaired, days, rebalance=False)
+    single = repeats.others(fact.read(days)).unionByName(fact.read(fact.partitions() - days))
+    return single.withColumns(dict.fromkeys(["copies", "versions"], F.lit(1).cast("long"))).unionByName(winners)
 
 
 def merge_fact_stocks(spark: SparkSession, folder: str) -> DataFrame:

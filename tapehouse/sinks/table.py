@@ -93,6 +93,10 @@ class Table:
             return self.partitions()
         return {day for day in self.partitions() if day and self.partitioning.holding(first) <= day <= last}
 
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """`rows` with those of each partition brought together, in as few tasks as their size allows."""
+        return rows.withColumn("_partition", self.partition_value()).hint("rebalance", "_partition").drop("_partition")
+
     # Reading
 
     def read(self, partitions: Partitions | None = None, *, lineage: bool = False) -> DataFrame:
@@ -149,13 +153,18 @@ class Table:
         self._refuse_if_append_only()
         return self._commit([], self._write(rows, self.spec.partitioning), fresh=True)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Partitions, batch: Batch | None = None) -> Commit:
-        """Drop the given partitions and add `rows`, as one change. All other files stay as they are."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Partitions, batch: Batch | None = None, *, rebalance: bool = True
+    ) -> Commit:
+        """Drop the given partitions and add `rows`, as one change. All other files stay as they are.
+
+        Rows that already lie together by partition need no `rebalance`.
+        """
         kept = self.head.folders
         if partitions:
             self._refuse_if_append_only()
             kept = [folder for folder in kept if partition_of(folder) not in partitions]
-        return self._commit_of(batch) or self._commit(kept, self._write(rows, self.partitioning), batch)
+        return self._commit_of(batch) or self._commit(kept, self._write(rows, self.partitioning, rebalance), batch)
 
     # Upkeep
 

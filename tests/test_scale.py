@@ -15,7 +15,7 @@ from tapehouse.ingest.loads import load_feeds
 from tapehouse.ingest.verdicts import without_copies
 from tapehouse.models.facts import scratch_fact
 from tapehouse.models.repairs import remove_repeats
-from tapehouse.operators import joins
+from tapehouse.operators import joins, key_filter
 from tapehouse.operators.asof import asof_join
 from tapehouse.operators.ranking import with_place
 from tapehouse.schemas import FACT_STOCKS
@@ -89,6 +89,26 @@ def test_removing_repeats_replaces_only_their_days_and_joins_by_broadcast(spark,
     assert "SortMergeJoin" not in "".join(plans)
 
 
+@pytest.mark.parametrize("cells", [1, 2**20])
+def test_removing_repeats_shuffles_no_join_however_many_keys_repeat(spark, tmp_path, configure, monkeypatch, cells):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(key_filter, "FILTER_CELLS", cells)
+    symbols = [None, *(f"S{number:02d}" for number in range(59))]
+    bars = [bar(symbol, number, 10.0) for symbol in symbols for number in (1, 2)]
+    bars += [bar(symbol, 2, 11.0) for symbol in symbols[:30]] * 2
+    warehouse = scratch_fact(Export(spark, write_export(tmp_path, historical_data=bars)))
+    with recorded_plans(spark) as plans:
+        found = remove_repeats(warehouse).toArrow()
+    assert tuples(found, "symbol", "date", "close", "copies", "versions") == [
+        (symbol, day(number), *((11.0, 3, 2) if number == 2 and symbol in symbols[:30] else (10.0, 1, 1)))
+        for symbol in symbols
+        for number in (1, 2)
+    ]
+    assert_same_rows(warehouse.read(FACT_STOCKS), found.drop_columns(["copies", "versions"]))
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", "".join(plans))
+
+
 def test_price_queries_read_three_filtered_columns(plan):
     text = plan("market_breadth")
     assert set(re.findall(r"ReadSchema: struct<(.*?)>", text)) == {"symbol:string,date:date,adjclose:double"}
