@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapehouse.operators.joins import lookup_join, union_all
 from tapehouse.session import materialize
 
+# What all passes of one PageRank may broadcast together, since every broadcast goes through the driver.
 BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ROW = 48
 
@@ -69,18 +70,27 @@ class _Spread:
     """Sets each node's `image` to residual - damping * received(residual).
 
     Each node pays into a pool per group and draws the pools less its own payments, so pairs are never formed.
-    Payments and pools are broadcast only if their measured size allows it, and are joined by a shuffle otherwise.
+    Payments and pools are broadcast until `BROADCAST_BYTES` are used up, and are joined by a shuffle from then on.
+    Groups go by numbers, which are much less to move in every pass than their names.
     """
 
     def __init__(self, members: DataFrame, damping: float) -> None:
-        self.shared = members.where(F.col("size") > 1).select("node", "group")
+        shared = members.where(F.col("size") > 1)
+        numbers = materialize(shared.select("group").distinct().withColumn("number", F.monotonically_increasing_id()))
+        numbered = lookup_join(shared, numbers.hint("merge"), ["group"], "inner")
+        self.shared = materialize(numbered.select("node", F.col("number").alias("group")))
         self.damping = damping
-        keys = self.shared.select(F.explode(F.create_map(F.lit("node"), "node", F.lit("group"), "group"))).distinct()
-        sizes = keys.groupBy("key").agg(F.sum(F.octet_length("value") + _BYTES_PER_ROW)).collect()
-        self.small = {key for key, size in sizes if size <= BROADCAST_BYTES}
+        named = F.create_map(F.lit("node"), F.col("node").cast("string"), F.lit("group"), F.col("group").cast("string"))
+        keys = self.shared.select(F.explode(named)).distinct()
+        self.sizes = dict(keys.groupBy("key").agg(F.sum(F.octet_length("value") + _BYTES_PER_ROW)).collect())
+        self.allowance = BROADCAST_BYTES
 
     def _per_member(self, amounts: DataFrame, key: str) -> DataFrame:
-        return lookup_join(self.shared, F.broadcast(amounts) if key in self.small else amounts, [key], "inner")
+        if (size := self.sizes.get(key, 0)) > self.allowance:
+            # Without the hint, Spark would itself broadcast a side of a few megabytes in every pass.
+            return lookup_join(self.shared, amounts.hint("merge"), [key], "inner")
+        self.allowance -= size
+        return lookup_join(self.shared, F.broadcast(amounts), [key], "inner")
 
     def __call__(self, state: DataFrame) -> DataFrame:
         payment = F.col("residual") / F.col("strength")

@@ -16,7 +16,7 @@ from tapehouse.operators.dedupe import categories
 from tapehouse.operators.ranking import group_medians, with_place, with_shared_rank
 from tapehouse.operators.trailing import with_earlier_extremes
 from tests.samples import day
-from tests.support import exact_pagerank, literal_frame, tuples
+from tests.support import exact_pagerank, literal_frame, recorded_plans, tuples
 
 
 @pytest.fixture
@@ -156,6 +156,17 @@ def test_pagerank_needs_no_broadcast(groups, members, configure, monkeypatch):
     assert dict(tuples(graphs.pagerank(members))) == pytest.approx(dict(zip(nodes, exact)), rel=1e-3)
 
 
+def test_the_passes_of_pagerank_share_one_allowance_of_broadcasts(spark, groups, members, monkeypatch):
+    monkeypatch.setattr(graphs, "BROADCAST_BYTES", 7_000)
+    nodes, counts = sorted(set().union(*groups.values())), pair_counts(groups)
+    exact = exact_pagerank(np.array([[counts[a, b] + counts[b, a] for a in nodes] for b in nodes]))
+    with recorded_plans(spark) as plans:
+        scores = graphs.pagerank(members)
+    first, *later = ["BroadcastExchange" in plan for plan in plans if "payment" in plan]
+    assert first and later and not any(later)
+    assert dict(tuples(scores)) == pytest.approx(dict(zip(nodes, exact)), rel=1e-3)
+
+
 def test_neighbours_come_close_to_the_exact_ones_across_cells_and_tiles(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_SIZE", 64)
     generator = np.random.default_rng(1)
