@@ -27,10 +27,12 @@ from tapehouse.llm.batches import Words, byte_values, offsets_of, split_words, t
 from tapehouse.llm.corpus import stored, utf8
 from tapehouse.llm.word_classes import END, PACKED_PAIRS, Pairs, exchange_classes, neighbour_counts, packed_pairs
 from tapehouse.operators.joins import salted_join
+from tapehouse.operators.key_filter import KeyFilter
 
 _ENDING_BYTES, _ENDINGS = 3, 1_021
 _MAX_BROADCAST_WORD_BYTES = 64
 _SERIALS_PER_PARTITION = 2**33
+_CONTEXT = ("place", "before", "ending", "after")
 _UNLISTED = "unlisted array<struct<word: binary, place: int, before: int, ending: int, after: int>>"
 
 
@@ -67,8 +69,11 @@ class Lexicon:
         return 1 + self.clustered + _ENDINGS
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit and count if it is listed here, or else the unit of its ending and zero."""
-        ranks = pc.index_in(_keys(words).cast(self.words.type), self.words).fill_null(len(self.words)).to_numpy()
+        """Each distinct word's unit and count if it is listed here, or else the unit of its ending and zero."""
+        # Arrow builds a hash table in every call, so it gets the slice's words for that and not the longer lexicon.
+        places = pc.index_in(self.words, _keys(words).cast(self.words.type)).fill_null(-1).to_numpy()
+        ranks, listed = np.full(len(words), len(self.words)), np.flatnonzero(places >= 0)
+        ranks[places[listed]] = listed
         own = ranks < min(self.clustered, len(self.words))
         return 1 + np.where(own, ranks, self.clustered + _endings(words)), np.append(self.counts, 0)[ranks]
 
@@ -77,7 +82,8 @@ class Lexicon:
 class ClassModel:
     """`counts` has a row (`word`, `count`, `unit`) per training word. The arrays are indexed by unit or by class.
 
-    `unit` is given for the clustered words that the lexicon lacks, and is otherwise null.
+    `unit` is given for the clustered words that the lexicon lacks, and is otherwise null. If there are any such words,
+    `overflow` is a filter of them.
     """
 
     counts: DataFrame
@@ -86,6 +92,7 @@ class ClassModel:
     transitions: np.ndarray
     class_words: np.ndarray
     settings: ClassSettings
+    overflow: KeyFilter | None
 
     @property
     def tokens(self) -> int:
@@ -100,7 +107,8 @@ class ClassModel:
         asked = [word.encode() for word in words]
         joined = self.counts.where(F.col("word").isin(asked) & F.col("unit").isNotNull())
         own = {bytes(row.word): row.unit for row in joined.collect()}
-        units, _ = self.lexicon.value.look_up(pa.array(asked, pa.binary()))
+        encoded = pa.array(asked, pa.binary()).dictionary_encode()
+        units = self.lexicon.value.look_up(encoded.dictionary)[0][encoded.indices.to_numpy()]
         return self.assigned[list(map(own.get, asked, units))].tolist()
 
     def step_weights(self) -> np.ndarray:
@@ -129,8 +137,11 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     counts = _with_unlisted_units(counts, lexicon, settings)
 
     bigrams = texts.mapInArrow(partial(_count_bigrams, lexicon=shared), PACKED_PAIRS)
+    overflow = None
     if lexicon.clustered > len(lexicon.words):
-        bigrams = bigrams.unionByName(_bigram_corrections(texts, counts, shared))
+        unlisted = counts.where(F.col("unit").isNotNull())
+        overflow = KeyFilter(unlisted, ["word"])
+        bigrams = bigrams.unionByName(_bigram_corrections(texts, unlisted, overflow, shared))
     neighbours = neighbour_counts(bigrams, lexicon.units)
     assigned, transitions = exchange_classes(neighbours, lexicon.units, settings.classes, settings.passes)
 
@@ -143,7 +154,7 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     rare = dict(counts.where(F.col("count") < settings.min_count).groupBy(ending_class("word")).count().collect())
     class_words = np.array([rare.get(number, 0) for number in range(settings.classes)])
     class_words += np.bincount(own_classes, minlength=settings.classes)
-    return ClassModel(counts, shared, assigned, transitions, class_words, settings)
+    return ClassModel(counts, shared, assigned, transitions, class_words, settings, overflow)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -167,18 +178,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     scored = docs.select("doc_id", utf8().alias("text")).mapInArrow(score_common, sums)
     scored = stored(scored.withColumn("serial", F.monotonically_increasing_id()))
 
-    @F.arrow_udf("double")
-    def step_correction(moved: pa.Array) -> pa.Array:
-        rows, (firsts, seconds, signs) = _changed_pairs(moved)
-        changes = signs * log_steps[assigned[firsts], assigned[seconds]]
-        return pa.array(np.bincount(rows, changes, len(moved)), pa.float64())
-
-    # Words that the broadcast lacks have been scored as unknown. Those that were seen in training are now corrected.
-    seen = _join_unlisted(scored, model.counts)
-    corrections = seen.groupBy("serial").agg(
-        F.count("*").alias("also_known"), F.sum(F.log10(F.col("count") / smoothing + 1)).alias("correction"), _moved()
-    )
-    corrections = corrections.withColumn("step_correction", step_correction("moved")).drop("moved")
+    corrections = _score_corrections(scored.select("serial", F.inline("unlisted")), model, log_steps)
     log_counts = F.col("log_counts") + F.coalesce("correction", F.lit(0.0))
     distinct_tokens = int(model.class_words.sum()) + (model.texts > 0)
     log_total = math.log10(model.tokens + smoothing * (distinct_tokens + 1))
@@ -222,19 +222,52 @@ def _with_unlisted_units(counts: DataFrame, lexicon: Lexicon, settings: ClassSet
     return unnumbered.where(~lacking).unionByName(ordered.join(starts, "part").select("word", "count", unit))
 
 
-def _join_unlisted(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """The texts' `unlisted` tokens that `counts` knows. Such a word can still be very common, so the join has lanes."""
-    return salted_join(texts.select("serial", F.inline("unlisted")), counts, ["word"], "inner", counts=counts)
+def _join_unlisted(tokens: DataFrame, counts: DataFrame) -> DataFrame:
+    """The unlisted tokens that `counts` knows. Such a word can still be very common, so the join has lanes."""
+    return salted_join(tokens, counts, ["word"], "inner", counts=counts)
+
+
+def _token() -> Column:
+    return F.struct(*_CONTEXT, "unit")
+
 
+def _moves_alone(lexicon: Lexicon) -> Column:
+    """Whether both neighbours of a token have their final units, so that it need not meet the rest of its text."""
+    return F.greatest("before", "after") <= lexicon.clustered
+
+
+def _moved(lexicon: Lexicon) -> Column:
+    """Gather in order those of a text's joined tokens that get a unit of their own, and whose neighbours may too."""
+    return F.sort_array(F.collect_list(F.when(F.col("unit").isNotNull() & ~_moves_alone(lexicon), _token())))
+
+
+def _score_corrections(tokens: DataFrame, model: ClassModel, log_steps: np.ndarray) -> DataFrame:
+    """What each text's sums gain from its unlisted `tokens`, which were scored as unknown, if training saw them."""
+    assigned, lexicon = model.assigned, model.lexicon.value
+    log_count = F.log10(F.col("count") / model.settings.smoothing + 1)
+    sums = [F.count("*").alias("also_known"), F.sum(log_count).alias("correction")]
+    if model.overflow is None:
+        seen = _join_unlisted(tokens.select("serial", "word"), model.counts)
+        return seen.groupBy("serial").agg(*sums).withColumn("step_correction", F.lit(0.0))
+
+    @F.arrow_udf("double")
+    def step_correction(moved: pa.Array) -> pa.Array:
+        rows, (firsts, seconds, signs) = _changed_pairs(moved)
+        changes = signs * log_steps[assigned[firsts], assigned[seconds]]
+        return pa.array(np.bincount(rows, changes, len(moved)), pa.float64())
 
-def _moved() -> Column:
-    """Gather in order those of a text's joined tokens that have a unit of their own instead of their ending's."""
-    token = F.when(F.col("unit").isNotNull(), F.struct("place", "before", "ending", "after", "unit"))
-    return F.sort_array(F.collect_list(token)).alias("moved")
+    # Most unlisted words are rare and keep their ending's unit, so their neighbours stay out of the shuffle.
+    context = F.when(F.col("may_move"), F.struct(*_CONTEXT)).alias("context")
+    narrow = model.overflow.mark(tokens, "may_move").select("serial", "word", context)
+    seen = _join_unlisted(narrow, model.counts).select("serial", "count", "unit", "context.*")
+    alone = F.when(F.col("unit").isNotNull() & _moves_alone(lexicon), F.array(_token())).otherwise(F.array())
+    per_text = seen.withColumn("step", step_correction(alone)).groupBy("serial")
+    summed = per_text.agg(*sums, F.sum("step").alias("steps"), _moved(lexicon).alias("moved"))
+    return summed.withColumn("step_correction", F.col("steps") + step_correction("moved")).drop("steps", "moved")
 
 
 def _changed_pairs(moved: pa.Array) -> tuple[np.ndarray, Pairs]:
-    """The bigrams that are lost and gained as the `_moved` tokens get their units from left to right, and their rows."""
+    """The bigrams that are lost and gained as each row's tokens get their units from left to right, and their rows."""
     place, before, ending, after, unit = (field.to_numpy() for field in moved.flatten().flatten())
     rows = np.repeat(np.arange(len(moved)), moved.value_lengths().to_numpy())
     before = np.where((np.roll(rows, 1) == rows) & (np.roll(place, 1) == place - 1), np.roll(unit, 1), before)
@@ -242,7 +275,7 @@ def _changed_pairs(moved: pa.Array) -> tuple[np.ndarray, Pairs]:
     return np.tile(rows, 4), (firsts, seconds, np.repeat([-1, -1, 1, 1], len(rows)))
 
 
-def _bigram_corrections(texts: DataFrame, counts: DataFrame, lexicon: Broadcast) -> DataFrame:
+def _bigram_corrections(texts: DataFrame, counts: DataFrame, overflow: KeyFilter, lexicon: Broadcast) -> DataFrame:
     """Packed pairs that move the bigrams of the clustered words that the lexicon lacks from their endings to them."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,9 +285,12 @@ def _bigram_corrections(texts: DataFrame, counts: DataFrame, lexicon: Broadcast)
     def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return packed_pairs((_changed_pairs(batch["moved"])[1] for batch in batches), lexicon.value.units)
 
-    found = stored(texts.mapInArrow(find, _UNLISTED).withColumn("serial", F.monotonically_increasing_id()))
-    tokens = _join_unlisted(found, counts.where(F.col("unit").isNotNull()))
-    return tokens.groupBy("serial").agg(_moved()).mapInArrow(correct, PACKED_PAIRS)
+    found = texts.mapInArrow(find, _UNLISTED).withColumn("serial", F.monotonically_increasing_id())
+    tokens = stored(overflow.candidates(found.select("serial", F.inline("unlisted"))))
+    alone = _moves_alone(lexicon.value)
+    single = _join_unlisted(tokens.where(alone).drop("serial", "place"), counts).withColumn("place", F.lit(0))
+    gathered = _join_unlisted(tokens.where(~alone), counts).groupBy("serial").agg(_moved(lexicon.value).alias("moved"))
+    return gathered.select("moved").union(single.select(F.array(_token()))).mapInArrow(correct, PACKED_PAIRS)
 
 
 def _key(word: str) -> Column:
@@ -311,8 +347,7 @@ def _unlisted(words: Words, units: np.ndarray, counts: np.ndarray) -> pa.Array:
     rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     numbers = [tokens - words.offsets[rows], *(stream[tokens + rows + step] for step in (-1, 0, 1))]
     fields = [words.distinct.take(words.codes[tokens]).cast(pa.binary()), *(pa.array(n, pa.int32()) for n in numbers)]
-    names = ["word", "place", "before", "ending", "after"]
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, names))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["word", *_CONTEXT]))
 
 
 def _score_common_words(

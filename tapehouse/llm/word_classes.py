@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.batches import run_starts
+from tapehouse.llm.batches import byte_values, run_starts
 from tapehouse.llm.corpus import stored
 
 END = 0
@@ -27,7 +27,9 @@ PACKED_PAIRS = "bucket long, size long, pairs binary"
 # First units, second units, and how often to count each such pair. A negative count takes a pair back.
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-_NEIGHBOURS = "unit int, others array<int>, counts array<long>"
+# Every pass reads these lists. Spark hands bytes to a Python task at once, but an array item by item.
+_NEIGHBOURS = "unit int, followers int, others binary, counts binary"
+_OTHER, _COUNT = np.dtype("<i4"), np.dtype("<i8")
 _PAIRS_AT_ONCE = 2**21
 _UNITS_AT_ONCE = 64
 _TASKS_PER_LANE = 256
@@ -53,8 +55,8 @@ def packed_pairs(pairs: Iterable[Pairs], units: int) -> Iterator[pa.RecordBatch]
 def neighbour_counts(bigrams: DataFrame, units: int) -> DataFrame:
     """Add up the corpus's `packed_pairs` into a row per `unit` with its neighbours, `others`, and their `counts`.
 
-    A follower is listed by its number, and a predecessor by its number plus `units`. The tasks' counts are added up in
-    lanes first, so that no task gets all those of a common word.
+    Its `followers` come first, listed by their numbers, and then its predecessors, by their numbers plus `units`. The
+    tasks' counts are added up in lanes first, so that no task gets all those of a common word.
     """
 
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[Pairs]:
@@ -66,8 +68,9 @@ def neighbour_counts(bigrams: DataFrame, units: int) -> DataFrame:
         for own, others, counts in _add_up(batches, units):
             starts = run_starts(own)
             offsets = np.append(starts, len(own))
-            lists = [pa.ListArray.from_arrays(offsets, values) for values in (others.astype(np.int32), counts)]
-            yield pa.record_batch([own[starts].astype(np.int32), *lists], names=["unit", "others", "counts"])
+            lists = [_as_bytes(others.astype(_OTHER), offsets), _as_bytes(counts.astype(_COUNT), offsets)]
+            numbers = [own[starts].astype(np.int32), np.add.reduceat(others < units, starts, dtype=np.int32)]
+            yield pa.record_batch([*numbers, *lists], names=["unit", "followers", "others", "counts"])
 
     def dealt(packed: DataFrame, *also_by: str) -> DataFrame:
         return packed.repartition("bucket", *also_by).drop(*also_by).sortWithinPartitions("bucket")
@@ -111,15 +114,15 @@ def joining_gains(transitions: np.ndarray, after: np.ndarray, before: np.ndarray
     The unit is followed `after[c]` times and preceded `before[c]` times by class `c`, and follows `itself`.
     """
     base, diagonal, sizes = _n_log_n(transitions), transitions.diagonal(), transitions.sum(axis=1) + before
-    rows = (_n_log_n(transitions + after) - base).sum(axis=1)
-    columns = (_n_log_n(transitions + before[:, None]) - base).sum(axis=0)
-    counted_apart = _n_log_n(diagonal + after) + _n_log_n(diagonal + before) - base.diagonal()
-    growth = _n_log_n(sizes + after.sum() + itself) - _n_log_n(sizes)
-    return rows + columns + _n_log_n(diagonal + after + before + itself) - counted_apart - 2 * growth
+    rows, columns = _n_log_n(transitions + after), _n_log_n(transitions + before[:, None])
+    counted_apart = rows.diagonal() + columns.diagonal() - base.diagonal()
+    within, new, old = _n_log_n(np.array([diagonal + after + before + itself, sizes + after.sum() + itself, sizes]))
+    return (rows - base).sum(axis=1) + (columns - base).sum(axis=0) + within - counted_apart - 2 * (new - old)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    logs = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(logs, out=logs), out=logs)
 
 
 def _buckets(units: int) -> int:
@@ -129,8 +132,15 @@ def _buckets(units: int) -> int:
 def _summed(parts: list[np.ndarray]) -> np.ndarray:
     """Merge arrays of a row of keys above a row of counts into one with sorted, distinct keys and no zero count."""
     keys, counts = np.concatenate(parts, axis=1)
-    order = keys.argsort()
-    keys[:], counts[:] = keys[order], counts[order]
+    least = counts.min()
+    bits = int(counts.max() - least).bit_length()
+    if int(keys.max()).bit_length() + bits < 64:
+        # Sorting keys that carry their counts in the low bits is faster than sorting their positions.
+        both = np.sort(keys << bits | counts - least)
+        keys[:], counts[:] = both >> bits, (both & 2**bits - 1) + least
+    else:
+        order = keys.argsort()
+        keys[:], counts[:] = keys[order], counts[order]
     starts = run_starts(keys)
     totals = np.add.reduceat(counts, starts)
     return np.stack([keys[starts[totals != 0]], totals[totals != 0]])
@@ -156,11 +166,21 @@ def _unpack(size: int, packed: bytes) -> np.ndarray:
     return part
 
 
+def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+
+
+def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `others` and `counts` of all units of a batch in a row, and each unit's offset in them."""
+    (others, offsets), (counts, _) = byte_values(batch["others"]), byte_values(batch["counts"])
+    return others.view(_OTHER), counts.view(_COUNT), offsets // _OTHER.itemsize
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        others, counts = (batch[name].values.to_numpy() for name in ("others", "counts"))
-        offsets = batch["others"].offsets.to_pylist()
-        for unit, start, stop in zip(batch["unit"].to_pylist(), offsets, offsets[1:]):
+        others, counts, offsets = _lists(batch)
+        for unit, start, stop in zip(batch["unit"].to_pylist(), offsets.tolist(), offsets[1:].tolist()):
             yield unit, others[start:stop], counts[start:stop]
 
 
@@ -181,16 +201,16 @@ def _add_up(batches: Iterator[pa.RecordBatch], units: int) -> Iterator[Pairs]:
 
 def _transition_counts(neighbours: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = np.append(assigned, assigned + classes)
-        total = np.zeros((classes, classes))
+        total = np.zeros(classes * classes)
         for batch in batches:
-            others, counts = (batch[name].flatten().to_numpy() for name in ("others", "counts"))
-            rows = assigned[batch["unit"].to_numpy()].astype(np.int64) * 2 * classes
-            cells = np.repeat(rows, batch["others"].value_lengths().to_numpy()) + sides[others]
-            total += np.bincount(cells, counts, 2 * total.size).reshape(classes, -1)[:, :classes]
-        yield pa.record_batch({"cell": np.arange(total.size), "count": total.ravel()})
-
-    cells = neighbours.mapInArrow(count, "cell long, count double").groupBy("cell").sum("count").toArrow()
+            others, counts, offsets = _lists(batch)
+            rows = assigned[batch["unit"].to_numpy()].astype(np.int64) * classes
+            total += np.bincount(np.repeat(rows, np.diff(offsets)) + assigned[others], counts, total.size)
+        yield pa.record_batch({"cell": np.arange(total.size), "count": total})
+
+    widths = {"others": _OTHER.itemsize, "counts": _COUNT.itemsize}
+    forward = neighbours.withColumns({name: F.substring(name, 1, F.col("followers") * n) for name, n in widths.items()})
+    cells = forward.mapInArrow(count, "cell long, count double").groupBy("cell").sum("count").toArrow()
     transitions = np.zeros((classes, classes))
     transitions.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     return transitions

@@ -4,12 +4,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import duckdb
 import numpy as np
 import pytest
 
 from tapehouse.definitions import definition
+from tapehouse.llm import class_model
 from tapehouse.llm.class_model import ClassSettings, fit_class_model, score_documents
 from tapehouse.llm.queries import class_model_scores
 from tapehouse.llm.word_classes import joining_gains, log_likelihood
@@ -104,6 +106,23 @@ def test_long_words_of_one_ending_find_their_own_classes_whatever_is_broadcast(s
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_rare_words_are_not_joined_in_training_and_scores_do_not_depend_on_it(spark, monkeypatch):
+    rng, join, joined = random.Random(2), class_model._join_unlisted, []
+    rows = [(n, f"{sentences(rng, 10)} once{n} the cat the {sentences(rng, 10)}") for n in range(40)]
+    docs, settings = documents(spark, rows), ClassSettings(classes=6, passes=1)
+    expected = sorted(score_documents(docs, fit_class_model(docs, settings)).collect())
+
+    def recorded_join(tokens, counts):
+        joined.extend(bytes(row.word) for row in tokens.collect())
+        return join(tokens, counts)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(class_model, "_join_unlisted", recorded_join)
+        model = fit_class_model(docs, replace(settings, broadcast_words=3))
+    assert set(joined) == {word.encode() for kind in GRAMMAR[1:] for word in kind}
+    assert np.array(sorted(score_documents(docs, model).collect())) == pytest.approx(np.array(expected))
+
+
 def test_a_hot_word_that_is_too_long_to_broadcast_scores_like_a_short_one(spark, narrow_lanes):
     docs = documents(spark, [(number, f"{'long' * 30 if number % 2 else 'short'} " * 5) for number in range(20)])
     found = score_documents(docs, fit_class_model(docs, ClassSettings(passes=1))).collect()
