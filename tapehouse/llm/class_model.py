@@ -28,12 +28,17 @@ from tapehouse.llm.corpus import stored, utf8
 from tapehouse.llm.word_classes import END, PACKED_PAIRS, Pairs, exchange_classes, neighbour_counts, packed_pairs
 from tapehouse.operators.joins import salted_join
 from tapehouse.operators.key_filter import KeyFilter
+from tapehouse.session import cached
 
 _ENDING_BYTES, _ENDINGS = 3, 1_021
 _MAX_BROADCAST_WORD_BYTES = 64
 _SERIALS_PER_PARTITION = 2**33
 _CONTEXT = ("place", "before", "ending", "after")
 _UNLISTED = "unlisted array<struct<word: binary, place: int, before: int, ending: int, after: int>>"
+# The `place` of an unlisted token between two listed ones, which need not meet the rest of its text.
+_ALONE = -1
+# The bigrams that a token loses and gains by moving from its ending to a unit of its own.
+_CHANGES = (("before", "ending", -1), ("ending", "after", -1), ("before", "unit", 1), ("unit", "after", 1))
 
 
 @dataclass(frozen=True)
@@ -68,6 +73,11 @@ class Lexicon:
     def units(self) -> int:
         return 1 + self.clustered + _ENDINGS
 
+    @property
+    def least_count(self) -> int:
+        """A word is listed here exactly if it occurs at least this often."""
+        return int(self.counts.min(initial=np.iinfo(np.int64).max))
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each distinct word's unit and count if it is listed here, or else the unit of its ending and zero."""
         # Arrow builds a hash table in every call, so it gets the slice's words for that and not the longer lexicon.
@@ -136,13 +146,14 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     counts = _with_unlisted_units(counts, lexicon, settings)
 
-    bigrams = texts.mapInArrow(partial(_count_bigrams, lexicon=shared), PACKED_PAIRS)
-    overflow = None
     if lexicon.clustered > len(lexicon.words):
         unlisted = counts.where(F.col("unit").isNotNull())
         overflow = KeyFilter(unlisted, ["word"])
-        bigrams = bigrams.unionByName(_bigram_corrections(texts, unlisted, overflow, shared))
-    neighbours = neighbour_counts(bigrams, lexicon.units)
+        with cached(_bigrams_and_candidates(texts, overflow, shared)) as found:
+            neighbours = neighbour_counts(_corrected_bigrams(found, unlisted, lexicon.units), lexicon.units)
+    else:
+        bigrams = texts.mapInArrow(partial(_count_bigrams, lexicon=shared), PACKED_PAIRS)
+        overflow, neighbours = None, neighbour_counts(bigrams, lexicon.units)
     assigned, transitions = exchange_classes(neighbours, lexicon.units, settings.classes, settings.passes)
 
     own_classes, ending_classes = assigned[1:-_ENDINGS], assigned[-_ENDINGS:]
@@ -210,7 +221,7 @@ def _with_unlisted_units(counts: DataFrame, lexicon: Lexicon, settings: ClassSet
     unnumbered = counts.withColumn("unit", F.lit(None).cast("int"))
     if lexicon.clustered <= len(lexicon.words):
         return unnumbered
-    lacking = F.col("count").between(settings.min_count, int(lexicon.counts.min(initial=np.iinfo(np.int64).max)) - 1)
+    lacking = F.col("count").between(settings.min_count, lexicon.least_count - 1)
     ordered = counts.where(lacking).orderBy(F.desc("count"), _key("word"))
     ordered = stored(ordered.withColumn("serial", F.monotonically_increasing_id()))
     place = F.col("serial") % _SERIALS_PER_PARTITION
@@ -231,66 +242,88 @@ def _token() -> Column:
     return F.struct(*_CONTEXT, "unit")
 
 
-def _moves_alone(lexicon: Lexicon) -> Column:
-    """Whether both neighbours of a token have their final units, so that it need not meet the rest of its text."""
-    return F.greatest("before", "after") <= lexicon.clustered
-
-
-def _moved(lexicon: Lexicon) -> Column:
-    """Gather in order those of a text's joined tokens that get a unit of their own, and whose neighbours may too."""
-    return F.sort_array(F.collect_list(F.when(F.col("unit").isNotNull() & ~_moves_alone(lexicon), _token())))
-
-
 def _score_corrections(tokens: DataFrame, model: ClassModel, log_steps: np.ndarray) -> DataFrame:
-    """What each text's sums gain from its unlisted `tokens`, which were scored as unknown, if training saw them."""
-    assigned, lexicon = model.assigned, model.lexicon.value
+    """What each text's sums gain from its unlisted `tokens`, which were scored as unknown, if training saw them.
+
+    A score depends only on the classes of units, so here classes stand in for them throughout.
+    """
+    assigned = model.assigned
+    counts = model.counts.where(F.col("count") < model.lexicon.value.least_count)
     log_count = F.log10(F.col("count") / model.settings.smoothing + 1)
     sums = [F.count("*").alias("also_known"), F.sum(log_count).alias("correction")]
     if model.overflow is None:
-        seen = _join_unlisted(tokens.select("serial", "word"), model.counts)
+        seen = _join_unlisted(tokens.select("serial", "word"), counts)
         return seen.groupBy("serial").agg(*sums).withColumn("step_correction", F.lit(0.0))
 
+    @F.arrow_udf("int")
+    def class_of(units: pa.Array) -> pa.Array:
+        return pa.array(assigned).take(units).cast(pa.int32())
+
     @F.arrow_udf("double")
     def step_correction(moved: pa.Array) -> pa.Array:
         rows, (firsts, seconds, signs) = _changed_pairs(moved)
-        changes = signs * log_steps[assigned[firsts], assigned[seconds]]
-        return pa.array(np.bincount(rows, changes, len(moved)), pa.float64())
+        return pa.array(np.bincount(rows, signs * log_steps[firsts, seconds], len(moved)), pa.float64())
 
+    moves = F.col("unit").isNotNull()
+    counts = counts.where(~moves).unionByName(counts.where(moves).withColumn("unit", class_of("unit")))
     # Most unlisted words are rare and keep their ending's unit, so their neighbours stay out of the shuffle.
     context = F.when(F.col("may_move"), F.struct(*_CONTEXT)).alias("context")
     narrow = model.overflow.mark(tokens, "may_move").select("serial", "word", context)
-    seen = _join_unlisted(narrow, model.counts).select("serial", "count", "unit", "context.*")
-    alone = F.when(F.col("unit").isNotNull() & _moves_alone(lexicon), F.array(_token())).otherwise(F.array())
-    per_text = seen.withColumn("step", step_correction(alone)).groupBy("serial")
-    summed = per_text.agg(*sums, F.sum("step").alias("steps"), _moved(lexicon).alias("moved"))
-    return summed.withColumn("step_correction", F.col("steps") + step_correction("moved")).drop("steps", "moved")
+    seen = _with_lone_steps(_join_unlisted(narrow, counts).select("serial", "count", "unit", "context.*"), log_steps)
+
+    # Gathering is much slower than adding, so all tokens but those that may move side by side are added up first.
+    adjacent = F.when(moves & (F.col("place") != _ALONE), _token()).alias("adjacent")
+    by_text = seen.select("serial", "count", "step", adjacent).repartition("serial")
+    summed = by_text.groupBy("serial", "adjacent").agg(*sums, F.sum("step").alias("steps"))
+    totals = [F.sum(name).alias(name) for name in ("also_known", "correction", "steps")]
+    per_text = summed.groupBy("serial").agg(*totals, F.sort_array(F.collect_list("adjacent")).alias("moved"))
+    return per_text.withColumn("step_correction", F.col("steps") + step_correction("moved")).drop("steps", "moved")
+
+
+def _with_lone_steps(tokens: DataFrame, log_steps: np.ndarray) -> DataFrame:
+    """Add `step`: what its text's log steps gain from a token that moves alone, and zero for any other token."""
+    cells = pa.table({"cell": np.arange(log_steps.size), "log_step": log_steps.ravel()})
+    cells = F.broadcast(tokens.sparkSession.createDataFrame(cells))
+    tokens = tokens.withColumn("step", F.lit(0.0))
+    for first, second, sign in _CHANGES:
+        cell = F.when(F.col("unit").isNotNull() & (F.col("place") == _ALONE), F.col(first) * len(log_steps))
+        joined = tokens.join(cells, cell + F.col(second) == F.col("cell"), "left")
+        step = F.col("step") + sign * F.coalesce("log_step", F.lit(0.0))
+        tokens = joined.withColumn("step", step).drop("cell", "log_step")
+    return tokens
 
 
 def _changed_pairs(moved: pa.Array) -> tuple[np.ndarray, Pairs]:
     """The bigrams that are lost and gained as each row's tokens get their units from left to right, and their rows."""
-    place, before, ending, after, unit = (field.to_numpy() for field in moved.flatten().flatten())
+    tokens = {name: moved.flatten().field(name).to_numpy() for name in (*_CONTEXT, "unit")}
     rows = np.repeat(np.arange(len(moved)), moved.value_lengths().to_numpy())
-    before = np.where((np.roll(rows, 1) == rows) & (np.roll(place, 1) == place - 1), np.roll(unit, 1), before)
-    firsts, seconds = np.concatenate([before, ending, before, unit]), np.concatenate([ending, after, unit, after])
-    return np.tile(rows, 4), (firsts, seconds, np.repeat([-1, -1, 1, 1], len(rows)))
+    adjacent = (np.roll(rows, 1) == rows) & (np.roll(tokens["place"], 1) == tokens["place"] - 1)
+    tokens["before"] = np.where(adjacent, np.roll(tokens["unit"], 1), tokens["before"])
+    *sides, signs = zip(*_CHANGES)
+    firsts, seconds = (np.concatenate([tokens[name] for name in side]) for side in sides)
+    return np.tile(rows, len(signs)), (firsts, seconds, np.repeat(signs, len(rows)))
+
 
+def _bigrams_and_candidates(texts: DataFrame, overflow: KeyFilter, lexicon: Broadcast) -> DataFrame:
+    """Rows of packed `pairs`, and a row per token whose `word` may move. One pass gives both, as it costs the most."""
+    found = texts.mapInArrow(partial(_bigrams_and_unlisted, lexicon=lexicon), f"{PACKED_PAIRS}, {_UNLISTED}")
+    found = found.withColumn("serial", F.monotonically_increasing_id()).select("*", F.inline_outer("unlisted"))
+    marked = overflow.mark(found.drop("unlisted"), "may_move")
+    return marked.where(F.col("pairs").isNotNull() | F.col("may_move")).drop("may_move")
 
-def _bigram_corrections(texts: DataFrame, counts: DataFrame, overflow: KeyFilter, lexicon: Broadcast) -> DataFrame:
-    """Packed pairs that move the bigrams of the clustered words that the lexicon lacks from their endings to them."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _word_slices(batches):
-            yield pa.record_batch({"unlisted": _unlisted(words, *lexicon.value.look_up(words.distinct))})
+def _corrected_bigrams(found: DataFrame, counts: DataFrame, units: int) -> DataFrame:
+    """The packed pairs that were `found`, and more that move the bigrams of `counts` from their endings to them."""
 
     def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return packed_pairs((_changed_pairs(batch["moved"])[1] for batch in batches), lexicon.value.units)
+        return packed_pairs((_changed_pairs(batch["moved"])[1] for batch in batches), units)
 
-    found = texts.mapInArrow(find, _UNLISTED).withColumn("serial", F.monotonically_increasing_id())
-    tokens = stored(overflow.candidates(found.select("serial", F.inline("unlisted"))))
-    alone = _moves_alone(lexicon.value)
-    single = _join_unlisted(tokens.where(alone).drop("serial", "place"), counts).withColumn("place", F.lit(0))
-    gathered = _join_unlisted(tokens.where(~alone), counts).groupBy("serial").agg(_moved(lexicon.value).alias("moved"))
-    return gathered.select("moved").union(single.select(F.array(_token()))).mapInArrow(correct, PACKED_PAIRS)
+    tokens, alone = found.where(F.col("word").isNotNull()).select("serial", "word", *_CONTEXT), F.col("place") == _ALONE
+    single = _join_unlisted(tokens.where(alone).drop("serial", "place"), counts).withColumn("place", F.lit(_ALONE))
+    moved = F.sort_array(F.collect_list(_token())).alias("moved")
+    gathered = _join_unlisted(tokens.where(~alone), counts).groupBy("serial").agg(moved)
+    corrections = gathered.select("moved").union(single.select(F.array(_token()))).mapInArrow(correct, PACKED_PAIRS)
+    return found.where(F.col("pairs").isNotNull()).select(corrections.columns).union(corrections)
 
 
 def _key(word: str) -> Column:
@@ -327,25 +360,42 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _per_token(words: Words, values: np.ndarray, end: float) -> np.ndarray:
     """The values of the distinct words in the order of the texts, with the end token's after each text."""
-    return np.insert(values[words.codes], words.offsets[1:], end)
+    return np.insert(values.take(words.codes), words.offsets[1:], end)
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Iterator[pa.RecordBatch]:
+def _bigrams(words: Words, units: np.ndarray) -> Pairs:
     """A slice is read as a ring, so that its first text also follows an end."""
+    stream = _per_token(words, units, END)
+    return stream, np.roll(stream, -1), np.ones_like(stream)
+
+
+def _count_bigrams(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Iterator[pa.RecordBatch]:
+    pairs = (_bigrams(words, lexicon.value.look_up(words.distinct)[0]) for words in _word_slices(batches))
+    return packed_pairs(pairs, lexicon.value.units)
+
+
+def _bigrams_and_unlisted(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The rows of `_count_bigrams` and a row of `unlisted` tokens per text, each with null in the other's columns."""
+    waiting = []
 
     def pairs(words: Words) -> Pairs:
-        stream = _per_token(words, lexicon.value.look_up(words.distinct)[0], END)
-        return stream, np.roll(stream, -1), np.ones_like(stream)
+        units, counts = lexicon.value.look_up(words.distinct)
+        waiting.append(pa.table({"unlisted": _unlisted(words, units, counts)}))
+        return _bigrams(words, units)
 
-    return packed_pairs(map(pairs, _word_slices(batches)), lexicon.value.units)
+    for packed in packed_pairs(map(pairs, _word_slices(batches)), lexicon.value.units):
+        yield from pa.concat_tables([pa.table(packed), *waiting], promote_options="default").to_batches()
+        waiting.clear()
 
 
 def _unlisted(words: Words, units: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Each text's tokens that the lexicon lacks, with the units that it gave to them and to their neighbours."""
-    lacking, stream = counts[words.codes] == 0, _per_token(words, units, END)
-    offsets, tokens = offsets_of(lacking)[words.offsets], np.flatnonzero(lacking)
+    tokens, stream = np.flatnonzero((counts == 0).take(words.codes)), _per_token(words, units, END)
+    offsets = tokens.searchsorted(words.offsets)
     rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    numbers = [tokens - words.offsets[rows], *(stream[tokens + rows + step] for step in (-1, 0, 1))]
+    apart = np.diff(tokens + rows, prepend=-2, append=-2) != 1
+    places = np.where(apart[:-1] & apart[1:], _ALONE, tokens - words.offsets[rows])
+    numbers = [places, *(stream[tokens + rows + step] for step in (-1, 0, 1))]
     fields = [words.distinct.take(words.codes[tokens]).cast(pa.binary()), *(pa.array(n, pa.int32()) for n in numbers)]
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["word", *_CONTEXT]))
 
@@ -360,16 +410,18 @@ def _score_common_words(
 ) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         words = split_words(rows["text"])
-        units, word_counts = lexicon.value.look_up(words.distinct)
-        classes, counts = _per_token(words, assigned[units], END), _per_token(words, word_counts, ends)
-        starts = words.offsets[:-1] + np.arange(len(rows))
+        units, counts = lexicon.value.look_up(words.distinct)
+        word_classes = assigned[units].astype(np.int32)
+        classes, unlisted = _per_token(words, word_classes, END), _unlisted(words, word_classes, counts)
+        log_counts = _per_token(words, np.log10(counts + smoothing), np.log10(ends + smoothing))
+        starts, sizes = words.offsets[:-1] + np.arange(len(rows)), np.diff(words.offsets)
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
-                "n_tokens": np.diff(words.offsets) + 1,
-                "known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-                "log_steps": np.add.reduceat(log_steps[np.roll(classes, 1), classes], starts),
-                "log_counts": np.add.reduceat(np.log10(counts + smoothing), starts),
-                "unlisted": _unlisted(words, units, word_counts),
+                "n_tokens": sizes + 1,
+                "known": sizes - unlisted.value_lengths().to_numpy() + (ends > 0),
+                "log_steps": np.add.reduceat(log_steps.take(np.roll(classes, 1) * len(log_steps) + classes), starts),
+                "log_counts": np.add.reduceat(log_counts, starts),
+                "unlisted": unlisted,
             }
         )

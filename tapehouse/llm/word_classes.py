@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.batches import byte_values, run_starts
+from tapehouse.llm.batches import byte_values, offsets_of, run_starts
 from tapehouse.llm.corpus import stored
 
 END = 0
@@ -28,8 +28,9 @@ PACKED_PAIRS = "bucket long, size long, pairs binary"
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 # Every pass reads these lists. Spark hands bytes to a Python task at once, but an array item by item.
-_NEIGHBOURS = "unit int, followers int, others binary, counts binary"
-_OTHER, _COUNT = np.dtype("<i4"), np.dtype("<i8")
+_NEIGHBOURS = "unit int, followers binary, predecessors binary"
+_ENTRY = np.dtype([("other", "<i4"), ("count", "<u2")])
+_MAX_ENTRY_COUNT = np.iinfo(_ENTRY["count"]).max
 _PAIRS_AT_ONCE = 2**21
 _UNITS_AT_ONCE = 64
 _TASKS_PER_LANE = 256
@@ -40,23 +41,24 @@ def packed_pairs(pairs: Iterable[Pairs], units: int) -> Iterator[pa.RecordBatch]
 
     Most words have only a few neighbours in one task, so a row for each would be several times as much to shuffle.
     """
-    waiting, size, buckets = [], 0, _buckets(units)
+    waiting, size, buckets, shift = [], 0, _buckets(units), _second_bits(units)
     for firsts, seconds, counts in pairs:
-        slots = firsts % buckets * _UNITS_AT_ONCE + firsts // buckets
-        waiting.append(np.stack([slots.astype(np.int64) << 32 | seconds, counts]))
+        places = firsts // buckets
+        slots = (firsts - places * buckets) * _UNITS_AT_ONCE + places
+        waiting.append(np.array([slots.astype(np.int64, copy=False) << shift | seconds, counts]))
         size += len(counts)
         if size >= _PAIRS_AT_ONCE:
-            yield from _pack(_summed(waiting))
+            yield from _pack(_summed(waiting), shift)
             waiting, size = [], 0
     if size:
-        yield from _pack(_summed(waiting))
+        yield from _pack(_summed(waiting), shift)
 
 
 def neighbour_counts(bigrams: DataFrame, units: int) -> DataFrame:
-    """Add up the corpus's `packed_pairs` into a row per `unit` with its neighbours, `others`, and their `counts`.
+    """Add up the corpus's `packed_pairs` into a row per `unit` with lists of its `followers` and `predecessors`.
 
-    Its `followers` come first, listed by their numbers, and then its predecessors, by their numbers plus `units`. The
-    tasks' counts are added up in lanes first, so that no task gets all those of a common word.
+    The tasks' counts are added up in lanes first, so that no task gets all those of a common word. On the way, a
+    predecessor goes by its number plus `units`.
     """
 
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[Pairs]:
@@ -66,11 +68,12 @@ def neighbour_counts(bigrams: DataFrame, units: int) -> DataFrame:
 
     def per_unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, others, counts in _add_up(batches, units):
-            starts = run_starts(own)
-            offsets = np.append(starts, len(own))
-            lists = [_as_bytes(others.astype(_OTHER), offsets), _as_bytes(counts.astype(_COUNT), offsets)]
-            numbers = [own[starts].astype(np.int32), np.add.reduceat(others < units, starts, dtype=np.int32)]
-            yield pa.record_batch([*numbers, *lists], names=["unit", "followers", "others", "counts"])
+            listed, ahead = own[run_starts(own)], others < units
+            followers = _as_lists(listed, own[ahead], others[ahead], counts[ahead])
+            predecessors = _as_lists(listed, own[~ahead], others[~ahead] - units, counts[~ahead])
+            yield pa.record_batch(
+                {"unit": listed.astype(np.int32), "followers": followers, "predecessors": predecessors}
+            )
 
     def dealt(packed: DataFrame, *also_by: str) -> DataFrame:
         return packed.repartition("bucket", *also_by).drop(*also_by).sortWithinPartitions("bucket")
@@ -129,6 +132,11 @@ def _buckets(units: int) -> int:
     return units // _UNITS_AT_ONCE + 1
 
 
+def _second_bits(units: int) -> int:
+    """How many low bits of a pair's key hold the second unit. Keys that lie close together compress best."""
+    return (2 * units).bit_length()
+
+
 def _summed(parts: list[np.ndarray]) -> np.ndarray:
     """Merge arrays of a row of keys above a row of counts into one with sorted, distinct keys and no zero count."""
     keys, counts = np.concatenate(parts, axis=1)
@@ -136,25 +144,31 @@ def _summed(parts: list[np.ndarray]) -> np.ndarray:
     bits = int(counts.max() - least).bit_length()
     if int(keys.max()).bit_length() + bits < 64:
         # Sorting keys that carry their counts in the low bits is faster than sorting their positions.
-        both = np.sort(keys << bits | counts - least)
-        keys[:], counts[:] = both >> bits, (both & 2**bits - 1) + least
+        counts -= least
+        keys <<= bits
+        keys |= counts
+        keys.sort()
+        np.add(keys & 2**bits - 1, least, out=counts)
+        keys >>= bits
     else:
         order = keys.argsort()
         keys[:], counts[:] = keys[order], counts[order]
     starts = run_starts(keys)
-    totals = np.add.reduceat(counts, starts)
-    return np.stack([keys[starts[totals != 0]], totals[totals != 0]])
+    summed = np.array([keys.take(starts), np.add.reduceat(counts, starts)])
+    return summed if least > 0 else summed.compress(summed[1] != 0, axis=1)
 
 
-def _pack(counted: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _pack(counted: np.ndarray, shift: int) -> Iterator[pa.RecordBatch]:
     """Keys are written as differences, and all numbers byte by byte, so that their zeros lie together."""
-    buckets = (counted[0] >> 32) // _UNITS_AT_ONCE
-    starts, codec, packed = run_starts(buckets), pa.Codec("zstd"), []
+    buckets = (counted[0] >> shift) // _UNITS_AT_ONCE
+    starts, codec = run_starts(buckets), pa.Codec("zstd")
     sizes = np.diff(starts, append=len(buckets))
-    for start, size in zip(starts, sizes):
-        part = counted[:, start : start + size].astype("<i8", order="C")
-        part[0, 1:] = np.diff(part[0])
-        packed.append(codec.compress(part.view(np.uint8).reshape(-1, 8).T.tobytes(), asbytes=True))
+    numbers = counted.astype("<i8", order="C")
+    numbers[0, 1:] -= counted[0, :-1]
+    numbers[0, starts] = counted[0, starts]
+    planes = numbers[:, :, None].view(np.uint8).transpose(2, 0, 1)
+    bounds = zip(starts.tolist(), (starts + sizes).tolist())
+    packed = [codec.compress(planes[:, :, start:stop].copy(), asbytes=True) for start, stop in bounds]
     if packed:
         yield pa.record_batch({"bucket": buckets[starts], "size": sizes, "pairs": packed})
 
@@ -166,27 +180,28 @@ def _unpack(size: int, packed: bytes) -> np.ndarray:
     return part
 
 
-def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
-
+def _as_lists(listed: np.ndarray, own: np.ndarray, others: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The entries of each listed unit as bytes. Nearly all counts are small, so a large one takes several entries."""
+    full = counts // _MAX_ENTRY_COUNT
+    offsets = offsets_of(full + 1)
+    entries = np.empty(offsets[-1], _ENTRY)
+    entries["other"], entries["count"] = np.repeat(others, full + 1), _MAX_ENTRY_COUNT
+    entries["count"][offsets[:-1]] = counts - full * _MAX_ENTRY_COUNT
+    bounds = pa.array(offsets[np.append(own.searchsorted(listed), len(own))] * _ENTRY.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(listed), [None, bounds.buffers()[1], pa.py_buffer(entries)])
 
-def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The `others` and `counts` of all units of a batch in a row, and each unit's offset in them."""
-    (others, offsets), (counts, _) = byte_values(batch["others"]), byte_values(batch["counts"])
-    return others.view(_OTHER), counts.view(_COUNT), offsets // _OTHER.itemsize
 
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        others, counts, offsets = _lists(batch)
-        for unit, start, stop in zip(batch["unit"].to_pylist(), offsets.tolist(), offsets[1:].tolist()):
-            yield unit, others[start:stop], counts[start:stop]
+def _entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each entry of some lists: the number of its list, the neighbour and the count."""
+    data, offsets = byte_values(lists)
+    entries = data.view(_ENTRY)
+    return np.repeat(np.arange(len(lists)), np.diff(offsets) // _ENTRY.itemsize), entries["other"], entries["count"]
 
 
 def _add_up(batches: Iterator[pa.RecordBatch], units: int) -> Iterator[Pairs]:
     """The totals of each bucket, in the order of their units, from packed rows that are sorted by bucket."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    shift = _second_bits(units)
     for bucket, group in groupby(rows, itemgetter(0)):
         parts, waiting = [], 0
         for _, size, packed in group:
@@ -196,47 +211,55 @@ def _add_up(batches: Iterator[pa.RecordBatch], units: int) -> Iterator[Pairs]:
                 parts, waiting = [_summed(parts)], 0
         keys, counts = _summed(parts)
         if len(keys):
-            yield (keys >> 32) % _UNITS_AT_ONCE * _buckets(units) + bucket, keys % 2**32, counts
+            yield (keys >> shift) % _UNITS_AT_ONCE * _buckets(units) + bucket, keys & 2**shift - 1, counts
 
 
 def _transition_counts(neighbours: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(classes * classes)
         for batch in batches:
-            others, counts, offsets = _lists(batch)
-            rows = assigned[batch["unit"].to_numpy()].astype(np.int64) * classes
-            total += np.bincount(np.repeat(rows, np.diff(offsets)) + assigned[others], counts, total.size)
+            rows, others, counts = _entries(batch["followers"])
+            firsts = assigned[batch["unit"].to_numpy()].astype(np.int64) * classes
+            total += np.bincount(firsts.take(rows) + assigned.take(others), counts, total.size)
         yield pa.record_batch({"cell": np.arange(total.size), "count": total})
 
-    widths = {"others": _OTHER.itemsize, "counts": _COUNT.itemsize}
-    forward = neighbours.withColumns({name: F.substring(name, 1, F.col("followers") * n) for name, n in widths.items()})
+    forward = neighbours.select("unit", "followers")
     cells = forward.mapInArrow(count, "cell long, count double").groupBy("cell").sum("count").toArrow()
     transitions = np.zeros((classes, classes))
     transitions.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     return transitions
 
 
+def _contexts(batch: pa.RecordBatch, assigned: np.ndarray, classes: int) -> Iterator[tuple]:
+    """Each unit of a batch with its class, and its `after`, `before` and `itself` as in `joining_gains`."""
+
+    def by_class(lists: pa.Array) -> np.ndarray:
+        rows, others, counts = _entries(lists)
+        columns = np.where(others == units.take(rows), classes, assigned.take(others))
+        return np.bincount(rows * (classes + 1) + columns, counts, len(units) * (classes + 1)).reshape(-1, classes + 1)
+
+    units = batch["unit"].to_numpy()
+    after, before = by_class(batch["followers"]), by_class(batch["predecessors"])
+    return zip(units.tolist(), assigned[units].tolist(), after[:, :-1], before[:, :-1], after[:, -1].tolist())
+
+
 def _exchange(
     batches: Iterator[pa.RecordBatch], assigned: np.ndarray, transitions: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    classes = len(transitions)
-    sides, transitions = np.append(assigned, assigned + classes), transitions.copy()
-    moves = []
-    for unit, others, counts in _rows(batches):
-        own, itself = assigned[unit], counts[others == unit].sum()
-        context = np.bincount(sides[others], counts, 2 * classes).reshape(2, classes)
-        context[:, own] -= itself
-        _add_unit(transitions, own, -context, -itself)
-        gains = joining_gains(transitions, *context, itself)
-        best = 1 + gains[1:].argmax()
-        target = best if gains[best] > gains[own] else own
-        _add_unit(transitions, target, context, itself)
-        if target != own:
-            moves.append((unit, target))
+    transitions, moves = transitions.copy(), []
+    for batch in batches:
+        for unit, own, after, before, itself in _contexts(batch, assigned, len(transitions)):
+            _add_unit(transitions, own, -after, -before, -itself)
+            gains = joining_gains(transitions, after, before, itself)
+            best = 1 + gains[1:].argmax()
+            target = best if gains[best] > gains[own] else own
+            _add_unit(transitions, target, after, before, itself)
+            if target != own:
+                moves.append((unit, target))
     yield pa.record_batch(list(np.array(moves, np.int64).reshape(-1, 2).T), names=["unit", "target"])
 
 
-def _add_unit(transitions: np.ndarray, target: int, context: np.ndarray, itself: float) -> None:
-    transitions[target] += context[0]
-    transitions[:, target] += context[1]
+def _add_unit(transitions: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, itself: float) -> None:
+    transitions[target] += after
+    transitions[:, target] += before
     transitions[target, target] += itself

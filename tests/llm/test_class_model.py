@@ -9,6 +9,7 @@ from dataclasses import replace
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tapehouse.definitions import definition
 from tapehouse.llm import class_model
@@ -123,6 +124,44 @@ def test_rare_words_are_not_joined_in_training_and_scores_do_not_depend_on_it(sp
     assert np.array(sorted(score_documents(docs, model).collect())) == pytest.approx(np.array(expected))
 
 
+def test_training_reads_each_text_only_twice_when_clustered_words_are_joined(spark):
+    rng, reads = random.Random(4), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, [(n, sentences(rng, 10)) for n in range(40)]).withColumn("text", counted("text"))
+    model = fit_class_model(docs, ClassSettings(classes=6, passes=1, broadcast_words=3))
+    assert model.overflow is not None and (model.tokens, reads.value) == (40 * 31, 2 * 40)
+
+
+def test_joined_words_are_rescored_in_python_once_per_text_with_the_same_scores(spark, monkeypatch):
+    rng, changed_pairs, calls = random.Random(5), class_model._changed_pairs, spark.sparkContext.accumulator(0)
+    vocabulary = ["the", "a", "my"] * 4 + GRAMMAR[1] + GRAMMAR[2]
+    rows = [(n, " ".join(rng.choices([*vocabulary, f"rare{n}"], k=60))) for n in range(40)]
+    rows += [(40, "cat"), (41, "dog"), (41, "dog"), (42, None), (43, "fox hen")]
+    docs, settings = documents(spark, rows), ClassSettings(classes=6, passes=1)
+    scored = documents(spark, [*rows, (44, "owl unseen cat the unseen")])
+    expected = sorted(score_documents(scored, fit_class_model(docs, settings)).collect())
+    model = fit_class_model(docs, replace(settings, broadcast_words=3))
+
+    def counted(moved):
+        calls.add(len(moved))
+        return changed_pairs(moved)
+
+    monkeypatch.setattr(class_model, "_changed_pairs", counted)
+    assert np.array(sorted(score_documents(scored, model).collect())) == pytest.approx(np.array(expected), rel=1e-12)
+    assert 0 < calls.value <= len(expected)
+
+
+@pytest.mark.parametrize("count", [2**16 - 1, 2**16, 200_000])
+def test_very_common_bigrams_keep_their_exact_counts(spark, count):
+    model = fit_class_model(documents(spark, [(1, "tick tock " * count)]), ClassSettings(classes=3, passes=1))
+    assert model.transitions.tolist() == [[0, 1, 0], [0, 0, count], [1, count - 1, 0]]
+
+
 def test_a_hot_word_that_is_too_long_to_broadcast_scores_like_a_short_one(spark, narrow_lanes):
     docs = documents(spark, [(number, f"{'long' * 30 if number % 2 else 'short'} " * 5) for number in range(20)])
     found = score_documents(docs, fit_class_model(docs, ClassSettings(passes=1))).collect()
