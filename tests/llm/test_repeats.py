@@ -108,6 +108,19 @@ def test_the_digests_of_odd_rows_equal_brute_force(spark, tmp_path):
     assert [row.n_removed for row in edge_cases] == [400, 400] + [0] * 5
 
 
+def test_a_shared_passage_goes_by_its_bytes_not_its_words_and_n_bytes_stays_the_input_length(spark, tmp_path):
+    rng, rows, removed = random.Random(5), [], []
+    for count, letters, cut in [(51, 6, 0), (79, 4, 0), (51, 7, 407), (81, 4, 404), (20, 20, 419)]:
+        passage = " ".join("".join(rng.choices("abcdefgh", k=letters)) for _ in range(count))
+        for middle in (f"<{passage}>", f"[{passage}]", " "):
+            rows.append((len(rows), prose(rng, 60) + middle + prose(rng, 60)))
+        removed += [cut, cut, 0]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(suffix_array_dedup(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in found] == removed
+    assert [row.n_bytes for row in found] == [len(text.encode()) for _, text in rows]
+
+
 def test_a_group_lists_every_occurrence_of_a_passage(spark):
     rng = random.Random(2)
     passage = prose(rng, 300)
