@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.llm.class_model import fit_class_model, score_documents
@@ -10,7 +10,7 @@ from tapehouse.llm.corpus import in_fold, read_corpus_table
 from tapehouse.llm.extraction import extract_main_text, fit_extractor
 from tapehouse.llm.line_quality import assess_quality
 from tapehouse.llm.packing import pack_documents
-from tapehouse.llm.repeats import cut_repeats
+from tapehouse.llm.repeats import PASSAGE_WORDS, cut_repeats
 from tapehouse.llm.simhash import near_duplicate_clusters, near_duplicate_groups
 from tapehouse.llm.tokenizer import Tokenizer
 from tapehouse.llm.toxicity import fit_toxicity, score_toxicity
@@ -32,9 +32,12 @@ LANGUAGE_MODEL_HOLDOUT = (7, 2)
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """How many bytes and runs of each document lie in repeated 400-byte strings, and a digest of what is left."""
-    cut = cut_repeats(read_corpus_table(spark, folder, "documents"))
-    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    """How many bytes and runs of each document lie in repeated 400-byte strings, and a digest of what is left.
+
+    Repeated passages of over fifty words are reported as well, also those that have too few bytes to be removed.
+    """
+    cut = cut_repeats(read_corpus_table(spark, folder, "documents"), passage_words=PASSAGE_WORDS)
+    removed = _total_length("removed")
     return cut.select(
         "doc_id",
         (F.length("kept") + removed).alias("n_bytes"),
@@ -42,9 +45,16 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         F.col("removed").alias("removed_spans"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
+        _total_length("passages").alias("n_passage_bytes"),
+        F.col("passages").alias("passage_spans"),
     )
 
 
+def _total_length(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def url_trie_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the longest of `URL_RULES` that fits it, and whether it is allowed."""
     return judge_urls(read_corpus_table(spark, folder, "pages"), spark.createDataFrame(URL_RULES, RULES_SCHEMA))

@@ -9,14 +9,19 @@
    last level the anchor is the whole window and a shard holds one segment, so no input can overfill a task.
 
 Anchor hashes only route the work. Whether two windows are equal is decided on their bytes.
+
+The same steps find repeated *passages*, whose windows, anchors and offsets count words instead of bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +32,11 @@ from pyspark.sql import functions as F
 from tapehouse.llm.batches import batched_udf, run_starts, text_slices, weighted_ranges, whole_groups
 from tapehouse.llm.corpus import attach, row_key, stored, utf8, with_text
 from tapehouse.llm.suffix_array import EnhancedSuffixArray, merge_spans
-from tapehouse.operators.joins import lookup_join, salted_join
+from tapehouse.operators.joins import lookup_join, salted_join, union_all
 
 MIN_LENGTH = 400
+# Over fifty words in a row hardly ever repeat by chance, though they may fit into far fewer than `MIN_LENGTH` bytes.
+PASSAGE_WORDS = 51
 # Building a suffix array takes about a hundred times its text in memory.
 SHARD_BYTES = 2**20
 
@@ -37,6 +44,8 @@ _BLOCK_WINDOWS = 2**16
 _BATCH_BYTES = 2**16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _OCCURRENCES = pa.schema({"key": pa.binary(), "start": pa.int64(), "end": pa.int64(), "group_id": pa.string()})
+_SPANS = "array<struct<start: long, end: long>>"
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 _Report = Callable[[EnhancedSuffixArray, pa.RecordBatch, int], Iterator[pa.RecordBatch]]
 
@@ -47,12 +56,14 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: in
     `group_id` is the MD5 of the repeated bytes. A repeat is maximal within its shard. It comes as several overlapping
     groups where the set of documents that share it changes, every 64 KiB, and where its shard had to be split.
     """
-    found = _find(docs, min_length, shard_bytes, _all_occurrences)
+    found = _find(docs, _Bytes, min_length, shard_bytes, _all_occurrences)
     ids = docs.select(row_key().alias("key"), "doc_id")
     return lookup_join(found, ids, ["key"], "inner").select("group_id", "doc_id", "start", "end")
 
 
-def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES, passage_words: int | None = None
+) -> DataFrame:
     """Remove every byte that lies in a string of `min_length` bytes which also starts anywhere else in the corpus.
 
     Returns a row per input row: `doc_id`, the maximal `removed` spans (`start`, `end`) and the `kept` bytes. All
@@ -60,9 +71,18 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int
 
     A null text is empty, and a text of any length is read whole. Ids may be null or shared. A repeated row repeats its
     text, which is then removed. Other columns are ignored, and an empty table gives an empty result.
+
+    With `passage_words`, a second search adds `passages`: the byte spans of the maximal runs of words that lie in a
+    sequence of so many words which also starts anywhere else. Words are compared exactly, whatever ASCII white space
+    parts them. Passages are only reported, so `removed` and `kept` do not depend on them.
     """
-    cut = _cut(docs, min_length, shard_bytes, whole_characters=False)
-    return cut.select("row.doc_id", "cut.removed", "cut.kept")
+    found = {"spans": _find(docs, _Bytes, min_length, shard_bytes, _covered_runs)}
+    columns = ["row.doc_id", "cut.removed", "cut.kept"]
+    if passage_words is not None:
+        # Stored, so that the two searches need not keep their shuffle files at the same time.
+        found["word_spans"] = stored(_find(docs, _Words, passage_words, shard_bytes, _covered_runs))
+        columns.append(batched_udf(_byte_spans, _SPANS)(utf8("row.text"), "word_spans").alias("passages"))
+    return _cut(docs, found, whole_characters=False).select(*columns)
 
 
 def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -70,38 +90,67 @@ def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes:
 
     A text that is repeated as a whole becomes empty, and a null text stays null.
     """
-    cut = _cut(docs, min_length, shard_bytes, whole_characters=True)
+    cut = _cut(docs, {"spans": _find(docs, _Bytes, min_length, shard_bytes, _covered_runs)}, whole_characters=True)
     return with_text(cut, F.when(F.col("row.text").isNotNull(), F.col("cut.kept").cast("string")))
 
 
+class _Bytes:
+    """Texts as sequences of bytes: how they are split and joined, hashed for the anchors, and indexed."""
+
+    split = join = bytes
+    index = EnhancedSuffixArray
+
+    @staticmethod
+    def hashes(text: bytes) -> np.ndarray:
+        return np.frombuffer(text, np.uint8)
+
+
+class _Words:
+    """Texts as sequences of words. An index numbers its own words, so equal hashes never make a match."""
+
+    split, join = bytes.split, b" ".join
+
+    @staticmethod
+    def index(segments: Sequence[bytes], repeated: np.ndarray) -> EnhancedSuffixArray:
+        number = defaultdict(count().__next__).__getitem__
+        numbered = [np.fromiter(map(number, segment.split()), np.uint32).tobytes() for segment in segments]
+        return EnhancedSuffixArray(numbered, repeated, width=4)
+
+    @staticmethod
+    def hashes(text: bytes) -> np.ndarray:
+        return np.fromiter(map(zlib.crc32, text.split()), np.uint32)
+
+
+_Unit = type[_Bytes] | type[_Words]
+
+
 @dataclass(frozen=True)
 class _Level:
     """One way to deal windows into shards. Runs of windows are joined only if they start in the same `cell`."""
 
+    unit: _Unit
     window: int
     anchor: int
     cell: int
     by_documents: bool = False
 
 
-def _cut(docs: DataFrame, min_length: int, shard_bytes: int, whole_characters: bool) -> DataFrame:
-    found = _find(docs, min_length, shard_bytes, _covered_runs)
-    spans = found.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    remove = batched_udf(
-        partial(_remove_spans, whole_characters=whole_characters),
-        "removed array<struct<start: long, end: long>>, kept binary",
-    )
+def _cut(docs: DataFrame, found: dict[str, DataFrame], whole_characters: bool) -> DataFrame:
+    """Attach the runs of each search in `found` under its name, and `cut` out those named `spans`."""
+    runs = union_all(rows.select("key", F.array("start", "end").alias(name)) for name, rows in found.items())
+    spans = runs.groupBy("key").agg(*[F.collect_set(name).alias(name) for name in found])
+    remove = batched_udf(partial(_remove_spans, whole_characters=whole_characters), f"removed {_SPANS}, kept binary")
     return attach(docs, row_key(), spans, "left").withColumn("cut", remove(utf8("row.text"), "spans"))
 
 
-def _find(docs: DataFrame, min_length: int, shard_bytes: int, report: _Report) -> DataFrame:
+def _find(docs: DataFrame, unit: _Unit, min_length: int, shard_bytes: int, report: _Report) -> DataFrame:
     if min_length < 1:
-        raise ValueError("min_length must be at least 1.")
+        raise ValueError(f"{'min_length' if unit is _Bytes else 'passage_words'} must be at least 1.")
     slack = min_length // 8
     levels = [
-        _Level(min_length, anchor=max(min_length // 4, 1), cell=_BLOCK_WINDOWS, by_documents=True),
-        _Level(min_length, anchor=min_length - slack, cell=slack + 1),
-        _Level(min_length, anchor=min_length, cell=1),
+        _Level(unit, min_length, anchor=max(min_length // 4, 1), cell=_BLOCK_WINDOWS, by_documents=True),
+        _Level(unit, min_length, anchor=min_length - slack, cell=slack + 1),
+        _Level(unit, min_length, anchor=min_length, cell=1),
     ]
     texts = docs.select(row_key().alias("key"), utf8().alias("text"), F.lit(1).cast("long").alias("copies"))
     return _search(texts.where(F.length("text") >= min_length), levels, shard_bytes, report)
@@ -126,6 +175,7 @@ def _search(texts: DataFrame, levels: Sequence[_Level], shard_bytes: int, report
 def _shared_segments(texts: DataFrame, level: _Level) -> DataFrame:
     """The stretches of each text whose anchors occur more than once, each with its `shard` and its hash, `segment`."""
     runs = texts.mapInArrow(partial(_list_runs, level=level), "key binary, anchor long, first int, stop int, uses long")
+    runs = stored(runs)
     # A sum of 30-bit hashes names a set of documents well enough: a collision only makes two sets share a shard.
     shard = F.try_sum(F.shiftright(F.hash("key"), 2)) if level.by_documents else F.col("anchor")
     anchors = runs.groupBy("anchor").agg(
@@ -154,7 +204,7 @@ def _scan(segments: DataFrame, level: _Level, report: _Report) -> DataFrame:
             # Small shards share an array, which changes nothing: they have no window in common.
             for first, stop in weighted_ranges(sizes, _BATCH_BYTES):
                 shards = rows[bounds[first] : bounds[stop]]
-                index = EnhancedSuffixArray(shards["text"].to_pylist(), shards["copies"].to_numpy() > 1)
+                index = level.unit.index(shards["text"].to_pylist(), shards["copies"].to_numpy() > 1)
                 yield from report(index, shards, level.window)
 
     dealt = segments.repartition("shard").sortWithinPartitions("shard")
@@ -180,10 +230,12 @@ def _list_runs(batches: Iterator[pa.RecordBatch], level: _Level) -> Iterator[pa.
     """The runs of windows `first` to `stop` that pick the same anchor, and at how many places they pick it."""
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         blocks = [
-            (row, _anchor_runs(text, start, level))
-            for row, text in enumerate(rows["text"].to_pylist())
-            for start in range(0, len(text) - level.window + 1, _BLOCK_WINDOWS)
+            (row, _anchor_runs(units, start, level))
+            for row, units in enumerate(map(level.unit.hashes, rows["text"].to_pylist()))
+            for start in range(0, len(units) - level.window + 1, _BLOCK_WINDOWS)
         ]
+        if not blocks:
+            continue
         owners = np.repeat([row for row, _ in blocks], [runs.shape[1] for _, runs in blocks])
         anchors, firsts, stops, uses = np.concatenate([runs for _, runs in blocks], axis=1)
         yield pa.record_batch(
@@ -197,8 +249,8 @@ def _list_runs(batches: Iterator[pa.RecordBatch], level: _Level) -> Iterator[pa.
         )
 
 
-def _anchor_runs(text: bytes, start: int, level: _Level) -> np.ndarray:
-    block = np.frombuffer(text, np.uint8)[start : start + _BLOCK_WINDOWS + level.window - 1]
+def _anchor_runs(units: np.ndarray, start: int, level: _Level) -> np.ndarray:
+    block = units[start : start + _BLOCK_WINDOWS + level.window - 1]
     hashes = _sliding(block.astype(np.uint64) * _MIXER, level.anchor, _mix).view(np.int64)
     # The position replaces the low bits, so the minimum also tells where it lies, and the leftmost wins a tie.
     low_bits = 2 ** len(block).bit_length() - 1
@@ -234,7 +286,7 @@ def _list_segments(batches: Iterator[pa.RecordBatch], level: _Level) -> Iterator
         opens = run_starts(owners, shards, gaps, firsts // level.cell)
         ends = stops[np.append(opens[1:], len(stops)) - 1] + level.window - 1
         owners, firsts, shards = owners[opens], firsts[opens], shards[opens]
-        texts = rows["text"].to_pylist()
+        texts = list(map(level.unit.split, rows["text"].to_pylist()))
         for part in (slice(*bounds) for bounds in weighted_ranges(ends - firsts, SHARD_BYTES)):
             cuts = [texts[row][first:end] for row, first, end in zip(owners[part], firsts[part], ends[part])]
             yield pa.record_batch(
@@ -243,7 +295,7 @@ def _list_segments(batches: Iterator[pa.RecordBatch], level: _Level) -> Iterator
                     "copies": rows["copies"].take(owners[part]),
                     "offset": firsts[part],
                     "shard": shards[part],
-                    "text": pa.array(cuts, pa.binary()),
+                    "text": pa.array(map(level.unit.join, cuts), pa.binary()),
                 }
             )
 
@@ -257,6 +309,16 @@ def _remove_spans(text: bytes, spans: list[list[int]] | None, whole_characters:
     return list(zip(starts, ends)), b"".join(text[end:start] for end, start in zip([0, *ends], [*starts, None]))
 
 
+def _byte_spans(text: bytes, word_spans: list[list[int]] | None) -> list[tuple]:
+    """Merge spans of words, and give each from the first byte of its first word to the end of its last."""
+    if not word_spans:
+        return []
+    firsts, stops = merge_spans(*np.array(word_spans).T)
+    edges = np.diff(_IN_WORD[np.frombuffer(text, np.uint8)], prepend=False, append=False)
+    starts, ends = np.flatnonzero(edges).reshape(-1, 2).T
+    return list(zip(starts[firsts].tolist(), ends[stops - 1].tolist()))
+
+
 def _character_edge(text: bytes, position: int, step: int) -> int:
     """Move from `position` until it is not on a continuation byte of UTF-8."""
     while 0 < position < len(text) and text[position] & 0xC0 == 0x80:

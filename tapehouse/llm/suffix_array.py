@@ -14,8 +14,7 @@ from tapehouse.llm.batches import offsets_of
 
 # Bytes are shifted up to make room for a mark after the last segment and one before each segment.
 _END, _BOUNDARY, _FIRST_BYTE = 0, 1, 2
-_SYMBOL_BITS = 9
-_SYMBOLS_PER_WORD = 7
+_WORD_BITS = 63
 
 
 class RepeatGroup(NamedTuple):
@@ -31,18 +30,22 @@ class EnhancedSuffixArray:
 
     No match crosses a segment's ends. A segment marked as `repeated` stands for several equal ones: its first suffix
     is listed twice, so that the whole segment forms a repeat.
+
+    With a `width` of 2 or 4, unsigned integers of that size take the place of bytes, also in positions and lengths.
     """
 
-    def __init__(self, segments: Sequence[bytes], repeated: np.ndarray) -> None:
-        boundaries = offsets_of([len(segment) + 1 for segment in segments])
-        symbols = np.frombuffer(b"\0" + b"\0".join(segments) + b"\0", np.uint8).astype(np.int16) + _FIRST_BYTE
+    def __init__(self, segments: Sequence[bytes], repeated: np.ndarray, width: int = 1) -> None:
+        boundaries = offsets_of([len(segment) // width + 1 for segment in segments])
+        joined = bytes(width).join([b"", *segments, b""])
+        symbols = np.frombuffer(joined, f"u{width}").astype(f"i{2 * width}") + _FIRST_BYTE
         symbols[boundaries] = _BOUNDARY
         symbols[-1] = _END
-        words = _packed_words(symbols)
-        suffixes = _sort_suffixes(words)
+        per_word = _WORD_BITS // int(symbols.max()).bit_length()
+        words = _packed_words(symbols, per_word)
+        suffixes = _sort_suffixes(words, per_word)
         left = symbols[suffixes - 1]
         room = np.repeat(boundaries, np.diff(boundaries, prepend=-1))[suffixes] - suffixes
-        common = np.minimum(_common_prefixes(symbols, words, suffixes, left), room)
+        common = np.minimum(_common_prefixes(symbols, words, per_word, suffixes, left), room)
 
         self.starts = boundaries[:-1] + 1
         twice = np.flatnonzero(np.isin(suffixes, self.starts[repeated], kind="table"))
@@ -114,22 +117,22 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[np.append(True, gaps)], reach[np.append(gaps, True)]
 
 
-def _packed_words(symbols: np.ndarray) -> np.ndarray:
+def _packed_words(symbols: np.ndarray, per_word: int) -> np.ndarray:
     """The first few symbols of each suffix, as one integer that sorts as they do."""
     words = np.zeros(len(symbols), np.int64)
-    for shift in range(_SYMBOLS_PER_WORD):
-        words <<= _SYMBOL_BITS
+    for shift in range(per_word):
+        words <<= _WORD_BITS // per_word
         following = symbols[shift:]
         words[: len(following)] |= following
     return words
 
 
-def _sort_suffixes(words: np.ndarray) -> np.ndarray:
+def _sort_suffixes(words: np.ndarray, per_word: int) -> np.ndarray:
     """Prefix doubling, in which each pass sorts only the suffixes that are still tied."""
     suffixes = np.argsort(words)
     keys, slots = words[suffixes], np.arange(len(words))
     ranks = np.empty(len(words), np.int64)
-    depth = _SYMBOLS_PER_WORD
+    depth = per_word
     while len(slots):
         opens = np.append(True, keys[1:] != keys[:-1])
         ranks[suffixes[slots]] = np.maximum.accumulate(slots * opens)
@@ -142,12 +145,14 @@ def _sort_suffixes(words: np.ndarray) -> np.ndarray:
     return suffixes
 
 
-def _common_prefixes(symbols: np.ndarray, words: np.ndarray, suffixes: np.ndarray, left: np.ndarray) -> np.ndarray:
+def _common_prefixes(
+    symbols: np.ndarray, words: np.ndarray, per_word: int, suffixes: np.ndarray, left: np.ndarray
+) -> np.ndarray:
     """Compare only neighbours with different left bytes. Any other pair shares one byte less than its extension."""
     compared = np.flatnonzero(left[1:] != left[:-1])
     earlier, later = suffixes[compared], suffixes[compared + 1]
     reach, distance = later.copy(), earlier - later
-    for values, step in ((words, _SYMBOLS_PER_WORD), (symbols, 1)):
+    for values, step in ((words, per_word), (symbols, 1)):
         equal = np.arange(len(reach))
         while len(equal):
             at = reach[equal]

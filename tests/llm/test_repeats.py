@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ from tapehouse.llm import repeats
 from tapehouse.llm.queries import suffix_array_dedup
 from tapehouse.llm.repeats import cut_repeats, repeat_groups, without_repeats
 from tapehouse.llm.suffix_array import EnhancedSuffixArray
-from tests.llm.corpora import documents, odd_rows, prose, unordered, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, prose, unordered, with_clashing_columns, words
 
 
 def brute_force_cut(rows: list[tuple], length: int) -> list[tuple]:
@@ -31,6 +32,21 @@ def brute_force_cut(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def brute_force_passages(rows: list[tuple], length: int) -> list[tuple]:
+    texts = [list(re.finditer(rb"[^\x20\x09-\x0D]+", (row[1] or "").encode())) for row in rows]
+    windows = [list(zip(*([word[0] for word in text[shift:]] for shift in range(length)))) for text in texts]
+    counts = Counter(window for own in windows for window in own)
+    results = []
+    for row, text, own in zip(rows, texts, windows):
+        covered = bytearray(len(text))
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                covered[at : at + length] = b"\1" * length
+        runs = re.finditer(b"\1+", covered)
+        results.append((row[0], [(text[run.start()].start(), text[run.end() - 1].end()) for run in runs]))
+    return results
+
+
 def collected(cut) -> list[tuple]:
     return unordered((row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in cut.collect())
 
@@ -121,6 +137,38 @@ def test_a_shared_passage_goes_by_its_bytes_not_its_words_and_n_bytes_stays_the_
     assert [row.n_bytes for row in found] == [len(text.encode()) for _, text in rows]
 
 
+def test_a_passage_of_over_fifty_words_is_reported_however_few_bytes_it_has(spark, tmp_path):
+    rng, rows, expected = random.Random(6), [], []
+    for count, letters, size, cut in [(51, 1, 101, 0), (60, 5, 359, 0), (50, 5, 0, 0), (51, 8, 458, 460)]:
+        passage = " ".join("".join(rng.choices("abcdefgh", k=letters)) for _ in range(count))
+        for middle in (f"< {passage} >", f"[ {passage} ]", " "):
+            rows.append((len(rows), prose(rng, 60) + middle + prose(rng, 60)))
+        expected += [(size > 0, size, cut)] * 2 + [(False, 0, 0)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(suffix_array_dedup(spark, str(tmp_path)).collect())
+    assert [(row.has_repeated_passage, row.n_passage_bytes, row.n_removed) for row in found] == expected
+
+
+@pytest.mark.parametrize("length, shard_bytes", [(51, 2**20), (9, 1)])
+def test_passages_equal_brute_force_and_leave_the_cut_as_it_is(spark, length, shard_bytes):
+    passage = words(random.Random(8), 55)
+    rows = tangled_rows(length) + odd_rows(long_words=70_000)
+    long_text = max((row[1] or "" for row in rows), key=len)
+    rows += [(200 + number, gap.join(passage)) for number, gap in enumerate([" ", "\t\r\n\x0b\x0c ", "\xa0", "\x1f"])]
+    rows += [(210, " ".join(passage).upper()), (211, " ".join(long_text.split()[65_500:65_600]))]
+    cut = cut_repeats(with_clashing_columns(documents(spark, rows)), 400, shard_bytes, passage_words=length).collect()
+    passages = unordered((row.doc_id, list(map(tuple, row.passages))) for row in cut)
+    assert passages == unordered(brute_force_passages(rows, length))
+    removed = unordered((row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in cut)
+    assert removed == unordered(brute_force_cut(rows, 400))
+
+
+def test_words_with_the_same_hash_make_no_passage(spark):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    rows = [(1, "one plumless word"), (2, "one buckeroo word"), (3, "short")]
+    assert [row.passages for row in cut_repeats(documents(spark, rows), passage_words=3).collect()] == [[]] * 3
+
+
 def test_a_group_lists_every_occurrence_of_a_passage(spark):
     rng = random.Random(2)
     passage = prose(rng, 300)
