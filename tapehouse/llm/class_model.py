@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from tapehouse.llm.batches import Words, byte_values, offsets_of, split_words, text_slices
 from tapehouse.llm.corpus import stored, utf8
 from tapehouse.llm.word_classes import END, PACKED_PAIRS, Pairs, exchange_classes, neighbour_counts, packed_pairs
-from tapehouse.operators.joins import salted_join
+from tapehouse.operators.joins import salted_join, union_all
 from tapehouse.operators.key_filter import KeyFilter
-from tapehouse.session import cached
+from tapehouse.session import cached, default_setting
 
 _ENDING_BYTES, _ENDINGS = 3, 1_021
 _MAX_BROADCAST_WORD_BYTES = 64
@@ -40,6 +40,9 @@ _ALONE = -1
 # The bigrams that a token loses and gains by moving from its ending to a unit of its own.
 _CHANGES = (("before", "ending", -1), ("ending", "after", -1), ("before", "unit", 1), ("unit", "after", 1))
 
+_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+
 
 @dataclass(frozen=True)
 class ClassSettings:
@@ -156,15 +159,9 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
         overflow, neighbours = None, neighbour_counts(bigrams, lexicon.units)
     assigned, transitions = exchange_classes(neighbours, lexicon.units, settings.classes, settings.passes)
 
-    own_classes, ending_classes = assigned[1:-_ENDINGS], assigned[-_ENDINGS:]
-
-    @F.arrow_udf("long")
-    def ending_class(words: pa.Array) -> pa.Array:
-        return pa.array(ending_classes[_endings(words)], pa.int64())
-
-    rare = dict(counts.where(F.col("count") < settings.min_count).groupBy(ending_class("word")).count().collect())
+    rare = dict(counts.where(F.col("count") < settings.min_count).groupBy(_ending_class(assigned)).count().collect())
     class_words = np.array([rare.get(number, 0) for number in range(settings.classes)])
-    class_words += np.bincount(own_classes, minlength=settings.classes)
+    class_words += np.bincount(assigned[1:-_ENDINGS], minlength=settings.classes)
     return ClassModel(counts, shared, assigned, transitions, class_words, settings, overflow)
 
 
@@ -189,7 +186,10 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     scored = docs.select("doc_id", utf8().alias("text")).mapInArrow(score_common, sums)
     scored = stored(scored.withColumn("serial", F.monotonically_increasing_id()))
 
-    corrections = _score_corrections(scored.select("serial", F.inline("unlisted")), model, log_steps)
+    # Hashing a join's smaller side spares the sort of all tokens. Spark still sorts if that side has a large partition.
+    spark = docs.sparkSession
+    with default_setting(spark, _HASH_JOIN_BYTES, spark.conf.get(_PARTITION_BYTES)):
+        corrections = stored(_score_corrections(scored, model, log_steps))
     log_counts = F.col("log_counts") + F.coalesce("correction", F.lit(0.0))
     distinct_tokens = int(model.class_words.sum()) + (model.texts > 0)
     log_total = math.log10(model.tokens + smoothing * (distinct_tokens + 1))
@@ -242,18 +242,29 @@ def _token() -> Column:
     return F.struct(*_CONTEXT, "unit")
 
 
-def _score_corrections(tokens: DataFrame, model: ClassModel, log_steps: np.ndarray) -> DataFrame:
-    """What each text's sums gain from its unlisted `tokens`, which were scored as unknown, if training saw them.
+def _ending_class(assigned: np.ndarray) -> Column:
+    """The class of the rare words that end like `word`."""
+    ending_classes = assigned[-_ENDINGS:]
+
+    @F.arrow_udf("int")
+    def ending_class(words: pa.Array) -> pa.Array:
+        return pa.array(ending_classes[_endings(words)], pa.int32())
+
+    return ending_class("word")
+
+
+def _score_corrections(scored: DataFrame, model: ClassModel, log_steps: np.ndarray) -> DataFrame:
+    """What each text's sums gain from its `unlisted` tokens, which were scored as unknown, if training saw them.
 
     A score depends only on the classes of units, so here classes stand in for them throughout.
     """
-    assigned = model.assigned
+    assigned, overflow = model.assigned, model.overflow
     counts = model.counts.where(F.col("count") < model.lexicon.value.least_count)
     log_count = F.log10(F.col("count") / model.settings.smoothing + 1)
     sums = [F.count("*").alias("also_known"), F.sum(log_count).alias("correction")]
-    if model.overflow is None:
-        seen = _join_unlisted(tokens.select("serial", "word"), counts)
-        return seen.groupBy("serial").agg(*sums).withColumn("step_correction", F.lit(0.0))
+    words = scored.select("serial", F.explode("unlisted.word").alias("word"))
+    if overflow is None:
+        return _join_unlisted(words, counts).groupBy("serial").agg(*sums).withColumn("step_correction", F.lit(0.0))
 
     @F.arrow_udf("int")
     def class_of(units: pa.Array) -> pa.Array:
@@ -264,16 +275,16 @@ def _score_corrections(tokens: DataFrame, model: ClassModel, log_steps: np.ndarr
         rows, (firsts, seconds, signs) = _changed_pairs(moved)
         return pa.array(np.bincount(rows, signs * log_steps[firsts, seconds], len(moved)), pa.float64())
 
-    moves = F.col("unit").isNotNull()
-    counts = counts.where(~moves).unionByName(counts.where(moves).withColumn("unit", class_of("unit")))
-    # Most unlisted words are rare and keep their ending's unit, so their neighbours stay out of the shuffle.
-    context = F.when(F.col("may_move"), F.struct(*_CONTEXT)).alias("context")
-    narrow = model.overflow.mark(tokens, "may_move").select("serial", "word", context)
-    seen = _with_lone_steps(_join_unlisted(narrow, counts).select("serial", "count", "unit", "context.*"), log_steps)
+    # Most unlisted words are rare and keep their ending's unit, so they are joined apart, for their counts alone.
+    rare = _join_unlisted(overflow.others(words), overflow.others(counts)).select("serial", "count")
+    # All tokens of a word have the same ending, so that comes with the word instead of being shuffled with each.
+    tokens = overflow.candidates(scored.select("serial", F.inline("unlisted"))).drop("ending")
+    classes = {"unit": class_of("unit"), "ending": _ending_class(assigned)}
+    seen = _with_lone_steps(_join_unlisted(tokens, overflow.candidates(counts).withColumns(classes)), log_steps)
 
     # Gathering is much slower than adding, so all tokens but those that may move side by side are added up first.
-    adjacent = F.when(moves & (F.col("place") != _ALONE), _token()).alias("adjacent")
-    by_text = seen.select("serial", "count", "step", adjacent).repartition("serial")
+    adjacent = F.when(F.col("unit").isNotNull() & (F.col("place") != _ALONE), _token()).alias("adjacent")
+    by_text = union_all([rare, seen.select("serial", "count", "step", adjacent)]).repartition("serial")
     summed = by_text.groupBy("serial", "adjacent").agg(*sums, F.sum("step").alias("steps"))
     totals = [F.sum(name).alias(name) for name in ("also_known", "correction", "steps")]
     per_text = summed.groupBy("serial").agg(*totals, F.sort_array(F.collect_list("adjacent")).alias("moved"))

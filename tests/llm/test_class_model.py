@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -16,7 +17,9 @@ from tapehouse.llm import class_model
 from tapehouse.llm.class_model import ClassSettings, fit_class_model, score_documents
 from tapehouse.llm.queries import class_model_scores
 from tapehouse.llm.word_classes import joining_gains, log_likelihood
+from tapehouse.operators.key_filter import KeyFilter
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
+from tests.support import assert_same_rows, recorded_plans
 
 GRAMMAR = [["the", "a", "my"], ["cat", "dog", "fox", "hen", "owl"], ["sees", "bites", "likes", "fears"]]
 
@@ -156,6 +159,38 @@ def test_joined_words_are_rescored_in_python_once_per_text_with_the_same_scores(
     assert 0 < calls.value <= len(expected)
 
 
+def test_scoring_joins_rare_words_without_neighbours_and_odd_rows_score_the_same(spark, monkeypatch):
+    rng, join, joined = random.Random(6), class_model._join_unlisted, {}
+    rows = [(n, f"{sentences(rng, 10)} once{n} the cat the {sentences(rng, 10)}") for n in range(40)]
+    rows += [(None, "fox hen"), (40, None), (41, ""), (42, "once1"), (42, "once1"), (42, "owl")]
+    docs, settings = documents(spark, rows), ClassSettings(classes=6, passes=1)
+    expected = score_documents(docs, fit_class_model(docs, settings))
+    model = fit_class_model(docs, replace(settings, broadcast_words=3))
+
+    def recorded_join(tokens, counts):
+        joined.update((bytes(row.word), set(tokens.columns)) for row in tokens.collect())
+        return join(tokens, counts)
+
+    monkeypatch.setattr(class_model, "_join_unlisted", recorded_join)
+    assert_same_rows(score_documents(docs, model), expected)
+    assert joined[b"once1"] == {"serial", "word"}
+    assert joined[b"cat"] == {"serial", "word", "place", "before", "after"}
+
+    full_filter = KeyFilter(model.counts, ["word"])
+    assert_same_rows(score_documents(docs, replace(model, overflow=full_filter)), expected)
+
+
+@pytest.mark.parametrize(("partition_bytes", "is_sorted"), [("1m", False), ("1b", True)])
+def test_scoring_sorts_tokens_only_if_the_join_has_large_partitions(spark, configure, partition_bytes, is_sorted):
+    docs = documents(spark, [(number, f"once{number} twice{number // 2}") for number in range(40)])
+    model = fit_class_model(docs, ClassSettings(passes=1, broadcast_words=0))
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes})
+    with recorded_plans(spark) as plans:
+        assert [row.n_known for row in score_documents(docs, model).collect()] == [3] * 40
+    assert bool(re.search(r"\) Sort \[codegen.*\nInput .*word#", "\n".join(plans))) == is_sorted
+
+
 @pytest.mark.parametrize("count", [2**16 - 1, 2**16, 200_000])
 def test_very_common_bigrams_keep_their_exact_counts(spark, count):
     model = fit_class_model(documents(spark, [(1, "tick tock " * count)]), ClassSettings(classes=3, passes=1))
