@@ -2,34 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.ingest.loads import load_feeds
 from tapehouse.operators.joins import union_all
 from tapehouse.plans.feed_flows import forward_quotes
 from tapehouse.plans.model_run import run_models
-from tapehouse.schemas import CORE_TABLES, INTEGER, STAGING_TABLES, TEXT, TableSpec, columns, day_column
+from tapehouse.schemas import CORE_TABLES, DATE, INTEGER, STAGING_TABLES, TEXT, TableSpec, columns, day_column
 from tapehouse.sinks.commits import Batch
+from tapehouse.sinks.table import Table
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import FEEDS
 from tapehouse.sources.landing import Landing
 
-RUN_STARTS = TableSpec("warehouse_run_starts", columns(run_id=TEXT, table_name=TEXT, rows_before=INTEGER))
+# The `version` that was counted and its `last_date` are optional. A start that lacks them costs a second full count.
+RUN_STARTS = TableSpec(
+    "warehouse_run_starts",
+    columns(run_id=TEXT, table_name=TEXT, rows_before=INTEGER),
+    lineage=columns(version=INTEGER, last_date=DATE),
+)
 
 
-def table_sizes(warehouse: Warehouse) -> DataFrame:
-    """The `row_count` and `last_date` of each staging and core table. A missing table counts as empty."""
-    return union_all(
-        warehouse.table(spec)
-        .read()
-        .agg(
-            F.lit(spec.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.max(day_column(spec)).alias("last_date"),
-        )
-        for spec in (*STAGING_TABLES, *CORE_TABLES)
+def table_sizes(warehouse: Warehouse, earlier: DataFrame | None = None) -> DataFrame:
+    """The `version`, `row_count` and `last_date` of each staging and core table. A missing table counts as empty.
+
+    Of a table that was only appended to since an `earlier` such result, only the new rows are read.
+    """
+    known = {}
+    if earlier is not None:
+        # Python's dates end at the year 9999 and stored ones need not, so they are fetched as numbers.
+        sizes = earlier.select("table_name", "version", "row_count", F.unix_date("last_date").alias("last_day"))
+        known = {size.table_name: size for size in sizes.collect() if size.version is not None}
+    return union_all(_size(warehouse.table(spec), known.get(spec.name)) for spec in (*STAGING_TABLES, *CORE_TABLES))
+
+
+def _size(table: Table, earlier: Row | None) -> DataFrame:
+    row_count, last_date = F.count("*"), F.max(day_column(table.spec))
+    if earlier and table.only_appended_since(earlier.version):
+        rows = table.read_since(earlier.version)
+        row_count += earlier.row_count
+        last_date = F.greatest(last_date, F.date_from_unix_date(F.lit(earlier.last_day)))
+    else:
+        rows = table.read()
+    return rows.agg(
+        F.lit(table.spec.name).alias("table_name"),
+        F.lit(table.head.version).alias("version"),
+        row_count.alias("row_count"),
+        last_date.alias("last_date"),
     )
 
 
@@ -40,14 +61,16 @@ def run_warehouse(landing: Landing, warehouse: Warehouse, run_id: str, *, full_r
     """
     starts = warehouse.table(RUN_STARTS)
     sizes = table_sizes(warehouse).withColumns({"run_id": F.lit(run_id), "rows_before": F.col("row_count")})
-    before = starts.read_added(starts.append(sizes, Batch(run_id)))
+    start = starts.append(sizes, Batch(run_id))
+    before = starts.read_since(start.version - 1, lineage=True).where(F.col("run_id") == run_id)
 
     load_feeds(landing, warehouse, *FEEDS)
     forward_quotes(warehouse)
     run_models(warehouse, full_refresh=full_refresh)
 
-    after = table_sizes(warehouse).withColumnRenamed("row_count", "rows_after")
-    return before.join(after, "table_name").select("table_name", "rows_before", "rows_after", "last_date")
+    after = table_sizes(warehouse, before.withColumnRenamed("rows_before", "row_count"))
+    report = before.select("table_name", "rows_before").join(after, "table_name")
+    return report.select("table_name", "rows_before", F.col("row_count").alias("rows_after"), "last_date")
 
 
 def run_warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:

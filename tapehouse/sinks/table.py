@@ -117,6 +117,11 @@ class Table:
         appends = [new for old, new in pairwise(commits) if new.folders == old.folders + new.added]
         return self._read([name for commit in appends for name in commit.added], lineage)
 
+    def only_appended_since(self, version: int) -> bool:
+        """True if the table is what it was at `version` plus the rows of `read_since`."""
+        commits = map(self._commit_at, range(version, self.head.version + 1))
+        return all(new.folders == old.folders + new.added for old, new in pairwise(commits))
+
     def before(self, commit: Commit) -> Table:
         """This table as one of its commits found it."""
         earlier = copy.copy(self)

@@ -18,7 +18,7 @@ from tapehouse.models.staging import STAGING_VIEWS, STG_DAILY_DATA, STG_HISTORIC
 from tapehouse.plans.feed_flows import forward_quotes
 from tapehouse.plans.model_run import model_report, run_models
 from tapehouse.plans.nightly import catch_up
-from tapehouse.plans.warehouse_run import run_warehouse
+from tapehouse.plans.warehouse_run import RUN_STARTS, run_warehouse, table_sizes
 from tapehouse.quality.bars import restated_bar_values
 from tapehouse.schemas import (
     COMPANY_INFO_DATA,
@@ -33,6 +33,7 @@ from tapehouse.schemas import (
     STAGING_TABLES,
     TableSpec,
 )
+from tapehouse.sinks.commits import Batch
 from tapehouse.sinks.warehouse import Warehouse
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import HISTORY, NEWS, OVERVIEWS, QUOTES
@@ -264,3 +265,47 @@ def test_a_restarted_run_reports_what_an_unbroken_one_would(spark, landing, ware
         ("historical_data", 0, 2),
         ("news_data", 0, 2),
     ]
+
+
+def test_a_run_reports_without_opening_again_what_it_counted_at_its_start(spark, landing, warehouse, stage):
+    stage(HISTORICAL_DATA, bar("AAA", 5), bar("AAA", 5), bar(None, None))
+    stage(DAILY_DATA, bar(None, None))
+    stage(NEWS_DATA, *[story(None, None, 1)] * 2)
+    run_models(warehouse)
+    counted = list(Path(warehouse.root).glob("**/part-*.parquet"))
+    for feed, body in [(HISTORY, samples.api_history(AAA=[samples.api_day(2)])), (QUOTES, [samples.api_quote()])]:
+        landing.deliver(feed, frame(spark, feed.payloads, [payload(1, body)]))
+    report = run_warehouse(landing, warehouse, "monday")
+    # These files are ruined on purpose, so that opening any of them would fail the report.
+    for path in counted:
+        path.write_bytes(b"unreadable")
+    assert tuples(report) == [
+        ("company_info_data", 0, 0, None),
+        ("daily_data", 1, 2, day(62)),
+        ("daily_quotes", 0, 1, day(62)),
+        ("dim_company", 0, 0, None),
+        ("dim_news", 1, 1, day(1)),
+        ("fact_stocks", 4, 5, day(62)),
+        ("historical_data", 3, 4, day(5)),
+        ("news_data", 2, 2, day(1)),
+    ]
+
+
+def test_a_table_that_was_rewritten_is_counted_again_in_full(warehouse, stage):
+    stage(HISTORICAL_DATA, bar("AAA", 1))
+    refresh_fact(warehouse)
+    earlier = table_sizes(warehouse)
+    stage(HISTORICAL_DATA, bar("AAA", 2), bar("AAA", 2))
+    refresh_fact(warehouse)
+    remove_repeats(warehouse)
+    warehouse.table(HISTORICAL_DATA).compact()
+    sizes = tuples(table_sizes(warehouse, earlier).where("row_count > 0").drop("version"))
+    assert sizes == [("fact_stocks", 2, day(2)), ("historical_data", 3, day(2))]
+
+
+def test_starts_that_were_stored_without_versions_still_serve(spark, landing, warehouse, stage):
+    stage(DAILY_DATA, bar("AAA", 1), bar("AAA", 2))
+    start = {"run_id": "monday", "table_name": "daily_data", "rows_before": 1}
+    warehouse.table(RUN_STARTS).append(frame(spark, RUN_STARTS, [start]), Batch("monday"))
+    assert ("daily_data", 2, 2, day(2)) in tuples(run_warehouse(landing, warehouse, "tuesday"))
+    assert tuples(run_warehouse(landing, warehouse, "monday")) == [("daily_data", 1, 2, day(2))]
