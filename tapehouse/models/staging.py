staging_views_follow_loads: shuffle only the ids, and only once

Symptom: Comparing two readings of the staging views shuffled 321 MB for 0.09 GB of input.
Evidence: Each reading was grouped by id and stored (66 and 71 MB), then both were grouped by id again (126 MB). The news view shuffled whole articles just to find their ids (53 MB).
Fix: Store only the first reading, ungrouped, and group both together once by their ids as bytes. The news view takes its date on its own, so Spark can leave out the articles' text.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1048 -> 930 s, shuffle 3.29 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 3780 -> 3026 s, shuffle 19.62 -> 6.03 GB, spill 0.35 -> 0.00 GB, read 20.34 -> 18.90 GB, longest task 55 -> 23 s, peak JVM execution memory of a task 1208 -> 738 MB; with hot keys, at 1 GB of input CPU 1161 -> 921 s, shuffle 2.95 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.22 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -63,12 +63,20 @@ class StagingView:
         return rows.selectExpr(*self.columns)
 
     def select_from(self, relation: str) -> str:
-        """What `transform` does, as SQL text."""
+        """What `transform` does, as SQL text.
+
+        Where `date` is compared first, the greatest row has the greatest date. That is then taken on its own, so that a
+        query of keys, ids and dates reads and shuffles no other column.
+        """
         if self.unique_by:
             keys = ", ".join(self.unique_by)
-            others = ", ".join(name for name in self.source.columns if name not in self.unique_by)
-            greatest = f"SELECT {keys}, max(struct({others})) AS kept FROM {relation} GROUP BY {keys}"
-            relation = f"(SELECT {keys}, kept.* FROM ({greatest}))"
+            others = [name for name in self.source.columns if name not in self.unique_by]
+            greatest, values = f"max(struct({', '.join(others)})) AS kept", [f"kept.{name}" for name in others]
+            if others[0] == "date":
+                greatest += ", max(date) AS date"
+                values[0] = "date"
+            grouped = f"SELECT {keys}, {greatest} FROM {relation} GROUP BY {keys}"
+            relation = f"(SELECT {keys}, {', '.join(values)} FROM ({grouped}))"
         return f"SELECT {', '.join(self.columns)} FROM {relation}"
 
     def read(self, warehouse: Warehouse, first: date | None = None, last: date = date.max) -> DataFrame:

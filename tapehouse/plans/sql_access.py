@@ -49,19 +49,19 @@ def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
 
 
 def read_view_ids(spark: SparkSession) -> DataFrame:
-    """A stored reading of the session's staging views: each `id` of each `view_name`, with its `rows` and `date`."""
-    ids = union_all(
-        spark.table(view.name).select(F.lit(view.name).alias("view_name"), F.col(view.id_column).alias("id"), "date")
+    """A reading of the session's staging views: each row's `view_name`, its `id` as bytes, and its `date`."""
+    return union_all(
+        spark.table(view.name).select(F.lit(view.name).alias("view_name"), F.unhex(view.id_column).alias("id"), "date")
         for view in STAGING_VIEWS
     )
-    return materialize(ids.groupBy("view_name", "id").agg(F.count("*").alias("rows"), F.max("date").alias("date")))
 
 
 def view_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """How each view changed between two readings. A view without rows gets a row of zeros."""
     names = before.sparkSession.createDataFrame([(view.name,) for view in STAGING_VIEWS], "view_name string")
-    readings = union_all([names, before.drop("date").withColumnRenamed("rows", "earlier"), after])
-    per_id = readings.groupBy("view_name", "id").agg(*[F.max(name).alias(name) for name in ("earlier", "rows", "date")])
+    earlier, later = before.drop("date").withColumn("earlier", F.lit(1)), after.withColumn("rows", F.lit(1))
+    by_id = union_all([names, earlier, later]).groupBy("view_name", "id")
+    per_id = by_id.agg(F.sum("earlier").alias("earlier"), F.sum("rows").alias("rows"), F.max("date").alias("date"))
     return per_id.groupBy("view_name").agg(
         F.coalesce(F.sum("earlier"), F.lit(0)).alias("rows_before"),
         F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_after"),
@@ -85,7 +85,7 @@ def staging_views_follow_loads(spark: SparkSession, folder: str) -> DataFrame:
     reader = separate_session(spark)
     watched = Export(reader, folder).scratch_warehouse(*[view.source for view in STAGING_VIEWS])
     run_models(watched, [view.name for view in STAGING_VIEWS])
-    before = read_view_ids(reader)
+    before = materialize(read_view_ids(reader).drop("date"))
 
     loaded = Warehouse(spark, watched.root)
     load_feeds(Export(spark, folder).scratch_landing(*FEEDS), loaded, *FEEDS)

@@ -22,7 +22,7 @@ from tapehouse.schemas import FACT_STOCKS
 from tapehouse.session import scratch_folder, shared_folder
 from tapehouse.sources.exports import Export
 from tapehouse.sources.feeds import FEEDS
-from tests.samples import bar, day, delivery
+from tests.samples import api_article, api_day, api_history, api_news, bar, day, delivery, payload, story
 from tests.support import SLOW_STEPS, assert_same_rows, plan_of, recorded_plans, tuples, write_export
 
 
@@ -80,6 +80,29 @@ def test_the_writes_of_a_job_take_no_slow_step(spark, tmp_path, name):
     assert "WriteFiles" in "".join(plans) and not [step for step in SLOW_STEPS if step in "".join(plans)]
 
 
+def test_comparing_two_readings_of_the_views_shuffles_ids_once_and_no_articles(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    articles = [story("AAA", "a", 1), story("AAA", "a", 9, date=None), *[story(None, None, 1, date=None)] * 2]
+    export = write_export(
+        tmp_path,
+        historical_data=[bar("AAA", 2), bar("AAA", 2), bar(None, None)],
+        history_payloads=[payload(1, api_history(AAA=[api_day(2), api_day(3), api_day(3)]))],
+        daily_data=[bar(None, None)] * 2,
+        news_data=articles,
+        news_payloads=[payload(1, api_news(AAA=[api_article("a"), api_article("b")]))],
+    )
+    with recorded_plans(spark) as plans:
+        found = tuples(QUERIES["staging_views_follow_loads"](spark, export))
+    assert found == [
+        ("stg_company_info_data", 0, 0, 0, 0, None),
+        ("stg_daily_data", 2, 2, 0, 0, None),
+        ("stg_historical_data", 3, 6, 1, 0, day(3)),
+        ("stg_news_data", 2, 3, 2, 1, day(62)),
+    ]
+    assert sum("id" in shuffled_columns([plan]) for plan in plans) == 1
+    assert not [plan for plan in plans if "view_name" in plan and "summary" in plan]
+
+
 def test_removing_repeats_replaces_only_their_days_and_joins_by_broadcast(spark, tmp_path):
     bars = [bar(symbol, number) for symbol in "AB" for number in (1, 2, 3)] + [bar("A", 2, 11.0)]
     warehouse = scratch_fact(Export(spark, write_export(tmp_path, historical_data=bars)))
