@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.catalog import QUERIES
 from tapehouse.errors import MissingInput
-from tapehouse.ingest.loads import load_feeds
+from tapehouse.ingest.loads import load_feeds, load_log
 from tapehouse.ingest.verdicts import without_copies
 from tapehouse.models.facts import scratch_fact
 from tapehouse.models.repairs import remove_repeats
@@ -21,9 +21,9 @@ from tapehouse.operators.ranking import with_place
 from tapehouse.schemas import FACT_STOCKS
 from tapehouse.session import scratch_folder, shared_folder
 from tapehouse.sources.exports import Export
-from tapehouse.sources.feeds import FEEDS
-from tests.samples import api_article, api_day, api_history, api_news, bar, day, delivery, payload, story
-from tests.support import SLOW_STEPS, assert_same_rows, plan_of, recorded_plans, tuples, write_export
+from tapehouse.sources.feeds import FEEDS, OVERVIEWS
+from tests.samples import api_article, api_day, api_history, api_news, api_overview, bar, day, delivery, payload, story
+from tests.support import SLOW_STEPS, assert_same_rows, frame, plan_of, recorded_plans, tuples, write_export
 
 
 @pytest.fixture
@@ -64,6 +64,19 @@ def test_a_load_shuffles_neither_bodies_nor_records(spark, data_root, landing, w
     assert "payload_id" in shuffled and not shuffled & {"body", "document", *feed.staging.columns}
 
 
+def test_a_load_of_overview_runs_works_out_its_verdicts_once(spark, landing, warehouse):
+    sound = api_overview()
+    answers = [(1, sound, 1), (1, sound, 1), (2, None, 1), (3, sound, 2), (4, {}, 2), (5, sound, None)]
+    payloads = [payload(number, body, run_id=run) for number, body, run in answers]
+    landing.deliver(OVERVIEWS, frame(spark, OVERVIEWS.payloads, payloads))
+    with recorded_plans(spark) as plans:
+        load_feeds(landing, warehouse, OVERVIEWS)
+    statuses = tuples(warehouse.read(load_log(OVERVIEWS)), "payload_id", "status")
+    assert statuses == [(1, "accepted"), (2, "skipped"), (3, "rejected"), (4, "rejected"), (5, "accepted")]
+    assert warehouse.read(OVERVIEWS.staging).count() == 2
+    assert sum("its run holds the faulty payload" in plan for plan in plans) == 1
+
+
 @pytest.mark.parametrize(("name", "scans"), [("bars_with_company_asof", 2), ("ticker_feed_freshness", 1)])
 def test_number_of_scans_of_the_history(spark, data_root, configure, name, scans):
     configure({"spark.sql.adaptive.enabled": False})
